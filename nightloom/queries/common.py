@@ -49,6 +49,11 @@ def current_orders(inputs: Inputs, table: str, *columns: str) -> DataFrame:
     return latest_rows(inputs.table(table).select(key, SEEN_ON, *columns), key).drop(SEEN_ON)
 
 
+def before_and_tonight(rows: DataFrame, night_column: str = SEEN_ON) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those of earlier nights and tonight's."""
+    return rows.filter(f"{night_column} < DATE'{TONIGHT}'"), rows.filter(f"{night_column} >= DATE'{TONIGHT}'")
+
+
 def per_order_table(report: Callable[[str, str], DataFrame]) -> DataFrame:
     """Stack ``report(table, key)`` for the three order tables, led by the table's name as ``data_object``."""
     return stack(*[report(table, key).selectExpr(f"{string(table)} AS data_object", "*") for table, key in KEYS.items()])

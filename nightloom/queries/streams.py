@@ -4,8 +4,7 @@ Each lands the earlier half of its nights as files, streams them and stops; then
 and resumes from its checkpoint.
 """
 
-from collections.abc import Callable, Iterator
-from datetime import date
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,9 @@ from nightloom.operators.reshape import decode_events
 from nightloom.operators.versions import SEEN_ON, nights
 from nightloom.plans.feed import Feed
 from nightloom.plans.rules import UpsertNewest
-from nightloom.queries.common import WIDE_SUMMARY, new_warehouse, pick, sql_state
+from nightloom.queries.common import LAST_NIGHT, TONIGHT, WIDE_SUMMARY, new_warehouse, pick, restore_orders, sql_state
+from nightloom.queries.filters import DECODE_EVENT_LOG_SQL
+from nightloom.queries.merges import REFRESH_JOIN_VIEW_SQL
 from nightloom.schema import Schema
 from nightloom.sinks.extracts import write_extract
 from nightloom.sinks.warehouse import Warehouse
@@ -30,10 +31,10 @@ from nightloom.streaming.sources import stream_extracts
 from nightloom.streaming.view import ViewStream
 
 
-def _halves(rows: DataFrame, night_column: str) -> Iterator[Column]:
+def _halves(rows: DataFrame, night_column: str) -> tuple[Column, Column]:
     dates = nights(rows, night_column)
-    is_early = F.col(night_column) < F.lit(dates[len(dates) // 2] if dates else date.today())
-    yield from (is_early, ~is_early)
+    is_early = F.col(night_column) < F.lit(dates[len(dates) // 2] if dates else TONIGHT)
+    return is_early, ~is_early
 
 
 def _stream_in_halves(
@@ -78,24 +79,36 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_UPSERT_SQL = f"SELECT * FROM {sql_state('order_headers')}"
 
 
-def stream_join_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 79 columns of the replica's wide table, refreshed after each night's lines and BOMs have streamed in."""
-    inputs, replicas, view = Inputs(spark, data_dir), new_warehouse(spark), REPLICA_WIDE_ORDER_LINES
+def _stream_wide_table(inputs: Inputs, replicas: Warehouse, instalments: Iterable[Column]) -> DataFrame:
+    view = REPLICA_WIDE_ORDER_LINES
     job = ViewStream(view, replicas, ORDER_LINES.rule, ORDER_BOMS.rule)
     schemas = {view.lines: LINE_SCHEMA, view.details: BOM_SCHEMA}
     landings = {side: replicas.new_landing(side) for side in schemas}
-    for half in _halves(stack(*[inputs.table(side).select(SEEN_ON) for side in schemas]), SEEN_ON):
+    for instalment in instalments:
         for side, landing in landings.items():
-            write_extract(inputs.table(side).filter(half), landing, "parquet", append=True)
-        lines, boms = (stream_extracts(spark, landings[side], "parquet", schema) for side, schema in schemas.items())
+            write_extract(inputs.table(side).filter(instalment), landing, "parquet", append=True)
+        lines, boms = (stream_extracts(inputs.spark, landings[side], "parquet", schemas[side]) for side in schemas)
         job.start(lines, boms, replicas.checkpoint(view.name)).awaitTermination()
     job.finish()
     return replicas.table(view.name).read()
 
 
 def stream_wide_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main columns of the replica's wide table, kept current from streams of lines and BOMs."""
-    return stream_join_view(spark, data_dir).select(*WIDE_SUMMARY)
+    """The replica's wide table, built from nothing by one cycle per night of streamed lines and BOMs."""
+    inputs = Inputs(spark, data_dir)
+    dates = stack(inputs.table("order_lines").select(SEEN_ON), inputs.table("order_boms").select(SEEN_ON))
+    return _stream_wide_table(inputs, new_warehouse(spark), _halves(dates, SEEN_ON)).select(*WIDE_SUMMARY)
+
+
+def stream_join_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 79 columns of last night's wide replica, after tonight's lines and BOMs have streamed in."""
+    inputs, replicas, view = Inputs(spark, data_dir), new_warehouse(spark), REPLICA_WIDE_ORDER_LINES
+    restore_orders(inputs, replicas, {view.lines: LAST_NIGHT, view.details: LAST_NIGHT})
+    view.rebuild(replicas, replicas.table(view.lines).read(), replicas.table(view.details).read())
+    return _stream_wide_table(inputs, replicas, [F.col(SEEN_ON) == F.lit(TONIGHT)])
+
+
+STREAM_JOIN_VIEW_SQL = f"SELECT * EXCLUDE (cancellationrequestedat) FROM ({REFRESH_JOIN_VIEW_SQL})"
 
 
 def stream_mail_decode_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,25 +127,7 @@ def stream_mail_decode_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _sql_filled(slot: str, types: str) -> str:
-    return f"if(event_type_id IN ({types}), {slot}, '<Not Applicable>')"
-
-
-STREAM_MAIL_DECODE_APPEND_SQL = f"""
-    SELECT drop_date, event_type, event_type_id, event_ts, issueid, uid,
-           {_sql_filled("resultcode_ip", "1, 2, 3")} AS resultcode, {_sql_filled("resultcode_ip", "10, 20, 30")} AS ip,
-           {_sql_filled("mimetype_part", "1, 2")} AS mimetype, {_sql_filled("mimetype_part", "10, 20, 30")} AS part,
-           {_sql_filled("email_redirect", "1, 2")} AS email, {_sql_filled("email_redirect", "20, 30")} AS redirect,
-           {_sql_filled("sendtime_url", "2")} AS sendtime, {_sql_filled("sendtime_url", "20, 30")} AS url,
-           {_sql_filled("eid_clicktime", "2")} AS eid, {_sql_filled("eid_clicktime", "30")} AS clicktime,
-           {_sql_filled("txid", "30")} AS txid, {_sql_filled("amount", "30")} AS amount,
-           {_sql_filled("items_val2", "30")} AS items_val2, {_sql_filled("val3", "30")} AS val3,
-           {_sql_filled("val4", "30")} AS val4
-    FROM mail_log
-    JOIN (VALUES (1, 'Bulk Mail Send Events'), (2, 'Event Based Mail Send Events'), (3, 'Bulk Mail Bounce Events'),
-                 (10, 'Open Events'), (20, 'Click Events'), (30, 'Transaction Events'), (50, 'Unsubscribe Events'))
-         labels(event_type_id, event_type) USING (event_type_id)
-"""
+STREAM_MAIL_DECODE_APPEND_SQL = DECODE_EVENT_LOG_SQL
 
 
 def stream_city_visit_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
