@@ -98,7 +98,7 @@ def conform_cells(
         *[f"{reading.value} AS {identifier(name)}" for name, reading in readings.items()],
         f"{fault} AS {REASON}",
         f"if({fault} IS NULL, {misfits}, NULL) AS {BAD_FIELDS}",
-        f"array({', '.join(cells.values())}) AS {RAW}",
+        f"array({', '.join(f'string({cell})' for cell in cells.values())}) AS {RAW}",
     )
     return _with_verdict(typed, raw=f"to_json({RAW})")
 

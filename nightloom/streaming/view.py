@@ -48,6 +48,8 @@ class ViewStream:
     def finish(self) -> None:
         """Run the cycles still waiting. Call it when the query has drained and no extract is half landed."""
         self._run_cycles(before=date.max)
+        if not self.replicas.table(self.view.name).exists():
+            self.view.rebuild(self.replicas, *[self._inbox(side).read() for side in self._rules])
 
     @property
     def _rules(self) -> dict[str, Upsert]:
