@@ -9,14 +9,15 @@ from nightloom.functions.json_text import parse_object
 from nightloom.functions.sql import string, string_array
 from nightloom.operators.conform import check_documents
 from nightloom.operators.properties import NameRules, property_names
-from nightloom.operators.quality import bad_rows, tally
+from nightloom.operators.quality import bad_rows, record_counts
 from nightloom.schema import DocumentSchema, as_struct
 
 
 def dump_verdicts(lines: DataFrame, schemas: Mapping[str, DocumentSchema], budgets: Mapping[str, int]) -> DataFrame:
     """Per dump: its lines, its bad lines, and whether those are within the feed's budget, which defaults to 0."""
     budget = _per_feed({feed: f"{allowed}L" for feed, allowed in budgets.items()}, "0L")
-    return tally(check_documents(lines, schemas), ["feed", "extract_date"]).selectExpr(
+    dumps = check_documents(lines, schemas).groupBy("feed", "extract_date").agg(*record_counts())
+    return dumps.selectExpr(
         "feed",
         "extract_date",
         "good_count + bad_count AS total_lines",
@@ -36,12 +37,11 @@ def bad_documents(lines: DataFrame, schemas: Mapping[str, DocumentSchema]) -> Da
 def schema_drift(lines: DataFrame, schemas: Mapping[str, DocumentSchema]) -> DataFrame:
     """The top-level fields that feeds send but loads drop, with how often and when they were seen."""
     declared = {feed: string_array(as_struct(schema.fields).names) for feed, schema in schemas.items()}
-    members = F.try_variant_get(parse_object("doc"), "$", "map<string, variant>")
-    fields = lines.select("feed", "extract_date", F.explode_outer(members).alias("field_name", "value"))
+    fields = lines.selectExpr("feed", "extract_date", f"explode({parse_object('doc')}) AS (field_name, value)")
     dropped = fields.filter(f"NOT array_contains({_per_feed(declared, string_array([]))}, field_name)")
     return dropped.groupBy("feed", "field_name").agg(
         F.expr("count(*) AS line_count"),
-        F.expr("count_if(NOT is_variant_null(value)) AS non_null_count"),
+        F.expr("count(value) AS non_null_count"),
         F.expr("min(extract_date) AS first_seen"),
         F.expr("max(extract_date) AS last_seen"),
     )

@@ -146,7 +146,7 @@ CONVERSIONS = Feed(
     ApiResponses(
         feed="conversions",
         names="conversions_{day}_{shard}.json",
-        path="$.response.data.data",
+        path="response.data.data",
         schema=DocumentSchema(
             """Stat STRUCT<id: STRING, affiliate_id: STRING, status: STRING, payout: DOUBLE, sale_amount: DOUBLE,
                            datetime: TIMESTAMP>,
@@ -170,7 +170,7 @@ AFFILIATES = Feed(
     ApiResponses(
         feed="affiliates",
         names="affiliates_{day}_{shard}.json",
-        path="$.response.data",
+        path="response.data",
         keyed=True,
         schema=DocumentSchema(
             """Affiliate STRUCT<id: BIGINT, company: STRING, status: STRING, fraud_profile_score: BIGINT,

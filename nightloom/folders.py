@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from nightloom.functions.sql import identifier
 
@@ -49,6 +49,12 @@ def materialize(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return stored.selectExpr(*map(identifier, rows.columns)) if partition_by else stored
 
 
+def materialize_measured(rows: DataFrame, folder: str, measures: Sequence[Column]) -> tuple[DataFrame, dict]:
+    """As :func:`materialize`, and take some small aggregates of the rows while they are being written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *measures), folder), observation.get
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted. A missing folder has none."""
     file_system, location = _resolve(spark, folder)

@@ -1,58 +1,91 @@
-"""Repairs and strict parsing for JSON text as document stores and web APIs export it."""
+"""Repairs and strict parsing for JSON text, as SQL expressions over other SQL expressions.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Asked for a string, Spark's JSON parser gives some text for any value: it rewrites ``1.50`` as
+``1.5``, and ``true`` comes out just like ``"true"``. So every string and number is first *marked*,
+that is turned into a string that starts with ``=``. After parsing, a value's first character tells
+its kind, and a number is exactly as it was written.
+"""
+
+from nightloom.functions.sql import string
+
+_MARK = "="
 
 # All repeats are possessive, so matching takes linear time and constant stack on any line.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 # Quotes are escaped inside a JSON string, so text that merely looks like a wrapper never matches.
-_OBJECT_ID = rf'\{{(?<!\A.)\s*+"\$oid"\s*+:\s*+({_STRING})\s*+\}}'
+_OBJECT_ID = rf'\{{(?<!\A.)\s*+"\$oid"\s*+:\s*+("{_CHARACTERS}")\s*+\}}'
 _LONG_NUMBER = r'\{(?<!\A.)\s*+"\$numberLong"\s*+:\s*+("-?[0-9]++(?:\.[0-9]++)?")\s*+\}'
 
-# Each match resumes where the last one ended and steps over whole strings to the next bare number.
-_NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+# Each match resumes where the last one ended, and steps over punctuation and names to the next value.
+_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)(?:"({_CHARACTERS})"|({_NUMBER}))(?=\s*+[,\]}}])'
 
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault'"
 _END_OF_LINE = "end of line 8c1f6e0b47d94a35"
 
 
-def unwrap_object_ids(text: Column | str) -> Column:
+def unwrap_object_ids(text: str) -> str:
     """Replace every value ``{"$oid": "ab12"}`` by ``"ab12"``."""
-    return F.regexp_replace(text, _OBJECT_ID, "$1")
+    return f"if(contains({text}, '$oid'), regexp_replace({text}, {string(_OBJECT_ID)}, '$1'), {text})"
 
 
-def unwrap_longs(text: Column | str) -> Column:
+def unwrap_longs(text: str) -> str:
     """Replace every value ``{"$numberLong": "12"}`` by ``"12"``, which loads as a number."""
-    return F.regexp_replace(text, _LONG_NUMBER, "$1")
+    return f"if(contains({text}, '$numberLong'), regexp_replace({text}, {string(_LONG_NUMBER)}, '$1'), {text})"
 
 
-def quote_numbers(text: Column | str) -> Column:
-    """Put quotes around every bare number, so that parsing keeps it exactly as written."""
-    return F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+def mark_document(text: str) -> str:
+    """Unwrap ids and long numbers, then mark every string and number."""
+    either_wrapper = string(f"{_OBJECT_ID}|{_LONG_NUMBER}")
+    has_wrapper = f"contains({text}, '$oid') OR contains({text}, '$numberLong')"
+    unwrapped = f"if({has_wrapper}, regexp_replace({text}, {either_wrapper}, '$1$2'), {text})"
+    return f"""regexp_replace({unwrapped}, {string(_NEXT_SCALAR)}, '$1"{_MARK}$2$3"')"""
 
 
-def parse_object(text: Column | str) -> Column:
-    """Parse text that is exactly one JSON object into a VARIANT. Anything else gives null.
+def is_marked(value: str) -> str:
+    """Whether a parsed value was a string or a number."""
+    return f"startswith({value}, '{_MARK}')"
 
-    Spark's parser stops after the first value and would accept trailing junk, so the text is
-    parsed as the first of two array elements and must be followed directly by the second.
-    """
-    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_OF_LINE}"]'))
 
-    def sole_object(pair: Column) -> Column:
-        is_object = F.try_variant_get(pair, "$[0]", "struct<>").isNotNull()
-        is_alone = F.try_variant_get(pair, "$[1]", "string") == _END_OF_LINE
-        return F.when(is_object & is_alone, F.try_variant_get(pair, "$[0]", "variant"))
+def is_object(value: str) -> str:
+    """Whether a parsed value is an object."""
+    return f"startswith({value}, '{{')"
+
+
+def marked_text(value: str) -> str:
+    """The text of a marked value. For any other it is nonsense that spells no number and no date."""
+    return f"substring({value}, 2)"
+
 
-    return F.transform(F.array(F.try_parse_json(framed)), sole_object)[0]
+def readable(value: str) -> str:
+    """Any parsed value without its marks."""
+    inner_marks = string(rf'([:,\[]"){_MARK}')
+    return f"if({is_marked(value)}, {marked_text(value)}, regexp_replace({value}, {inner_marks}, '$1'))"
+
+
+def parse_as(text: str, sql_type: str) -> str:
+    """Parse a JSON value into a struct of its ``value`` and a ``fault``, which is null if all went well."""
+    framed = f"""concat('{{"value":', {text}, '}}')"""
+    return f"from_json({framed}, {string(f'value {sql_type}, fault STRING')}, map({_STRICT}))"
+
+
+def parse_object(text: str) -> str:
+    """The members of a text that is exactly one JSON object, as a map of texts. Anything else gives null.
+
+    Spark's parser stops after the first value and would accept trailing junk, so the text is parsed
+    as the first of two array elements and must be followed directly by the second.
+    """
+    pair = parse_as(f"""concat('[', {text}, ',{{"{_END_OF_LINE}":""}}]')""", "ARRAY<MAP<STRING, STRING>>")
+    is_whole = f"_pair.fault IS NULL AND get(_pair.value, 1)['{_END_OF_LINE}'] IS NOT NULL"
+    return f"transform(array({pair}), _pair -> if({is_whole}, get(_pair.value, 0), NULL))[0]"
 
 
-def parse_document(text: Column | str) -> Column:
-    """Parse an exported document, with wrappers removed and every number kept as its text."""
-    return parse_object(quote_numbers(unwrap_longs(unwrap_object_ids(text))))
+def members(value: str) -> str:
+    """The members of a parsed value, in their written order, or null if it is no object."""
+    return f"from_json(if({is_object(value)}, {value}, NULL), 'MAP<STRING, STRING>')"
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep Spark from copying a costly value into each later filter that mentions it."""
-    return F.explode(F.array(value))
+def items(value: str) -> str:
+    """The items of a parsed value, or null if it is no array."""
+    return f"from_json(if(startswith({value}, '['), {value}, NULL), 'ARRAY<STRING>')"

@@ -1,50 +1,54 @@
-"""Apply a declared schema to JSON documents or CSV cells, and say which records do not fit.
+"""Apply a declared schema to JSON documents or flat records, and say which records do not fit.
 
-The schema is compiled into Spark expressions, so conforming is one pass in the JVM without a
+The schema is written out as Spark expressions, so conforming is one pass in the JVM without a
 shuffle. Missing fields become null, undeclared ones are dropped, and no input raises an error.
 The results are checked rows, as described in :mod:`nightloom.operators.quality`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightloom.functions.json_text import evaluated_once, parse_document
-from nightloom.functions.sql import identifier, string
+from nightloom.functions.json_text import is_marked, is_object, mark_document, marked_text, parse_as, parse_object
+from nightloom.functions.sql import identifier, string, string_array
 from nightloom.functions.values import lenient_cast, strict_cast
 from nightloom.operators.quality import BAD_FIELDS, MISFIT, NOT_JSON, RAW, REASON
+from nightloom.operators.reshape import compute_once
 from nightloom.schema import DocumentSchema, Schema, as_struct
 
-# The VARIANT column with a parsed document. It is null for a line that is not one JSON object.
+# The column with a document's marked members by name. It is null for a line that is not one JSON object.
 PARSED = "_parsed"
 
+_IF_NOT_JSON = f"if({PARSED} IS NULL, '{NOT_JSON}', NULL)"
+
 
 def parse_lines(lines: DataFrame, text: str = "doc") -> DataFrame:
     """Add each line's parsed document."""
-    return lines.withColumn(PARSED, evaluated_once(parse_document(text)))
+    return compute_once(lines, {PARSED: parse_object(mark_document(identifier(text)))})
 
 
 def conform_documents(lines: DataFrame, schema: DocumentSchema, text: str = "doc") -> DataFrame:
     """Replace the JSON text column by the declared fields. Other columns pass through."""
-    return conform_parsed(parse_lines(lines, text), schema, text)
+    carry = [column for column in lines.columns if column != text]
+    return conform_parsed(parse_lines(lines, text), schema, carry, raw=identifier(text))
 
 
-def conform_parsed(parsed: DataFrame, schema: DocumentSchema, text: str = "doc") -> DataFrame:
-    """As :func:`conform_documents`, for lines that were parsed, and perhaps cleaned, beforehand."""
-    carried = [identifier(column) for column in parsed.columns if column not in (text, PARSED)]
-    values, fits = _compile(schema)
-    typed = _parse_embedded(parsed, schema.embedded).selectExpr(
-        *carried,
-        *[f"{value} AS {identifier(name)}" for name, value in values.items()],
-        f"if({PARSED} IS NULL, '{NOT_JSON}', NULL) AS {REASON}",
-        f"if({PARSED} IS NULL, NULL, {_misfit_names(fits)}) AS {BAD_FIELDS}",
-        f"{identifier(text)} AS {RAW}",
-    )
-    return _with_verdict(typed)
+def conform_parsed(
+    parsed: DataFrame, schema: DocumentSchema, carry: Sequence[str], raw: str, objects: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Conform documents that have been parsed already.
+
+    Args:
+        carry: Columns to pass through.
+        raw: A SQL expression for the text by which to show a bad document.
+        objects: For top-level objects that were cleaned beforehand, the columns with their members.
+    """
+    reader = _DocumentReader(schema, objects=objects)
+    prepared = compute_once(compute_once(parsed, reader.payloads), reader.trees)
+    return _checked(prepared, carry, reader.values, _IF_NOT_JSON, _misfit_names(reader.fits), raw)
 
 
 def check_documents(
@@ -54,19 +58,17 @@ def check_documents(
 
     A feed that has no schema only needs to be JSON.
     """
-    carried = [identifier(column) for column in lines.columns if column != text]
-    embedded = sorted({name for schema in schemas.values() for name in schema.embedded})
-    branches = [
-        f"WHEN {identifier(by)} = {string(feed)} THEN {_misfit_names(_compile(schema).fits)}"
-        for feed, schema in schemas.items()
-    ]
-    judged = _parse_embedded(parse_lines(lines, text), embedded).selectExpr(
-        *carried,
-        f"if({PARSED} IS NULL, '{NOT_JSON}', NULL) AS {REASON}",
-        f"explode(array(CASE WHEN {PARSED} IS NULL THEN NULL {' '.join(branches)} END)) AS {BAD_FIELDS}",
-        f"{identifier(text)} AS {RAW}",
-    )
-    return _with_verdict(judged)
+    payloads, trees, misfits = {}, {}, "string(NULL)"
+    for number, (feed, schema) in enumerate(schemas.items()):
+        reader = _DocumentReader(schema, prefix=f"_feed{number}")
+        is_own = f"_feed = {number}"
+        payloads |= {name: f"if({is_own}, {value}, NULL)" for name, value in reader.payloads.items()}
+        trees |= {name: f"if({is_own}, {value}, NULL)" for name, value in reader.trees.items()}
+        misfits = f"if({is_own}, {_misfit_names(reader.fits)}, {misfits})"
+    numbered = lines.withColumn("_feed", F.expr(f"array_position({string_array(schemas)}, {identifier(by)}) - 1"))
+    prepared = compute_once(compute_once(parse_lines(numbered, text), payloads), trees)
+    carry = [column for column in lines.columns if column != text]
+    return _checked(prepared, carry, {}, _IF_NOT_JSON, misfits, identifier(text))
 
 
 def conform_cells(
@@ -75,16 +77,16 @@ def conform_cells(
     cells: Mapping[str, str] | None = None,
     *,
     carry: Sequence[str] = (),
-    fault: str = "CAST(NULL AS STRING)",
+    fault: str = "string(NULL)",
     cast: Callable[[str, T.DataType], str] = strict_cast,
 ) -> DataFrame:
-    """Give the text cells of flat records their declared types.
+    """Give the cells of flat records their declared types.
 
     Args:
-        cells: The SQL expression for each field's text. By default it is the like-named column.
+        cells: The SQL expression for each field's cell. By default it is the like-named column.
         carry: Columns to pass through.
         fault: A SQL expression for what is already known to be wrong with a record.
-        cast: How text becomes a value.
+        cast: How a cell becomes a value.
     """
     fields = as_struct(schema).fields
     cells = cells or {field.name: identifier(field.name) for field in fields}
@@ -93,157 +95,144 @@ def conform_cells(
         for field in fields
     }
     misfits = _misfit_names({name: reading.fits for name, reading in readings.items()})
-    typed = records.selectExpr(
-        *map(identifier, carry),
-        *[f"{reading.value} AS {identifier(name)}" for name, reading in readings.items()],
-        f"{fault} AS {REASON}",
-        f"if({fault} IS NULL, {misfits}, NULL) AS {BAD_FIELDS}",
-        f"array({', '.join(f'string({cell})' for cell in cells.values())}) AS {RAW}",
-    )
-    return _with_verdict(typed, raw=f"to_json({RAW})")
+    shown = f"string(array({', '.join(f'string({cell})' for cell in cells.values())}))"
+    values = {name: reading.value for name, reading in readings.items()}
+    return _checked(records, carry, values, fault, misfits, raw=f"if({misfits} IS NULL, NULL, {shown})")
 
 
-def conform_typed(rows: DataFrame, schema: Schema = "") -> DataFrame:
-    """Check rows that already have types. Declared columns are cast, and required ones must be filled."""
-    readings = {}
-    for field in as_struct(schema):
-        column, is_as_declared = identifier(field.name), rows.schema[field.name].dataType == field.dataType
-        value = column if is_as_declared else lenient_cast(column, field.dataType)
-        readings[field.name] = _scalar(column, value, not field.nullable)
-    misfits = _misfit_names({name: reading.fits for name, reading in readings.items()})
-    columns = [identifier(name) for name in rows.columns]
-    return rows.selectExpr(
-        *[f"{readings[name].value} AS {column}" if name in readings else column for name, column in zip(rows.columns, columns)],
-        f"if({misfits} IS NULL, NULL, '{MISFIT}') AS {REASON}",
-        f"{misfits} AS {BAD_FIELDS}",
-        f"if({misfits} IS NULL, NULL, CAST(struct({', '.join(columns)}) AS STRING)) AS {RAW}",
-    )
+def conform_columns(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Check columns that are typed already, or are text that Spark wrote from typed ones."""
+    given_types = {identifier(field.name): field.dataType for field in rows.schema}
+
+    def cast(cell: str, data_type: T.DataType) -> str:
+        return cell if given_types.get(cell) == data_type else lenient_cast(cell, data_type)
+
+    return conform_cells(rows, schema, cast=cast)
 
 
-def _with_verdict(typed: DataFrame, raw: str = RAW) -> DataFrame:
+def _checked(
+    records: DataFrame, carry: Sequence[str], values: Mapping[str, str], fault: str, misfits: str, raw: str
+) -> DataFrame:
+    # With a lambda in it, this projection is compiled as many small methods. Fused into its stage, it would be
+    # one method too long for the JVM to optimise, and would run several times slower.
+    unfused_fault = f"transform(array({fault}), _same -> _same)[0]"
+    typed = records.selectExpr(
+        *map(identifier, carry),
+        *[f"{value} AS {identifier(name)}" for name, value in values.items()],
+        f"{unfused_fault} AS {REASON}",
+        f"if({fault} IS NULL, {misfits}, NULL) AS {BAD_FIELDS}",
+        f"{raw} AS {RAW}",
+    )
     reason = f"coalesce({REASON}, if({BAD_FIELDS} IS NULL, NULL, '{MISFIT}'))"
-    return typed.withColumns({REASON: F.expr(reason), RAW: F.expr(f"if({reason} IS NULL, NULL, {raw})")})
+    return typed.withColumns({REASON: F.expr(reason), RAW: F.expr(f"if({reason} IS NULL, NULL, {RAW})")})
 
 
 def _misfit_names(fits: Mapping[str, str]) -> str:
     """The names of the fields that do not fit, sorted and joined by commas, or null."""
-    names = "".join(f", if({fits[name]}, NULL, {string(name)})" for name in sorted(fits))
+    names = "".join(f", if({fits[name]}, NULL, {string(name)})" for name in sorted(fits) if fits[name] != "true")
     return f"regexp_substr(concat_ws(','{names}), '.+')"
 
 
 class _Reading(NamedTuple):
-    """SQL for a field's typed value, and for whether the input fits. An object with no fields has no value."""
+    """SQL for a field's typed value, and for whether the input fits. An object without fields has no value."""
 
     value: str | None
     fits: str
 
 
-class _Compiled(NamedTuple):
-    """SQL for each output column's value and for each top-level field's fit."""
-
-    values: dict[str, str]
-    fits: dict[str, str]
-
-
-@dataclass(frozen=True)
-class _Node:
-    """A place in a document: a VARIANT expression, a JSON path into it, and the field names leading there."""
-
-    variant: str
-    path: str = "$"
-    names: tuple[str, ...] = ()
-
-    def child(self, name: str) -> "_Node":
-        return _Node(self.variant, f'{self.path}["{name}"]', (*self.names, name))
-
-    def get(self, sql_type: str) -> str:
-        return f"try_variant_get({self.variant}, {string(self.path)}, '{sql_type}')"
-
-    @property
-    def is_absent(self) -> str:
-        return f"({self.get('variant')} IS NULL OR is_variant_null({self.get('variant')}))"
-
-
-def _embedded_column(name: str) -> str:
-    return f"{PARSED}_{name}"
+def _scalar(given: str, value: str, required: bool) -> _Reading:
+    if required:
+        return _Reading(value, f"{value} IS NOT NULL")
+    return _Reading(value, "true" if value == given else f"({given} IS NULL OR {value} IS NOT NULL)")
 
 
-def _parse_embedded(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    for name in names:
-        text = _read_leaf(_Node(PARSED).child(name), T.StringType(), required=False, blank_is_null=False).value
-        parsed = parsed.withColumn(_embedded_column(name), evaluated_once(parse_document(F.expr(text))))
-    return parsed
+def _container(given: str, reading: _Reading, required: bool) -> _Reading:
+    return reading._replace(fits=f"if({given} IS NULL, {not required}, {reading.fits})")
 
 
-def _compile(schema: DocumentSchema) -> _Compiled:
-    root, compiled = _Node(PARSED), _Compiled({}, {})
-    for field in as_struct(schema.fields):
-        node, required = root.child(field.name), not field.nullable
-        if field.name in schema.embedded:
-            inner = replace(node, variant=identifier(_embedded_column(field.name)), path="$")
-            value, fits = _read(inner, field.dataType, True, schema)
-            fits = _or_absent(fits, node, required)
-        else:
-            value, fits = _read(node, field.dataType, required, schema)
-        compiled.fits[field.name] = fits
-        if value:
-            compiled.values[field.name] = value
-    if routes := schema.routes:
-        for route, fields in routes.schemas.items():
-            chosen = f"{compiled.values[routes.by]} = {string(route)}"
-            value, fits = _read(root.child(routes.field), as_struct(fields), False, schema)
-            compiled.values[routes.column(route)] = f"CASE WHEN {chosen} THEN {value} END"
-            compiled.fits[routes.field] += f" AND if({chosen}, {fits}, true)"
-    return compiled
+def _object(given: str, fields: Mapping[str, _Reading]) -> _Reading:
+    values = ", ".join(f"{string(name)}, {reading.value}" for name, reading in fields.items() if reading.value)
+    fits = " AND ".join([f"{given} IS NOT NULL", *[reading.fits for reading in fields.values()]])
+    return _Reading(f"if({given} IS NULL, NULL, named_struct({values}))" if values else None, fits)
 
 
-def _read(node: _Node, data_type: T.DataType, required: bool, schema: DocumentSchema) -> _Reading:
+def _text_tree(data_type: T.DataType) -> str:
+    """The SQL type with the same nesting and text at every leaf."""
     if isinstance(data_type, T.StructType):
-        value, fits = _read_object(node, data_type, schema)
-    elif isinstance(data_type, T.ArrayType):
-        value, fits = _read_array(node, data_type.elementType, schema)
-    else:
-        return _read_leaf(node, data_type, required, ".".join(node.names) in schema.blank_is_null)
-    return _Reading(value, _or_absent(fits, node, required))
-
-
-def _read_object(node: _Node, struct: T.StructType, schema: DocumentSchema) -> _Reading:
-    is_object = f"{node.get('struct<>')} IS NOT NULL"
-    fields = {field.name: _read(node.child(field.name), field.dataType, not field.nullable, schema) for field in struct}
-    members = ", ".join(f"{string(name)}, {reading.value}" for name, reading in fields.items() if reading.value)
-    return _Reading(
-        f"CASE WHEN {is_object} THEN named_struct({members}) END" if members else None,
-        " AND ".join([is_object, *[reading.fits for reading in fields.values()]]),
-    )
-
-
-def _read_array(node: _Node, element_type: T.DataType, schema: DocumentSchema) -> _Reading:
-    items, item = node.get("array<variant>"), f"_item{len(node.names)}"
-    element = _read(replace(node, variant=item, path="$"), element_type, False, schema)
-    return _Reading(
-        element.value and f"transform({items}, {item} -> {element.value})",
-        f"coalesce(forall({items}, {item} -> {element.fits}), false)",
-    )
+        return f"STRUCT<{', '.join(f'{identifier(field.name)}: {_text_tree(field.dataType)}' for field in data_type)}>"
+    return f"ARRAY<{_text_tree(data_type.elementType)}>" if isinstance(data_type, T.ArrayType) else "STRING"
 
 
-def _read_leaf(node: _Node, data_type: T.DataType, required: bool, blank_is_null: bool) -> _Reading:
-    """Numbers were quoted before parsing, so a JSON scalar is either a string or a boolean here."""
-    text = node.get("string")
-    if blank_is_null:
-        text = f"if({text} = '', NULL, {text})"
-    value, kind = strict_cast(text, data_type), f"schema_of_variant({node.get('variant')})"
-    if isinstance(data_type, T.StringType):
-        value = f"CASE WHEN {kind} IN ('STRING', 'BOOLEAN') THEN {value} END"
-    elif isinstance(data_type, T.BooleanType):
-        value = f"CASE WHEN {kind} = 'BOOLEAN' THEN {value} END"
-    return _scalar(text, value, required)
+class _DocumentReader:
+    """The SQL that reads one schema from a parsed document.
 
+    Each top-level object or array is parsed on its own into a tree of texts, so that a wrong shape
+    anywhere inside it is blamed on that field alone.
 
-def _scalar(text: str, value: str, required: bool) -> _Reading:
-    if required:
-        return _Reading(value, f"{value} IS NOT NULL")
-    return _Reading(value, "true" if value == text else f"({value} IS NOT NULL OR {text} IS NULL)")
-
+    Attributes:
+        values: The value of each output column.
+        fits: Whether each top-level field fits.
+        payloads: Helper columns with the members of embedded documents.
+        trees: Helper columns with trees of texts. They may depend on the payloads.
+    """
 
-def _or_absent(fits: str, node: _Node, required: bool) -> str:
-    return f"({fits})" if required else f"({fits} OR {node.is_absent})"
+    def __init__(self, schema: DocumentSchema, prefix: str = "", objects: Mapping[str, str] | None = None):
+        self.schema, self.prefix, self.objects = schema, prefix, objects or {}
+        self.payloads, self.trees = {}, {}
+        readings = {field.name: self._top_level(field) for field in as_struct(schema.fields)}
+        self.values = {name: reading.value for name, reading in readings.items() if reading.value}
+        self.fits = {name: reading.fits for name, reading in readings.items()}
+        if routes := schema.routes:
+            for route, fields in routes.schemas.items():
+                given = f"if({self.values[routes.by]} = {string(route)}, {PARSED}[{string(routes.field)}], NULL)"
+                value, fits = self._member(given, T.StructField(routes.field, as_struct(fields)), routes.field)
+                self.values[routes.column(route)] = value
+                self.fits[routes.field] += f" AND {fits}"
+
+    def _top_level(self, field: T.StructField) -> _Reading:
+        given, members = f"{PARSED}[{string(field.name)}]", self.objects.get(field.name)
+        if field.name in self.schema.embedded:
+            members = f"{self.prefix}_payload{len(self.payloads)}"
+            self.payloads[members] = f"if({is_marked(given)}, {parse_object(mark_document(marked_text(given)))}, NULL)"
+        if not members:
+            return self._member(given, field, field.name)
+        fields = {
+            inner.name: self._member(f"{members}[{string(inner.name)}]", inner, f"{field.name}.{inner.name}")
+            for inner in field.dataType
+        }
+        return _container(given, _object(members, fields), not field.nullable)
+
+    def _member(self, given: str, field: T.StructField, path: str) -> _Reading:
+        """Read a value that is still one text, whatever its type."""
+        if not isinstance(field.dataType, T.StructType | T.ArrayType):
+            return self._node(given, field.dataType, not field.nullable, path)
+        if field.dataType == T.StructType():
+            return _container(given, _Reading(None, is_object(given)), not field.nullable)
+        tree = f"{self.prefix}_tree{len(self.trees)}"
+        self.trees[tree] = parse_as(given, _text_tree(field.dataType))
+        value, fits = self._node(f"{tree}.value", field.dataType, True, path)
+        return _container(given, _Reading(value, f"{tree}.fault IS NULL AND {fits}"), not field.nullable)
+
+    def _node(self, given: str, data_type: T.DataType, required: bool, path: str) -> _Reading:
+        """Read a place in a tree of texts."""
+        if isinstance(data_type, T.StructType):
+            fields = {
+                field.name: self._node(
+                    f"{given}.{identifier(field.name)}", field.dataType, not field.nullable, f"{path}.{field.name}"
+                )
+                for field in data_type
+            }
+            return _container(given, _object(given, fields), required)
+        if isinstance(data_type, T.ArrayType):
+            value, fits = self._node("_item", data_type.elementType, False, path)
+            whole = _Reading(value and f"transform({given}, _item -> {value})", f"forall({given}, _item -> {fits})")
+            return _container(given, whole, required)
+        if path in self.schema.blank_is_null:
+            given = f"if({marked_text(given)} = '', NULL, {given})"
+        return _scalar(given, _leaf_value(given, data_type), required)
+
+
+def _leaf_value(given: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StringType):
+        return f"CASE WHEN {is_marked(given)} THEN {marked_text(given)} WHEN {given} IN ('true', 'false') THEN {given} END"
+    return strict_cast(given if isinstance(data_type, T.BooleanType) else marked_text(given), data_type)

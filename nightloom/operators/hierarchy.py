@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightloom.folders import fresh_folder, materialize
+from nightloom.folders import fresh_folder, materialize, materialize_measured
 from nightloom.operators.merge import stack
 
 
@@ -27,14 +27,12 @@ def find_roots(rows: DataFrame, key: str, parent: str) -> DataFrame:
     step = stack(links.filter("ancestor IS NULL"), with_parent, fill_missing=True).selectExpr(
         "node", "if(known, ancestor, node) AS ancestor", "if(known, 1L, 0L) AS hops", "known IS NULL AS done"
     )
-    finished = []
+    finished, counts = [], (F.expr("count_if(done) AS finished"), F.expr("count_if(NOT done) AS pending"))
     for number in count():
-        progress = Observation()
-        step = step.observe(progress, F.expr("count_if(done) AS finished"), F.expr("count_if(NOT done) AS pending"))
-        step = materialize(step, f"{folder}/step{number}")
+        step, progress = materialize_measured(step, f"{folder}/step{number}", counts)
         finished.append(step.filter("done"))
         pending = step.filter("NOT done")
-        if not (progress.get["finished"] and progress.get["pending"]):
+        if not (progress["finished"] and progress["pending"]):
             break
         step = _jump(pending, stack(pending, *finished))
     rooted = stack(*finished).selectExpr(f"node AS {key}", "ancestor AS root", "hops AS depth", "false AS is_circular")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from nightloom.operators.changes import lower_bound
 from nightloom.operators.reshape import flatten_repeated
+from nightloom.operators.versions import drop_outdated
+
+BROADCAST_BYTES = 64 * 2**20
 
 
 def stack(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
@@ -30,23 +33,39 @@ def distinct_on(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(f"struct({', '.join(columns)}) AS _key").distinct().select("_key.*")
 
 
-def survivors(base: DataFrame, delta: DataFrame, keys: Sequence[str], null_key_as: int | None = None) -> DataFrame:
+def key_size(keys: Sequence[str]) -> str:
+    """SQL for roughly how many bytes a row's key takes up in a broadcast."""
+    return " + ".join(f"16 + coalesce(octet_length(string({key})), 0)" for key in keys)
+
+
+def survivors(
+    base: DataFrame, delta: DataFrame, keys: Sequence[str], null_key_as: int | None = None, key_bytes: int | None = None
+) -> DataFrame:
     """The rows of ``base`` whose key is not in ``delta``.
 
     Keys are columns or SQL expressions and compare one by one. A null never matches, unless
     ``null_key_as`` gives the value that a null in the delta stands for.
+
+    If ``key_bytes``, the delta's total :func:`key_size`, is small, the keys are broadcast and ``base``
+    is not shuffled. Otherwise the choice of join is Spark's.
     """
     probes = keys if null_key_as is None else [f"coalesce({key}, {null_key_as})" for key in keys]
-    delta_keys = distinct_on(delta, [f"{probe} AS _key_{index}" for index, probe in enumerate(probes)])
+    named = [f"{probe} AS _key_{index}" for index, probe in enumerate(probes)]
+    is_small = key_bytes is not None and key_bytes <= BROADCAST_BYTES
+    delta_keys = F.broadcast(delta.selectExpr(*named)) if is_small else distinct_on(delta, named)
     same_key = " AND ".join(f"{key} = _key_{index}" for index, key in enumerate(keys))
     return base.join(delta_keys, F.expr(same_key), "left_anti")
 
 
 def upsert(
-    base: DataFrame | None, delta: DataFrame, keys: Sequence[str], null_key_as: int | None = None
+    base: DataFrame | None,
+    delta: DataFrame,
+    keys: Sequence[str],
+    null_key_as: int | None = None,
+    key_bytes: int | None = None,
 ) -> DataFrame:
     """Replace all stored rows of each key in the delta. The key need not be unique on either side."""
-    return delta if base is None else stack(survivors(base, delta, keys, null_key_as), delta)
+    return delta if base is None else stack(survivors(base, delta, keys, null_key_as, key_bytes), delta)
 
 
 def upsert_newest(base: DataFrame | None, delta: DataFrame, key: str, sequence: str) -> DataFrame:
@@ -54,13 +73,10 @@ def upsert_newest(base: DataFrame | None, delta: DataFrame, key: str, sequence:
 
     Each key in the delta keeps all its rows of greatest ``sequence``, wherever they come from.
     """
-    versions = delta.select(key, sequence)
-    if base is not None:
-        versions = stack(versions, base.select(key, sequence).join(distinct_on(delta, [key]), key, "left_semi"))
-    seen = versions.groupBy(F.col(key).alias("_key")).agg(F.collect_set(sequence).alias("_seen"))
-    outdated = seen.selectExpr("_key", "explode(array_remove(_seen, array_max(_seen))) AS _sequence")
-    is_outdated = (F.col(key) == F.col("_key")) & (F.col(sequence) == F.col("_sequence"))
-    return (delta if base is None else stack(base, delta)).join(outdated, is_outdated, "left_anti")
+    if base is None:
+        return drop_outdated(delta, delta, key, sequence)
+    rivals = base.select(key, sequence).join(distinct_on(delta, [key]), key, "left_semi")
+    return drop_outdated(stack(base, delta), stack(rivals, delta.select(key, sequence)), key, sequence)
 
 
 def whole_groups(rows: DataFrame, changed: Column, group: str) -> DataFrame:
@@ -70,9 +86,11 @@ def whole_groups(rows: DataFrame, changed: Column, group: str) -> DataFrame:
     return stack(siblings, rows.filter(changed & F.isnull(group)))
 
 
-def replace_versions(base: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_versions(
+    base: DataFrame | None, delta: DataFrame, keys: Sequence[str], key_bytes: int | None = None
+) -> DataFrame:
     """Upsert, and reduce the surviving rows, but not the delta, to distinct ones."""
-    return delta if base is None else stack(survivors(base, delta, keys).distinct(), delta)
+    return delta if base is None else stack(survivors(base, delta, keys, key_bytes=key_bytes).distinct(), delta)
 
 
 def replace_tail(

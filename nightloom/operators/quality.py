@@ -28,6 +28,11 @@ class LoadRefused(Exception):
     """A delivery did not pass its checks, so its table was left as it was."""
 
 
+def all_good(rows: DataFrame) -> DataFrame:
+    """Rows that need no check, as checked rows."""
+    return rows.selectExpr("*", *[f"string(NULL) AS {column}" for column in FAULT_COLUMNS])
+
+
 def good_rows(checked: DataFrame) -> DataFrame:
     """The records that fit their schema."""
     return checked.filter(IS_GOOD).drop(*FAULT_COLUMNS)
@@ -40,10 +45,9 @@ def bad_rows(checked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def tally(checked: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> DataFrame:
-    """Count ``good_count`` and ``bad_count`` per group, along with any other aggregates."""
-    counts = F.expr(f"count_if({IS_GOOD}) AS good_count"), F.expr(f"count_if({IS_BAD}) AS bad_count")
-    return checked.groupBy(*by).agg(*counts, *measures)
+def record_counts() -> list[Column]:
+    """The aggregates ``good_count`` and ``bad_count`` over checked rows."""
+    return [F.expr(f"count_if({IS_GOOD}) AS good_count"), F.expr(f"count_if({IS_BAD}) AS bad_count")]
 
 
 def check_budget(bad_count: int, budget: int) -> None:

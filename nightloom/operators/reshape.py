@@ -44,6 +44,16 @@ def project(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*fields)
 
 
+def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns from costly SQL expressions.
+
+    Spark would copy an ordinary column's expression into every later filter that mentions it. It
+    cannot do so with the output of a generator, here one that yields a single row.
+    """
+    fields = ", ".join(f"{string(name)}, {expression}" for name, expression in columns.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({fields})))") if columns else rows
+
+
 def flatten_repeated(
     rows: DataFrame, array: str, aliases: Mapping[str, str] | None = None, position: str | None = None
 ) -> DataFrame:

@@ -19,16 +19,22 @@ def seen_by(versions: DataFrame, night: date | None) -> DataFrame:
     return versions if night is None else versions.filter(f"{SEEN_ON} <= DATE'{night}'")
 
 
-def state_on(versions: DataFrame, key: str, night: date | None = None) -> DataFrame:
-    """Each key's newest rows up to a night, copies included.
+def drop_outdated(rows: DataFrame, versions: DataFrame, key: str, sequence: str = SEEN_ON) -> DataFrame:
+    """Drop the rows for whose key ``versions``, which includes them, has a greater ``sequence``.
 
-    This is an aggregate and a join, not a window, so a key with very many copies is not gathered
-    in one task, and filters on the result still reach the scan.
+    This is an aggregate and a join, not a window, so a key with very many copies is not gathered in
+    one task, and filters on the result still reach the scan. Only keys that have changed are joined.
     """
+    per_key = versions.groupBy(F.expr(f"struct({key} AS _key) AS _group"))
+    spans = per_key.agg(F.expr(f"min({sequence}) AS _oldest"), F.expr(f"max({sequence}) AS _newest"))
+    changed = spans.filter("_oldest < _newest").selectExpr("_group._key", "_newest")
+    return rows.join(changed, F.expr(f"{key} = _key AND {sequence} < _newest"), "left_anti")
+
+
+def state_on(versions: DataFrame, key: str, night: date | None = None) -> DataFrame:
+    """Each key's newest rows up to a night, copies included."""
     visible = seen_by(versions, night)
-    newest = visible.selectExpr(f"{key} AS _key", f"{SEEN_ON} AS _seen").groupBy("_key")
-    newest = newest.agg(F.expr("max(_seen) AS _newest"))
-    return visible.join(newest, F.expr(f"{key} = _key AND {SEEN_ON} = _newest"), "left_semi")
+    return drop_outdated(visible, visible, key)
 
 
 def latest_rows(versions: DataFrame, key: str, night: date | None = None) -> DataFrame:

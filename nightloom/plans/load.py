@@ -5,18 +5,19 @@ Only one row of counts per delivery is collected.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from itertools import chain
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightloom.clock import cursor_after, run_start
-from nightloom.folders import materialize, staging_folder
+from nightloom.folders import materialize, materialize_measured, staging_folder
 from nightloom.functions.sql import string
-from nightloom.operators.quality import IS_GOOD, LoadRefused, bad_rows, check_budget, require_rows, tally
+from nightloom.operators.quality import IS_GOOD, LoadRefused, bad_rows, check_budget, record_counts
 from nightloom.plans.feed import Feed
 from nightloom.plans.rules import Delta
 from nightloom.session import in_parallel
@@ -29,6 +30,8 @@ LOADED = "loaded"
 ALREADY_LOADED = "already-loaded"
 REFUSED = "refused"
 
+_CURSOR_MARK = "cursor"
+
 # The columns, if a source has them, that lead from a quarantined record back to its origin.
 _ORIGIN_COLUMNS = ("line_id", "file_name")
 
@@ -42,6 +45,7 @@ class Delivery:
     report: str | None
     good_count: int
     bad_count: int
+    measured: Mapping[str, Any] = field(repr=False)
     status: str | None = None
     refusal: str | None = None
 
@@ -50,39 +54,63 @@ class Delivery:
         return "_".join(str(part) for part in (self.night, self.day, self.report) if part)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A feed's checked rows, written down, and the deliveries that they make up, oldest first."""
+
+    feed: Feed
+    rows: DataFrame
+    deliveries: Sequence[Delivery]
+
+
 def load(feed: Feed, raw: DataFrame, warehouse: Warehouse, night: date | None = None) -> list[Delivery]:
     """Check and load a source's raw rows. ``night`` dates rows that carry no date of their own."""
     with staging_folder(warehouse.spark, feed.name) as folder:
-        return load_staged(feed, stage(feed, raw, folder), warehouse, night)
+        return load_staged(stage(feed, raw, folder, night), warehouse)
+
+
+def stage(feed: Feed, raw: DataFrame, folder: str, night: date | None = None) -> Staged:
+    """Check raw rows, write each delivery to a folder of its own, and count and measure it."""
+    source, path = feed.source, f"{folder}/checked"
+    aggregates = [*record_counts(), *feed.rule.aggregates(where=IS_GOOD)]
+    if columns := source.delivery_columns:
+        rows = materialize(source.check(raw), path, columns)
+        tallies = [row.asDict() for row in sorted(rows.groupBy(*columns).agg(*aggregates).collect())]
+    else:
+        rows, tally = materialize_measured(source.check(raw), path, aggregates)
+        tallies = [tally]
 
+    def as_delivery(tally: dict) -> Delivery:
+        identity = tally.get(source.night_column, night), tally.get(source.day_column), tally.get(source.report_column)
+        return Delivery(*identity, tally["good_count"], tally["bad_count"], measured=tally)
 
-def stage(feed: Feed, raw: DataFrame, folder: str) -> DataFrame:
-    """Check raw rows and write them down, each delivery in a folder of its own."""
-    return materialize(feed.source.check(raw), f"{folder}/checked", feed.source.delivery_columns)
+    return Staged(feed, rows, list(map(as_delivery, tallies)))
 
 
-def inspect(feed: Feed, staged: DataFrame, warehouse: Warehouse, night: date | None = None) -> dict[Delivery, Row]:
-    """Count and measure the staged deliveries, oldest first, and put their bad records in quarantine."""
-    measures = [F.expr(f"{sql} FILTER (WHERE {IS_GOOD}) AS {name}") for name, sql in feed.rule.measures.items()]
-    counts = sorted(tally(staged, feed.source.delivery_columns, measures).collect())
-    tallies = {_delivery(feed, row, night): row for row in counts}
-    _quarantine(feed, staged, warehouse, [delivery for delivery in tallies if delivery.bad_count])
-    return tallies
+def quarantine(staged: Staged, warehouse: Warehouse) -> None:
+    """Keep the bad records, by delivery. Doing so again replaces them."""
+    labels = [delivery.label for delivery in staged.deliveries if delivery.bad_count]
+    if not labels:
+        return
+    columns = staged.feed.source.delivery_columns
+    origins = [column for column in _ORIGIN_COLUMNS if column in staged.rows.columns]
+    label = F.concat_ws("_", *columns) if columns else F.lit(labels[0])
+    rejected = bad_rows(staged.rows, [*columns, *origins]).withColumn("delivery", label)
+    warehouse.quarantine(staged.feed.name).replace_partitions(rejected, by_column("delivery"), labels)
 
 
-def load_staged(
-    feed: Feed, staged: DataFrame, warehouse: Warehouse, night: date | None = None, cursor: int | None = None
-) -> list[Delivery]:
+def load_staged(staged: Staged, warehouse: Warehouse, cursor: int | None = None) -> list[Delivery]:
     """Apply staged deliveries oldest first. A refused one changes nothing, and the rest go on.
 
     A table remembers the last night that it accepted. That gives the next delivery its cursor,
     unless ``cursor`` overrides it, and lets a rerun pass over what is already in the table.
     """
-    tallies, cleaned = inspect(feed, staged, warehouse, night), feed.cleaned(staged)
+    feed, cleaned = staged.feed, staged.feed.cleaned(staged.rows)
+    quarantine(staged, warehouse)
 
     def load_report(report: str | None) -> list[Delivery]:
-        own = [delivery for delivery in tallies if delivery.report == report]
-        return [_apply(feed, cleaned, warehouse, delivery, tallies[delivery], cursor) for delivery in own]
+        own = [delivery for delivery in staged.deliveries if delivery.report == report]
+        return [_apply(feed, cleaned, warehouse, delivery, cursor) for delivery in own]
 
     return list(chain.from_iterable(in_parallel(warehouse.spark, load_report, feed.source.report_names)))
 
@@ -92,56 +120,42 @@ def last_load(feed: Feed, warehouse: Warehouse, report: str | None = None, day:
     return feed.rule.tables(feed.table(warehouse, report))[-1].mark(_mark_name(day))
 
 
-def _mark_name(day: date | None) -> str:
-    return f"loaded {day}" if day else "loaded"
+def last_cursor(feed: Feed, warehouse: Warehouse) -> int:
+    """The cursor that a table's last delta was extracted from."""
+    return feed.table(warehouse).mark(_CURSOR_MARK) or cursor_after(None)
 
 
-def _delivery(feed: Feed, counts: Row, night: date | None) -> Delivery:
-    source, values = feed.source, counts.asDict()
-    return Delivery(
-        night=values.get(source.night_column, night),
-        day=values.get(source.day_column),
-        report=values.get(source.report_column),
-        good_count=counts.good_count,
-        bad_count=counts.bad_count,
-    )
+def _mark_name(day: date | None) -> str:
+    return f"loaded {day}" if day else "loaded"
 
 
-def _quarantine(feed: Feed, staged: DataFrame, warehouse: Warehouse, faulty: Sequence[Delivery]) -> None:
-    if not faulty:
-        return
-    columns = feed.source.delivery_columns
-    origins = [column for column in _ORIGIN_COLUMNS if column in staged.columns]
-    label = F.concat_ws("_", *columns) if columns else F.lit(faulty[0].label)
-    rejected = bad_rows(staged, [*columns, *origins]).withColumn("delivery", label)
-    labels = [delivery.label for delivery in faulty]
-    warehouse.quarantine(feed.name).replace_partitions(rejected, by_column("delivery"), labels)
-
-
-def _apply(
-    feed: Feed, cleaned: DataFrame, warehouse: Warehouse, delivery: Delivery, counts: Row, cursor: int | None
-) -> Delivery:
-    started, previous = run_start(delivery.night), last_load(feed, warehouse, delivery.report, delivery.day)
-    if feed.source.night_column and previous is not None and previous >= started:
+def _apply(feed: Feed, cleaned: DataFrame, warehouse: Warehouse, delivery: Delivery, cursor: int | None) -> Delivery:
+    previous = last_load(feed, warehouse, delivery.report, delivery.day)
+    if feed.source.night_column and previous is not None and previous >= run_start(delivery.night):
         return replace(delivery, status=ALREADY_LOADED)
-
-    is_own = [f"{column} = {string(str(counts[column]))}" for column in feed.source.delivery_columns]
-    rows = feed.source.narrow(cleaned.filter(" AND ".join(is_own)) if is_own else cleaned, delivery.report)
-    cursor = cursor_after(previous) if cursor is None else cursor
-    if feed.changes:
-        rows = feed.changes.apply(rows, feed.changes.marks_at(cursor))
-    if feed.stamp:
-        rows = rows.withColumn(feed.stamp, F.lit(delivery.night))
     try:
         check_budget(delivery.bad_count, feed.budget)
-        if feed.require_rows:
-            require_rows(rows)
+        delta = _delta(feed, cleaned, delivery, cursor_after(previous) if cursor is None else cursor)
     except LoadRefused as refusal:
         log.warning("%s: refused the delivery %s: %s", feed.name, delivery.label, refusal)
         return replace(delivery, status=REFUSED, refusal=str(refusal))
-
-    measured = None if feed.transforms or feed.changes else counts.asDict()
-    delta = Delta(rows, delivery.night, delivery.day, cursor, {_mark_name(delivery.day): started}, measured)
     feed.rule.write(feed.table(warehouse, delivery.report), delta)
     log.info("%s: loaded the delivery %s, skipping %d bad records", feed.name, delivery.label, delivery.bad_count)
     return replace(delivery, status=LOADED)
+
+
+def _delta(feed: Feed, cleaned: DataFrame, delivery: Delivery, cursor: int) -> Delta:
+    """A delivery's share of the cleaned rows. They are measured afresh if they may differ from the staged ones."""
+    measured = delivery.measured
+    is_own = [f"{column} = {string(str(measured[column]))}" for column in feed.source.delivery_columns]
+    rows = feed.source.narrow(cleaned.filter(" AND ".join(is_own)) if is_own else cleaned, delivery.report)
+    if feed.changes:
+        rows = feed.changes.apply(rows, feed.changes.marks_at(cursor))
+    if feed.stamp:
+        rows = rows.withColumn(feed.stamp, F.lit(delivery.night))
+    if (feed.transforms or feed.changes) and (feed.rule.measures or feed.require_rows):
+        measured = rows.agg(F.expr("count(*) AS good_count"), *feed.rule.aggregates()).collect()[0].asDict()
+    if feed.require_rows and not measured["good_count"]:
+        raise LoadRefused("the extract is empty")
+    marks = {_mark_name(delivery.day): run_start(delivery.night), _CURSOR_MARK: cursor}
+    return Delta(rows, delivery.night, delivery.day, cursor, marks, measured)

@@ -19,7 +19,7 @@ from nightloom.operators import history
 from nightloom.operators.history import FAILED, FAILED_SKIPPED, INCORRECT_CONFIG, SKIPPED, STAGES, SUCCESS
 from nightloom.operators.quality import LoadRefused, require_rows
 from nightloom.plans.feed import Feed
-from nightloom.plans.load import REFUSED, Delivery, load_staged, stage
+from nightloom.plans.load import REFUSED, Delivery, Staged, load_staged, stage
 from nightloom.session import DEFAULT_PARALLELISM, in_parallel, local_frame
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.sources.base import LandedSource
@@ -182,7 +182,7 @@ class _Stages:
     folder: str
     deliveries: list[Delivery]
     extracted: DataFrame | None = None
-    staged: DataFrame | None = None
+    staged: Staged | None = None
 
     def extract(self) -> None:
         raise LoadRefused("no feed is declared under this name")
@@ -193,13 +193,13 @@ class _Stages:
         return self.extracted
 
     def transform(self) -> None:
-        self.staged = stage(self.feed, self.raw(), self.folder)
+        self.staged = stage(self.feed, self.raw(), self.folder, self.night)
 
     def load(self) -> None:
         if self.staged is None:
             self.transform()
         pinned = self.entry.cursor_epoch if self.entry.basis in ("full", "configured") else None
-        self.deliveries += load_staged(self.feed, self.staged, self.warehouse, self.night, pinned)
+        self.deliveries += load_staged(self.staged, self.warehouse, pinned)
         tonight = [delivery for delivery in self.deliveries if self.is_due_tonight(delivery)]
         if not tonight:
             raise LoadRefused(f"nothing has arrived for {self.night}")

@@ -10,7 +10,7 @@ from nightloom.folders import staging_folder
 from nightloom.operators.changes import CursorMarks
 from nightloom.operators.quality import LoadRefused
 from nightloom.plans.feed import Feed
-from nightloom.plans.load import REFUSED, Delivery, inspect, last_load, load, stage
+from nightloom.plans.load import REFUSED, Delivery, last_load, load, quarantine, stage
 from nightloom.plans.rules import Delta, KeyedRule
 from nightloom.schema import as_struct
 from nightloom.session import local_frame
@@ -61,8 +61,8 @@ def land_cleaned(feed: Feed, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     landing = warehouse.new_landing(feed.name)
     with staging_folder(warehouse.spark, feed.name) as folder:
         staged = stage(feed, feed.source.fetch(inputs), folder)
-        inspect(feed, staged, warehouse)
-        cleaned = feed.cleaned(staged)
+        quarantine(staged, warehouse)
+        cleaned = feed.cleaned(staged.rows)
         write_extract(cleaned, landing, "json")
     return read_extract(warehouse.spark.read, landing, "json", cleaned.schema)
 

@@ -10,9 +10,11 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nightloom.clock import cursor_after, run_start
+from nightloom.folders import materialize_measured, staging_folder
 from nightloom.functions.times import scale_epoch
 from nightloom.operators import merge
 from nightloom.operators.reshape import route
@@ -21,6 +23,9 @@ from nightloom.session import in_parallel
 from nightloom.sinks.layouts import Layout, TimeBands, by_column
 from nightloom.sinks.table import Marks, Partitions, Table
 
+# For each name, an aggregate function with a small result and the SQL expression that it is applied to.
+Measures = Mapping[str, tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class Delta:
@@ -46,8 +51,8 @@ class Rule(ABC):
     """How deltas are written to a table."""
 
     @property
-    def measures(self) -> Mapping[str, str]:
-        """Small SQL aggregates over the delta that the rule needs before it writes."""
+    def measures(self) -> Measures:
+        """What the rule must know about a delta before writing it."""
         return {}
 
     def tables(self, table: Table) -> list[Table]:
@@ -58,11 +63,21 @@ class Rule(ABC):
     def write(self, table: Table, delta: Delta) -> None:
         """Apply the delta and publish the result."""
 
-    def _measure(self, delta: Delta, name: str) -> Any:
-        if delta.measured is not None:
-            return delta.measured[name]
-        ((value,),) = delta.rows.selectExpr(self.measures[name]).collect()
-        return value
+    def write_staged(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Write rows that are costly or unsafe to compute twice, by staging and measuring them first."""
+        with staging_folder(table.spark, table.name) as folder:
+            staged, measured = materialize_measured(rows, f"{folder}/delta", [F.count("*"), *self.aggregates()])
+            self.write(table, Delta(staged, marks=marks or {}, measured=measured))
+
+    def aggregates(self, where: str = "true") -> list[Column]:
+        """The measures, named, over the rows that meet a SQL condition."""
+        return [F.expr(f"{how}(if({where}, {what}, NULL)) AS {name}") for name, (how, what) in self.measures.items()]
+
+    def _measured(self, delta: Delta) -> Mapping[str, Any]:
+        if delta.measured is not None or not self.measures:
+            return delta.measured or {}
+        (measured,) = delta.rows.agg(*self.aggregates()).collect()
+        return measured.asDict()
 
 
 class Replace(Rule):
@@ -89,7 +104,8 @@ class ReplaceDay(Rule):
     column: str = "load_date"
 
     def write(self, table: Table, delta: Delta) -> None:
-        table.replace_partitions(delta.rows, by_column(self.column), [str(delta.day)], delta.marks)
+        replaced = [str(delta.day)] if delta.day else []
+        table.replace_partitions(delta.rows, by_column(self.column), replaced, delta.marks)
 
 
 @dataclass(frozen=True)
@@ -104,18 +120,26 @@ class KeyedRule(Rule):
     layout: Layout | None = field(default=None, kw_only=True)
 
     @property
-    def measures(self) -> Mapping[str, str]:
-        if not self.layout:
-            return {}
-        return {"_partitions": f"collect_set(coalesce(CAST({self.layout.expression} AS STRING), ''))"}
+    def measures(self) -> Measures:
+        measures = {"_key_bytes": ("sum", merge.key_size(self.keys))}
+        if self.layout:
+            measures["_partitions"] = ("collect_set", f"coalesce(string({self.layout.expression}), '')")
+        return measures
 
     @abstractmethod
-    def merge(self, stored: DataFrame | None, delta: DataFrame) -> DataFrame:
+    def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
         """The rows that take the place of ``stored``."""
 
     def write(self, table: Table, delta: Delta) -> None:
-        touched = {value or None for value in self._measure(delta, "_partitions")} if self.layout else None
-        table.rewrite(lambda stored: self.merge(stored, delta.rows), self.layout, touched, delta.marks)
+        measured = self._measured(delta)
+        key_bytes, touched = measured["_key_bytes"] or 0, {value or None for value in measured.get("_partitions", ())}
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            rows = self.merge(stored, delta.rows, key_bytes)
+            is_scattered = len(touched) > 1 and key_bytes > merge.BROADCAST_BYTES
+            return self.layout.gather(rows) if is_scattered else rows
+
+        table.rewrite(merged, self.layout, touched, delta.marks, confined=True)
 
 
 @dataclass(frozen=True)
@@ -128,8 +152,8 @@ class Upsert(KeyedRule):
         if self.layout and self.null_key_as is not None:
             raise ValueError("a null key that stands for another lies in a different partition; use no layout")
 
-    def merge(self, stored: DataFrame | None, delta: DataFrame) -> DataFrame:
-        return merge.upsert(stored, delta, self.keys, self.null_key_as)
+    def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
+        return merge.upsert(stored, delta, self.keys, self.null_key_as, key_bytes)
 
 
 @dataclass(frozen=True)
@@ -138,7 +162,7 @@ class UpsertNewest(KeyedRule):
 
     sequence: str
 
-    def merge(self, stored: DataFrame | None, delta: DataFrame) -> DataFrame:
+    def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
         (key,) = self.keys
         return merge.upsert_newest(stored, delta, key, self.sequence)
 
@@ -146,8 +170,8 @@ class UpsertNewest(KeyedRule):
 class ReplaceVersions(KeyedRule):
     """The delta replaces the versions that it holds; the others stay, without their repeats."""
 
-    def merge(self, stored: DataFrame | None, delta: DataFrame) -> DataFrame:
-        return merge.replace_versions(stored, delta, self.keys)
+    def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
+        return merge.replace_versions(stored, delta, self.keys, key_bytes)
 
 
 @dataclass(frozen=True)
@@ -156,7 +180,7 @@ class Compact(KeyedRule):
 
     time: str
 
-    def merge(self, stored: DataFrame | None, delta: DataFrame) -> DataFrame:
+    def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
         return merge.compact(stored, delta, self.keys, self.time)
 
 
@@ -177,24 +201,31 @@ class ReplaceTail(Rule):
     unit: str = "ms"
 
     @property
-    def measures(self) -> Mapping[str, str]:
-        return {"_earliest": f"min({self.time})"} if "earliest" in self.cutoffs else {}
+    def measures(self) -> Measures:
+        return {"_earliest": ("min", self.time)} if "earliest" in self.cutoffs else {}
 
     def write(self, table: Table, delta: Delta) -> None:
-        candidates = {
-            "earliest": self._measure(delta, "_earliest") if self.measures else None,
-            "cursor": scale_epoch(delta.cursor, self.unit),
-            "last_night": scale_epoch(cursor_after(run_start(delta.night - timedelta(days=1))), self.unit),
-        }
-        cutoff = next((candidates[name] for name in self.cutoffs if candidates[name] is not None), None)
+        candidates = (self._cutoff(name, delta) for name in self.cutoffs)
+        cutoff = next((candidate for candidate in candidates if candidate is not None), None)
         bands = TimeBands(self.time, self.unit)
+        rows = bands.layout.gather(delta.rows)
         table.rewrite(
-            lambda stored: merge.replace_tail(stored, delta.rows, self.time, cutoff, keep_nulls=self.keep_nulls),
+            lambda stored: merge.replace_tail(stored, rows, self.time, cutoff, keep_nulls=self.keep_nulls),
             bands.layout,
             self._losing_rows(table, bands, cutoff),
             delta.marks,
         )
 
+    def _cutoff(self, name: str, delta: Delta) -> int | None:
+        match name:
+            case "earliest":
+                return self._measured(delta)["_earliest"]
+            case "cursor":
+                return scale_epoch(delta.cursor, self.unit)
+            case "last_night":
+                return scale_epoch(cursor_after(run_start(delta.night - timedelta(days=1))), self.unit)
+        raise ValueError(f"unknown cutoff {name!r}")
+
     def _losing_rows(self, table: Table, bands: TimeBands, cutoff: int | None) -> Partitions:
         timed = table.partitions(bands.layout) - {None} if cutoff is not None else set()
         tail = {band for band in timed if int(band) >= bands.band_of(cutoff)}

@@ -12,7 +12,7 @@ from nightloom.folders import fresh_folder, materialize
 from nightloom.functions import json_text, times, values
 from nightloom.operators import reshape
 from nightloom.operators.conform import PARSED, parse_lines
-from nightloom.operators.properties import normalize_keys, property_names
+from nightloom.operators.properties import PROPERTIES, normalize_keys, property_names
 from nightloom.queries.common import good_records, pick, sql_local_text
 from nightloom.session import spread
 from nightloom.sources.inputs import Inputs
@@ -21,7 +21,7 @@ from nightloom.sources.inputs import Inputs
 def unwrap_object_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category lines with their object id wrappers replaced by plain strings."""
     lines = CATEGORIES.source.fetch(Inputs(spark, data_dir))
-    return lines.select("line_id", json_text.unwrap_object_ids("doc").alias("doc"))
+    return lines.selectExpr("line_id", f"{json_text.unwrap_object_ids('doc')} AS doc")
 
 
 UNWRAP_OBJECT_IDS_SQL = r"""
@@ -33,7 +33,7 @@ UNWRAP_OBJECT_IDS_SQL = r"""
 def unwrap_long_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message lines with their long number wrappers, at any depth, replaced by the digits."""
     lines = MESSAGES.source.fetch(Inputs(spark, data_dir))
-    return lines.select("line_id", json_text.unwrap_longs("doc").alias("doc"))
+    return lines.selectExpr("line_id", f"{json_text.unwrap_longs('doc')} AS doc")
 
 
 UNWRAP_LONG_NUMBERS_SQL = r"""
@@ -45,15 +45,15 @@ UNWRAP_LONG_NUMBERS_SQL = r"""
 def repair_integral_floats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's status as it was written, such as ``2.0``, and as the integer that it loads as."""
     parsed = parse_lines(spread(MESSAGES.source.fetch(Inputs(spark, data_dir))))
-    written = parsed.select("line_id", F.try_variant_get(PARSED, "$.lifeCycleStatus", "string").alias("as_written"))
+    written = parsed.selectExpr("line_id", json_text.readable(f"{PARSED}['lifeCycleStatus']") + " AS as_written")
     return written.selectExpr("*", f"{values.strict_cast('as_written', LongType())} AS lifecyclestatus")
 
 
 def normalize_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property of every app event under its clean name, with its value as text."""
     events = normalize_keys(spread(Inputs(spark, data_dir).table("app_event_lines")), APP_EVENT_NAMES)
-    properties = events.selectExpr("line_id", "explode_outer(_properties) AS (name, value)").filter("name IS NOT NULL")
-    return properties.withColumn("value", F.col("value").cast("string"))
+    properties = events.selectExpr("line_id", f"explode({PROPERTIES}) AS (name, value)")
+    return properties.withColumn("value", F.expr(json_text.readable("value")))
 
 
 def resolve_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ and resumes from its checkpoint.
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightloom.analytics.commerce import gateway_outcomes
 from nightloom.catalogue.documents import CITY_VISITS, GATEWAYS, PAYMENTS
-from nightloom.catalogue.orders import BOM_SCHEMA, LINE_SCHEMA, ORDER_BOMS, ORDER_HEADERS, ORDER_LINES, REPLICA_WIDE_ORDER_LINES
+from nightloom.catalogue.orders import BOM_SCHEMA, KEYS, LINE_SCHEMA, ORDER_HEADERS, ORDER_LINES, REPLICA_WIDE_ORDER_LINES
 from nightloom.catalogue.reports import MAIL_EVENT_LAYOUT
 from nightloom.operators.merge import stack
 from nightloom.operators.reshape import decode_events
-from nightloom.operators.versions import SEEN_ON, nights
+from nightloom.operators.versions import SEEN_ON, nights, seen_by
 from nightloom.plans.feed import Feed
 from nightloom.plans.rules import UpsertNewest
-from nightloom.queries.common import LAST_NIGHT, TONIGHT, WIDE_SUMMARY, new_warehouse, pick, restore_orders, sql_state
+from nightloom.queries.common import LAST_NIGHT, TONIGHT, WIDE_SUMMARY, new_warehouse, pick, sql_state
 from nightloom.queries.filters import DECODE_EVENT_LOG_SQL
 from nightloom.queries.merges import REFRESH_JOIN_VIEW_SQL
 from nightloom.schema import Schema
+from nightloom.session import in_parallel
 from nightloom.sinks.extracts import write_extract
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.sources.inputs import Inputs
@@ -79,15 +81,17 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_UPSERT_SQL = f"SELECT * FROM {sql_state('order_headers')}"
 
 
-def _stream_wide_table(inputs: Inputs, replicas: Warehouse, instalments: Iterable[Column]) -> DataFrame:
-    view = REPLICA_WIDE_ORDER_LINES
-    job = ViewStream(view, replicas, ORDER_LINES.rule, ORDER_BOMS.rule)
+def _stream_wide_table(job: ViewStream, inputs: Inputs, instalments: Iterable[Column]) -> DataFrame:
+    view, replicas = job.view, job.replicas
     schemas = {view.lines: LINE_SCHEMA, view.details: BOM_SCHEMA}
     landings = {side: replicas.new_landing(side) for side in schemas}
+
+    def land(side: str, instalment: Column) -> DataFrame:
+        write_extract(inputs.table(side).filter(instalment), landings[side], "parquet", append=True)
+        return stream_extracts(inputs.spark, landings[side], "parquet", schemas[side])
+
     for instalment in instalments:
-        for side, landing in landings.items():
-            write_extract(inputs.table(side).filter(instalment), landing, "parquet", append=True)
-        lines, boms = (stream_extracts(inputs.spark, landings[side], "parquet", schemas[side]) for side in schemas)
+        lines, boms = in_parallel(inputs.spark, partial(land, instalment=instalment), schemas)
         job.start(lines, boms, replicas.checkpoint(view.name)).awaitTermination()
     job.finish()
     return replicas.table(view.name).read()
@@ -95,17 +99,16 @@ def _stream_wide_table(inputs: Inputs, replicas: Warehouse, instalments: Iterabl
 
 def stream_wide_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica's wide table, built from nothing by one cycle per night of streamed lines and BOMs."""
-    inputs = Inputs(spark, data_dir)
+    inputs, job = Inputs(spark, data_dir), ViewStream(REPLICA_WIDE_ORDER_LINES, new_warehouse(spark), KEYS)
     dates = stack(inputs.table("order_lines").select(SEEN_ON), inputs.table("order_boms").select(SEEN_ON))
-    return _stream_wide_table(inputs, new_warehouse(spark), _halves(dates, SEEN_ON)).select(*WIDE_SUMMARY)
+    return _stream_wide_table(job, inputs, _halves(dates, SEEN_ON)).select(*WIDE_SUMMARY)
 
 
 def stream_join_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 79 columns of last night's wide replica, after tonight's lines and BOMs have streamed in."""
-    inputs, replicas, view = Inputs(spark, data_dir), new_warehouse(spark), REPLICA_WIDE_ORDER_LINES
-    restore_orders(inputs, replicas, {view.lines: LAST_NIGHT, view.details: LAST_NIGHT})
-    view.rebuild(replicas, replicas.table(view.lines).read(), replicas.table(view.details).read())
-    return _stream_wide_table(inputs, replicas, [F.col(SEEN_ON) == F.lit(TONIGHT)])
+    inputs, job = Inputs(spark, data_dir), ViewStream(REPLICA_WIDE_ORDER_LINES, new_warehouse(spark), KEYS)
+    job.seed(*[seen_by(inputs.table(side), LAST_NIGHT) for side in ("order_lines", "order_boms")], LAST_NIGHT)
+    return _stream_wide_table(job, inputs, [F.col(SEEN_ON) == F.lit(TONIGHT)])
 
 
 STREAM_JOIN_VIEW_SQL = f"SELECT * EXCLUDE (cancellationrequestedat) FROM ({REFRESH_JOIN_VIEW_SQL})"

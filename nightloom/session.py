@@ -17,10 +17,10 @@ R = TypeVar("R")
 # Results never depend on these settings; they only make the jobs faster.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.maxFields": "20",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

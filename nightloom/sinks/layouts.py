@@ -2,12 +2,17 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from nightloom.clock import FULL_LOAD_FLOOR
 from nightloom.functions.sql import identifier
 from nightloom.functions.times import scale_epoch
 
 BAND = "_band"
 
+_FEW_FILES = 256
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -21,6 +26,15 @@ class Layout:
         """Whether the partition column exists only in folder names, unseen by readers."""
         return self.column == BAND
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, lest thousands of tasks each write a tiny file into every one.
+
+        Large partitions are still split over many tasks. Rows from a few files are not worth the shuffle.
+        """
+        if len(rows._jdf.inputFiles()) <= _FEW_FILES:
+            return rows
+        return rows.withColumn("_target", F.expr(self.expression)).hint("rebalance", "_target").drop("_target")
+
 
 def by_column(column: str) -> Layout:
     """One partition per value of a column, such as the day that a report covers."""
@@ -30,8 +44,8 @@ def by_column(column: str) -> Layout:
 def id_bands(column: str, width: int = 250_000_000, count: int = 1024) -> Layout:
     """Ranges of an integer id.
 
-    Sources issue ids in increasing order and mostly change recent rows, so a night's delta falls
-    into a few ranges. The ranges wrap after ``count``, which bounds the number of folders.
+    Sources issue ids in increasing order, so the ranges whose rows have all stopped changing are no
+    longer rewritten. The ranges wrap after ``count``, which bounds the number of folders.
     """
     return Layout(BAND, f"pmod({identifier(column)} DIV {width}, {count})")
 

@@ -15,7 +15,7 @@ writer at a time.
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,12 +105,12 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, layout: Layout | None, partitions: Partitions, marks: Marks | None = None
     ) -> None:
-        """Drop some partitions, even if ``rows`` has nothing for them, and add ``rows``."""
+        """Make ``rows``, which must all belong to some partitions, all that those partitions hold."""
         base = self.current()
         if base and base.layout != layout:
             raise ValueError(f"{self.name} is divided by {base.layout}, not by {layout}")
         kept = [folder for folder in base.folders if _partition_of(folder) not in partitions] if base else []
-        self.publish(self._write(base, kept, rows, layout, marks))
+        self.publish(_next(base, rows, layout, kept + self._write(rows, layout, partitions), marks))
 
     def rewrite(
         self,
@@ -118,23 +118,26 @@ class Table:
         layout: Layout | None = None,
         partitions: Partitions | None = None,
         marks: Marks | None = None,
+        confined: bool = False,
     ) -> None:
         """Replace stored rows by ``merge(stored rows)``, which gets None if there is no table yet.
 
-        Given ``partitions``, only those are read and rewritten. A table that is not yet divided by
-        ``layout`` is rewritten whole, and is from then on.
+        Given ``partitions``, only those are read and rewritten, and ``confined`` promises that the
+        merge adds no row to any other. A table that is not yet divided by ``layout`` is rewritten
+        whole, and is from then on.
         """
         base = self.current()
-        touched, kept = base.folders if base else [], []
-        if base and layout and base.layout == layout and partitions is not None:
-            touched = [folder for folder in base.folders if _partition_of(folder) in partitions]
-            kept = [folder for folder in base.folders if _partition_of(folder) not in partitions]
-        stored = self._scan(base, touched) if base else None
-        self.publish(self._write(base, kept, merge(stored), layout, marks))
+        folders = base.folders if base else []
+        is_partial = layout is not None and partitions is not None and (base is None or base.layout == layout)
+        kept = [folder for folder in folders if is_partial and _partition_of(folder) not in partitions]
+        rows = merge(self._scan(base, sorted(set(folders) - set(kept))) if base else None)
+        added = self._write(rows, layout, partitions if is_partial and confined else ())
+        self.publish(_next(base, rows, layout, kept + added, marks))
 
     def stage(self, rows: DataFrame, layout: Layout | None = None, marks: Marks | None = None) -> Version:
         """Write a replacement for the table without showing it to readers yet."""
-        return self._write(self.current(), [], rows, layout, marks)
+        base = self.current()
+        return _next(base, rows, layout, self._write(layout.gather(rows) if layout else rows, layout), marks)
 
     def publish(self, version: Version) -> None:
         """Show a staged version to readers. Fails if another one was published since it was begun."""
@@ -151,24 +154,19 @@ class Table:
             found += self._partition_folders(write)
         return sorted(f"{self.path}/data/{folder}" for folder in found if folder not in used)
 
-    def _write(
-        self, base: Version | None, kept: list[str], rows: DataFrame, layout: Layout | None, marks: Marks | None
-    ) -> Version:
+    def _write(self, rows: DataFrame, layout: Layout | None, within: Partitions = ()) -> list[str]:
+        """Write rows to a new folder. Rows known to lie ``within`` a single partition need no sorting."""
         write = f"write=w{uuid4().hex}"
-        if layout:
+        if layout and len(within) != 1:
             divided = rows.withColumn(layout.column, F.expr(layout.expression))
-            divided.write.partitionBy(layout.column).parquet(f"{self.path}/data/{write}")
-            added = self._partition_folders(write)
-        else:
-            rows.write.parquet(f"{self.path}/data/{write}")
-            added = [write]
-        return Version(
-            number=base.number + 1 if base else 1,
-            schema=rows.schema.jsonValue(),
-            layout=layout,
-            folders=kept + added,
-            marks={**(base.marks if base else {}), **(marks or {})},
-        )
+            divided.write.parquet(f"{self.path}/data/{write}", partitionBy=layout.column)
+            return self._partition_folders(write)
+        if layout:
+            (value,) = within
+            write += f"/{layout.column}={_NULL_PARTITION if value is None else quote(value, safe='')}"
+            rows = rows.drop(layout.column)
+        rows.write.parquet(f"{self.path}/data/{write}")
+        return [write]
 
     def _partition_folders(self, write: str) -> list[str]:
         names = child_names(self.spark, f"{self.path}/data/{write}")
@@ -184,6 +182,11 @@ class Table:
         return with_partition_column.selectExpr(*map(identifier, schema.names))
 
 
+def _next(base: Version | None, rows: DataFrame, layout: Layout | None, folders: list[str], marks: Marks | None) -> Version:
+    number, earlier_marks = (base.number, base.marks) if base else (0, {})
+    return Version(number + 1, rows.schema.jsonValue(), layout, folders, {**earlier_marks, **(marks or {})})
+
+
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value

@@ -58,6 +58,8 @@ class LandedSource(Source):
 
     def fetch_days(self, inputs: Inputs, run_dates: Sequence[date]) -> DataFrame:
         """Every delivery of the days that some runs are meant to load: each run date less the lag."""
+        if not self.day_column:
+            raise ValueError("only a daily report can be loaded by run date")
         days = [run_date - timedelta(days=self.lag) for run_date in run_dates]
         return self.fetch(inputs).filter(F.col(self.day_column).isin(days))
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightloom.operators.conform import conform_documents, conform_typed
+from nightloom.operators.conform import conform_documents
 from nightloom.operators.properties import NameRules, conform_events
+from nightloom.operators.quality import all_good
 from nightloom.schema import DocumentSchema
 from nightloom.session import spread
 from nightloom.sources.base import LandedSource
@@ -69,7 +70,7 @@ class TypedExtract(LandedSource):
         return inputs.table(self.input)
 
     def check(self, raw: DataFrame) -> DataFrame:
-        return conform_typed(self.prepare(raw) if self.prepare else raw)
+        return all_good(self.prepare(raw) if self.prepare else raw)
 
     def narrow(self, rows: DataFrame, report: str | None) -> DataFrame:
         return rows if self.keep_date else rows.drop(self.night_column)

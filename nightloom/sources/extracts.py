@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from nightloom.functions.values import lenient_cast
-from nightloom.operators.conform import conform_cells, conform_documents
+from nightloom.operators.conform import conform_columns, conform_documents
 from nightloom.schema import DocumentSchema, Schema, as_struct
 from nightloom.sinks.extracts import CSV_DIALECT, EXACT_TIMES
 
@@ -31,7 +30,7 @@ def read_csv(
     spark: SparkSession, paths: str | list[str], schema: Schema, *, header: bool = True, line_end: str = "\n"
 ) -> DataFrame:
     """Read CSV files as checked rows. Only a value that does not fit makes a row bad, not its length."""
-    return conform_cells(read_csv_text(spark, paths, schema, header=header, line_end=line_end), schema, cast=lenient_cast)
+    return conform_columns(read_csv_text(spark, paths, schema, header=header, line_end=line_end), schema)
 
 
 def read_documents(spark: SparkSession, paths: str | list[str], schema: DocumentSchema) -> DataFrame:

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from nightloom.functions.sql import identifier
-from nightloom.functions.values import lenient_cast
 from nightloom.operators.changes import ChangeFilter, CursorMarks
-from nightloom.operators.conform import conform_cells, conform_typed
+from nightloom.operators.conform import conform_columns
 from nightloom.operators.reshape import project
 from nightloom.operators.versions import state_on
 from nightloom.schema import Schema, as_struct
@@ -58,4 +57,4 @@ class RelationalSource(Source):
         return read_csv_text(inputs.spark, landing, self.schema)
 
     def check(self, raw: DataFrame) -> DataFrame:
-        return conform_cells(raw, self.schema, cast=lenient_cast) if self.as_csv else conform_typed(raw, self.schema)
+        return conform_columns(raw, self.schema)

@@ -11,14 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nightloom.folders import read_text, staging_folder
+from nightloom.folders import read_text
 from nightloom.plans.rules import Delta, Rule
 from nightloom.sinks.table import Table
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, read and parsed once and staged as Parquet."""
+    """One micro-batch, cached so that it is read and parsed once."""
 
     rows: DataFrame
     stream: str
@@ -45,10 +45,11 @@ def start_batches(
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with staging_folder(spark, "batch") as folder:
-            rows.write.parquet(f"{folder}/rows")
-            staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-            handle(Batch(staged, _stream_id(spark, checkpoint), number))
+        rows.persist()
+        try:
+            handle(Batch(rows, _stream_id(spark, checkpoint), number))
+        finally:
+            rows.unpersist()
 
     return triggered(stream.writeStream.foreachBatch(on_batch), checkpoint, interval).start()
 

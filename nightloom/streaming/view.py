@@ -1,5 +1,6 @@
 """A stored join kept current from two streams of extracts."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightloom.operators.merge import stack
-from nightloom.plans.rules import Append, Delta, Upsert
+from nightloom.operators.versions import SEEN_ON, state_on
+from nightloom.plans.rules import Append
 from nightloom.plans.views import StoredView
 from nightloom.session import in_parallel
 from nightloom.sinks.layouts import by_column
@@ -16,73 +18,67 @@ from nightloom.sinks.table import Table
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.streaming.batches import Batch, start_batches
 
+BY_DATE = by_column(SEEN_ON)
+
 _CYCLE_MARK = "cycle"
 
 
 @dataclass(frozen=True)
 class ViewStream:
-    """Runs one cycle per extract date: upsert both replicas, then refresh the view from them.
+    """Appends both streams to version logs, and refreshes the view in one cycle per extract date.
 
-    A refresh reads from the view's own marks, so its result depends on what a cycle contains.
-    Batches can cut a date in two, so rows first wait in an inbox. A date's cycle runs once both
-    streams have moved past it, or when :meth:`finish` declares that everything has arrived.
+    A refresh reads from the view's own marks, so its result depends on what a cycle contains, and a
+    batch can cut a date in two. So a date's cycle runs only once both streams have moved past it, or
+    when :meth:`finish` declares that everything has arrived. Each stream must bring its dates in order.
 
     Attributes:
-        line_rule: How line extracts are merged into their replica.
-        detail_rule: Likewise for details.
-        sequence: The date column that names a row's cycle. Each stream delivers its dates in order.
+        keys: The primary key of each of the view's two sides.
     """
 
     view: StoredView
     replicas: Warehouse
-    line_rule: Upsert
-    detail_rule: Upsert
-    sequence: str = "extract_date"
+    keys: Mapping[str, str]
+
+    def seed(self, lines: DataFrame, details: DataFrame, night: date) -> None:
+        """Begin from the versions that are known up to a night, instead of from nothing."""
+        known = zip(self._sides, (lines, details), strict=True)
+        in_parallel(self.replicas.spark, lambda side: self._log(side[0]).replace(side[1], BY_DATE), known)
+        self._run_cycle(night)
 
     def start(self, lines: DataFrame, details: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start, or resume from the checkpoint, one query over both streams."""
-        sides = {self.view.lines: lines, self.view.details: details}
-        both = stack(*[rows.select(F.struct("*").alias(side)) for side, rows in sides.items()], fill_missing=True)
-        return start_batches(both, self._take, checkpoint, interval)
+        tagged = [rows.select(F.struct("*").alias(side)) for side, rows in zip(self._sides, (lines, details), strict=True)]
+        return start_batches(stack(*tagged, fill_missing=True), self._take, checkpoint, interval)
 
     def finish(self) -> None:
         """Run the cycles still waiting. Call it when the query has drained and no extract is half landed."""
         self._run_cycles(before=date.max)
         if not self.replicas.table(self.view.name).exists():
-            self.view.rebuild(self.replicas, *[self._inbox(side).read() for side in self._rules])
+            self._run_cycle(date.min)
 
     @property
-    def _rules(self) -> dict[str, Upsert]:
-        return {self.view.lines: self.line_rule, self.view.details: self.detail_rule}
+    def _sides(self) -> tuple[str, str]:
+        return self.view.lines, self.view.details
 
-    def _inbox(self, side: str) -> Table:
-        return self.replicas.table(side).sibling("inbox")
+    def _log(self, side: str) -> Table:
+        return self.replicas.table(side).sibling("versions")
 
     def _dates(self, side: str) -> set[date]:
-        return set(map(date.fromisoformat, self._inbox(side).partitions(by_column(self.sequence))))
+        return set(map(date.fromisoformat, self._log(side).partitions(BY_DATE)))
 
     def _take(self, batch: Batch) -> None:
-        def receive(side: str) -> None:
-            rows = batch.rows.filter(F.isnotnull(side)).select(f"{side}.*")
-            batch.write_once(Append(by_column(self.sequence)), self._inbox(side), rows)
+        def append(side: str) -> None:
+            batch.write_once(Append(BY_DATE), self._log(side), batch.rows.filter(F.isnotnull(side)).select(f"{side}.*"))
 
-        in_parallel(self.replicas.spark, receive, self._rules)
-        self._run_cycles(before=min(max(self._dates(side), default=date.min) for side in self._rules))
+        in_parallel(self.replicas.spark, append, self._sides)
+        self._run_cycles(before=min(max(self._dates(side), default=date.min) for side in self._sides))
 
     def _run_cycles(self, before: date) -> None:
         done = self.replicas.table(self.view.name).mark(_CYCLE_MARK) or 0
-        arrived = set().union(*map(self._dates, self._rules))
+        arrived = set().union(*map(self._dates, self._sides))
         for cycle in sorted(day for day in arrived if done < day.toordinal() and day < before):
             self._run_cycle(cycle)
 
     def _run_cycle(self, cycle: date) -> None:
-        marks = {_CYCLE_MARK: cycle.toordinal()}
-
-        def upsert(side: str) -> None:
-            replica = self.replicas.table(side)
-            if (replica.mark(_CYCLE_MARK) or 0) < cycle.toordinal():
-                rows = self._inbox(side).read().filter(F.col(self.sequence) == F.lit(cycle))
-                self._rules[side].write(replica, Delta(rows, marks=marks))
-
-        in_parallel(self.replicas.spark, upsert, self._rules)
-        self.view.refresh(self.replicas, marks)
+        lines, details = (state_on(self._log(side).read(), self.keys[side], cycle) for side in self._sides)
+        self.view.refresh_from(self.replicas, lines, details, {_CYCLE_MARK: cycle.toordinal()})
