@@ -94,7 +94,8 @@ def view_staleness(view: JoinView, lines: DataFrame, details: DataFrame, detail_
         f"detail.{SEEN_ON} AS detail_date",
         *[f"line.{cursor}" for cursor in view.cursors],
     )
-    lines, details = lines.select(view.key, SEEN_ON, view.on, *view.cursors), details.select(detail_key, SEEN_ON, view.on)
+    lines = lines.select(view.key, SEEN_ON, view.on, *view.cursors)
+    details = details.select(detail_key, SEEN_ON, view.on)
 
     def joined_on(night: date | None) -> DataFrame:
         sides = latest_rows(lines, view.key, night), latest_rows(details, detail_key, night)
@@ -103,7 +104,8 @@ def view_staleness(view: JoinView, lines: DataFrame, details: DataFrame, detail_
     stored, rebuilt = joined_on(built_on), joined_on(None)
     is_refreshed = is_past(rebuilt, current_marks(stored, view.cursors, view.overlap), inclusive=True).eqNullSafe(True)
     untouched = stored.join(distinct_on(rebuilt.filter(is_refreshed), [view.key]), view.key, "left_anti")
-    compared = untouched.alias("stored").join(rebuilt.filter(~is_refreshed).alias("rebuilt"), [view.key, detail_key], "full")
+    passed_over = rebuilt.filter(~is_refreshed)
+    compared = untouched.alias("stored").join(passed_over.alias("rebuilt"), [view.key, detail_key], "full")
     problem = """CASE WHEN stored.line_date IS NULL THEN 'missing'
                       WHEN rebuilt.line_date IS NULL THEN 'extra'
                       WHEN stored.line_date <> rebuilt.line_date THEN 'stale_line'

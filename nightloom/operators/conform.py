@@ -234,5 +234,5 @@ class _DocumentReader:
 
 def _leaf_value(given: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
-        return f"CASE WHEN {is_marked(given)} THEN {marked_text(given)} WHEN {given} IN ('true', 'false') THEN {given} END"
+        return f"if({is_marked(given)}, {marked_text(given)}, if({given} IN ('true', 'false'), {given}, NULL))"
     return strict_cast(given if isinstance(data_type, T.BooleanType) else marked_text(given), data_type)

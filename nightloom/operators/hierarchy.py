@@ -41,4 +41,5 @@ def find_roots(rows: DataFrame, key: str, parent: str) -> DataFrame:
 
 def _jump(pending: DataFrame, everyone: DataFrame) -> DataFrame:
     onward = everyone.selectExpr("node AS ancestor", "ancestor AS next", "hops AS more", "done AS arrives")
-    return pending.join(onward, "ancestor").selectExpr("node", "next AS ancestor", "hops + more AS hops", "arrives AS done")
+    jumped = pending.join(onward, "ancestor")
+    return jumped.selectExpr("node", "next AS ancestor", "hops + more AS hops", "arrives AS done")

@@ -75,9 +75,9 @@ class RunReport:
                 raise run.error
 
 
-def default_manifest(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """A manifest that runs every stage of the named objects incrementally."""
-    rows = [(name, "PARTIAL", RUN, RUN, RUN, RUN, "DEFAULT") for name in names]
+def default_manifest(spark: SparkSession, names: Sequence[str], start_epoch: int | None = None) -> DataFrame:
+    """A manifest that runs every stage of the named objects, from ``start_epoch`` or else from their history."""
+    rows = [(name, "PARTIAL", RUN, RUN, RUN, RUN, str(start_epoch or "DEFAULT")) for name in names]
     return local_frame(spark, rows, MANIFEST_SCHEMA)
 
 

@@ -21,7 +21,7 @@ from nightloom.operators.reshape import route
 from nightloom.schema import Routes
 from nightloom.session import in_parallel
 from nightloom.sinks.layouts import Layout, TimeBands, by_column
-from nightloom.sinks.table import Marks, Partitions, Table
+from nightloom.sinks.table import Marks, Partitions, Table, Version
 
 # For each name, an aggregate function with a small result and the SQL expression that it is applied to.
 Measures = Mapping[str, tuple[str, str]]
@@ -264,6 +264,9 @@ class ReplaceRoutes(Rule):
 
     def write(self, table: Table, delta: Delta) -> None:
         routed = route(delta.rows, self.routes)
-        staged = in_parallel(table.spark, lambda name: table.sibling(name).stage(routed[name], marks=delta.marks), routed)
-        for target, version in zip(self.tables(table), staged, strict=True):
+
+        def stage(name: str) -> Version:
+            return table.sibling(name).stage(routed[name], marks=delta.marks)
+
+        for target, version in zip(self.tables(table), in_parallel(table.spark, stage, routed), strict=True):
             target.publish(version)

@@ -1,5 +1,7 @@
 """Audits of the incremental loads, profiles of the raw inputs, and business reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ from nightloom.sources.inputs import Inputs
 
 PROFILED_COLUMNS = ("orderlineid", "orderid", "productid", "vouchercode")
 LATENESS_PERCENTILES = (25, 50, 75, 90, 99)
-JOIN_KEYS = {"order_lines": "productid", "order_boms": "merchantid", "location_pings": "customerid", "mail_log": "issueid"}
+JOIN_KEYS = {
+    "order_lines": "productid",
+    "order_boms": "merchantid",
+    "location_pings": "customerid",
+    "mail_log": "issueid",
+}
 ACTIVITY_AREAS = 12
 
 
@@ -75,14 +82,17 @@ MERGE_CHANGE_COUNTS_SQL = sql_per_order_table(
 def wide_table_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where last night's wide table, once refreshed, differs from a full rebuild."""
     inputs, view = Inputs(spark, data_dir), WIDE_ORDER_LINES
-    return audits.view_staleness(view.join, inputs.table(view.lines), inputs.table(view.details), "orderbomid", LAST_NIGHT)
+    lines, boms = inputs.table(view.lines), inputs.table(view.details)
+    return audits.view_staleness(view.join, lines, boms, "orderbomid", LAST_NIGHT)
+
 
+def _sql_dated_join(night: date | None) -> str:
+    dates = "orderbomid", "l.extract_date AS line_date", "b.extract_date AS bom_date"
+    return sql_wide(sql_latest("order_lines", night), sql_latest("order_boms", night), dates)
 
-_VERSION_DATES = ("orderbomid", "l.extract_date AS line_date", "b.extract_date AS bom_date")
 
 WIDE_TABLE_STALENESS_SQL = f"""
-    WITH stored AS {sql_wide(sql_latest("order_lines", LAST_NIGHT), sql_latest("order_boms", LAST_NIGHT), _VERSION_DATES)},
-    rebuilt AS {sql_wide(sql_latest("order_lines"), sql_latest("order_boms"), _VERSION_DATES)},
+    WITH stored AS {_sql_dated_join(LAST_NIGHT)}, rebuilt AS {_sql_dated_join(None)},
     delta AS {sql_past_marks("rebuilt", "stored", ">=", 100)}
     SELECT orderlineid, orderbomid,
            CASE WHEN r.line_date IS NULL THEN 'missing' WHEN rebuilt.line_date IS NULL THEN 'extra'
@@ -100,7 +110,8 @@ def order_join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_JOIN_INTEGRITY_SQL = f"""
-    SELECT productid, CASE WHEN boms IS NULL THEN 'no_bom' WHEN lines IS NULL THEN 'no_line' ELSE 'fan_out' END AS problem,
+    SELECT productid,
+           CASE WHEN boms IS NULL THEN 'no_bom' WHEN lines IS NULL THEN 'no_line' ELSE 'fan_out' END AS problem,
            coalesce(lines, 0) AS line_count, coalesce(boms, 0) AS bom_count, line_count * bom_count AS joined_rows
     FROM (SELECT productid, count(*) AS lines FROM {sql_latest("order_lines")} GROUP BY ALL)
     FULL JOIN (SELECT productid, count(*) AS boms FROM {sql_latest("order_boms")} GROUP BY ALL) USING (productid)
@@ -141,14 +152,16 @@ DEAL_OFFER_CHANGES_SQL = f"""
            CASE WHEN earlier.night IS NULL THEN 'added' WHEN later.night IS NULL THEN 'removed'
                 WHEN later.sold_out THEN 'sold_out' ELSE 'restocked' END AS change_type
     FROM (FROM steps JOIN offers ON night = extract_date) later
-    FULL JOIN (FROM steps JOIN offers ON night = previous_date) earlier USING (extract_date, previous_date, dealid, offerid)
+    FULL JOIN (FROM steps JOIN offers ON night = previous_date) earlier
+      USING (extract_date, previous_date, dealid, offerid)
     WHERE later.sold_out IS DISTINCT FROM earlier.sold_out
 """
 
 
 def mailing_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sends, bounces, opens, clicks, purchases and unsubscribes per mailing."""
-    return commerce.mailing_engagement(Inputs(spark, data_dir).table("mail_log"), good_records(MAIL_LOOKUP, spark, data_dir))
+    log = Inputs(spark, data_dir).table("mail_log")
+    return commerce.mailing_engagement(log, good_records(MAIL_LOOKUP, spark, data_dir))
 
 
 def payment_order_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def before_and_tonight(rows: DataFrame, night_column: str = SEEN_ON) -> tuple[Da
 
 def per_order_table(report: Callable[[str, str], DataFrame]) -> DataFrame:
     """Stack ``report(table, key)`` for the three order tables, led by the table's name as ``data_object``."""
-    return stack(*[report(table, key).selectExpr(f"{string(table)} AS data_object", "*") for table, key in KEYS.items()])
+    reports = {table: report(table, key) for table, key in KEYS.items()}
+    return stack(*[rows.selectExpr(f"{string(table)} AS data_object", "*") for table, rows in reports.items()])
 
 
 def restore_orders(inputs: Inputs, warehouse: Warehouse, stored_on: Mapping[str, date]) -> None:
@@ -70,9 +71,11 @@ def restore_orders(inputs: Inputs, warehouse: Warehouse, stored_on: Mapping[str,
 
 def stored_versions(warehouse: Warehouse) -> DataFrame:
     """Which version of which row each of a warehouse's order tables holds."""
-    return per_order_table(
-        lambda table, key: warehouse.table(table).read().selectExpr(f"{key} AS row_key", SEEN_ON, "createdat", "updatedat")
-    )
+
+    def versions(table: str, key: str) -> DataFrame:
+        return warehouse.table(table).read().selectExpr(f"{key} AS row_key", SEEN_ON, "createdat", "updatedat")
+
+    return per_order_table(versions)
 
 
 def load_all(feed: Feed, spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -100,7 +103,8 @@ def pick(rows: DataFrame, columns: str) -> DataFrame:
 def sql_state(table: str, night: date | None = None) -> str:
     """A DuckDB subquery for :func:`order_state`."""
     visible = f"WHERE extract_date <= DATE '{night}'" if night else ""
-    return f"(SELECT * FROM {table} {visible} QUALIFY extract_date = max(extract_date) OVER (PARTITION BY {KEYS[table]}))"
+    newest = f"max(extract_date) OVER (PARTITION BY {KEYS[table]})"
+    return f"(SELECT * FROM {table} {visible} QUALIFY extract_date = {newest})"
 
 
 def sql_latest(table: str, night: date | None = None) -> str:
@@ -147,7 +151,8 @@ def sql_replay(table: str, taken: str = "createdat > cursor_ms OR updatedat > cu
 
 def sql_per_order_table(report: Callable[[str, str], str]) -> str:
     """DuckDB SQL for :func:`per_order_table`."""
-    return " UNION ALL ".join(f"SELECT '{table}' AS data_object, * FROM ({report(table, key)})" for table, key in KEYS.items())
+    reports = [f"SELECT '{table}' AS data_object, * FROM ({report(table, key)})" for table, key in KEYS.items()]
+    return " UNION ALL ".join(reports)
 
 
 def sql_local_time(millis: str) -> str:

@@ -112,11 +112,10 @@ def attribution_payload_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_responses_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gateway tables after the last accepted dump, stacked with each gateway's fields side by side."""
-    tables = zip(GATEWAYS.schemas, load_all(documents.PAYMENTS, spark, data_dir), strict=True)
-    flattened = [
-        flatten_groups(pick(rows.withColumnRenamed(GATEWAYS.field, f"m{mode}"), f"paymentmode createdat m{mode}"), [f"m{mode}"])
-        for mode, rows in tables
-    ]
+    flattened = []
+    for mode, rows in zip(GATEWAYS.schemas, load_all(documents.PAYMENTS, spark, data_dir), strict=True):
+        responses = pick(rows.withColumnRenamed(GATEWAYS.field, f"m{mode}"), f"paymentmode createdat m{mode}")
+        flattened.append(flatten_groups(responses, [f"m{mode}"]))
     return stack(*flattened, fill_missing=True)
 
 

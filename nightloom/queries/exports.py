@@ -20,7 +20,9 @@ from nightloom.sinks.extracts import write_extract
 from nightloom.sources.extracts import read_extract
 from nightloom.sources.inputs import Inputs
 
-_PING_DETAILS = ("metainfo.term", "metainfo.dealid", "get(geo.coordinates, 0) AS longitude", "get(geo.coordinates, 1) AS latitude")
+_PING_DETAILS = (
+    "metainfo.term", "metainfo.dealid", "get(geo.coordinates, 0) AS longitude", "get(geo.coordinates, 1) AS latitude"
+)
 
 # DuckDB subqueries for one row per layout and section `s`, and per deal and offer `o`.
 LAYOUT_SECTIONS = """

@@ -34,7 +34,7 @@ RESOLVE_CURSORS_SQL = f"""
            CASE basis WHEN 'full' THEN 1420050600 WHEN 'configured' THEN configured
                       WHEN 'history' THEN last_success_epoch - 10 ELSE 1420050590 END AS cursor_epoch, basis
     FROM (SELECT *,
-                 CASE WHEN regexp_full_match(start_epoch, '[0-9]+') THEN try_cast(start_epoch AS BIGINT) END AS configured,
+                 if(regexp_full_match(start_epoch, '[0-9]+'), try_cast(start_epoch AS BIGINT), NULL) AS configured,
                  CASE WHEN etl_mode = 'FULL' THEN 'full'
                       WHEN configured BETWEEN 1 AND {NOW} - 1 THEN 'configured'
                       WHEN last_success_epoch IS NULL THEN 'floor' ELSE 'history' END AS basis

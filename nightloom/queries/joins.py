@@ -68,8 +68,8 @@ def join_scalar_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order headers updated at or after the latest update that earlier nights saw, less 100 ms."""
     inputs = Inputs(spark, data_dir)
     earlier, _ = before_and_tonight(inputs.table("order_headers"))
-    mark = changes.high_water_marks(earlier, ["updatedat"])
-    return changes.filter_by_bound(order_state(inputs, "order_headers"), mark, lambda at: F.col("updatedat") >= at - 100)
+    headers, mark = order_state(inputs, "order_headers"), changes.high_water_marks(earlier, ["updatedat"])
+    return changes.filter_by_bound(headers, mark, lambda at: F.col("updatedat") >= at - 100)
 
 
 JOIN_SCALAR_THRESHOLD_SQL = f"""
@@ -117,7 +117,9 @@ def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_group(pings, ["customerid", "hotspotentered", "actiontype"], "time_ms")
 
 
-GROUP_MAX_SQL = "SELECT customerid, hotspotentered, actiontype, max(time_ms) AS time_ms FROM location_pings GROUP BY ALL"
+GROUP_MAX_SQL = """
+    SELECT customerid, hotspotentered, actiontype, max(time_ms) AS time_ms FROM location_pings GROUP BY ALL
+"""
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,8 +85,9 @@ def replace_dimension_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct earlier layout sections, where tonight's replace their layout versions."""
     sections = flatten_repeated(Inputs(spark, data_dir).table("page_layouts"), "sectiondefinitions")
-    earlier, delta = (pick(rows, "layoutid version sortorder sectionid displayname") for rows in before_and_tonight(sections))
-    return merge.replace_versions(earlier, delta, ["layoutid", "version"])
+    earlier, delta = before_and_tonight(sections)
+    shown = "layoutid version sortorder sectionid displayname"
+    return merge.replace_versions(pick(earlier, shown), pick(delta, shown), ["layoutid", "version"])
 
 
 _SECTIONS = f"layoutid, version, s.sortorder, s.sectionid, s.displayname FROM {LAYOUT_SECTIONS}"

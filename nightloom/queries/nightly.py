@@ -1,6 +1,7 @@
 """Whole nightly runs, driven by the manifest."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from nightloom.catalogue.documents import DOCUMENT_FEEDS, undeclared_feed
 from nightloom.catalogue.orders import KEYS, ORDER_BOMS, ORDER_FEEDS, ORDER_LINES, WIDE_ORDER_LINES
 from nightloom.clock import run_start
 from nightloom.functions.times import epoch_date
-from nightloom.operators.history import LOAD, SUCCESS, TASK_SCHEMA
 from nightloom.operators.merge import stack
 from nightloom.operators.versions import nights
 from nightloom.plans.load import LOADED, REFUSED
-from nightloom.plans.nightly import ObjectRun, Task, default_manifest, read_history, record_job, run_nightly
+from nightloom.plans.nightly import ObjectRun, default_manifest, read_history, run_nightly
 from nightloom.plans.views import run_nightly_then_view
 from nightloom.queries.common import (
+    CURSOR,
     CURSOR_MS,
     LAST_NIGHT,
     NOW,
@@ -67,9 +68,8 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_versions(warehouse)
 
 
-def _sql_refreshed(table: str, cursor_ms: str | int) -> str:
+def _sql_refreshed(table: str, stored_on: date, cursor_ms: str | int) -> str:
     delta = f"(SELECT * FROM {sql_state(table)} WHERE createdat > {cursor_ms} OR updatedat > {cursor_ms})"
-    stored_on = LAST_NIGHT if cursor_ms == CURSOR_MS else STORED_ON[table]
     return sql_upsert(sql_state(table, stored_on), delta, KEYS[table])
 
 
@@ -80,27 +80,26 @@ def _sql_cursor(table: str) -> str:
 
 NIGHTLY_REFRESH_SQL = sql_per_order_table(
     lambda table, key: f"""
-        SELECT {key} AS row_key, extract_date, createdat, updatedat FROM {_sql_refreshed(table, _sql_cursor(table))}"""
+        SELECT {key} AS row_key, extract_date, createdat, updatedat
+        FROM {_sql_refreshed(table, STORED_ON[table], _sql_cursor(table))}"""
 )
 
 
 def nightly_refresh_then_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled two-step job after a night on which all went well: refresh lines and BOMs, then their join."""
     inputs, warehouse, view = Inputs(spark, data_dir), new_warehouse(spark), WIDE_ORDER_LINES
-    sides, last_run = [view.lines, view.details], run_start(LAST_NIGHT)
+    sides = [view.lines, view.details]
     restore_orders(inputs, warehouse, dict.fromkeys(sides, LAST_NIGHT))
     view.rebuild(warehouse, *[warehouse.table(side).read() for side in sides])
-    restored = local_frame(spark, [Task(side, LOAD, SUCCESS, last_run, last_run) for side in sides], TASK_SCHEMA)
-    record_job(warehouse, restored, last_run)
-
-    run_nightly_then_view(default_manifest(spark, sides), NOW, warehouse, inputs, DIRECT_ORDER_FEEDS, view)
+    manifest = default_manifest(spark, sides, start_epoch=CURSOR)
+    run_nightly_then_view(manifest, NOW, warehouse, inputs, DIRECT_ORDER_FEEDS, view)
     return warehouse.table(view.name).read().select(*WIDE_SUMMARY)
 
 
 NIGHTLY_REFRESH_THEN_WIDE_TABLE_SQL = f"""
     WITH stored AS {sql_wide(sql_state(ORDER_LINES.name, LAST_NIGHT), sql_state(ORDER_BOMS.name, LAST_NIGHT))},
-    changed AS {sql_past_marks(_sql_refreshed(ORDER_LINES.name, CURSOR_MS), "stored", ">=", 100)},
-    delta AS {sql_wide("changed", _sql_refreshed(ORDER_BOMS.name, CURSOR_MS))}
+    changed AS {sql_past_marks(_sql_refreshed(ORDER_LINES.name, LAST_NIGHT, CURSOR_MS), "stored", ">=", 100)},
+    delta AS {sql_wide("changed", _sql_refreshed(ORDER_BOMS.name, LAST_NIGHT, CURSOR_MS))}
     SELECT * FROM {sql_upsert("stored", "delta", "orderlineid")}
 """
 
@@ -114,8 +113,8 @@ def nightly_document_run(spark: SparkSession, data_dir: str) -> DataFrame:
     dumps = inputs.table("document_dumps")
     dumped = inputs.table("feed_manifest").join(dumps.selectExpr("feed AS data_object").distinct(), "data_object")
     entries = dumped.collect()
-    declared = {feed.name: replace(feed, require_rows=False) for feed in DOCUMENT_FEEDS}
-    feeds = {entry.data_object: declared.get(entry.data_object) or undeclared_feed(entry.data_object) for entry in entries}
+    feeds = {entry.data_object: undeclared_feed(entry.data_object) for entry in entries}
+    feeds |= {feed.name: replace(feed, require_rows=False) for feed in DOCUMENT_FEEDS}
     manifest = local_frame(spark, entries, dumped.schema)
     for night in nights(dumps):
         run_nightly(manifest, run_start(night), warehouse, inputs, feeds).raise_unexpected()

@@ -173,7 +173,8 @@ def epoch_and_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EPOCH_AND_PERIOD_LABELS_SQL = f"""
-    SELECT orderid, extract_date, floor(createdat / 1000)::BIGINT AS created_seconds, created_seconds * 1000 AS cursor_ms,
+    SELECT orderid, extract_date, floor(createdat / 1000)::BIGINT AS created_seconds,
+           created_seconds * 1000 AS cursor_ms,
            epoch_ms(createdat)::DATE AS utc_date, {sql_local_text("createdat")} AS local_text,
            strftime(created_on - 1, '%Y%m%d') AS day_minus_1, strftime(created_on - 2, '%Y%m%d') AS day_minus_2,
            strftime(created_on, '%Y%m') AS this_month, strftime(created_on - INTERVAL 1 MONTH, '%Y%m') AS last_month

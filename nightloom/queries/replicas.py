@@ -77,10 +77,15 @@ def replica_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.replica_health(stack(quality.row_counts(batch), wide), stack(quality.row_counts(replicas), wide))
 
 
+def _sql_both_counts(table: str, key: str) -> str:
+    return f"SELECT {_sql_count(table, BATCH_ON)} AS batch_rows, {_sql_count(table, REPLICAS_ON)} AS replica_rows"
+
+
 REPLICA_HEALTH_SQL = f"""
     SELECT data_object AS table_name, batch_rows, replica_rows,
-           CASE WHEN replica_rows >= batch_rows THEN 'GOOD' WHEN replica_rows IS NULL THEN 'MISSING' ELSE 'BAD' END AS health
-    FROM ({sql_per_order_table(lambda table, key: f"SELECT {_sql_count(table, BATCH_ON)} AS batch_rows, {_sql_count(table, REPLICAS_ON)} AS replica_rows")}
+           CASE WHEN replica_rows >= batch_rows THEN 'GOOD'
+                WHEN replica_rows IS NULL THEN 'MISSING' ELSE 'BAD' END AS health
+    FROM ({sql_per_order_table(_sql_both_counts)}
           UNION ALL SELECT 'wide_order_lines', count(*), count(*)
           FROM {sql_wide(sql_state("order_lines", TWO_NIGHTS_AGO), sql_state("order_boms", TWO_NIGHTS_AGO))})
 """
@@ -98,7 +103,9 @@ def _sql_health_after_repair(table: str, key: str) -> str:
                       {_sql_is_reseeded(table)} AS reseeded FROM {_sql_repaired(table)}"""
 
 
-REPLICA_REPAIR_SQL = f"SELECT * RENAME (data_object AS table_name) FROM ({sql_per_order_table(_sql_health_after_repair)})"
+REPLICA_REPAIR_SQL = f"""
+    SELECT * RENAME (data_object AS table_name) FROM ({sql_per_order_table(_sql_health_after_repair)})
+"""
 
 
 def replica_poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +166,8 @@ def replica_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
         cycles = []
         for night in nights(inputs.table(feed.name)):
             polled = poll(feed, inputs.on(night), replicas, night)
-            cycles.append((feed.name, night, *polled.marks.values(), polled.delta_rows, feed.table(replicas).read().count()))
+            replica_rows = feed.table(replicas).read().count()
+            cycles.append((feed.name, night, *polled.marks.values(), polled.delta_rows, replica_rows))
         return cycles
 
     return local_frame(spark, chain(*in_parallel(spark, catch_up, DIRECT_ORDER_FEEDS.values())), _CYCLE_LOG)
@@ -174,7 +182,8 @@ def late_data_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_DATA_OVERLAP_SQL = " UNION ALL ".join(
     f"""(
     WITH replica AS {sql_state("order_headers", LAST_NIGHT)}, source AS {sql_state("order_headers")},
-    delta AS {sql_past_marks("source", "replica", overlap=overlap)}, polled AS {sql_upsert("replica", "delta", "orderid")}
+    delta AS {sql_past_marks("source", "replica", overlap=overlap)},
+    polled AS {sql_upsert("replica", "delta", "orderid")}
     SELECT {overlap}::BIGINT AS overlap_ms, (SELECT count(*) FROM delta) AS delta_rows,
            (SELECT count(*) FROM polled) AS replica_rows,
            count(DISTINCT s.orderid) FILTER (p.orderid IS NULL) AS missing_keys,

@@ -64,7 +64,8 @@ def resolve_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stringify_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad ids of attribution events as text, whether they arrived as numbers or as strings."""
-    return good_records(ATTRIBUTIONS, spark, data_dir).select("line_id", "payload.ad", "payload.ad_id", "payload.adset_id")
+    envelopes = good_records(ATTRIBUTIONS, spark, data_dir)
+    return envelopes.select("line_id", "payload.ad", "payload.ad_id", "payload.adset_id")
 
 
 def parse_embedded_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,8 @@ def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERIOD_LABELS_SQL = """
-    SELECT file_id, strftime(fetched_on - 1, '%Y%m%d') AS day_minus_1, strftime(fetched_on - 2, '%Y%m%d') AS day_minus_2,
+    SELECT file_id,
+           strftime(fetched_on - 1, '%Y%m%d') AS day_minus_1, strftime(fetched_on - 2, '%Y%m%d') AS day_minus_2,
            strftime(fetched_on, '%Y%m') AS this_month, strftime(fetched_on - INTERVAL 1 MONTH, '%Y%m') AS last_month
     FROM landed_files
 """

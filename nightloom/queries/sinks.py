@@ -106,7 +106,8 @@ def refresh_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_TABLE_SQL = f"""
-    WITH loaded AS (SELECT * FROM {sql_state("order_boms", LAST_NIGHT)} WHERE greatest(createdat, updatedat) > 1420050590000),
+    WITH loaded AS (SELECT * FROM {sql_state("order_boms", LAST_NIGHT)}
+                    WHERE greatest(createdat, updatedat) > 1420050590000),
     delta AS (SELECT * FROM {sql_state("order_boms", TONIGHT)} WHERE greatest(createdat, updatedat) > {CURSOR_MS})
     SELECT * FROM {sql_upsert("loaded", "delta", "orderbomid")}
 """

@@ -13,7 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightloom.analytics.commerce import gateway_outcomes
 from nightloom.catalogue.documents import CITY_VISITS, GATEWAYS, PAYMENTS
-from nightloom.catalogue.orders import BOM_SCHEMA, KEYS, LINE_SCHEMA, ORDER_HEADERS, ORDER_LINES, REPLICA_WIDE_ORDER_LINES
+from nightloom.catalogue.orders import (
+    BOM_SCHEMA,
+    KEYS,
+    LINE_SCHEMA,
+    ORDER_HEADERS,
+    ORDER_LINES,
+    REPLICA_WIDE_ORDER_LINES,
+)
 from nightloom.catalogue.reports import MAIL_EVENT_LAYOUT
 from nightloom.operators.merge import stack
 from nightloom.operators.reshape import decode_events
@@ -55,13 +62,13 @@ def _stream_in_halves(
 
 
 def _streamed_replica(feed: Feed, file_format: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    replicas = new_warehouse(spark)
+    extracts, replicas = Inputs(spark, data_dir).table(feed.name), new_warehouse(spark)
     replica, rule = feed.table(replicas), UpsertNewest(feed.rule.keys, SEEN_ON, layout=feed.rule.layout)
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return tables.stream_upsert(stream, rule, replica, checkpoint)
 
-    _stream_in_halves(Inputs(spark, data_dir).table(feed.name), SEEN_ON, file_format, feed.source.schema, replicas, start)
+    _stream_in_halves(extracts, SEEN_ON, file_format, feed.source.schema, replicas, start)
     return replica.read()
 
 
@@ -136,10 +143,11 @@ STREAM_MAIL_DECODE_APPEND_SQL = DECODE_EVENT_LOG_SQL
 def stream_city_visit_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city visit's latest check time, kept current from a stream of visit documents."""
     feed, warehouse = CITY_VISITS, new_warehouse(spark)
-    lines, visits = feed.source.fetch(Inputs(spark, data_dir)), feed.table(warehouse)
+    lines = feed.source.fetch(Inputs(spark, data_dir))
+    visits, quarantine = feed.table(warehouse), warehouse.quarantine(feed.name)
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        return tables.stream_compact(stream, feed.source.schema, feed.rule, visits, warehouse.quarantine(feed.name), checkpoint)
+        return tables.stream_compact(stream, feed.source.schema, feed.rule, visits, quarantine, checkpoint)
 
     _stream_in_halves(lines, SEEN_ON, "json", lines.schema, warehouse, start)
     return pick(visits.read(), "cid cityid cityname enteredat lastchecked")

@@ -15,9 +15,10 @@ EXACT_TIMES = {
 
 # One task must read a gzipped file from end to end, so no file may grow with the table.
 _GZIPPED = {"compression": "gzip", "maxRecordsPerFile": 250_000, **EXACT_TIMES}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 _FORMAT_OPTIONS = {
-    "csv": {**_GZIPPED, **CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "csv": {**_GZIPPED, **CSV_DIALECT, "header": True, **_UNTRIMMED},
     "json": _GZIPPED,
     "parquet": {},
 }

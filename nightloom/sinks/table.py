@@ -182,7 +182,9 @@ class Table:
         return with_partition_column.selectExpr(*map(identifier, schema.names))
 
 
-def _next(base: Version | None, rows: DataFrame, layout: Layout | None, folders: list[str], marks: Marks | None) -> Version:
+def _next(
+    base: Version | None, rows: DataFrame, layout: Layout | None, folders: list[str], marks: Marks | None
+) -> Version:
     number, earlier_marks = (base.number, base.marks) if base else (0, {})
     return Version(number + 1, rows.schema.jsonValue(), layout, folders, {**earlier_marks, **(marks or {})})
 

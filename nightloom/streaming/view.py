@@ -41,13 +41,16 @@ class ViewStream:
 
     def seed(self, lines: DataFrame, details: DataFrame, night: date) -> None:
         """Begin from the versions that are known up to a night, instead of from nothing."""
-        known = zip(self._sides, (lines, details), strict=True)
-        in_parallel(self.replicas.spark, lambda side: self._log(side[0]).replace(side[1], BY_DATE), known)
+        known = {self.view.lines: lines, self.view.details: details}
+        in_parallel(self.replicas.spark, lambda side: self._log(side).replace(known[side], BY_DATE), known)
         self._run_cycle(night)
 
-    def start(self, lines: DataFrame, details: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, lines: DataFrame, details: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Start, or resume from the checkpoint, one query over both streams."""
-        tagged = [rows.select(F.struct("*").alias(side)) for side, rows in zip(self._sides, (lines, details), strict=True)]
+        streams = {self.view.lines: lines, self.view.details: details}
+        tagged = [rows.select(F.struct("*").alias(side)) for side, rows in streams.items()]
         return start_batches(stack(*tagged, fill_missing=True), self._take, checkpoint, interval)
 
     def finish(self) -> None:

@@ -47,13 +47,16 @@ def lines_of(folder: Path, feed: str) -> list[dict]:
 
 
 def dumps(folder: Path, feed: str) -> list[tuple]:
-    nightly_lines = sorted((night, lines) for (night,), lines in grouped(lines_of(folder, feed), "extract_date").items())
+    nightly_lines = sorted(
+        (night, lines) for (night,), lines in grouped(lines_of(folder, feed), "extract_date").items()
+    )
     return list(accepted(nightly_lines, BUDGETS.get(feed, 0)))
 
 
 def before_and_tonight(folder: Path, feed: str) -> tuple[list[dict], list[dict]]:
     lines = good(lines_of(folder, feed))
-    return [row for row in lines if row["extract_date"] < TONIGHT], [row for row in lines if row["extract_date"] >= TONIGHT]
+    before = [row for row in lines if row["extract_date"] < TONIGHT]
+    return before, [row for row in lines if row["extract_date"] >= TONIGHT]
 
 
 @model_of(documents.merchant_full_refresh)
@@ -65,7 +68,8 @@ def merchants(folder):
 
 @model_of(documents.customer_profiles_load)
 def customers(folder):
-    for row in explode(lift(upsert_all(dumps(folder, "customer"), "customerid"), "dob", "dob_"), "addresses", "address_pos"):
+    stored = upsert_all(dumps(folder, "customer"), "customerid")
+    for row in explode(lift(stored, "dob", "dob_"), "addresses", "address_pos"):
         devices = [device for device in row["deviceids"] or [] if device is not None]
         yield Sparse(row, device_ids="|".join(devices) if devices else None)
 
@@ -102,7 +106,9 @@ def messages(folder):
 def message_statuses(folder):
     stored, previous = [], None
     for night, rows in dumps(folder, "message_status"):
-        stored = [row for row in stored if row["createdat"] is not None and row["createdat"] < cursor_ms(previous)] + rows
+        stored = [
+            row for row in stored if row["createdat"] is not None and row["createdat"] < cursor_ms(previous)
+        ] + rows
         previous = night
     return stored
 
@@ -133,7 +139,10 @@ def merchant_edits_tonight(folder):
 
 
 def compacted(visits, key=("cid", "cityid", "cityname", "enteredat")):
-    return [rows[0] | {"lastchecked": greatest(row["lastchecked"] for row in rows)} for rows in grouped(visits, *key).values()]
+    return [
+        rows[0] | {"lastchecked": greatest(row["lastchecked"] for row in rows)}
+        for rows in grouped(visits, *key).values()
+    ]
 
 
 @model_of(documents.city_visits_load)
@@ -154,12 +163,18 @@ def customer_cities(folder):
 def as_events(envelopes):
     for row in lift(envelopes, "payload"):
         times = ("event_time", "download_time", "install_time", "click_time")
-        epochs = {f"{time}_epoch": int(row[time].replace(tzinfo=LOCAL).timestamp()) * 1000 if row[time] else 0 for time in times}
+        epochs = {
+            f"{time}_epoch": int(row[time].replace(tzinfo=LOCAL).timestamp()) * 1000 if row[time] else 0
+            for time in times
+        }
         yield row | epochs | {"createdat": row["createdat"] or 0}
 
 
 @model_of(
-    documents.attribution_payload_expand, reshaping.stringify_ids, reshaping.parse_embedded_payload, reshaping.local_time_to_epoch
+    documents.attribution_payload_expand,
+    reshaping.stringify_ids,
+    reshaping.parse_embedded_payload,
+    reshaping.local_time_to_epoch,
 )
 def attribution_events(folder):
     return as_events(good(lines_of(folder, "attribution")))
@@ -181,14 +196,17 @@ def routed(payments):
 
 @model_of(documents.payment_responses_split)
 def gateway_tables(folder):
-    return [lift([row], "gatewayresponse", f"m{row['paymentmode']}_")[0] for row in routed(last_of(dumps(folder, "payment")))]
+    return [
+        lift([row], "gatewayresponse", f"m{row['paymentmode']}_")[0]
+        for row in routed(last_of(dumps(folder, "payment")))
+    ]
 
 
 @model_of(reshaping.split_by_discriminator)
 def gateway_outcomes(folder):
     for row in lift(routed(good(lines_of(folder, "payment"))), "gatewayresponse"):
-        fields = {"1": ("txnid", "error"), "2": ("orderid", "respcode"), "3": ("orderid", "statuscode")}[row["paymentmode"]]
-        order, code = (None if row[field] is None else str(row[field]) for field in fields)
+        fields = {"1": ("txnid", "error"), "2": ("orderid", "respcode"), "3": ("orderid", "statuscode")}
+        order, code = (None if row[field] is None else str(row[field]) for field in fields[row["paymentmode"]])
         yield Sparse(row, route=row["paymentmode"], order_ref=order, response_code=code)
 
 
@@ -199,7 +217,9 @@ def second_gateway(folder):
 
 @model_of(streams.stream_payment_routing)
 def streamed_payments(folder):
-    bad = [Sparse(line_id=line["line_id"], route="quarantine") for line in lines_of(folder, "payment") if line["reason"]]
+    bad = [
+        Sparse(line_id=line["line_id"], route="quarantine") for line in lines_of(folder, "payment") if line["reason"]
+    ]
     return [*gateway_outcomes(folder), *bad]
 
 
@@ -226,7 +246,12 @@ def undeclared_fields(folder):
     ]
     for rows in grouped(fields, "feed", "field_name").values():
         nights, filled = [row["night"] for row in rows], sum(row["value"] is not None for row in rows)
-        yield rows[0] | {"line_count": len(rows), "non_null_count": filled, "first_seen": min(nights), "last_seen": max(nights)}
+        yield rows[0] | {
+            "line_count": len(rows),
+            "non_null_count": filled,
+            "first_seen": min(nights),
+            "last_seen": max(nights),
+        }
 
 
 @model_of(nightly.nightly_document_run)
@@ -261,7 +286,12 @@ def event_properties(folder):
         properties = json_model.properties_of(line["doc"])
         kept = json_model.kept_names(properties).values()
         for name, value in properties.items():
-            yield line | {"raw_name": name, "clean_name": json_model.clean_name(name), "kept": name in kept, "value": value}
+            yield line | {
+                "raw_name": name,
+                "clean_name": json_model.clean_name(name),
+                "kept": name in kept,
+                "value": value,
+            }
 
 
 @model_of(exports.event_property_inventory)
@@ -282,7 +312,9 @@ def test_query_matches_its_model(query, spark, data_folders):
 
 def test_clean_properties_keep_their_values(spark, data_folders):
     for folder, _, rows in results(reshaping.normalize_json_keys, spark, data_folders):
-        expected = {(row["line_id"], row["clean_name"]): row["value"] for row in event_properties(folder) if row["kept"]}
+        expected = {
+            (row["line_id"], row["clean_name"]): row["value"] for row in event_properties(folder) if row["kept"]
+        }
         assert sorted((row["line_id"], row["name"]) for row in rows) == sorted(expected)
         for row in rows:
             value = json_model.unwrap(expected[row["line_id"], row["name"]])

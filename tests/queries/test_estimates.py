@@ -26,7 +26,10 @@ def test_distinct_counts_are_within_five_percent(spark, data_folders):
 
 def late_values(versions):
     first_night = min((row["extract_date"] for row in versions), default=None)
-    stamps = {(next(iter(row.values())), row["extract_date"]): greatest([row["createdat"], row["updatedat"]]) for row in versions}
+    stamps = {
+        (next(iter(row.values())), row["extract_date"]): greatest([row["createdat"], row["updatedat"]])
+        for row in versions
+    }
     behind = [
         cursor_ms(night - timedelta(days=1)) + 10_000 - stamp
         for (_, night), stamp in stamps.items()
@@ -37,7 +40,9 @@ def late_values(versions):
 
 def test_lateness_percentiles_are_within_one_percent_of_their_rank(spark, data_folders):
     for folder, _, rows in results(analytics.approx_commit_lateness, spark, data_folders):
-        late = {table: late_values(input_rows(folder, table)) for table in ("order_headers", "order_lines", "order_boms")}
+        late = {
+            table: late_values(input_rows(folder, table)) for table in ("order_headers", "order_lines", "order_boms")
+        }
         assert len(rows) == 5 * sum(map(bool, late.values()))
         for row in rows:
             values, found = late[row["data_object"]], row["lateness_ms"]
@@ -81,4 +86,6 @@ def test_activity_areas_are_tight_and_settled(spark, data_folders):
     for folder, _, rows in results(analytics.location_activity_clusters, spark, data_folders):
         pairs = [tuple((ping["geo"] or {}).get("coordinates") or ()) for ping in input_rows(folder, "location_pings")]
         complete = [pair for pair in pairs if len(pair) == 2 and None not in pair and pair != (0, 0)]
-        assert_sound_clusters(rows, Counter(pair for pair in complete if abs(pair[0]) <= 180 and abs(pair[1]) <= 90), 12)
+        assert_sound_clusters(
+            rows, Counter(pair for pair in complete if abs(pair[0]) <= 180 and abs(pair[1]) <= 90), 12
+        )

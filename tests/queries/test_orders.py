@@ -39,7 +39,13 @@ def cycle_log(folder):
             delta = past(state(folder, table, night), [created, updated])
             replica = upsert(replica, delta, key)
             counts = {"delta_rows": len(delta), "replica_rows": len(replica)}
-            yield {"data_object": table, "cycle_date": night, "created_mark": created, "updated_mark": updated, **counts}
+            yield {
+                "data_object": table,
+                "cycle_date": night,
+                "created_mark": created,
+                "updated_mark": updated,
+                **counts,
+            }
 
 
 def test_replicas_catch_up_cycle_by_cycle(spark, data_folders):

@@ -67,7 +67,8 @@ def affiliate_rows(entries):
 
 def mailing_engagement(folder):
     def preference(row):
-        return -row["load_date"].toordinal(), -row["fetched_on"].toordinal(), row["mailing_name"] is None, row["mailing_name"]
+        name = row["mailing_name"]
+        return -row["load_date"].toordinal(), -row["fetched_on"].toordinal(), name is None, name
 
     lookups = grouped([row for row in records(folder, "mail_lookup") if row["issueid"] is not None], "issueid")
     events = {tuple(row.values()): row for row in input_rows(folder, "mail_log") if row["event_type_id"] in MAIL_TYPES}
@@ -102,7 +103,9 @@ MODELS = {
     reshaping.flatten_report_envelope: lambda folder: conversion_rows(records(folder, "conversions")),
     reshaping.explode_keyed_envelope: lambda folder: affiliate_rows(records(folder, "affiliates")),
     reshaping.stack_dimension_reports: partial(records, feed="store_stats"),
-    merges.replace_groups: lambda folder: upserted_tonight(records(folder, "store_reviews"), ["package_name", "submitted"]),
+    merges.replace_groups: lambda folder: upserted_tonight(
+        records(folder, "store_reviews"), ["package_name", "submitted"]
+    ),
     merges.replace_dimension_days: lambda folder: upserted_tonight(
         with_dimension_key(records(folder, "store_stats")), ["report", "dimension_key", "stat_date"]
     ),

@@ -10,6 +10,7 @@ import io
 import json
 import zipfile
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -29,7 +30,17 @@ TEXTS = ["", " a ", "A", "a", "null", "t", 'say "hi", \\', "two\r\nlines\n", "é
 
 # JSON values that fit each type, and values that fit few types or none.
 FITTING = {
-    "string": [*map(json.dumps, TEXTS), "1.50", "1e3", "-0", "true", "7", '"7"', '{ "$oid" : "7" }', "12345678901234567890"],
+    "string": [
+        *map(json.dumps, TEXTS),
+        "1.50",
+        "1e3",
+        "-0",
+        "true",
+        "7",
+        '"7"',
+        '{ "$oid" : "7" }',
+        "12345678901234567890",
+    ],
     "long": ["0", "1", '"1"', "2.0", '"-3.0"', '{"$numberLong": "2"}', "9007199254740993.0", "-9223372036854775808"],
     "long or blank": ['""', '"01"', "1"],
     "double": ["1", "2.5", '"3.50"', "-1E-2", '{"$numberLong":"4"}'],
@@ -43,7 +54,17 @@ STRAYS = [
 ]
 NOT_OBJECTS = ["", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}', '{"a":01}', "{1:2}"]
 PROPERTY_NAMES = {
-    "string": ["city", "$city", "src_city", "src city", "page type", "page-type", "page_type", "Is user Logged in", "x.y"],
+    "string": [
+        "city",
+        "$city",
+        "src_city",
+        "src city",
+        "page type",
+        "page-type",
+        "page_type",
+        "Is user Logged in",
+        "x.y",
+    ],
     "long": ["time", "$time"],
     "boolean": ["$wifi"],
     "double": ["duration", "Duration", "$Duration"],
@@ -100,10 +121,15 @@ class _Maker(Random):
         for identity in ids:
             for night in self.sample(NIGHTS, self.randint(1, 4)):
                 may_lack = [] if key == "orderbomid" else [None]
-                links = {"orderid": self.choice([*range(12), *may_lack]), "productid": self.choice([*range(30), *may_lack])}
+                links = {
+                    "orderid": self.choice([*range(12), *may_lack]),
+                    "productid": self.choice([*range(30), *may_lack]),
+                }
                 times = {"createdat": self.time_near(night), "updatedat": self.time_near(night)}
                 parent = self.choice([None, 99, identity, identity + 1, *[identity - 1] * 8])
-                rows.append(self.row(schema, **links, **times, parentorderid=parent, extract_date=night) | {key: identity})
+                rows.append(
+                    self.row(schema, **links, **times, parentorderid=parent, extract_date=night) | {key: identity}
+                )
         return self.with_repeats(rows)
 
     def nightly_rows(self, schema: pa.Schema) -> list[dict]:
@@ -119,7 +145,9 @@ class _Maker(Random):
 
     def deal_dumps(self, schema: pa.Schema) -> list[dict]:
         rows, dead_night = self.nightly_rows(schema), self.choice(NIGHTS)
-        deleted = [{**row, "isdeleted": row["extract_date"] == dead_night or self.choice([False] * 4 + [None])} for row in rows]
+        deleted = [
+            {**row, "isdeleted": row["extract_date"] == dead_night or self.choice([False] * 4 + [None])} for row in rows
+        ]
         return self.with_repeats(deleted)
 
     def page_layouts(self, schema: pa.Schema) -> list[dict]:
@@ -127,7 +155,9 @@ class _Maker(Random):
 
     def mail_log(self, schema: pa.Schema) -> list[dict]:
         kinds = [1, 2, 3, 10, 10, 10, 20, 30, 50, 99]
-        return self.with_repeats([self.row(schema, event_type_id=kind, drop_date=day) for day in NIGHTS for kind in kinds * 2])
+        return self.with_repeats(
+            [self.row(schema, event_type_id=kind, drop_date=day) for day in NIGHTS for kind in kinds * 2]
+        )
 
     def json_value(self, shape, dirt: float, night: date, name: str = "") -> str:
         if self.chance(dirt):
@@ -153,7 +183,9 @@ class _Maker(Random):
             if name.endswith("!") or self.chance(0.9)
         }
         extras = {self.choice(["extra", "Name", "CID", "a.b", ""]): self.choice([*STRAYS, "null"])}
-        pairs = [json.dumps(name) + self.choice([":", " :\t"]) + text for name, text in (extras | members | given).items()]
+        pairs = [
+            json.dumps(name) + self.choice([":", " :\t"]) + text for name, text in (extras | members | given).items()
+        ]
         return "{" + ",".join(self.sample(pairs, len(pairs))) + self.choice(["}", " }"])
 
     def json_line(self, shape: dict, dirt: float, night: date, **given: str) -> str:
@@ -183,16 +215,23 @@ class _Maker(Random):
 
     def app_event_lines(self, schema: pa.Schema) -> list[dict]:
         names, lines = [(name, kind) for kind, names in PROPERTY_NAMES.items() for name in names], []
-        for day, night, dirt, count in [(0, 1, 0.03, 40), (0, 2, 0.03, 30), (1, 2, 0, 30), (1, 4, 0.4, 90), (3, 4, 1, 3)]:
+        deliveries = [(0, 1, 0.03, 40), (0, 2, 0.03, 30), (1, 2, 0, 30), (1, 4, 0.4, 90), (3, 4, 1, 3)]
+        for day, night, dirt, count in deliveries:
             for _ in range(count):
                 text = self.json_line({"event": "string", "properties": dict(self.sample(names, 9))}, dirt, NIGHTS[day])
-                lines.append({"line_id": len(lines), "drop_date": NIGHTS[day], "fetched_on": NIGHTS[night], "doc": text})
+                lines.append(
+                    {"line_id": len(lines), "drop_date": NIGHTS[day], "fetched_on": NIGHTS[night], "doc": text}
+                )
         return lines
 
     def csv_cell(self, name: str, kind: str, dirt: float) -> str:
         if self.chance(dirt):
             return self.choice(["", "x", " 1", "1.5", "2023-02-29"])
-        choices = {"long": ["1", "2", "3.0", "10", "30", "-4"], "date": ["2024-02-28", "2024-02-29"], "string": TEXTS[1:]}
+        choices = {
+            "long": ["1", "2", "3.0", "10", "30", "-4"],
+            "date": ["2024-02-28", "2024-02-29"],
+            "string": TEXTS[1:],
+        }
         return self.choice(choices[kind] + ([] if name.endswith("!") else [""]))
 
     def csv_text(self, shape: dict, header: bool, dirt: float, count: int) -> str:
@@ -243,15 +282,22 @@ class _Maker(Random):
             "store_reviews": ["reviews_app{n}_{month}.csv"],
             "store_crashes": ["crashes_app{n}_{month}.csv", "hangs_app{n}_{month}.csv"],
         }
-        files = []
-        for feed, template, night in [(feed, one, night) for feed in templates for one in templates[feed] for night in NIGHTS]:
-            day, fate = self.choice(["20240324", "20240325", "20240329"]), self.choice(["sound"] * 4 + ["dirty", "empty"])
+        kinds, files = [(feed, template) for feed in templates for template in templates[feed]], []
+        for (feed, template), night in product(kinds, NIGHTS):
+            day = self.choice(["20240324", "20240325", "20240329"])
+            fate = self.choice(["sound"] * 4 + ["dirty", "empty"])
             for shard in range(3):
                 dimension = self.choice(["overview", "Overview", "os_version", " OS_Version"])
-                name = template.format(n=shard, day=day, month=self.choice(["202401", "202402", "202403"]), dimension=dimension)
-                content = self.file_content(feed, name, name.split("_")[0], dimension, "damaged" if self.chance(0.06) else fate)
+                name = template.format(
+                    n=shard, day=day, month=self.choice(["202401", "202402", "202403"]), dimension=dimension
+                )
+                content = self.file_content(
+                    feed, name, name.split("_")[0], dimension, "damaged" if self.chance(0.06) else fate
+                )
                 name = self.choice([name] * 12 + [f"{name}.part", f"old_{name}", name.replace(day, "20240231")])
-                files.append({"file_id": len(files), "feed": feed, "fetched_on": night, "file_name": name, "content": content})
+                files.append(
+                    {"file_id": len(files), "feed": feed, "fetched_on": night, "file_name": name, "content": content}
+                )
         return files
 
     def feed_manifest(self, schema: pa.Schema) -> list[dict]:
@@ -259,9 +305,19 @@ class _Maker(Random):
         epochs = ["DEFAULT"] * 4 + [None, "", "0", "-5", "+7", "007", "1711650000", "1711823520", "9" * 30, "١٢", "5\n"]
         rows = []
         for name in names:
-            flags = {f"{stage}_flag": self.choice(["RUN"] * 12 + ["SKIP", "Run", None]) for stage in ("run", "extract", "load")}
-            settings = {"etl_mode": self.choice(["PARTIAL", "PARTIAL", "FULL", "full", None]), "start_epoch": self.choice(epochs)}
-            rows.append(self.row(schema, data_object=name, transform_flag=self.choice(["RUN", "SKIP", None]), **flags, **settings))
+            flags = {
+                f"{stage}_flag": self.choice(["RUN"] * 12 + ["SKIP", "Run", None])
+                for stage in ("run", "extract", "load")
+            }
+            settings = {
+                "etl_mode": self.choice(["PARTIAL", "PARTIAL", "FULL", "full", None]),
+                "start_epoch": self.choice(epochs),
+            }
+            rows.append(
+                self.row(
+                    schema, data_object=name, transform_flag=self.choice(["RUN", "SKIP", None]), **flags, **settings
+                )
+            )
         return rows
 
     def run_history(self, schema: pa.Schema) -> list[dict]:
@@ -269,7 +325,9 @@ class _Maker(Random):
         for _ in range(200):
             started = cursor_ms(self.choice([date(2024, 2, 1), date(2024, 3, 10), *NIGHTS[:4]])) // 1000 + 10
             task = {
-                "data_object": self.choice(["order_headers", "order_lines", "customer", "message", "Wallet", "é", None]),
+                "data_object": self.choice(
+                    ["order_headers", "order_lines", "customer", "message", "Wallet", "é", None]
+                ),
                 "etl_task": self.choice(["load", "load", "extract", "Load", None]),
                 "data_object_task_status": self.choice(["success"] * 3 + ["failed", "failed-skipped", "FAILED", None]),
                 "data_object_task_start_epoch": self.choice([None, started, started + 8_880, started + 43_200]),

@@ -5,14 +5,26 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from nightloom.operators.changes import ChangeFilter, changed_since, current_marks, filter_by_bound, lower_bound, match_fields
+from nightloom.operators.changes import (
+    ChangeFilter,
+    changed_since,
+    current_marks,
+    filter_by_bound,
+    lower_bound,
+    match_fields,
+)
 from nightloom.operators.versions import latest_rows, state_on
 from tests.support.compare import assert_rows
 
 
 @pytest.mark.parametrize(
     ("options", "expected"),
-    [({}, [11]), ({"inclusive": True}, [10, 11]), ({"or_null": "created"}, [11, None]), ({"where": "created < 11"}, [])],
+    [
+        ({}, [11]),
+        ({"inclusive": True}, [10, 11]),
+        ({"or_null": "created"}, [11, None]),
+        ({"where": "created < 11"}, []),
+    ],
 )
 def test_rows_at_the_mark_and_without_a_time(frame, options, expected):
     assert_rows(changed_since(frame("created LONG", 9, 10, 11, None), {"created": 10}, **options), expected)
@@ -54,7 +66,9 @@ def test_a_missing_flag_is_no_match(frame):
 
 def test_state_keeps_copies_and_a_newer_null_wins(frame):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
-    log = frame("k LONG, extract_date DATE, v STRING", (1, first, "a"), (1, second, None), (1, second, None), (2, second, "b"))
+    log = frame(
+        "k LONG, extract_date DATE, v STRING", (1, first, "a"), (1, second, None), (1, second, None), (2, second, "b")
+    )
     assert_rows(state_on(log, "k", first), [(1, first, "a")])
     assert_rows(state_on(log, "k"), [(1, second, None), (1, second, None), (2, second, "b")])
     assert_rows(latest_rows(log, "k"), [(1, second, None), (2, second, "b")])

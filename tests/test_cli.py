@@ -67,7 +67,10 @@ def test_feeds_can_be_declared_in_a_file(inputs_with, warehouse, frame, tmp_path
             },
             {"name": "offer", "schema": "offer.json"},
         ],
-        "products.json": [{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "changed", "type": "INTEGER"}],
+        "products.json": [
+            {"name": "id", "type": "INTEGER", "mode": "REQUIRED"},
+            {"name": "changed", "type": "INTEGER"},
+        ],
         "offer.json": [{"name": "title", "type": "STRING"}],
     }
     for name, content in declarations.items():

@@ -60,7 +60,21 @@ def test_what_fits_each_type(frame, sql_type):
 
 
 def test_only_one_whole_object_is_a_document(frame):
-    texts = ["", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{}]}", "{'a':1}", '{"a":01}', "{1:2}", '{"a":"\\x"}', '{"a":']
+    texts = [
+        "",
+        "null",
+        "[{}]",
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{}]}",
+        "{'a':1}",
+        '{"a":01}',
+        "{1:2}",
+        '{"a":"\\x"}',
+        '{"a":',
+    ]
     checked = conform_documents(frame("doc STRING", *texts, "[" * 100_000), DocumentSchema("a BIGINT"))
     assert_rows(checked.select("_reason", "_bad_fields").distinct(), [("not_json", None)])
 
@@ -106,7 +120,11 @@ def test_names_are_cleaned_and_values_are_not(frame):
 
 def test_responses_without_records_differ_from_unreadable_ones(frame):
     responses = {
-        '{"r": {"data": {"7": {"n": "1"}, "a.b": {"n": "=x"}, "9": 5}}}': [(1, None), (None, "misfit"), (None, "not_json")],
+        '{"r": {"data": {"7": {"n": "1"}, "a.b": {"n": "=x"}, "9": 5}}}': [
+            (1, None),
+            (None, "misfit"),
+            (None, "not_json"),
+        ],
         '{"r": {"data": [ ]}}': [(None, "no_records")],
         '{"r": []}': [(None, "no_records")],
         '{"r": {"data": "denied"}}': [(None, "unreadable")],

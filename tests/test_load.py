@@ -29,9 +29,13 @@ DAY_MS = 86_400_000
 @pytest.fixture
 def dumps(spark, frame):
     def build(feed: Feed, by_night: dict) -> Inputs:
-        lines = [(night, doc if isinstance(doc, str) else json.dumps(doc)) for night in by_night for doc in by_night[night]]
+        lines = [
+            (night, doc if isinstance(doc, str) else json.dumps(doc)) for night in by_night for doc in by_night[night]
+        ]
         rows = [(number, feed.name, *line) for number, line in enumerate(lines)]
-        return Inputs(spark, tables={"document_dumps": frame("line_id LONG, feed STRING, extract_date DATE, doc STRING", *rows)})
+        return Inputs(
+            spark, tables={"document_dumps": frame("line_id LONG, feed STRING, extract_date DATE, doc STRING", *rows)}
+        )
 
     return build
 
@@ -51,7 +55,9 @@ def statuses(deliveries) -> list[str]:
 
 def test_bad_lines_are_quarantined_and_too_many_refuse_the_dump(dumps, warehouse):
     feed = replace(MERCHANTS, budget=1)
-    inputs = dumps(feed, {FIRST: [{"merchantId": 1, "catInfo": [{"key": "k"}]}, "cut"], SECOND: [{}, "{", {"isActive": 1}]})
+    inputs = dumps(
+        feed, {FIRST: [{"merchantId": 1, "catInfo": [{"key": "k"}]}, "cut"], SECOND: [{}, "{", {"isActive": 1}]}
+    )
     for expected in (["loaded", "refused"], ["already-loaded", "refused"]):
         assert statuses(load_backlog(feed, inputs, warehouse)) == expected
         assert_rows(feed.table(warehouse).read().select("merchantId", "catInfo.key"), [(1, ["k"])])
@@ -78,7 +84,9 @@ def test_an_extract_with_nothing_new_is_reported_as_a_failure(dumps, warehouse):
 
 
 def test_each_route_has_its_own_schema_and_one_without_documents_is_emptied(dumps, warehouse):
-    inputs = dumps(PAYMENTS, {FIRST: [{"paymentMode": mode} for mode in "123"], SECOND: [{"paymentMode": 2}, {"paymentMode": 10}]})
+    inputs = dumps(
+        PAYMENTS, {FIRST: [{"paymentMode": mode} for mode in "123"], SECOND: [{"paymentMode": 2}, {"paymentMode": 10}]}
+    )
     load_backlog(PAYMENTS, inputs, warehouse)
     tables = [table.read() for table in PAYMENTS.tables(warehouse)]
     assert [rows.count() for rows in tables] == [0, 1, 0]
@@ -96,7 +104,9 @@ def test_the_daily_entry_point_loads_only_the_lagged_day(files, warehouse):
 
 
 def test_an_empty_report_clears_its_day_and_an_older_one_does_not_bring_it_back(files, warehouse):
-    filled = files(UNINSTALLS, (FIRST, "uninstalls_20240228_0.csv", b"h\na\n"), (FIRST, "uninstalls_20240227_0.csv", b"h\nb\n"))
+    filled = files(
+        UNINSTALLS, (FIRST, "uninstalls_20240228_0.csv", b"h\na\n"), (FIRST, "uninstalls_20240227_0.csv", b"h\nb\n")
+    )
     for inputs in (filled, files(UNINSTALLS, (SECOND, "uninstalls_20240228_0.csv", b"h\n")), filled):
         load_backlog(UNINSTALLS, inputs, warehouse)
     assert_rows(UNINSTALLS.table(warehouse).read().select("deviceid"), ["b"])
@@ -107,7 +117,9 @@ def test_each_report_has_its_own_table_and_verdict(files, warehouse):
     assert statuses(load_backlog(AD_REPORTS, inputs, warehouse)) == ["loaded", "refused"]
     assert warehouse.table_names() == ["ad_report_account"]
     assert warehouse.table("ad_report_account").read().columns[3:] == list(AD_REPORT_FIELDS["account"])
-    assert_rows(warehouse.quarantine("ad_report").read().select("file_name", "reason"), [("ad_20240301_0.csv", "unreadable")])
+    assert_rows(
+        warehouse.quarantine("ad_report").read().select("file_name", "reason"), [("ad_20240301_0.csv", "unreadable")]
+    )
 
 
 def test_rerunning_a_night_never_doubles_or_changes_its_snapshot(spark, frame, warehouse):
@@ -129,7 +141,9 @@ def test_layout_sections_are_staged_in_page_order(spark, frame, tmp_path):
     sections = [{"sortorder": place} for place in (3, 1, 2)]
     layouts = frame(ddl, *[(layout, FIRST, version, sections) for layout in (2, 1) for version in (9, 8)])
     staged = stage(PAGE_LAYOUTS, layouts, str(tmp_path))
-    written = [tuple(row)[:3] for path in sorted(staged.rows.inputFiles()) for row in spark.read.parquet(path).collect()]
+    written = [
+        tuple(row)[:3] for path in sorted(staged.rows.inputFiles()) for row in spark.read.parquet(path).collect()
+    ]
     assert len(written) == 12 and written == sorted(written)
 
 
@@ -155,7 +169,9 @@ def test_a_tail_replacement_leaves_earlier_weeks_alone_and_can_be_repeated(table
 
 @pytest.mark.parametrize("as_csv", [True, False])
 def test_a_bad_relational_extract_leaves_table_and_cursor_as_they_were(spark, frame, warehouse, as_csv):
-    source = RelationalSource(lambda inputs: inputs.table("live"), "k BIGINT NOT NULL, at BIGINT", ChangeFilter(("at",), "s"), as_csv)
+    source = RelationalSource(
+        lambda inputs: inputs.table("live"), "k BIGINT NOT NULL, at BIGINT", ChangeFilter(("at",), "s"), as_csv
+    )
     feed = Feed("rows", source, Upsert(("k",)))
 
     def refresh(night: date, *rows: tuple) -> None:

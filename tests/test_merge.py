@@ -84,7 +84,8 @@ def test_compaction_groups_null_keys_and_drops_other_columns(frame):
 
 
 def test_a_snapshot_keeps_rows_without_elements(frame):
-    day, deals = date(2024, 1, 1), frame("id INT, offers ARRAY<STRUCT<id: INT>>", (1, [{"id": 5}, None]), (2, []), (3, None))
+    day = date(2024, 1, 1)
+    deals = frame("id INT, offers ARRAY<STRUCT<id: INT>>", (1, [{"id": 5}, None]), (2, []), (3, None))
     history = merge.snapshot(deals, "offers", {"id": "offer"}, day)
     assert history.columns == ["snapshot_date", "id", "offer"]
     assert_rows(history, [(day, 1, 5), (day, 1, None), (day, 2, None), (day, 3, None)])

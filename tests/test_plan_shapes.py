@@ -28,7 +28,9 @@ AS_IF_HUGE = {
 def skewed(spark):
     """Versions of which a third have the same key."""
     rows = spark.range(60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id DIV 4) AS k", "date_add(DATE'2024-01-01', int(id % 2)) AS extract_date", "md5(string(id)) AS v"
+        "if(id % 3 = 0, 0, id DIV 4) AS k",
+        "date_add(DATE'2024-01-01', int(id % 2)) AS extract_date",
+        "md5(string(id)) AS v",
     )
     with settings(spark, AS_IF_HUGE):
         yield rows
@@ -47,7 +49,9 @@ def test_a_hot_key_is_split_in_the_wide_join(spark, skewed):
     assert "skew=true" in final_plan(enrich(skewed, spark.range(15_000).toDF("k"), "k"))
 
 
-@pytest.mark.parametrize(("key_bytes", "is_broadcast"), [(1000, True), (merge.BROADCAST_BYTES + 1, False), (None, False)])
+@pytest.mark.parametrize(
+    ("key_bytes", "is_broadcast"), [(1000, True), (merge.BROADCAST_BYTES + 1, False), (None, False)]
+)
 def test_keys_are_broadcast_only_when_measured_to_be_small(skewed, key_bytes, is_broadcast):
     plan = final_plan(merge.upsert(skewed, skewed.filter("k = 5"), ["k"], key_bytes=key_bytes))
     assert ("Broadcast" in plan, "hashpartitioning" in plan) == (is_broadcast, not is_broadcast)

@@ -21,7 +21,7 @@ from nightloom.sources.unpack import CsvFormat, unpack_records
 from tests.support.compare import assert_rows, final_plan
 from tests.support.database import database_with
 
-AWKWARD = ["", '"', ",", "\\", "\n", "\r", " ", "\0", "#", "null", "﻿", "é🙂"]
+AWKWARD = ["", '"', ",", "\\", "\n", "\r", " ", "\0", "#", "null", "\ufeff", "é🙂"]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -103,8 +103,8 @@ UNREADABLE, NO_RECORDS = [(None, "unreadable")], [(None, "no_records")]
         (
             CsvFormat(encoding="utf-16"),
             {
-                "﻿h\n🙂".encode("utf-16-le"): [(["🙂"], None)],
-                "﻿h\né".encode("utf-16-be"): [(["é"], None)],
+                "\ufeffh\n🙂".encode("utf-16-le"): [(["🙂"], None)],
+                "\ufeffh\né".encode("utf-16-be"): [(["é"], None)],
                 b"h\nab": UNREADABLE,
             },
         ),
@@ -114,7 +114,11 @@ UNREADABLE, NO_RECORDS = [(None, "unreadable")], [(None, "no_records")]
         ),
         (
             CsvFormat("zip"),
-            {zipped("h\na", "h\nb"): [(["a"], None), (["b"], None)], zipped(): NO_RECORDS, zipped("h\na")[:-30]: UNREADABLE},
+            {
+                zipped("h\na", "h\nb"): [(["a"], None), (["b"], None)],
+                zipped(): NO_RECORDS,
+                zipped("h\na")[:-30]: UNREADABLE,
+            },
         ),
     ],
 )
@@ -126,14 +130,22 @@ def test_a_file_is_read_to_its_end_or_counts_as_one_fault(frame, csv_format, fil
 def test_a_file_of_many_batches_is_read_whole(frame):
     content = "\n".join([*map(str, range(50_000)), "x" * 500_000]).encode()
     records = unpack_records(frame("file INT, content BINARY", (1, content)), CsvFormat(header=False))
-    assert_rows(records.selectExpr("count(DISTINCT _cells)", "count(*)", "max(length(_cells[0]))"), [(50_001, 50_001, 500_000)])
+    assert_rows(
+        records.selectExpr("count(DISTINCT _cells)", "count(*)", "max(length(_cells[0]))"), [(50_001, 50_001, 500_000)]
+    )
 
 
-@pytest.mark.parametrize(("night", "months"), [(date(2024, 3, 31), ["202402", "202403"]), (date(2024, 1, 1), ["202312", "202401"])])
+@pytest.mark.parametrize(
+    ("night", "months"), [(date(2024, 3, 31), ["202402", "202403"]), (date(2024, 1, 1), ["202312", "202401"])]
+)
 def test_a_run_reads_its_own_month_and_the_one_before(spark, frame, night, months):
-    names = {month: f"reviews_app_{month}.csv" for month in ("202311", "202312", "202401", "202402", "202403", "202404")}
+    names = {
+        month: f"reviews_app_{month}.csv" for month in ("202311", "202312", "202401", "202402", "202403", "202404")
+    }
     ddl = "feed STRING, fetched_on DATE, file_name STRING, content BINARY"
-    inputs = Inputs(spark, tables={"landed_files": frame(ddl, *[("store_reviews", night, name, b"") for name in names.values()])})
+    inputs = Inputs(
+        spark, tables={"landed_files": frame(ddl, *[("store_reviews", night, name, b"") for name in names.values()])}
+    )
     assert_rows(STORE_REVIEWS.source.fetch(inputs).select("file_name"), [names[month] for month in months])
 
 
@@ -150,6 +162,8 @@ def test_files_and_dumps_are_read_straight_from_their_folders(spark, tmp_path):
         "landed_files": read_landing_folder(spark, str(tmp_path / "files")),
         "document_dumps": read_dump_folder(spark, str(tmp_path / "dumps")),
     }
-    uninstalls, visits = (feed.source.check(feed.source.fetch(Inputs(spark, tables=tables))) for feed in (UNINSTALLS, CITY_VISITS))
+    uninstalls, visits = (
+        feed.source.check(feed.source.fetch(Inputs(spark, tables=tables))) for feed in (UNINSTALLS, CITY_VISITS)
+    )
     assert_rows(uninstalls.select("load_date", "deviceid", "os"), [(date(2024, 3, 29), "d1", None)])
     assert_rows(visits.select("extract_date", "cid"), [(date(2024, 3, 31), 7)])

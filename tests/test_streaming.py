@@ -50,7 +50,9 @@ def test_an_extract_may_be_split_over_batches_or_come_late(land, table, checkpoi
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_stopped_batch_is_applied_exactly_once(land, table, checkpoint, after_publishing):
     def drain(*files: list[tuple]) -> None:
-        stream_upsert(land(VERSIONS, *files), UpsertNewest(("k",), "extract_date"), table, checkpoint).awaitTermination()
+        stream_upsert(
+            land(VERSIONS, *files), UpsertNewest(("k",), "extract_date"), table, checkpoint
+        ).awaitTermination()
 
     drain([(1, FIRST)])
     with stopping(table.name, OSError("power cut"), after_publishing), pytest.raises(StreamingQueryException):
@@ -84,9 +86,13 @@ def test_a_stop_between_two_routes_doubles_nothing(land, table, warehouse, check
 
 
 def test_compaction_takes_late_lines_and_sets_bad_ones_aside(land, table, warehouse, checkpoint):
-    stream = land(LINES, [(0, '{"cid":1,"lastChecked":8}'), (1, '{"lastChecked":9}')], [(2, '{"cid":1,"lastChecked":5}')])
+    stream = land(
+        LINES, [(0, '{"cid":1,"lastChecked":8}'), (1, '{"lastChecked":9}')], [(2, '{"cid":1,"lastChecked":5}')]
+    )
     quarantine = warehouse.quarantine("visits")
-    stream_compact(stream, CITY_VISITS.source.schema, CITY_VISITS.rule, table, quarantine, checkpoint).awaitTermination()
+    stream_compact(
+        stream, CITY_VISITS.source.schema, CITY_VISITS.rule, table, quarantine, checkpoint
+    ).awaitTermination()
     assert_rows(table.read(), [(1, None, None, None, 8)])
     assert_rows(quarantine.read().select("line_id", "bad_fields"), [(1, "cid")])
 

@@ -42,7 +42,9 @@ def test_labels_at_the_ends_of_months_and_years(frame):
     days, day = frame("d DATE", date(2024, 3, 31), date(2024, 1, 1)), F.col("d")
     labels = days.select(times.day_label(day, 2), times.month_label(day), times.month_label(day, 1))
     assert_rows(labels, [("20240329", "202403", "202402"), ("20231230", "202401", "202312")])
-    assert_rows(frame("l STRING", "20240229", "20230229").select(times.day_from_label(F.col("l"))), [date(2024, 2, 29), None])
+    assert_rows(
+        frame("l STRING", "20240229", "20230229").select(times.day_from_label(F.col("l"))), [date(2024, 2, 29), None]
+    )
 
 
 @pytest.mark.parametrize(
