@@ -1,5 +1,6 @@
 """The document collections, which are dumped every night as JSON lines."""
 
+import re
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -155,5 +156,9 @@ DOCUMENT_BUDGETS: Mapping[str, int] = {feed.name: feed.budget for feed in DOCUME
 
 
 def undeclared_feed(name: str) -> Feed:
-    """A collection that has no schema yet. Its table only notes which lines arrived on which night."""
-    return _dump_feed(name, DocumentSchema(), Append())
+    """A collection that has no schema yet. Its table only notes which lines arrived on which night.
+
+    The name comes from the data, so it is made safe to use as a folder name.
+    """
+    table = re.sub(r"\W", lambda character: f"_{ord(character[0]):x}_", name, flags=re.ASCII)
+    return Feed(f"undeclared_{table}", DocumentDump(name, DocumentSchema()), Append())

@@ -63,7 +63,7 @@ def validate(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     statuses = set()
     for feed in ORDER_FEEDS:
         marks = feed.source.changes.marks_at(last_cursor(feed, warehouse))
-        checks = validate_table(feed.source.table(inputs), feed.table(warehouse).read(), KEYS[feed.name], marks)
+        checks = validate_table(feed.source.table.read(inputs), feed.table(warehouse).read(), KEYS[feed.name], marks)
         for check in checks.collect():
             print(feed.name, check.check_name, check.status, f"failed_keys={check.failed_keys}")
             statuses.add(check.status)

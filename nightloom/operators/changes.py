@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 from nightloom.functions.times import scale_epoch
 
 CursorMarks = Mapping[str, int | None]
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)

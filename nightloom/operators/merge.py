@@ -38,6 +38,15 @@ def key_size(keys: Sequence[str]) -> str:
     return " + ".join(f"16 + coalesce(octet_length(string({key})), 0)" for key in keys)
 
 
+def fit_broadcast(key_bytes: int | None) -> bool:
+    """Whether a delta's total :func:`key_size` has been measured, and is small enough to send to every executor."""
+    return key_bytes is not None and key_bytes <= BROADCAST_BYTES
+
+
+def _keys_of(delta: DataFrame, keys: Sequence[str], key_bytes: int | None) -> DataFrame:
+    return F.broadcast(delta.selectExpr(*keys)) if fit_broadcast(key_bytes) else distinct_on(delta, keys)
+
+
 def survivors(
     base: DataFrame, delta: DataFrame, keys: Sequence[str], null_key_as: int | None = None, key_bytes: int | None = None
 ) -> DataFrame:
@@ -51,10 +60,8 @@ def survivors(
     """
     probes = keys if null_key_as is None else [f"coalesce({key}, {null_key_as})" for key in keys]
     named = [f"{probe} AS _key_{index}" for index, probe in enumerate(probes)]
-    is_small = key_bytes is not None and key_bytes <= BROADCAST_BYTES
-    delta_keys = F.broadcast(delta.selectExpr(*named)) if is_small else distinct_on(delta, named)
     same_key = " AND ".join(f"{key} = _key_{index}" for index, key in enumerate(keys))
-    return base.join(delta_keys, F.expr(same_key), "left_anti")
+    return base.join(_keys_of(delta, named, key_bytes), F.expr(same_key), "left_anti")
 
 
 def upsert(
@@ -68,15 +75,18 @@ def upsert(
     return delta if base is None else stack(survivors(base, delta, keys, null_key_as, key_bytes), delta)
 
 
-def upsert_newest(base: DataFrame | None, delta: DataFrame, key: str, sequence: str) -> DataFrame:
+def upsert_newest(
+    base: DataFrame | None, delta: DataFrame, key: str, sequence: str, key_bytes: int | None = None
+) -> DataFrame:
     """Merge a delta that may hold several extracts, or only part of one, in any order.
 
     Each key in the delta keeps all its rows of greatest ``sequence``, wherever they come from.
     """
-    if base is None:
-        return drop_outdated(delta, delta, key, sequence)
-    rivals = base.select(key, sequence).join(distinct_on(delta, [key]), key, "left_semi")
-    return drop_outdated(stack(base, delta), stack(rivals, delta.select(key, sequence)), key, sequence)
+    rows, versions = delta, delta.select(key, sequence)
+    if base is not None:
+        rivals = base.select(key, sequence).join(_keys_of(delta, [key], key_bytes), key, "left_semi")
+        rows, versions = stack(base, delta), stack(rivals, versions)
+    return drop_outdated(rows, versions, key, sequence, few_keys=fit_broadcast(key_bytes))
 
 
 def whole_groups(rows: DataFrame, changed: Column, group: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightloom.functions.sql import identifier
+from nightloom.operators.changes import RowFilter, filter_by_bound, lower_bound
 
 SEEN_ON = "extract_date"
 
@@ -19,22 +20,33 @@ def seen_by(versions: DataFrame, night: date | None) -> DataFrame:
     return versions if night is None else versions.filter(f"{SEEN_ON} <= DATE'{night}'")
 
 
-def drop_outdated(rows: DataFrame, versions: DataFrame, key: str, sequence: str = SEEN_ON) -> DataFrame:
+def drop_outdated(
+    rows: DataFrame, versions: DataFrame, key: str, sequence: str = SEEN_ON, few_keys: bool = False
+) -> DataFrame:
     """Drop the rows for whose key ``versions``, which includes them, has a greater ``sequence``.
 
     This is an aggregate and a join, not a window, so a key with very many copies is not gathered in
-    one task, and filters on the result still reach the scan. Only keys that have changed are joined.
+    one task, and filters on the result still reach the scan. Only keys that have changed are joined,
+    by broadcast if the caller has measured that there are ``few_keys``.
     """
     per_key = versions.groupBy(F.expr(f"struct({key} AS _key) AS _group"))
     spans = per_key.agg(F.expr(f"min({sequence}) AS _oldest"), F.expr(f"max({sequence}) AS _newest"))
     changed = spans.filter("_oldest < _newest").selectExpr("_group._key", "_newest")
-    return rows.join(changed, F.expr(f"{key} = _key AND {sequence} < _newest"), "left_anti")
+    is_outdated = F.expr(f"{key} = _key AND {sequence} < _newest")
+    return rows.join(F.broadcast(changed) if few_keys else changed, is_outdated, "left_anti")
 
 
-def state_on(versions: DataFrame, key: str, night: date | None = None) -> DataFrame:
-    """Each key's newest rows up to a night, copies included."""
+def state_on(versions: DataFrame, key: str, night: date | None = None, pick: RowFilter | None = None) -> DataFrame:
+    """Each key's newest rows up to a night, copies included, or only those of them that pass the filter ``pick``.
+
+    Versions older than all that pass cannot outdate any, so picking recent changes shuffles only recent keys.
+    """
     visible = seen_by(versions, night)
-    return drop_outdated(visible, visible, key)
+    if pick is None:
+        return drop_outdated(visible, visible, key)
+    picked = pick(visible)
+    rivals = filter_by_bound(visible, lower_bound(picked, SEEN_ON), lambda oldest: F.col(SEEN_ON) >= oldest)
+    return drop_outdated(picked, rivals, key)
 
 
 def latest_rows(versions: DataFrame, key: str, night: date | None = None) -> DataFrame:

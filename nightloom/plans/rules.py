@@ -136,7 +136,7 @@ class KeyedRule(Rule):
 
         def merged(stored: DataFrame | None) -> DataFrame:
             rows = self.merge(stored, delta.rows, key_bytes)
-            is_scattered = len(touched) > 1 and key_bytes > merge.BROADCAST_BYTES
+            is_scattered = len(touched) > 1 and not merge.fit_broadcast(key_bytes)
             return self.layout.gather(rows) if is_scattered else rows
 
         table.rewrite(merged, self.layout, touched, delta.marks, confined=True)
@@ -164,7 +164,7 @@ class UpsertNewest(KeyedRule):
 
     def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
         (key,) = self.keys
-        return merge.upsert_newest(stored, delta, key, self.sequence)
+        return merge.upsert_newest(stored, delta, key, self.sequence, key_bytes)
 
 
 class ReplaceVersions(KeyedRule):

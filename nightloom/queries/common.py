@@ -15,7 +15,7 @@ from nightloom.operators.quality import good_rows
 from nightloom.operators.versions import SEEN_ON, latest_rows, nights, state_on
 from nightloom.plans.feed import Feed
 from nightloom.plans.refresh import create_missing_tables, load_backlog, load_daily, seed_table
-from nightloom.session import in_parallel
+from nightloom.session import in_parallel, with_defaults
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.sources.inputs import Inputs
 
@@ -34,8 +34,8 @@ WIDE_SUMMARY = (
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared folder."""
-    return Warehouse(spark, fresh_folder(spark, "warehouse"))
+    """An empty warehouse in the shared folder, on a session set up for writing to it."""
+    return Warehouse(with_defaults(spark), fresh_folder(spark, "warehouse"))
 
 
 def order_state(inputs: Inputs, table: str, night: date | None = None) -> DataFrame:

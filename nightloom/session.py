@@ -14,23 +14,27 @@ from nightloom.schema import Schema, as_struct
 T = TypeVar("T")
 R = TypeVar("R")
 
-# Results never depend on these settings; they only make the jobs faster.
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.maxFields": "20",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Results never depend on these. The first splits a hot key even if that costs a further shuffle. The second keeps
+# stages over wide rows from being fused, which would make the JVM compile a huge new method for every cursor.
+RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true", "spark.sql.codegen.maxFields": "20"}
 
 DEFAULT_PARALLELISM = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("nightloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("nightloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those of the ``RUNTIME_DEFAULTS`` that its owner has left unset."""
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

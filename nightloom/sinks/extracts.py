@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 # and would turn the carriage returns inside a cell into line feeds.
 CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
+# An empty second column for CSV extracts of one column, whose nulls would otherwise be blank lines and get lost.
+PADDING = "_padding"
+
 # Spark's default formats stop at milliseconds.
 EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -32,4 +35,6 @@ def write_extract(rows: DataFrame, path: str, file_format: str, append: bool = F
     """
     if file_format not in _FORMAT_OPTIONS:
         raise ValueError(f"unknown extract format {file_format!r}; use one of {', '.join(_FORMAT_OPTIONS)}")
+    if file_format == "csv" and len(rows.columns) == 1:
+        rows = rows.selectExpr("*", f"string(NULL) AS {PADDING}")
     rows.write.save(path, file_format, "append" if append else "errorifexists", **_FORMAT_OPTIONS[file_format])

@@ -144,8 +144,15 @@ class Table:
         path = f"{self.path}/versions/{version.number:010d}.json"
         create_text(self.spark, path, json.dumps(asdict(version)))
 
+    def compact(self) -> None:
+        """Rewrite the table into one folder. Every append adds one, and many small ones make reading slow."""
+        self.replace(self.read(), self.current().layout)
+
     def unused_folders(self) -> list[str]:
-        """Folders that the published version does not read, for a retention job to expire."""
+        """Folders that the published version does not read.
+
+        A retention job may expire those that are older than any write or query still running.
+        """
         version = self.current()
         used = set(version.folders) if version else set()
         partly_used = {folder.partition("/")[0] for folder in used if "/" in folder}

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from nightloom.operators.conform import conform_columns, conform_documents
 from nightloom.schema import DocumentSchema, Schema, as_struct
-from nightloom.sinks.extracts import CSV_DIALECT, EXACT_TIMES
+from nightloom.sinks.extracts import CSV_DIALECT, EXACT_TIMES, PADDING
 
 # Spark reads "" as null unless null has some other spelling. Empty cells stay null either way.
 _CSV_OPTIONS = {**CSV_DIALECT, "header": True, "multiLine": True, "nullValue": "null 5d0a7c93e2b14f68"}
@@ -14,8 +14,12 @@ _CSV_OPTIONS = {**CSV_DIALECT, "header": True, "multiLine": True, "nullValue": "
 
 def read_extract(reader: DataFrameReader | DataStreamReader, path: str, file_format: str, schema: Schema) -> DataFrame:
     """Read, or stream, what ``write_extract`` landed. It came from typed rows, so a misfit is an error."""
-    options = _CSV_OPTIONS if file_format == "csv" else {}
-    return reader.load(path, format=file_format, schema=as_struct(schema), mode="FAILFAST", **EXACT_TIMES, **options)
+    fields, options = as_struct(schema).fields, {"mode": "FAILFAST", **EXACT_TIMES}
+    if file_format == "csv":
+        options |= _CSV_OPTIONS
+        if len(fields) == 1:
+            fields = [*fields, T.StructField(PADDING, T.StringType())]
+    return reader.load(path, format=file_format, schema=T.StructType(fields), **options).drop(PADDING)
 
 
 def read_csv_text(

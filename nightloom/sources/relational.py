@@ -1,12 +1,13 @@
 """Sources that the job extracts from itself, by cursor."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from nightloom.functions.sql import identifier
-from nightloom.operators.changes import ChangeFilter, CursorMarks
+from nightloom.operators.changes import ChangeFilter, CursorMarks, RowFilter
 from nightloom.operators.conform import conform_columns
 from nightloom.operators.reshape import project
 from nightloom.operators.versions import state_on
@@ -17,15 +18,22 @@ from nightloom.sources.extracts import read_csv_text
 from nightloom.sources.inputs import Inputs
 
 
+class SourceTable(Protocol):
+    """A table to extract from."""
+
+    def read(self, inputs: Inputs, pick: RowFilter | None = None) -> DataFrame:
+        """Its rows as they stand, or those of them that pass a filter."""
+
+
 @dataclass(frozen=True)
 class VersionLog:
-    """A table to extract from that is given as a log of its row versions."""
+    """A source table that is given as a log of its row versions."""
 
     name: str
     key: str
 
-    def __call__(self, inputs: Inputs) -> DataFrame:
-        return state_on(inputs.table(self.name), self.key, inputs.night)
+    def read(self, inputs: Inputs, pick: RowFilter | None = None) -> DataFrame:
+        return state_on(inputs.table(self.name), self.key, inputs.night, pick)
 
 
 @dataclass(frozen=True)
@@ -33,24 +41,24 @@ class RelationalSource(Source):
     """A flat table.
 
     Attributes:
-        table: Reads the table as it stands: a ``DatabaseTable`` or a :class:`VersionLog`.
+        table: A ``DatabaseTable`` or a :class:`VersionLog`.
         schema: The columns to extract, in order, with their types.
         changes: How to find changed rows. Without it, every extract is the whole table.
         as_csv: Whether to land each extract as gzipped CSV for others to read. Otherwise it goes
             straight to Parquet staging, which is much cheaper.
     """
 
-    table: Callable[[Inputs], DataFrame]
+    table: SourceTable
     schema: Schema
     changes: ChangeFilter | None = None
     as_csv: bool = True
 
     def extract(self, inputs: Inputs, since: int | CursorMarks, landing: str) -> DataFrame:
         """The raw rows that changed since a cursor in epoch seconds, or since one mark per column."""
-        rows = self.table(inputs)
+        pick = None
         if self.changes:
-            rows = self.changes.apply(rows, self.changes.marks_at(since) if isinstance(since, int) else since)
-        rows = project(rows, [identifier(name) for name in as_struct(self.schema).names])
+            pick = partial(self.changes.apply, marks=self.changes.marks_at(since) if isinstance(since, int) else since)
+        rows = project(self.table.read(inputs, pick), [identifier(name) for name in as_struct(self.schema).names])
         if not self.as_csv:
             return rows
         write_extract(rows, landing, "csv")

@@ -5,25 +5,32 @@ of the last batch that it took, in the same step that publishes that batch's row
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nightloom.folders import read_text
+from nightloom.folders import materialize, read_text, staging_folder
 from nightloom.plans.rules import Delta, Rule
 from nightloom.sinks.table import Table
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, cached so that it is read and parsed once."""
+    """One micro-batch. Each use of its rows reads and parses their files again."""
 
     rows: DataFrame
     stream: str
     number: int
 
+    @contextmanager
+    def staged(self) -> Iterator[DataFrame]:
+        """The rows written down as Parquet, for using more than once."""
+        with staging_folder(self.rows.sparkSession, "batch") as folder:
+            yield materialize(self.rows, f"{folder}/rows")
+
     def write_once(self, rule: Rule, table: Table, rows: DataFrame) -> None:
         """Write rows to a table, unless it has taken this batch before."""
         mark = f"stream {self.stream}"
@@ -45,11 +52,7 @@ def start_batches(
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
-            handle(Batch(rows, _stream_id(spark, checkpoint), number))
-        finally:
-            rows.unpersist()
+        handle(Batch(rows, _stream_id(spark, checkpoint), number))
 
     return triggered(stream.writeStream.foreachBatch(on_batch), checkpoint, interval).start()
 

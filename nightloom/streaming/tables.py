@@ -27,7 +27,12 @@ def stream_upsert(
     extracts: DataFrame, rule: UpsertNewest, replica: Table, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Apply extracts to a replica. The result does not depend on how they are cut into batches."""
-    return start_batches(extracts, lambda batch: batch.write_once(rule, replica, batch.rows), checkpoint, interval)
+
+    def handle(batch: Batch) -> None:
+        with batch.staged() as rows:
+            batch.write_once(rule, replica, rows)
+
+    return start_batches(extracts, handle, checkpoint, interval)
 
 
 def stream_compact(
@@ -43,8 +48,9 @@ def stream_compact(
     origin = [column for column in lines.columns if column != "doc"]
 
     def handle(batch: Batch) -> None:
-        writes = [(rule, table, good_rows(batch.rows)), (Append(), quarantine, bad_rows(batch.rows, origin))]
-        in_parallel(table.spark, lambda write: batch.write_once(*write), writes)
+        with batch.staged() as checked:
+            writes = [(rule, table, good_rows(checked)), (Append(), quarantine, bad_rows(checked, origin))]
+            in_parallel(table.spark, lambda write: batch.write_once(*write), writes)
 
     return start_batches(conform_documents(lines, schema), handle, checkpoint, interval)
 
@@ -64,8 +70,9 @@ def stream_routes(
     origin = [column for column in lines.columns if column != "doc"]
 
     def handle(batch: Batch) -> None:
-        writes = [(table.sibling(name), rows) for name, rows in route(good_rows(batch.rows), schema.routes).items()]
-        writes.append((quarantine, bad_rows(batch.rows, origin)))
-        in_parallel(table.spark, lambda write: batch.write_once(Append(), *write), writes)
+        with batch.staged() as checked:
+            writes = [(table.sibling(name), rows) for name, rows in route(good_rows(checked), schema.routes).items()]
+            writes.append((quarantine, bad_rows(checked, origin)))
+            in_parallel(table.spark, lambda write: batch.write_once(Append(), *write), writes)
 
     return start_batches(conform_documents(lines, schema), handle, checkpoint, interval)

@@ -18,7 +18,7 @@ from nightloom.plans.refresh import load_backlog, load_daily, refresh_table
 from nightloom.plans.rules import Delta, ReplaceTail, Upsert
 from nightloom.sinks.layouts import id_bands
 from nightloom.sources.inputs import Inputs
-from nightloom.sources.relational import RelationalSource
+from nightloom.sources.relational import RelationalSource, VersionLog
 from tests.support.compare import assert_rows
 from tests.support.faults import stopping
 
@@ -169,13 +169,13 @@ def test_a_tail_replacement_leaves_earlier_weeks_alone_and_can_be_repeated(table
 
 @pytest.mark.parametrize("as_csv", [True, False])
 def test_a_bad_relational_extract_leaves_table_and_cursor_as_they_were(spark, frame, warehouse, as_csv):
-    source = RelationalSource(
-        lambda inputs: inputs.table("live"), "k BIGINT NOT NULL, at BIGINT", ChangeFilter(("at",), "s"), as_csv
-    )
+    source = RelationalSource(VersionLog("log", "id"), "k BIGINT NOT NULL", ChangeFilter(("at",), "s"), as_csv)
     feed = Feed("rows", source, Upsert(("k",)))
 
     def refresh(night: date, *rows: tuple) -> None:
-        refresh_table(feed, Inputs(spark, tables={"live": frame("k STRING, at LONG", *rows)}), warehouse, night)
+        versions = [(number, night, *row) for number, row in enumerate(rows)]
+        log = frame("id LONG, extract_date DATE, k STRING, at LONG", *versions)
+        refresh_table(feed, Inputs(spark, tables={"log": log}), warehouse, night)
 
     first, missed = ("1", run_start(FIRST) - 60), ("2", run_start(FIRST) + 60)
     refresh(FIRST, first)

@@ -48,6 +48,13 @@ def test_extreme_values_survive_landing(spark, frame, tmp_path, file_format):
         assert_rows(good_rows(read_csv(spark, str(tmp_path / "extract"), rows.schema)), rows)
 
 
+def test_a_csv_extract_of_one_column_keeps_its_nulls(spark, frame, tmp_path):
+    rows = frame("a STRING", None, "", "a", None)
+    write_extract(rows, str(tmp_path / "extract"), "csv")
+    assert_rows(read_extract(spark.read, str(tmp_path / "extract"), "csv", rows.schema), rows)
+    assert_rows(good_rows(read_csv(spark, str(tmp_path / "extract"), rows.schema)), rows)
+
+
 def test_only_a_value_that_does_not_fit_makes_a_csv_row_bad(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('x,y,z\n1\n2,b,3,extra\n3,"two\nlines",4\nfour,d,5\n,e,6\n')
     checked = read_csv(spark, str(tmp_path), "id BIGINT NOT NULL, text STRING, n BIGINT")

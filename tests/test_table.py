@@ -53,6 +53,14 @@ def test_an_append_rewrites_nothing_and_keeps_earlier_marks(table, frame):
     assert_rows(table.read(), [1, 1])
 
 
+def test_compacting_keeps_rows_and_marks(table, frame):
+    for batch in range(3):
+        table.append(frame("day DATE, n LONG", (MONDAY, batch)), by_column("day"), {"batch": batch})
+    table.compact()
+    assert len(table.current().folders) == 1 and table.mark("batch") == 2
+    assert_rows(table.read(), [(MONDAY, batch) for batch in range(3)])
+
+
 def test_a_day_is_replaced_or_cleared_without_touching_others(table, frame):
     ddl, layout = "day DATE, n LONG", by_column("day")
     table.replace(frame(ddl, (MONDAY, 1), (TUESDAY, 2), (None, 3)), layout)
