@@ -15,7 +15,7 @@ from nightloom.clock import CURSOR_OVERLAP_SECONDS, FULL_LOAD_FLOOR
 from nightloom.functions.times import run_start_of, scale_epoch
 from nightloom.operators.changes import current_marks, is_past
 from nightloom.operators.join_view import JoinView, build_view, join_fan_out
-from nightloom.operators.merge import distinct_on
+from nightloom.operators.keys import distinct_on
 from nightloom.operators.versions import SEEN_ON, latest_rows, night_calendar
 
 

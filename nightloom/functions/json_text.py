@@ -15,8 +15,9 @@ _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 # Quotes are escaped inside a JSON string, so text that merely looks like a wrapper never matches.
-_OBJECT_ID = rf'\{{(?<!\A.)\s*+"\$oid"\s*+:\s*+("{_CHARACTERS}")\s*+\}}'
-_LONG_NUMBER = r'\{(?<!\A.)\s*+"\$numberLong"\s*+:\s*+("-?[0-9]++(?:\.[0-9]++)?")\s*+\}'
+_WRAPPER = r'\{(?<!\A.) "\$%s" : (%s) \}'.replace(" ", r"[ \t\r\n]*+")
+_OBJECT_ID = _WRAPPER % ("oid", f'"{_CHARACTERS}"')
+_LONG_NUMBER = _WRAPPER % ("numberLong", r'"-?[0-9]++(?:\.[0-9]++)?"')
 
 # Each match resumes where the last one ended, and steps over punctuation and names to the next value.
 _NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)(?:"({_CHARACTERS})"|({_NUMBER}))(?=\s*+[,\]}}])'

@@ -13,40 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightloom.operators.changes import lower_bound
+from nightloom.operators.keys import fit_broadcast, keys_of, measure_keys, sharing_key
 from nightloom.operators.reshape import flatten_repeated
 from nightloom.operators.versions import drop_outdated
 
-BROADCAST_BYTES = 64 * 2**20
-
 
 def stack(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
     """Append frames by column name, keeping repeats."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), frames)
 
 
-def distinct_on(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct combinations of some columns or SQL expressions.
-
-    Grouping on one struct makes a following join shuffle the result afresh. That costs little, and
-    only then will adaptive execution split a hot key on the join's other side over many tasks.
-    """
-    return rows.selectExpr(f"struct({', '.join(columns)}) AS _key").distinct().select("_key.*")
-
-
-def key_size(keys: Sequence[str]) -> str:
-    """SQL for roughly how many bytes a row's key takes up in a broadcast."""
-    return " + ".join(f"16 + coalesce(octet_length(string({key})), 0)" for key in keys)
-
-
-def fit_broadcast(key_bytes: int | None) -> bool:
-    """Whether a delta's total :func:`key_size` has been measured, and is small enough to send to every executor."""
-    return key_bytes is not None and key_bytes <= BROADCAST_BYTES
-
-
-def _keys_of(delta: DataFrame, keys: Sequence[str], key_bytes: int | None) -> DataFrame:
-    return F.broadcast(delta.selectExpr(*keys)) if fit_broadcast(key_bytes) else distinct_on(delta, keys)
-
-
 def survivors(
     base: DataFrame, delta: DataFrame, keys: Sequence[str], null_key_as: int | None = None, key_bytes: int | None = None
 ) -> DataFrame:
@@ -55,13 +31,13 @@ def survivors(
     Keys are columns or SQL expressions and compare one by one. A null never matches, unless
     ``null_key_as`` gives the value that a null in the delta stands for.
 
-    If ``key_bytes``, the delta's total :func:`key_size`, is small, the keys are broadcast and ``base``
+    If ``key_bytes``, the measured size of the delta's keys, is small, they are broadcast and ``base``
     is not shuffled. Otherwise the choice of join is Spark's.
     """
     probes = keys if null_key_as is None else [f"coalesce({key}, {null_key_as})" for key in keys]
     named = [f"{probe} AS _key_{index}" for index, probe in enumerate(probes)]
     same_key = " AND ".join(f"{key} = _key_{index}" for index, key in enumerate(keys))
-    return base.join(_keys_of(delta, named, key_bytes), F.expr(same_key), "left_anti")
+    return base.join(keys_of(delta, named, key_bytes), F.expr(same_key), "left_anti")
 
 
 def upsert(
@@ -84,16 +60,15 @@ def upsert_newest(
     """
     rows, versions = delta, delta.select(key, sequence)
     if base is not None:
-        rivals = base.select(key, sequence).join(_keys_of(delta, [key], key_bytes), key, "left_semi")
+        rivals = sharing_key(base.select(key, sequence), delta, key, key_bytes)
         rows, versions = stack(base, delta), stack(rivals, versions)
     return drop_outdated(rows, versions, key, sequence, few_keys=fit_broadcast(key_bytes))
 
 
 def whole_groups(rows: DataFrame, changed: Column, group: str) -> DataFrame:
     """The changed rows and all others of their groups, so that replacing a group loses none."""
-    groups = distinct_on(rows.filter(changed), [f"{group} AS _group"])
-    siblings = rows.join(groups, F.expr(f"{group} = _group"), "left_semi")
-    return stack(siblings, rows.filter(changed & F.isnull(group)))
+    changes = rows.filter(changed)
+    return stack(sharing_key(rows, changes, group, measure_keys(changes, group)), changes.filter(F.isnull(group)))
 
 
 def replace_versions(

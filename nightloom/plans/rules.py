@@ -17,6 +17,7 @@ from nightloom.clock import cursor_after, run_start
 from nightloom.folders import materialize_measured, staging_folder
 from nightloom.functions.times import scale_epoch
 from nightloom.operators import merge
+from nightloom.operators.keys import fit_broadcast, key_size
 from nightloom.operators.reshape import route
 from nightloom.schema import Routes
 from nightloom.session import in_parallel
@@ -121,7 +122,7 @@ class KeyedRule(Rule):
 
     @property
     def measures(self) -> Measures:
-        measures = {"_key_bytes": ("sum", merge.key_size(self.keys))}
+        measures = {"_key_bytes": ("sum", key_size(self.keys))}
         if self.layout:
             measures["_partitions"] = ("collect_set", f"coalesce(string({self.layout.expression}), '')")
         return measures
@@ -136,7 +137,7 @@ class KeyedRule(Rule):
 
         def merged(stored: DataFrame | None) -> DataFrame:
             rows = self.merge(stored, delta.rows, key_bytes)
-            is_scattered = len(touched) > 1 and not merge.fit_broadcast(key_bytes)
+            is_scattered = len(touched) > 1 and not fit_broadcast(key_bytes)
             return self.layout.gather(rows) if is_scattered else rows
 
         table.rewrite(merged, self.layout, touched, delta.marks, confined=True)

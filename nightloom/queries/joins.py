@@ -7,7 +7,8 @@ from nightloom.catalogue.exports import SECTION_ORDER
 from nightloom.catalogue.orders import CHANGE_TIMES, KEYS
 from nightloom.operators import changes, quality
 from nightloom.operators.join_view import enrich
-from nightloom.operators.merge import distinct_on, latest_per_group, stack, survivors
+from nightloom.operators.keys import distinct_on
+from nightloom.operators.merge import latest_per_group, stack, survivors
 from nightloom.operators.ordering import sort_rows, take_first
 from nightloom.operators.reshape import flatten_repeated
 from nightloom.queries.common import (

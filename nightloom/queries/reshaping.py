@@ -10,8 +10,9 @@ from nightloom.catalogue.exports import APP_EVENT_NAMES, OFFER_ALIASES
 from nightloom.catalogue.reports import AFFILIATES, CONVERSIONS, STORE_STATS
 from nightloom.folders import fresh_folder, materialize
 from nightloom.functions import json_text, times, values
+from nightloom.functions.readings import PARSED
 from nightloom.operators import reshape
-from nightloom.operators.conform import PARSED, parse_lines
+from nightloom.operators.conform import parse_lines
 from nightloom.operators.properties import PROPERTIES, normalize_keys, property_names
 from nightloom.queries.common import good_records, pick, sql_local_text
 from nightloom.session import spread

@@ -88,7 +88,8 @@ def parse(text: str) -> dict | None:
 def unwrap(value):
     if isinstance(value, dict) and len(value) == 1:
         ((name, inner),) = value.items()
-        if type(inner) is str and (name == "$oid" or (name == "$numberLong" and re.fullmatch("-?[0-9]+", inner))):
+        spelling = {"$oid": ".*", "$numberLong": r"-?[0-9]+(\.[0-9]+)?"}.get(name)
+        if spelling and type(inner) is str and re.fullmatch(spelling, inner, re.DOTALL):
             return inner
     return value
 

@@ -72,6 +72,7 @@ def test_only_one_whole_object_is_a_document(frame):
         "{'a':1}",
         '{"a":01}',
         "{1:2}",
+        '{"a":{\f"$numberLong":"1"}}',
         '{"a":"\\x"}',
         '{"a":',
     ]

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from nightloom.functions.values import normalized_key
 from nightloom.operators import merge
 from nightloom.operators.join_view import JoinView, build_view, refresh_view
+from nightloom.operators.keys import BROADCAST_BYTES
 from tests.support.compare import assert_rows
 
 KEYED = "k LONG, v STRING"
 
 
-@pytest.mark.parametrize("key_bytes", [None, 100, merge.BROADCAST_BYTES + 1])
+@pytest.mark.parametrize("key_bytes", [None, 100, BROADCAST_BYTES + 1])
 def test_upsert_keeps_repeats_and_null_keys(frame, key_bytes):
     base, delta = frame(KEYED, (1, "a"), (2, "b"), (None, "c")), frame(KEYED, (2, "x"), (2, "y"), (None, "z"))
     merged = merge.upsert(base, delta, ["k"], key_bytes=key_bytes)

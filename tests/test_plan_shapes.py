@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightloom.catalogue import FEEDS
 from nightloom.operators import merge
 from nightloom.operators.join_view import enrich
+from nightloom.operators.keys import BROADCAST_BYTES
 from nightloom.operators.versions import state_on
 from nightloom.queries import documents, filters
 from nightloom.sinks.layouts import by_column
@@ -50,7 +51,7 @@ def test_a_hot_key_is_split_in_the_wide_join(spark, skewed):
 
 
 @pytest.mark.parametrize(
-    ("key_bytes", "is_broadcast"), [(1000, True), (merge.BROADCAST_BYTES + 1, False), (None, False)]
+    ("key_bytes", "is_broadcast"), [(1000, True), (BROADCAST_BYTES + 1, False), (None, False)]
 )
 def test_keys_are_broadcast_only_when_measured_to_be_small(skewed, key_bytes, is_broadcast):
     plan = final_plan(merge.upsert(skewed, skewed.filter("k = 5"), ["k"], key_bytes=key_bytes))
