@@ -15,7 +15,7 @@ from nightloom.clock import CURSOR_OVERLAP_SECONDS, FULL_LOAD_FLOOR
 from nightloom.functions.times import run_start_of, scale_epoch
 from nightloom.operators.changes import current_marks, is_past
 from nightloom.operators.join_view import JoinView, build_view, join_fan_out
-from nightloom.operators.keys import distinct_on
+from nightloom.operators.keys import distinct_on, measure_keys
 from nightloom.operators.versions import SEEN_ON, latest_rows, night_calendar
 
 
@@ -96,10 +96,11 @@ def view_staleness(view: JoinView, lines: DataFrame, details: DataFrame, detail_
     )
     lines = lines.select(view.key, SEEN_ON, view.on, *view.cursors)
     details = details.select(detail_key, SEEN_ON, view.on)
+    hot = measure_keys(lines, view.on).hot
 
     def joined_on(night: date | None) -> DataFrame:
         sides = latest_rows(lines, view.key, night), latest_rows(details, detail_key, night)
-        return build_view(replace(view, columns=dated, detail_cursors=()), *sides)
+        return build_view(replace(view, columns=dated, detail_cursors=()), *sides, hot)
 
     stored, rebuilt = joined_on(built_on), joined_on(None)
     is_refreshed = is_past(rebuilt, current_marks(stored, view.cursors, view.overlap), inclusive=True).eqNullSafe(True)

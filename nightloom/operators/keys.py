@@ -1,16 +1,28 @@
-"""The key side of semi and anti joins.
+"""Measuring join keys, and the key side of semi and anti joins.
 
 A delta may be tiny or as large as its table. Its keys are broadcast only once they have been
 measured to be small; otherwise they are reduced to distinct ones and the join is left to Spark.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
 
+# A value is hot if it holds a hundredth of the rows, and enough of them to hold up a task.
+_MAX_HOT_KEYS = 100
+_MIN_HOT_ROWS = 10_000
+
+
+class KeyMeasure(NamedTuple):
+    """The total :func:`key_size` of some rows, and the key's hot values."""
+
+    key_bytes: int
+    hot: list
+
 
 def key_size(keys: Sequence[str]) -> str:
     """SQL for roughly how many bytes a row's key takes up in a broadcast."""
@@ -36,10 +48,14 @@ def keys_of(rows: DataFrame, keys: Sequence[str], key_bytes: int | None) -> Data
     return F.broadcast(rows.selectExpr(*keys)) if fit_broadcast(key_bytes) else distinct_on(rows, keys)
 
 
-def measure_keys(rows: DataFrame, key: str) -> int:
-    """The total :func:`key_size` of some rows, from a pass over that column alone."""
-    ((key_bytes,),) = rows.selectExpr(f"coalesce(sum({key_size([key])}), 0)").collect()
-    return key_bytes
+def measure_keys(rows: DataFrame, key: str) -> KeyMeasure:
+    """Size up a key in one pass over that column alone. Hot values are found by a sketch, without a shuffle."""
+    (summary,) = rows.selectExpr(
+        "count(*) AS row_count", f"sum({key_size([key])}) AS key_bytes", f"approx_top_k({key}, {_MAX_HOT_KEYS}) AS top"
+    ).collect()
+    is_hot_from = max(summary.row_count / _MAX_HOT_KEYS, _MIN_HOT_ROWS)
+    hot = [value for value, count in summary.top if value is not None and count >= is_hot_from]
+    return KeyMeasure(summary.key_bytes or 0, hot)
 
 
 def sharing_key(rows: DataFrame, others: DataFrame, key: str, key_bytes: int | None) -> DataFrame:

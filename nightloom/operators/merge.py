@@ -68,7 +68,8 @@ def upsert_newest(
 def whole_groups(rows: DataFrame, changed: Column, group: str) -> DataFrame:
     """The changed rows and all others of their groups, so that replacing a group loses none."""
     changes = rows.filter(changed)
-    return stack(sharing_key(rows, changes, group, measure_keys(changes, group)), changes.filter(F.isnull(group)))
+    siblings = sharing_key(rows, changes, group, measure_keys(changes, group).key_bytes)
+    return stack(siblings, changes.filter(F.isnull(group)))
 
 
 def replace_versions(

@@ -32,7 +32,7 @@ _COUNTED_TABLES = (*KEYS, "location_pings", "deal_dumps", "page_layouts", "mail_
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with each bill of materials of its product. Lines without one vanish."""
     inputs = Inputs(spark, data_dir)
-    joined = enrich(order_state(inputs, "order_lines"), order_state(inputs, "order_boms"), "productid")
+    joined = enrich(order_state(inputs, "order_lines"), order_state(inputs, "order_boms"), "productid", "orderlineid")
     return joined.select("line.productid", "orderlineid", "orderbomid", "vouchercode", "merchantid", "finalprice")
 
 

@@ -131,7 +131,7 @@ def nightly_refresh_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tonight's run over the whole manifest, with one summary row per object.
 
     The order tables are refreshed from their cursors. The other feeds are new to this warehouse, so
-    each catches up on all its deliveries. ``table_rows`` is null for an object without a table.
+    each catches up on all its deliveries. ``table_rows`` is null for an object without any rows.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _warehouse_before_tonight(inputs)

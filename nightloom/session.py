@@ -14,7 +14,12 @@ from nightloom.schema import Schema, as_struct
 T = TypeVar("T")
 R = TypeVar("R")
 
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Without the last of these, a shuffle into thousands of partitions reports only average sizes, which hides skew.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
 
 # Results never depend on these. The first splits a hot key even if that costs a further shuffle. The second keeps
 # stages over wide rows from being fused, which would make the JVM compile a huge new method for every cursor.

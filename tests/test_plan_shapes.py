@@ -46,8 +46,16 @@ def test_a_hot_key_is_split_when_taking_a_state(skewed):
     assert "skew=true" in plan and "Window" not in plan
 
 
-def test_a_hot_key_is_split_in_the_wide_join(spark, skewed):
-    assert "skew=true" in final_plan(enrich(skewed, spark.range(15_000).toDF("k"), "k"))
+def test_a_hot_key_is_salted_in_the_wide_join(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = enrich(skewed, spark.range(30_000).selectExpr("id DIV 2 AS k"), on="k", key="v")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 120_000 and max(sizes) < 120_000 / 5
+    assert "_salt" not in joined.columns
+
+
+def test_copies_of_one_line_are_split_in_the_wide_join(spark, skewed):
+    assert "skew=true" in final_plan(enrich(skewed, spark.range(15_000).toDF("k"), on="k", key="k"))
 
 
 @pytest.mark.parametrize(
