@@ -39,7 +39,7 @@ def model_of(*queries):
 
 @cache
 def all_lines(folder: Path) -> list[dict]:
-    return [line | json_model.judge_line(line["feed"], line["doc"]) for line in input_rows(folder, "document_dumps")]
+    return [line | json_model.assess_line(line["feed"], line["doc"]) for line in input_rows(folder, "document_dumps")]
 
 
 def lines_of(folder: Path, feed: str) -> list[dict]:
@@ -276,7 +276,7 @@ def task_statuses(folder):
 
 @model_of(exports.app_events_daily_load)
 def app_events(folder):
-    lines = [line | json_model.judge_event(line["doc"]) for line in input_rows(folder, "app_event_lines")]
+    lines = [line | json_model.assess_event(line["doc"]) for line in input_rows(folder, "app_event_lines")]
     days = {day: rows for (_, day), rows in accepted(sorted(grouped(lines, "fetched_on", "drop_date").items()), 50)}
     return [Sparse(row, event_time=row["time"]) for rows in days.values() for row in lift(rows, "properties")]
 
@@ -334,7 +334,7 @@ def confirmed_amounts(folder):
     latest = [line for line in lines if line["extract_date"] == max(line["extract_date"] for line in lines)]
     for row in lift(routed(good(latest)), "gatewayresponse"):
         if row["paymentmode"] == "1" and row["status"] == "success":
-            typed = json_model.judge(row, {"txnid": "long", "amount": "double"})
+            typed = json_model.assess(row, {"txnid": "long", "amount": "double"})
             order, amount = typed["txnid"], typed["amount"]
         elif row["paymentmode"] == "2" and row["status"] == "SUCCESS":
             order, amount = row["orderid"], row["txnamount"]

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from tests.support.compare import input_rows
-from tests.support.json_model import AFFILIATE_SHAPE, CONVERSION_SHAPE, judge, parse
+from tests.support.json_model import AFFILIATE_SHAPE, CONVERSION_SHAPE, assess, parse
 
 _DAY_AND_SHARD = r"(?P<day>\d{8})_\d+"
 _APP_AND_MONTH = r"[^_]+_(?P<month>\d{6})"
@@ -71,7 +71,7 @@ def _csv_records(feed: str, name: str, content: bytes, shape: dict) -> list[dict
         text = member.decode("utf-16" if feed.startswith("store") else "utf-8")
         rows = [row for row in csv.reader(io.StringIO(text, newline=""), strict=True) if row]
         for row in rows if feed in HEADERLESS else rows[1:]:
-            records.append(judge({field.rstrip("!"): cell or None for field, cell in zip(shape, row)}, shape))
+            records.append(assess({field.rstrip("!"): cell or None for field, cell in zip(shape, row)}, shape))
     return records
 
 
@@ -84,9 +84,9 @@ def _api_records(feed: str, content: bytes) -> list[dict]:
     if value in (None, [], {}):
         return []
     if feed == "conversions" and isinstance(value, list):
-        return [judge(item, CONVERSION_SHAPE) for item in value]
+        return [assess(item, CONVERSION_SHAPE) for item in value]
     if feed == "affiliates" and isinstance(value, dict):
-        return [judge(item, AFFILIATE_SHAPE) for item in value.values()]
+        return [assess(item, AFFILIATE_SHAPE) for item in value.values()]
     raise ValueError("no records where they belong")
 
 
@@ -98,7 +98,7 @@ def _day(label: str) -> date | None:
 
 
 def deliveries(folder: Path, feed: str) -> list[tuple[tuple, list[dict]]]:
-    """Each ``(fetched_on, day, report)`` with its judged records, oldest first."""
+    """Each ``(fetched_on, day, report)`` with its assessed records, oldest first."""
     found = {}
     for file in input_rows(folder, "landed_files"):
         match = file["feed"] == feed and re.fullmatch(NAMES[feed], file["file_name"])

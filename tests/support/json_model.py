@@ -133,7 +133,7 @@ def _fit_text(text: str, shape: str):
     raise ValueError(text)
 
 
-def judge(document: dict | None, shape: dict) -> dict:
+def assess(document: dict | None, shape: dict) -> dict:
     """The top-level fields that fit, with ``reason`` and ``bad_fields``."""
     fields, misfits = {name.rstrip("!").lower(): None for name in shape}, []
     if not isinstance(document, dict):
@@ -146,11 +146,11 @@ def judge(document: dict | None, shape: dict) -> dict:
     return {**fields, "reason": "misfit" if misfits else None, "bad_fields": ",".join(sorted(misfits)) or None}
 
 
-def judge_line(feed: str, text: str) -> dict:
+def assess_line(feed: str, text: str) -> dict:
     document, shape = parse(text), SHAPES.get(feed, {})
     if feed == "payment" and document and isinstance(mode := unwrap(document.get("paymentMode")), str):
         shape = {**shape, "gatewayResponse": GATEWAY_SHAPES.get(mode, {})}
-    return judge(document, shape)
+    return assess(document, shape)
 
 
 def clean_name(name: str) -> str:
@@ -173,8 +173,8 @@ def properties_of(text: str) -> dict:
     return properties if isinstance(properties, dict) else {}
 
 
-def judge_event(text: str) -> dict:
+def assess_event(text: str) -> dict:
     document, properties = parse(text), properties_of(text)
     if properties:
         document["properties"] = {clean: properties[raw] for clean, raw in kept_names(properties).items()}
-    return judge(document, EVENT_SHAPE)
+    return assess(document, EVENT_SHAPE)
