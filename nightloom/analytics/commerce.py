@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -31,7 +31,7 @@ def period_totals(orders: DataFrame, periods: Sequence[Period]) -> DataFrame:
     day = epoch_date(whole_seconds(F.col("createdat"))).alias("day")
     daily = orders.groupBy(day).agg(F.expr("count(*) AS orders"), F.expr("sum(totalprice) AS price"))
 
-    def total(period: Period, column: str):
+    def total(period: Period, column: str) -> Column:
         return F.coalesce(F.sum(F.when(in_period(F.col("day"), period), F.col(column))), F.lit(0))
 
     rows = [

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightloom.folders import fresh_folder, materialize
@@ -27,13 +27,13 @@ def with_global_rank(rows: DataFrame, order: Sequence[str], rank: str = "sort_ra
     ranged = counts.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, fresh_folder(rows.sparkSession, "ranks"))
 
-    def rows_before(window: Window) -> Column:
+    def rows_before(window: WindowSpec) -> Column:
         return F.sum("count").over(window) - F.col("count")
 
     totals = ranged.groupBy("_range").agg(F.sum("count").alias("count"))
+    # There is one total, and one offset, per shuffle partition, however large the table.
     offsets = totals.select("_range", rows_before(Window.orderBy("_range")).alias("_offset"))
     place = F.col("_offset") + rows_before(Window.partitionBy("_range").orderBy(*keys)) + 1
-    # There is one offset per shuffle partition, however large the table.
     ranks = ranged.join(F.broadcast(offsets), "_range").select(*keys, place.alias(rank))
     same_place = reduce(operator.and_, (F.col(column).eqNullSafe(F.col(key)) for column, key in zip(order, keys)))
     return rows.join(ranks, same_place).select(rank, *rows.columns)

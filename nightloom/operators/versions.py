@@ -62,7 +62,7 @@ def nights(rows: DataFrame, column: str = SEEN_ON) -> list[date]:
 
 
 def night_calendar(rows: DataFrame) -> DataFrame:
-    """One row per distinct date, with its ``previous_date`` and ``next_date``."""
+    """One row per distinct date, with its ``previous_date`` and ``next_date``. The window spans only those."""
     in_order = Window.orderBy(SEEN_ON)
     neighbours = {"previous_date": F.lag(SEEN_ON).over(in_order), "next_date": F.lead(SEEN_ON).over(in_order)}
     return rows.select(SEEN_ON).distinct().withColumns(neighbours)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightloom.clock import FULL_LOAD_FLOOR, cursor_after, night_of
 from nightloom.folders import staging_folder
@@ -41,8 +42,16 @@ def refresh_table(
 
 
 def load_backlog(feed: Feed, inputs: Inputs, warehouse: Warehouse) -> list[Delivery]:
-    """Load every delivery of a landed feed that its tables do not hold yet, oldest first."""
-    return load(feed, feed.source.fetch(inputs), warehouse)
+    """Load every delivery of a landed feed that its tables do not hold yet, oldest first.
+
+    Nights that all of its tables are past are not even read. A daily report has no such night, as
+    each day stands alone; :func:`load_daily` reads just the days that are wanted.
+    """
+    loads = [last_load(feed, warehouse, report) for report in feed.source.report_names]
+    raw = feed.source.fetch(inputs)
+    if None not in loads:
+        raw = raw.filter(F.col(feed.source.night_column) > F.lit(night_of(min(loads))))
+    return load(feed, raw, warehouse)
 
 
 def load_daily(feed: Feed, inputs: Inputs, warehouse: Warehouse, run_dates: Sequence[date]) -> list[Delivery]:

@@ -182,7 +182,7 @@ class Compact(KeyedRule):
     time: str
 
     def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
-        return merge.compact(stored, delta, self.keys, self.time)
+        return merge.compact(stored, delta, self.keys, self.time, key_bytes)
 
 
 @dataclass(frozen=True)

@@ -109,8 +109,8 @@ class Table:
         base = self.current()
         if base and base.layout != layout:
             raise ValueError(f"{self.name} is divided by {base.layout}, not by {layout}")
-        kept = [folder for folder in base.folders if _partition_of(folder) not in partitions] if base else []
-        self.publish(_next(base, rows, layout, kept + self._write(rows, layout, partitions), marks))
+        added = self._write(rows, layout, partitions)
+        self.publish(_next(base, rows, layout, _outside(base, partitions) + added, marks))
 
     def rewrite(
         self,
@@ -123,21 +123,20 @@ class Table:
         """Replace stored rows by ``merge(stored rows)``, which gets None if there is no table yet.
 
         Given ``partitions``, only those are read and rewritten, and ``confined`` promises that the
-        merge adds no row to any other. A table that is not yet divided by ``layout`` is rewritten
-        whole, and is from then on.
+        merge adds no row to any other. A table that is not yet divided by ``layout`` is rewritten whole.
         """
         base = self.current()
-        folders = base.folders if base else []
-        is_partial = layout is not None and partitions is not None and (base is None or base.layout == layout)
-        kept = [folder for folder in folders if is_partial and _partition_of(folder) not in partitions]
-        rows = merge(self._scan(base, sorted(set(folders) - set(kept))) if base else None)
-        added = self._write(rows, layout, partitions if is_partial and confined else ())
-        self.publish(_next(base, rows, layout, kept + added, marks))
+        if base and layout and base.layout == layout and partitions is not None:
+            touched = [folder for folder in base.folders if _partition_of(folder) in partitions]
+            rows = merge(self._scan(base, touched))
+            added = self._write(rows, layout, partitions if confined else ())
+            self.publish(_next(base, rows, layout, _outside(base, partitions) + added, marks))
+        else:
+            self.publish(self._stage(base, merge(base and self._scan(base, base.folders)), layout, marks))
 
     def stage(self, rows: DataFrame, layout: Layout | None = None, marks: Marks | None = None) -> Version:
         """Write a replacement for the table without showing it to readers yet."""
-        base = self.current()
-        return _next(base, rows, layout, self._write(layout.gather(rows) if layout else rows, layout), marks)
+        return self._stage(self.current(), rows, layout, marks)
 
     def publish(self, version: Version) -> None:
         """Show a staged version to readers. Fails if another one was published since it was begun."""
@@ -161,6 +160,11 @@ class Table:
             found += self._partition_folders(write)
         return sorted(f"{self.path}/data/{folder}" for folder in found if folder not in used)
 
+    def _stage(self, base: Version | None, rows: DataFrame, layout: Layout | None, marks: Marks | None) -> Version:
+        if layout and layout.suits(rows):
+            return _next(base, rows, layout, self._write(layout.gather(rows), layout), marks)
+        return _next(base, rows, None, self._write(rows, None), marks)
+
     def _write(self, rows: DataFrame, layout: Layout | None, within: Partitions = ()) -> list[str]:
         """Write rows to a new folder. Rows known to lie ``within`` a single partition need no sorting."""
         write = f"write=w{uuid4().hex}"
@@ -196,6 +200,10 @@ def _next(
     return Version(number + 1, rows.schema.jsonValue(), layout, folders, {**earlier_marks, **(marks or {})})
 
 
+def _outside(base: Version | None, partitions: Partitions) -> list[str]:
+    return [folder for folder in base.folders if _partition_of(folder) not in partitions] if base else []
+
+
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value

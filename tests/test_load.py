@@ -13,7 +13,7 @@ from nightloom.clock import run_start
 from nightloom.operators.changes import ChangeFilter
 from nightloom.operators.quality import LoadRefused
 from nightloom.plans.feed import Feed
-from nightloom.plans.load import last_load, stage
+from nightloom.plans.load import last_load, load, stage
 from nightloom.plans.refresh import load_backlog, load_daily, refresh_table
 from nightloom.plans.rules import Delta, ReplaceTail, Upsert
 from nightloom.sinks.layouts import id_bands
@@ -58,8 +58,13 @@ def test_bad_lines_are_quarantined_and_too_many_refuse_the_dump(dumps, warehouse
     inputs = dumps(
         feed, {FIRST: [{"merchantId": 1, "catInfo": [{"key": "k"}]}, "cut"], SECOND: [{}, "{", {"isActive": 1}]}
     )
-    for expected in (["loaded", "refused"], ["already-loaded", "refused"]):
-        assert statuses(load_backlog(feed, inputs, warehouse)) == expected
+    attempts = [
+        (lambda: load_backlog(feed, inputs, warehouse), ["loaded", "refused"]),
+        (lambda: load(feed, feed.source.fetch(inputs), warehouse), ["already-loaded", "refused"]),
+        (lambda: load_backlog(feed, inputs, warehouse), ["refused"]),
+    ]
+    for attempt, expected in attempts:
+        assert statuses(attempt()) == expected
         assert_rows(feed.table(warehouse).read().select("merchantId", "catInfo.key"), [(1, ["k"])])
         assert_rows(
             warehouse.quarantine(feed.name).read().select("line_id", "reason", "bad_fields", "raw"),
@@ -148,7 +153,7 @@ def test_layout_sections_are_staged_in_page_order(spark, frame, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_id_ranges_of_its_delta(table, frame):
-    rule = Upsert(("k",), layout=id_bands("k", width=10))
+    rule = Upsert(("k",), layout=id_bands("k", width=10, only_if_large=False))
     rule.write(table, Delta(frame("k LONG, v STRING", (1, "a"), (11, "b"), (12, "c"), (None, "d"))))
     for delta, touched in (([(11, "x")], ["_band=1/"]), ([(25, "y"), (None, "z")], ["_band=__"])):
         untouched = {path for path in table.read().inputFiles() if not any(band in path for band in touched)}

@@ -78,10 +78,11 @@ def test_tail_replacement(frame, delta, options, expected):
     assert_rows(merge.replace_tail(frame("t LONG", 1, 5, 9, None), frame("t LONG", *delta), "t", **options), expected)
 
 
-def test_compaction_groups_null_keys_and_drops_other_columns(frame):
+@pytest.mark.parametrize("key_bytes", [None, 100])
+def test_compaction_groups_null_keys_and_drops_other_columns(frame, key_bytes):
     base = frame("k LONG, t LONG", (1, 5), (None, 2), (2, None))
     delta = frame("k LONG, t LONG, other STRING", (1, 8, "x"), (None, 1, "y"))
-    assert_rows(merge.compact(base, delta, ["k"], "t"), [(1, 8), (None, 2), (2, None)])
+    assert_rows(merge.compact(base, delta, ["k"], "t", key_bytes), [(1, 8), (None, 2), (2, None)])
 
 
 def test_a_snapshot_keeps_rows_without_elements(frame):

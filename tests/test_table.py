@@ -89,7 +89,7 @@ def test_partitions_cannot_be_replaced_under_another_layout(table, frame):
 
 
 def test_a_rewrite_under_a_new_layout_takes_the_whole_table(table, frame):
-    layout = id_bands("n", width=10)
+    layout = id_bands("n", width=10, only_if_large=False)
     table.replace(frame("n LONG", 1, 15, -25, None))
     table.rewrite(lambda stored: stored, layout, {"0"}, confined=True)
     assert table.partitions(layout) == {"0", "1", "1022", None}
@@ -102,9 +102,12 @@ def test_time_bands_agree_in_spark_and_in_python(frame):
     assert_rows(in_spark, [*[(moment, bands.band_of(moment)) for moment in moments], (None, None)])
 
 
-def test_rows_from_many_files_are_gathered_by_partition(spark, table, tmp_path):
-    spark.range(3000, numPartitions=300).write.parquet(str(tmp_path / "scattered"))
-    table.replace(spark.read.parquet(str(tmp_path / "scattered")), id_bands("id", width=1, count=5))
+def test_a_table_is_divided_by_id_once_it_is_large(spark, table):
+    layout = id_bands("id", width=1, count=5)
+    table.replace(spark.range(3000, numPartitions=300), layout)
+    assert table.current().layout is None
+    table.rewrite(lambda stored: stored, layout, {"0"}, confined=True)
+    assert table.partitions(layout) == set("01234")
     assert len(table.read().inputFiles()) == 5 and table.read().count() == 3000
 
 
