@@ -97,6 +97,14 @@ VIEW = JoinView(on="product", key="id", columns=["id", "line.at", "price"], curs
 LINES, DETAILS = "id INT, product INT, at LONG", "product INT, at LONG, price INT"
 
 
+def test_salting_changes_no_row_of_a_join(frame):
+    lines = frame(LINES, *[(number, product, 0) for number, product in enumerate([1] * 50 + [2, 3, None])], (0, 1, 0))
+    details = frame(DETAILS, (1, 0, 10), (1, 0, 11), (1, 0, 11), (2, 0, 20), (None, 0, 30))
+    salted = build_view(VIEW, lines, details, hot=[1, 3])
+    assert salted.count() == 51 * 3 + 1
+    assert_rows(salted, build_view(VIEW, lines, details, hot=[]))
+
+
 def test_a_view_takes_lines_within_the_overlap(frame):
     details = frame(DETAILS, (1, 0, 10))
     stored = build_view(VIEW, frame(LINES, (1, 1, 1000)), details)
