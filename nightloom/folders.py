@@ -55,6 +55,12 @@ def materialize_measured(rows: DataFrame, folder: str, measures: Sequence[Column
     return materialize(rows.observe(observation, *measures), folder), observation.get
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark would give it, so that other programs find the same place."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted. A missing folder has none."""
     file_system, location = _resolve(spark, folder)

@@ -1,5 +1,5 @@
 """Makes the shared fixtures available to every test."""
 
-from tests.support.fixtures import data_folders, frame, spark, table, warehouse
+from tests.support.fixtures import data_folders, frame, settings_of, spark, table, warehouse
 
-__all__ = ["data_folders", "frame", "spark", "table", "warehouse"]
+__all__ = ["data_folders", "frame", "settings_of", "spark", "table", "warehouse"]
