@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from nightloom.llm.encoding import Encoder, Vocabulary
 from nightloom.llm.token_files import Shard, read_token_files, write_token_files
 from tests.llm.helpers import prose, text
+from tests.support import compare
 
 AWKWARD = [*" \n\t\r.,'as1é😀\x00\x1c\x7f\x85\xa0    　à", "'s", "  ", "<|endoftext|>", "word"]
 
@@ -36,13 +37,13 @@ def test_the_encoder_agrees_with_the_library(name):
 
 
 @pytest.mark.parametrize(("end_id", "dtype"), [(2, "<u2"), (70_000, "<u4")])
-def test_files_hold_every_document_in_order(spark, documents, tmp_path, settings_of, end_id, dtype):
+def test_files_hold_every_document_in_order(spark, documents, tmp_path, end_id, dtype):
     rows = [(None, "no id"), (-3, None), (0, ""), (1, "twice"), (1, "twice"), (2, text(prose(0, 300) * 500))]
     rows += [(number, text(prose(number, 20))) for number in range(3, 40)]
     library, folder = Tokenizer.from_file(tokenizer_file()), tmp_path / "token files"
     expected = [[*library.encode(content or "", add_special_tokens=False).ids, end_id] for _, content in rows]
-    settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    shards = write_token_files(documents(*rows[::-1]), str(folder), tokenizer_file(), end_id).orderBy("shard").collect()
+    with compare.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shards = sorted(write_token_files(documents(*rows[::-1]), str(folder), tokenizer_file(), end_id).collect())
     assert len(shards) > 1 and {shard.dtype for shard in shards} == {dtype}
 
     stream = np.concatenate([np.memmap(folder / f"{shard.name}.tokens", dtype, "r") for shard in shards])
