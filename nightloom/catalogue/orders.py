@@ -14,6 +14,8 @@ from nightloom.sources.relational import RelationalSource, VersionLog
 KEYS = {"order_headers": "orderid", "order_lines": "orderlineid", "order_boms": "orderbomid"}
 CHANGE_TIMES = ("createdat", "updatedat")
 CANCELLED = 7
+# The ids in one partition of an order table.
+BAND_WIDTH = 50_000
 
 HEADER_SCHEMA = """
     orderid BIGINT NOT NULL, extract_date DATE NOT NULL, createdat BIGINT, updatedat BIGINT, updatedby STRING,
@@ -50,7 +52,7 @@ BOM_SCHEMA = """
 def _order_feed(table: str, schema: str) -> Feed:
     key = KEYS[table]
     source = RelationalSource(VersionLog(table, key), schema, ChangeFilter(CHANGE_TIMES))
-    return Feed(table, source, Upsert((key,), layout=id_bands(key)))
+    return Feed(table, source, Upsert((key,), layout=id_bands(key, BAND_WIDTH)))
 
 
 ORDER_HEADERS = _order_feed("order_headers", HEADER_SCHEMA)
@@ -104,7 +106,7 @@ WIDE_ORDER_LINES = StoredView(
     lines=ORDER_LINES.name,
     details=ORDER_BOMS.name,
     join=JoinView(on="productid", key="orderlineid", columns=LEGACY_LAYOUT, cursors=CHANGE_TIMES),
-    layout=id_bands("orderlineid"),
+    layout=id_bands("orderlineid", BAND_WIDTH),
 )
 
 # The replica's wide table predates the last legacy column.

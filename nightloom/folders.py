@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,9 +27,9 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new shared folder for the length of a ``with`` block, and remove it afterwards."""
-    folder = fresh_folder(spark, label)
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` for the length of a ``with`` block, and remove it afterwards."""
+    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     try:
@@ -38,6 +38,11 @@ def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def staging_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A :func:`temporary_folder` that every executor can reach."""
+    return temporary_folder(spark, _shared_root(spark), label)
+
+
 def materialize(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new Parquet folder and read them back.
 
@@ -61,6 +66,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless it is gone or the target is there. So repeating a move is harmless."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(old) and not file_system.exists(new):
+        file_system.mkdirs(new.getParent())
+        if not file_system.rename(old, new):
+            raise OSError(f"{source} could not be renamed to {target}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted. A missing folder has none."""
     file_system, location = _resolve(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightloom.analytics.audits import overlap_effects
-from nightloom.catalogue.orders import CHANGE_TIMES, KEYS, ORDER_FEEDS, WIDE_ORDER_LINES
+from nightloom.catalogue.orders import BAND_WIDTH, CHANGE_TIMES, KEYS, ORDER_FEEDS, WIDE_ORDER_LINES
 from nightloom.operators import quality
 from nightloom.operators.join_view import join_fan_out
 from nightloom.operators.merge import stack
@@ -141,7 +141,8 @@ POLL_REPLICA_SQL = f"""
 
 def replica_replace_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last night's replica of the order lines after a poll that replaces whole orders."""
-    inputs, replica, layout = Inputs(spark, data_dir), new_warehouse(spark).table("order_lines"), id_bands("orderid")
+    inputs, replica = Inputs(spark, data_dir), new_warehouse(spark).table("order_lines")
+    layout = id_bands("orderid", BAND_WIDTH)
     replica.replace(order_state(inputs, "order_lines", LAST_NIGHT).withColumn("from_delta", F.lit(False)), layout)
     source = order_state(inputs, "order_lines").withColumn("from_delta", F.lit(True))
     poll_groups(replica, source, "orderid", CHANGE_TIMES, layout)

@@ -11,43 +11,28 @@ from nightloom.functions.times import scale_epoch
 
 BAND = "_band"
 
-_FEW_FILES = 256
+# So many tasks share even a small partition, and so many files it has at least.
+_WRITERS = 4
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column and the SQL expression that gives each row its partition.
-
-    With ``only_if_large``, a table stays undivided until it has grown to many files. Before that,
-    rewriting it whole is cheaper than keeping many small partitions.
-    """
+    """A partition column and the SQL expression that gives each row its partition."""
 
     column: str
     expression: str
-    only_if_large: bool = False
-
-    @property
-    def is_derived(self) -> bool:
-        """Whether the partition column exists only in folder names, unseen by readers."""
-        return self.column == BAND
-
-    def suits(self, rows: DataFrame) -> bool:
-        """Whether a table of these rows is to be divided."""
-        return not self.only_if_large or _is_large(rows)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, lest thousands of tasks each write a tiny file into every one.
 
-        Large partitions are still split over many tasks. Rows from a few files are not worth the shuffle.
+        Large partitions are still split over many tasks.
         """
-        if not _is_large(rows):
-            return rows
-        return rows.withColumn("_target", F.expr(self.expression)).hint("rebalance", "_target").drop("_target")
-
+        placed = rows.withColumns({"_target": F.expr(self.expression), "_writer": F.spark_partition_id() % _WRITERS})
+        return placed.hint("rebalance", "_target", "_writer").drop("_target", "_writer")
 
-def _is_large(rows: DataFrame) -> bool:
-    """The files are counted in the JVM, since ``inputFiles`` would fetch every name into Python."""
-    return len(rows._jdf.inputFiles()) > _FEW_FILES
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that some rows belong to."""
+        return {value for (value,) in rows.selectExpr(f"string({self.expression})").distinct().collect()}
 
 
 def by_column(column: str) -> Layout:
@@ -55,13 +40,13 @@ def by_column(column: str) -> Layout:
     return Layout(column, identifier(column))
 
 
-def id_bands(column: str, width: int = 250_000_000, count: int = 1024, only_if_large: bool = True) -> Layout:
-    """Ranges of an integer id.
+def id_bands(column: str, width: int, count: int = 1024) -> Layout:
+    """Ranges of an integer id. A good ``width`` is the number of ids that the source issues in some weeks.
 
     Sources issue ids in increasing order, so the ranges whose rows have all stopped changing are no
     longer rewritten. The ranges wrap after ``count``, which bounds the number of folders.
     """
-    return Layout(BAND, f"pmod({identifier(column)} DIV {width}, {count})", only_if_large)
+    return Layout(BAND, f"pmod({identifier(column)} DIV {width}, {count})")
 
 
 @dataclass(frozen=True)

@@ -1,102 +1,137 @@
-"""Parquet tables that are changed by a staged write.
+"""Plain Parquet tables that are changed by a staged write.
 
-Spark cannot overwrite a folder that the same query reads, and an overwrite that fails loses the
-table. So every change is written to a new folder, and is published afterwards by one small file
-that names the folders now in use::
+Spark cannot overwrite a folder that the same query reads, and an overwrite that fails loses the table. So
+new rows are written beside the table, and the table, or just the partitions concerned, is then swapped
+by renaming. Any Parquet reader can read the folder; it holds the current rows and nothing else::
 
-    orders/data/write=3f2a.../_band=12/part-00000.parquet
-    orders/versions/0000000007.json
+    tables/orders/_band=12/part-00000.parquet
+    tables/orders/_table.json                   the columns, the layout, and how far the writers have come
 
-Readers see the table before a change or after it, never in between, and what a stopped write
-leaves behind is named by no version. Nothing is ever deleted or moved here. A table has one
-writer at a time.
+What a swap displaces is deleted only if this very process wrote it. Anything older goes to ``_retired``
+beside the tables, for a retention job. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from urllib.parse import quote, unquote
+import re
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightloom.folders import child_names, create_text, read_text
+from nightloom.folders import child_names, create_text, exists, read_text, temporary_folder
 from nightloom.functions.sql import identifier
 from nightloom.sinks.layouts import Layout
+from nightloom.sinks.swap import MOVING, RETIRED, STAGING, Move, finish_interrupted, swap
 
 Marks = Mapping[str, int]
 Partitions = Collection[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DESCRIPTION = "_table.json"
+
+_THIS_PROCESS = uuid4().hex
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table.
+class Description:
+    """What a table's files do not say themselves.
 
-    ``marks`` record how far its writers have come, such as a cursor or a stream's batch number.
-    They are published together with the rows, so the two cannot disagree.
+    Attributes:
+        marks: How far its writers have come, such as a cursor. They are swapped in together with the rows.
+        writer: The process that changed the table last.
+        inherited: The entries of the table's folder that this process found there, and so must never delete.
     """
 
-    number: int
     schema: dict
     layout: Layout | None
-    folders: Sequence[str]
     marks: Marks
+    writer: str
+    inherited: Sequence[str]
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that have been written to the folder ``work``, and the renames that make them part of ``table``."""
+
+    table: "Table"
+    work: str
+    moves: Sequence[Move]
+
+
+@dataclass
+class _Pending:
+    drafts: list[Draft] = field(default_factory=list)
+    folders: ExitStack = field(default_factory=ExitStack)
 
 
 class Table:
     """A table in a folder of any file system that Spark can write to."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, pending: _Pending | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+        self.parent, _, self.name = (self.path if "/" in self.path else f"./{self.path}").rpartition("/")
+        self._pending = pending
 
     def sibling(self, suffix: str) -> "Table":
         """The table beside this one whose name ends in ``_suffix``."""
-        return Table(self.spark, f"{self.path}_{suffix}")
-
-    def current(self) -> Version | None:
-        """The published version, or None for a table that was never written."""
-        names = [name for name in child_names(self.spark, f"{self.path}/versions") if name.endswith(".json")]
-        if not names:
-            return None
-        fields = json.loads(read_text(self.spark, f"{self.path}/versions/{names[-1]}"))
-        return Version(**{**fields, "layout": fields["layout"] and Layout(**fields["layout"])})
+        return Table(self.spark, f"{self.path}_{suffix}", self._pending)
+
+    @contextmanager
+    def together(self) -> Iterator["Table"]:
+        """The same table, but one write to it and to each sibling is held back, and all are published at the end."""
+        if self._pending:
+            yield self
+            return
+        pending = _Pending()
+        with pending.folders:
+            yield Table(self.spark, self.path, pending)
+            publish(pending.drafts)
+
+    def describe(self) -> Description | None:
+        """The table's description, or None if it was never written."""
+        with MOVING:
+            finish_interrupted(self.spark, self.parent)
+            if not exists(self.spark, f"{self.path}/{_DESCRIPTION}"):
+                return None
+            fields = json.loads(read_text(self.spark, f"{self.path}/{_DESCRIPTION}"))
+        return Description(**{**fields, "layout": fields["layout"] and Layout(**fields["layout"])})
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return self.describe() is not None
+
+    def marks(self) -> Marks:
+        """The value last published for each mark."""
+        stored = self.describe()
+        return stored.marks if stored else {}
 
     def mark(self, name: str) -> int | None:
-        """The value last published for a mark."""
-        version = self.current()
-        return version.marks.get(name) if version else None
+        return self.marks().get(name)
 
     def partitions(self, layout: Layout) -> set[str | None]:
         """The stored partitions, if the table is divided by ``layout``."""
-        version = self.current()
-        return set(map(_partition_of, version.folders)) if version and version.layout == layout else set()
+        stored = self.describe()
+        return set(self._partition_folders(self.path)) if stored and stored.layout == layout else set()
 
     def read(self) -> DataFrame:
-        """The published rows. Later changes to the table do not affect the result."""
+        """The current rows. As with any Parquet folder, use them before the table is rewritten."""
         rows = self.read_if_exists()
         if rows is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return rows
 
     def read_if_exists(self) -> DataFrame | None:
-        version = self.current()
-        return self._scan(version, version.folders) if version else None
+        stored = self.describe()
+        return self._scan(stored, [self.path]) if stored else None
 
     def replace(self, rows: DataFrame, layout: Layout | None = None, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self.publish(self.stage(rows, layout, marks))
+        self._change(self.describe(), layout.gather(rows) if layout else rows, layout, marks, replaced=None)
 
     def append(self, rows: DataFrame, layout: Layout | None = None, marks: Marks | None = None) -> None:
         """Add rows, creating the table if needed. Stored files are not rewritten."""
@@ -106,11 +141,10 @@ class Table:
         self, rows: DataFrame, layout: Layout | None, partitions: Partitions, marks: Marks | None = None
     ) -> None:
         """Make ``rows``, which must all belong to some partitions, all that those partitions hold."""
-        base = self.current()
-        if base and base.layout != layout:
-            raise ValueError(f"{self.name} is divided by {base.layout}, not by {layout}")
-        added = self._write(rows, layout, partitions)
-        self.publish(_next(base, rows, layout, _outside(base, partitions) + added, marks))
+        stored = self.describe()
+        if stored and stored.layout != layout:
+            raise ValueError(f"{self.name} is divided by {stored.layout}, not by {layout}")
+        self._change(stored, rows, layout, marks, partitions if stored else None, within=partitions)
 
     def rewrite(
         self,
@@ -125,85 +159,97 @@ class Table:
         Given ``partitions``, only those are read and rewritten, and ``confined`` promises that the
         merge adds no row to any other. A table that is not yet divided by ``layout`` is rewritten whole.
         """
-        base = self.current()
-        if base and layout and base.layout == layout and partitions is not None:
-            touched = [folder for folder in base.folders if _partition_of(folder) in partitions]
-            rows = merge(self._scan(base, touched))
-            added = self._write(rows, layout, partitions if confined else ())
-            self.publish(_next(base, rows, layout, _outside(base, partitions) + added, marks))
+        stored = self.describe()
+        if stored and layout and stored.layout == layout and partitions is not None:
+            folders = self._partition_folders(self.path)
+            rows = merge(self._scan(stored, [f"{self.path}/{folders[value]}" for value in folders if value in partitions]))
+            self._change(stored, rows, layout, marks, partitions, within=partitions if confined else ())
         else:
-            self.publish(self._stage(base, merge(base and self._scan(base, base.folders)), layout, marks))
-
-    def stage(self, rows: DataFrame, layout: Layout | None = None, marks: Marks | None = None) -> Version:
-        """Write a replacement for the table without showing it to readers yet."""
-        return self._stage(self.current(), rows, layout, marks)
-
-    def publish(self, version: Version) -> None:
-        """Show a staged version to readers. Fails if another one was published since it was begun."""
-        path = f"{self.path}/versions/{version.number:010d}.json"
-        create_text(self.spark, path, json.dumps(asdict(version)))
+            self.replace(merge(stored and self._scan(stored, [self.path])), layout, marks)
 
     def compact(self) -> None:
-        """Rewrite the table into one folder. Every append adds one, and many small ones make reading slow."""
-        self.replace(self.read(), self.current().layout)
+        """Rewrite the table into few files. Every append adds some, and many small ones make reading slow."""
+        self.replace(self.read().hint("rebalance"), self.describe().layout)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the published version does not read.
-
-        A retention job may expire those that are older than any write or query still running.
-        """
-        version = self.current()
-        used = set(version.folders) if version else set()
-        partly_used = {folder.partition("/")[0] for folder in used if "/" in folder}
-        found = [name for name in child_names(self.spark, f"{self.path}/data") if name not in partly_used]
-        for write in partly_used:
-            found += self._partition_folders(write)
-        return sorted(f"{self.path}/data/{folder}" for folder in found if folder not in used)
-
-    def _stage(self, base: Version | None, rows: DataFrame, layout: Layout | None, marks: Marks | None) -> Version:
-        if layout and layout.suits(rows):
-            return _next(base, rows, layout, self._write(layout.gather(rows), layout), marks)
-        return _next(base, rows, None, self._write(rows, None), marks)
-
-    def _write(self, rows: DataFrame, layout: Layout | None, within: Partitions = ()) -> list[str]:
-        """Write rows to a new folder. Rows known to lie ``within`` a single partition need no sorting."""
-        write = f"write=w{uuid4().hex}"
-        if layout and len(within) != 1:
-            divided = rows.withColumn(layout.column, F.expr(layout.expression))
-            divided.write.parquet(f"{self.path}/data/{write}", partitionBy=layout.column)
-            return self._partition_folders(write)
-        if layout:
-            (value,) = within
-            write += f"/{layout.column}={_NULL_PARTITION if value is None else quote(value, safe='')}"
-            rows = rows.drop(layout.column)
-        rows.write.parquet(f"{self.path}/data/{write}")
-        return [write]
-
-    def _partition_folders(self, write: str) -> list[str]:
-        names = child_names(self.spark, f"{self.path}/data/{write}")
-        return [f"{write}/{name}" for name in names if "=" in name]
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        if not paths or not version.layout or version.layout.is_derived:
-            return reader.parquet(*paths)
-        with_partition_column = reader.option("basePath", f"{self.path}/data").parquet(*paths)
-        return with_partition_column.selectExpr(*map(identifier, schema.names))
-
-
-def _next(
-    base: Version | None, rows: DataFrame, layout: Layout | None, folders: list[str], marks: Marks | None
-) -> Version:
-    number, earlier_marks = (base.number, base.marks) if base else (0, {})
-    return Version(number + 1, rows.schema.jsonValue(), layout, folders, {**earlier_marks, **(marks or {})})
-
-
-def _outside(base: Version | None, partitions: Partitions) -> list[str]:
-    return [folder for folder in base.folders if _partition_of(folder) not in partitions] if base else []
-
-
-def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+    def _change(
+        self,
+        stored: Description | None,
+        rows: DataFrame,
+        layout: Layout | None,
+        marks: Marks | None,
+        replaced: Partitions | None,
+        within: Partitions = (),
+    ) -> None:
+        """Write rows beside the table and swap them in, for the ``replaced`` partitions or, with None, for all."""
+        if replaced is not None:
+            rows = self._like_stored(rows, stored)
+        with self.together() as held:
+            folder = held._pending.folders.enter_context(temporary_folder(self.spark, f"{self.parent}/{STAGING}", self.name))
+            work = folder.removeprefix(f"{self.parent}/")
+            _write(rows, f"{folder}/new", layout, within)
+
+            is_own = stored and stored.writer == _THIS_PROCESS
+            inherited = set(stored.inherited if is_own else child_names(self.spark, self.path))
+            own, retired = f"{work}/old", work.replace(STAGING, RETIRED, 1)
+            if replaced is None:
+                displaced = inherited
+                aside = own if is_own and not inherited else retired
+                moves = [(self.name, aside)] if exists(self.spark, self.path) else []
+                moves.append((f"{work}/new", self.name))
+            else:
+                folders = self._partition_folders(self.path) if layout else {}
+                displaced = {_DESCRIPTION, *(folders.pop(value) for value in set(replaced) if value in folders)}
+                moves = [(f"{self.name}/{name}", f"{retired if name in inherited else own}/{name}") for name in displaced]
+                arriving = [*self._arrivals(f"{folder}/new", folders.values()), _DESCRIPTION]
+                moves += [(f"{work}/new/{name}", f"{self.name}/{name}") for name in arriving]
+
+            marks = {**(stored.marks if stored else {}), **(marks or {})}
+            # One name stands for all loose files, since they are only ever displaced together.
+            kept = sorted({name if "=" in name else "files" for name in inherited - displaced})
+            description = Description(rows.schema.jsonValue(), layout, marks, _THIS_PROCESS, kept)
+            create_text(self.spark, f"{folder}/new/{_DESCRIPTION}", json.dumps(asdict(description)))
+            held._pending.drafts.append(Draft(self, work, moves))
+
+    def _like_stored(self, rows: DataFrame, stored: Description) -> DataFrame:
+        """Rows that join stored ones must have the same columns, or readers would see only some of them."""
+        columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(stored.schema)}
+        if dict(rows.dtypes) != columns:
+            raise ValueError(f"{self.name} has the columns {columns}, not {dict(rows.dtypes)}; replace it whole")
+        return rows if rows.columns == list(columns) else rows.selectExpr(*map(identifier, columns))
+
+    def _arrivals(self, folder: str, occupied: Collection[str]) -> Iterator[str]:
+        """What to move: whole partitions, but single files where the table keeps a folder of that name."""
+        for name in child_names(self.spark, folder):
+            if name in occupied:
+                yield from (f"{name}/{file}" for file in self._arrivals(f"{folder}/{name}", ()))
+            elif "=" in name or not name.startswith("_"):
+                yield name
+
+    def _partition_folders(self, folder: str) -> dict[str | None, str]:
+        values = {name: unquote(name.partition("=")[2]) for name in child_names(self.spark, folder) if "=" in name}
+        return {None if value == _NULL_PARTITION else value: name for name, value in values.items()}
+
+    def _scan(self, stored: Description, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(stored.schema)
+        if not paths or not stored.layout:
+            return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*map(identifier, schema.names))
+
+
+def publish(drafts: Sequence[Draft]) -> None:
+    """Swap in the drafts of tables that lie side by side: all of them, or none."""
+    if drafts:
+        first = drafts[0]
+        swap(first.table.spark, first.table.parent, [move for draft in drafts for move in draft.moves], first.work)
+
+
+def _write(rows: DataFrame, folder: str, layout: Layout | None, within: Partitions) -> None:
+    """Rows that are known to lie ``within`` a single partition are not sorted by it."""
+    names = [_NULL_PARTITION if value is None else value for value in within]
+    if not layout:
+        rows.write.parquet(folder)
+    elif len(names) == 1 and re.fullmatch(r"[\w-]+", names[0], re.ASCII):
+        rows.drop(layout.column).write.parquet(f"{folder}/{layout.column}={names[0]}")
+    else:
+        rows.withColumn(layout.column, F.expr(layout.expression)).write.parquet(folder, partitionBy=layout.column)

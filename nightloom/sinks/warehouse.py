@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from nightloom.folders import child_names
+from nightloom.sinks.swap import RETIRED, STAGING, finish_interrupted
 from nightloom.sinks.table import Table
 
 
@@ -40,6 +41,18 @@ class Warehouse:
         """The published tables."""
         return [name for name in child_names(self.spark, f"{self.root}/tables") if self.table(name).exists()]
 
+    def unused_folders(self) -> list[str]:
+        """What earlier runs wrote and later ones displaced, and the drafts of stopped writes.
+
+        A retention job may expire those that are older than any write still running.
+        """
+        found = []
+        for parent in (self.root, f"{self.root}/tables", f"{self.root}/quarantine"):
+            finish_interrupted(self.spark, parent)
+            for folder in (f"{parent}/{RETIRED}", f"{parent}/{STAGING}"):
+                found += [f"{folder}/{name}" for name in child_names(self.spark, folder)]
+        return found
+
     def register_views(self) -> None:
         """Make every published table available to ``spark.sql`` under its name."""
         for name in self.table_names():

@@ -1,10 +1,11 @@
 """Making table writes fail at chosen moments."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
-from nightloom.sinks.table import Table, Version
+from nightloom.sinks import swap, table
 
 
 class Killed(BaseException):
@@ -14,13 +15,28 @@ class Killed(BaseException):
 @contextmanager
 def stopping(table_name: str, error: BaseException, after_publishing: bool = False) -> Iterator[None]:
     """Raise when a table's new rows have been written, just before or just after they are published."""
-    publish = Table.publish
+    publish = table.publish
 
-    def publish_or_stop(table: Table, version: Version) -> None:
-        if table.name != table_name or after_publishing:
-            publish(table, version)
-        if table.name == table_name:
+    def publish_or_stop(drafts: Sequence[table.Draft]) -> None:
+        is_hit = any(draft.table.name == table_name for draft in drafts)
+        if not is_hit or after_publishing:
+            publish(drafts)
+        if is_hit:
             raise error
 
-    with patch.object(Table, "publish", publish_or_stop):
+    with patch.object(table, "publish", publish_or_stop):
+        yield
+
+
+@contextmanager
+def failing_rename(number: int, error: BaseException) -> Iterator[None]:
+    """Raise in place of one rename of a swap, counted from 0."""
+    move, calls = swap.move, count()
+
+    def move_or_stop(*arguments) -> None:
+        if next(calls) == number:
+            raise error
+        move(*arguments)
+
+    with patch.object(swap, "move", move_or_stop):
         yield
