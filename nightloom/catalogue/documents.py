@@ -37,6 +37,7 @@ CATEGORIES = _dump_feed(
     "category",
     "_id STRING, name STRING, displayName STRING, path STRING, vertical STRING, sortOrder BIGINT, isActive BOOLEAN",
     Upsert(("_id",)),
+    full_dumps=True,
 )
 
 OFFER_CHANGES = ChangeFilter(
@@ -62,7 +63,7 @@ MESSAGES = _dump_feed(
     """_id BIGINT, communicationId BIGINT, userId STRING, communicationMedium BIGINT, lifeCycleStatus BIGINT,
        statusMessage STRING, createdAt BIGINT, updatedAt BIGINT,
        smsWrapper STRUCT<content: STRING, messageId: BIGINT>""",
-    Upsert(("_id",), layout=id_bands("_id")),
+    Upsert(("_id",), layout=id_bands("_id", 100_000)),
     budget=100,
 )
 

@@ -43,6 +43,7 @@ PAGE_LAYOUTS = Feed(
     "page_layouts",
     TypedExtract("page_layouts", prepare=ordered_sections, keep_date=False),
     ReplaceVersions(("layoutid", "version")),
+    full_dumps=True,
 )
 
 # The tracker's own `$city` is to become `city`, and its text `Duration` would clash with `duration`.

@@ -23,7 +23,7 @@ WALLETS = Feed(
                   redeemlimit BIGINT, subwallettype STRING, createdat BIGINT, createdby STRING,
                   lastupdatedat BIGINT, lastupdatedby STRING""",
     ),
-    Upsert(("subwalletid",), layout=id_bands("subwalletid")),
+    Upsert(("subwalletid",), layout=id_bands("subwalletid", 100_000)),
 )
 
 INVENTORY = Feed(
@@ -200,6 +200,7 @@ STORE_STATS = Feed(
         overview_lacks="dimension_value",
     ),
     Upsert((normalized_key("dimension_name"), "stat_date")),
+    full_dumps=True,
 )
 
 STORE_REVIEWS = Feed(

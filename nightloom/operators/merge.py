@@ -107,24 +107,14 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], time: str) -> DataFra
     return rows.groupBy(*keys).agg(F.max(time).alias(time))
 
 
-def compact(
-    base: DataFrame | None, delta: DataFrame, keys: Sequence[str], time: str, key_bytes: int | None = None
-) -> DataFrame:
-    """Append the delta, then keep one row per key with its latest time.
+def compact(base: DataFrame | None, delta: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Append the delta, then keep one row per key with its latest time. ``base`` need not be compact."""
+    parts = [rows.select(*keys, time) for rows in (base, delta) if rows is not None]
+    return latest_per_group(stack(*parts), keys, time)
 
-    If ``base`` is compact already and ``key_bytes`` is small, only the stored rows that may share a
-    key with the delta are shuffled. They are found by a hash, since null keys must match here.
-    """
-    delta = delta.select(*keys, time)
-    if base is None:
-        return latest_per_group(delta, keys, time)
-    base, hashed = base.select(*keys, time), f"xxhash64({', '.join(keys)})"
-    if not fit_broadcast(key_bytes):
-        return latest_per_group(stack(base, delta), keys, time)
-    merged = latest_per_group(stack(sharing_key(base, delta, hashed, key_bytes), delta), keys, time)
-    return stack(survivors(base, delta, [hashed], key_bytes=key_bytes), merged)
 
-
-def snapshot(current: DataFrame, array: str, aliases: Mapping[str, str], day: date) -> DataFrame:
-    """A table as dated history: one row per element of ``array``, led by ``snapshot_date``."""
-    return flatten_repeated(current, array, aliases).select(F.lit(day).alias("snapshot_date"), "*")
+def snapshot(
+    current: DataFrame, array: str, aliases: Mapping[str, str], day: date, column: str = "snapshot_date"
+) -> DataFrame:
+    """A table as dated history: one row per element of ``array``, led by the day as ``column``."""
+    return flatten_repeated(current, array, aliases).select(F.lit(day).alias(column), "*")

@@ -25,6 +25,7 @@ class Feed:
         changes: For dumps that hold more than what changed, how to pick rows by the feed's cursor.
         require_rows: Whether a delivery that leaves no rows is refused.
         stamp: A column to add, with the night on which each row was loaded.
+        full_dumps: Whether each delivery restates all that matters, so that ``FULL`` mode replays no earlier one.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Feed:
     changes: ChangeFilter | None = None
     require_rows: bool = False
     stamp: str | None = None
+    full_dumps: bool = False
 
     def with_source(self, **settings) -> "Feed":
         """The same feed with some settings of its source changed."""

@@ -8,7 +8,8 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from itertools import chain
+from itertools import chain, dropwhile
+from math import inf
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from nightloom.plans.feed import Feed
 from nightloom.plans.rules import Delta
 from nightloom.session import in_parallel
 from nightloom.sinks.layouts import by_column
+from nightloom.sinks.table import Marks
 from nightloom.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,7 @@ ALREADY_LOADED = "already-loaded"
 REFUSED = "refused"
 
 _CURSOR_MARK = "cursor"
+_NIGHT_MARK = "records of night "
 
 # The columns, if a source has them, that lead from a quarantined record back to its origin.
 _ORIGIN_COLUMNS = ("line_id", "file_name")
@@ -48,6 +51,8 @@ class Delivery:
     measured: Mapping[str, Any] = field(repr=False)
     status: str | None = None
     refusal: str | None = None
+    # For an extract that the run took itself, the epoch second that it was taken from.
+    cursor: int | None = None
 
     @property
     def label(self) -> str:
@@ -63,13 +68,15 @@ class Staged:
     deliveries: Sequence[Delivery]
 
 
-def load(feed: Feed, raw: DataFrame, warehouse: Warehouse, night: date | None = None) -> list[Delivery]:
-    """Check and load a source's raw rows. ``night`` dates rows that carry no date of their own."""
+def load(
+    feed: Feed, raw: DataFrame, warehouse: Warehouse, night: date | None = None, again_from: date = date.max
+) -> list[Delivery]:
+    """Check raw rows and :func:`load_staged` them. ``night`` dates rows that carry no date of their own."""
     with staging_folder(warehouse.spark, feed.name) as folder:
-        return load_staged(stage(feed, raw, folder, night), warehouse)
+        return load_staged(stage(feed, raw, folder, night), warehouse, again_from)
 
 
-def stage(feed: Feed, raw: DataFrame, folder: str, night: date | None = None) -> Staged:
+def stage(feed: Feed, raw: DataFrame, folder: str, night: date | None = None, cursor: int | None = None) -> Staged:
     """Check raw rows, write each delivery to a folder of its own, and count and measure it."""
     source, path = feed.source, f"{folder}/checked"
     aggregates = [*record_counts(), *feed.rule.aggregates(where=IS_GOOD)]
@@ -82,7 +89,7 @@ def stage(feed: Feed, raw: DataFrame, folder: str, night: date | None = None) ->
 
     def as_delivery(tally: dict) -> Delivery:
         identity = tally.get(source.night_column, night), tally.get(source.day_column), tally.get(source.report_column)
-        return Delivery(*identity, tally["good_count"], tally["bad_count"], measured=tally)
+        return Delivery(*identity, tally["good_count"], tally["bad_count"], measured=tally, cursor=cursor)
 
     return Staged(feed, rows, list(map(as_delivery, tallies)))
 
@@ -99,25 +106,44 @@ def quarantine(staged: Staged, warehouse: Warehouse) -> None:
     warehouse.quarantine(staged.feed.name).replace_partitions(rejected, by_column("delivery"), labels)
 
 
-def load_staged(staged: Staged, warehouse: Warehouse, cursor: int | None = None) -> list[Delivery]:
+def load_staged(staged: Staged, warehouse: Warehouse, again_from: date = date.max) -> list[Delivery]:
     """Apply staged deliveries oldest first. A refused one changes nothing, and the rest go on.
 
-    A table remembers the last night that it accepted. That gives the next delivery its cursor,
-    unless ``cursor`` overrides it, and lets a rerun pass over what is already in the table.
+    A table remembers the nights that it accepted, and their sizes. The night before a delivery gives it its cursor.
+    One that was accepted before is loaded again, in place of what it brought then, if its size has changed or it is
+    not older than ``again_from``. That never goes further back than the deliveries at hand can restore.
     """
     feed, cleaned = staged.feed, staged.feed.cleaned(staged.rows)
     quarantine(staged, warehouse)
 
     def load_report(report: str | None) -> list[Delivery]:
         own = [delivery for delivery in staged.deliveries if delivery.report == report]
-        return [_apply(feed, cleaned, warehouse, delivery, cursor) for delivery in own]
+        marks, sound, verdicts = _marks(feed, warehouse, report), [], {}
+        for delivery in own:
+            try:
+                check_budget(delivery.bad_count, feed.budget)
+                sound.append((delivery, _delta(feed, cleaned, delivery, marks, [earlier for earlier, _ in sound])))
+            except LoadRefused as refusal:
+                log.warning("%s: refused the delivery %s: %s", feed.name, delivery.label, refusal)
+                verdicts[delivery.label] = replace(delivery, status=REFUSED, refusal=str(refusal))
+        due = _due(feed, sound, marks, again_from)
+        feed.rule.write_all(feed.table(warehouse, report), [delta for _, delta in due], feed.source.night_column)
+        for delivery, _ in due:
+            log.info("%s: loaded the delivery %s, skipping %d bad records", feed.name, delivery.label, delivery.bad_count)
+            verdicts[delivery.label] = replace(delivery, status=LOADED)
+        return [verdicts.get(delivery.label) or replace(delivery, status=ALREADY_LOADED) for delivery in own]
 
     return list(chain.from_iterable(in_parallel(warehouse.spark, load_report, feed.source.report_names)))
 
 
+def require_new_rows(staged: Staged, warehouse: Warehouse, delivery: Delivery) -> None:
+    """Refuse a delivery that has no good row past its cursor, if its feed requires rows."""
+    _delta(staged.feed, staged.feed.cleaned(staged.rows), delivery, _marks(staged.feed, warehouse, delivery.report), [])
+
+
 def last_load(feed: Feed, warehouse: Warehouse, report: str | None = None, day: date | None = None) -> int | None:
     """The start of the last night whose delivery a table, or one day of it, accepted."""
-    return feed.rule.tables(feed.table(warehouse, report))[-1].mark(_mark_name(day))
+    return _marks(feed, warehouse, report).get(_load_mark(day))
 
 
 def last_cursor(feed: Feed, warehouse: Warehouse) -> int:
@@ -125,28 +151,53 @@ def last_cursor(feed: Feed, warehouse: Warehouse) -> int:
     return feed.table(warehouse).mark(_CURSOR_MARK) or cursor_after(None)
 
 
-def _mark_name(day: date | None) -> str:
+def _marks(feed: Feed, warehouse: Warehouse, report: str | None) -> Marks:
+    return feed.rule.tables(feed.table(warehouse, report))[-1].marks()
+
+
+def _load_mark(day: date | None) -> str:
     return f"loaded {day}" if day else "loaded"
 
 
-def _apply(feed: Feed, cleaned: DataFrame, warehouse: Warehouse, delivery: Delivery, cursor: int | None) -> Delivery:
-    previous = last_load(feed, warehouse, delivery.report, delivery.day)
-    if feed.source.night_column and previous is not None and previous >= run_start(delivery.night):
-        return replace(delivery, status=ALREADY_LOADED)
-    try:
-        check_budget(delivery.bad_count, feed.budget)
-        delta = _delta(feed, cleaned, delivery, cursor_after(previous) if cursor is None else cursor)
-    except LoadRefused as refusal:
-        log.warning("%s: refused the delivery %s: %s", feed.name, delivery.label, refusal)
-        return replace(delivery, status=REFUSED, refusal=str(refusal))
-    feed.rule.write(feed.table(warehouse, delivery.report), delta)
-    log.info("%s: loaded the delivery %s, skipping %d bad records", feed.name, delivery.label, delivery.bad_count)
-    return replace(delivery, status=LOADED)
+def _size_mark(delivery: Delivery) -> str:
+    return f"records of day {delivery.day}" if delivery.day else f"{_NIGHT_MARK}{delivery.night}"
+
+
+def _accepted_nights(marks: Marks) -> set[date]:
+    return {date.fromisoformat(name.removeprefix(_NIGHT_MARK)) for name in marks if name.startswith(_NIGHT_MARK)}
+
 
+def _due(feed: Feed, sound: list[tuple[Delivery, Delta]], marks: Marks, again_from: date) -> list[tuple[Delivery, Delta]]:
+    """Those of a table's sound deliveries that are to be written."""
+    if not feed.source.night_column:
+        return sound
 
-def _delta(feed: Feed, cleaned: DataFrame, delivery: Delivery, cursor: int) -> Delta:
+    def is_wanted(delivery: Delivery) -> bool:
+        is_newer = run_start(delivery.night) > marks.get(_load_mark(delivery.day), -inf)
+        return is_newer or delivery.night >= again_from or marks.get(_size_mark(delivery)) != delivery.good_count
+
+    def is_latest(delivery: Delivery) -> bool:
+        return run_start(delivery.night) >= marks.get(_load_mark(delivery.day), -inf)
+
+    if not feed.rule.is_cumulative:
+        return [(delivery, delta) for delivery, delta in sound if is_latest(delivery) and is_wanted(delivery)]
+    # Merging a night again may undo later ones, so all of those must follow it.
+    last_missing = max(_accepted_nights(marks) - {delivery.night for delivery, _ in sound}, default=date.min)
+    return list(dropwhile(lambda each: each[0].night < last_missing or not is_wanted(each[0]), sound))
+
+
+def _delta(feed: Feed, cleaned: DataFrame, delivery: Delivery, marks: Marks, earlier: Sequence[Delivery]) -> Delta:
     """A delivery's share of the cleaned rows. They are measured afresh if they may differ from the staged ones."""
-    measured = delivery.measured
+    last, measured = marks.get(_load_mark(delivery.day)), delivery.measured
+    progress = {_load_mark(delivery.day): run_start(delivery.night)}
+    if feed.source.night_column:
+        nights = _accepted_nights(marks) | {other.night for other in earlier}
+        cursor = cursor_after(max((run_start(night) for night in nights if night < delivery.night), default=None))
+        progress[_size_mark(delivery)] = delivery.good_count
+        is_repeat = last is not None and last >= run_start(delivery.night)
+    else:
+        cursor, is_repeat = cursor_after(last) if delivery.cursor is None else delivery.cursor, False
+
     is_own = [f"{column} = {string(str(measured[column]))}" for column in feed.source.delivery_columns]
     rows = feed.source.narrow(cleaned.filter(" AND ".join(is_own)) if is_own else cleaned, delivery.report)
     if feed.changes:
@@ -157,5 +208,4 @@ def _delta(feed: Feed, cleaned: DataFrame, delivery: Delivery, cursor: int) -> D
         measured = rows.agg(F.expr("count(*) AS good_count"), *feed.rule.aggregates()).collect()[0].asDict()
     if feed.require_rows and not measured["good_count"]:
         raise LoadRefused("the extract is empty")
-    marks = {_mark_name(delivery.day): run_start(delivery.night), _CURSOR_MARK: cursor}
-    return Delta(rows, delivery.night, delivery.day, cursor, marks, measured)
+    return Delta(rows, delivery.night, delivery.day, cursor, {**progress, _CURSOR_MARK: cursor}, measured, is_repeat)

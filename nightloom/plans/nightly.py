@@ -19,7 +19,7 @@ from nightloom.operators import history
 from nightloom.operators.history import FAILED, FAILED_SKIPPED, INCORRECT_CONFIG, SKIPPED, STAGES, SUCCESS
 from nightloom.operators.quality import LoadRefused, require_rows
 from nightloom.plans.feed import Feed
-from nightloom.plans.load import REFUSED, Delivery, Staged, load_staged, stage
+from nightloom.plans.load import REFUSED, Delivery, Staged, load_staged, require_new_rows, stage
 from nightloom.session import DEFAULT_PARALLELISM, in_parallel, local_frame
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.sources.base import LandedSource
@@ -75,9 +75,11 @@ class RunReport:
                 raise run.error
 
 
-def default_manifest(spark: SparkSession, names: Sequence[str], start_epoch: int | None = None) -> DataFrame:
+def default_manifest(
+    spark: SparkSession, names: Sequence[str], start_epoch: int | None = None, mode: str = "PARTIAL"
+) -> DataFrame:
     """A manifest that runs every stage of the named objects, from ``start_epoch`` or else from their history."""
-    rows = [(name, "PARTIAL", RUN, RUN, RUN, RUN, str(start_epoch or "DEFAULT")) for name in names]
+    rows = [(name, mode, RUN, RUN, RUN, RUN, str(start_epoch or "DEFAULT")) for name in names]
     return local_frame(spark, rows, MANIFEST_SCHEMA)
 
 
@@ -92,7 +94,7 @@ def run_nightly(
     """Refresh the manifest's objects in a run that starts at the epoch second ``started``.
 
     Objects run side by side, and their tasks are recorded together at the end. With a parallelism
-    of 1 they run in manifest order and each is recorded as soon as it is done, so a run that is
+    of 1 they run in manifest order and the job is recorded afresh after each, so a run that is
     killed keeps the cursors of the objects that it finished. A load that was published but not
     recorded is merely read again by the next run.
     """
@@ -114,10 +116,10 @@ def run_nightly(
         groups = [entries]
     objects = []
     for group in groups:
-        finished = in_parallel(spark, refresh, group, parallelism)
-        tasks = local_frame(spark, [task for run in finished for task in run.tasks], history.TASK_SCHEMA)
-        record_job(warehouse, tasks.coalesce(1), started, job_id)
-        objects += finished
+        is_recorded = bool(objects)
+        objects += in_parallel(spark, refresh, group, parallelism)
+        tasks = local_frame(spark, [task for run in objects for task in run.tasks], history.TASK_SCHEMA)
+        record_job(warehouse, tasks.coalesce(1), started, job_id, again=is_recorded)
 
     report = RunReport(job_id, objects)
     for name, failed in report.failed_objects().items():
@@ -132,11 +134,20 @@ def read_history(warehouse: Warehouse) -> DataFrame:
     return local_frame(warehouse.spark, [], history.HISTORY_SCHEMA) if stored is None else stored
 
 
-def record_job(warehouse: Warehouse, tasks: DataFrame, started: int, job_id: int | None = None) -> None:
-    """Append a job's tasks to the history, under the next job id unless one is given."""
+def record_job(
+    warehouse: Warehouse, tasks: DataFrame, started: int, job_id: int | None = None, again: bool = False
+) -> None:
+    """Append a job's tasks to the history, under the next job id unless one is given.
+
+    With ``again`` they replace the job's earlier rows, so that it has one status and one end.
+    """
     if job_id is None:
         job_id = history.next_job_id(read_history(warehouse))
-    warehouse.history.append(history.stamp_tasks(tasks, job_id, started))
+    rows = history.stamp_tasks(tasks, job_id, started)
+    if again:
+        warehouse.history.rewrite(lambda past: past.filter(f"job_id <> {job_id}").unionByName(rows))
+    else:
+        warehouse.history.append(rows)
 
 
 def _run_object(
@@ -182,6 +193,7 @@ class _Stages:
     folder: str
     deliveries: list[Delivery]
     extracted: DataFrame | None = None
+    extracted_from: int | None = None
     staged: Staged | None = None
 
     def extract(self) -> None:
@@ -193,13 +205,11 @@ class _Stages:
         return self.extracted
 
     def transform(self) -> None:
-        self.staged = stage(self.feed, self.raw(), self.folder, self.night)
+        self.staged = self.staged or stage(self.feed, self.raw(), self.folder, self.night, self.extracted_from)
 
     def load(self) -> None:
-        if self.staged is None:
-            self.transform()
-        pinned = self.entry.cursor_epoch if self.entry.basis in ("full", "configured") else None
-        self.deliveries += load_staged(self.staged, self.warehouse, pinned)
+        self.transform()
+        self.deliveries += load_staged(self.staged, self.warehouse, self.again_from())
         tonight = [delivery for delivery in self.deliveries if self.is_due_tonight(delivery)]
         if not tonight:
             raise LoadRefused(f"nothing has arrived for {self.night}")
@@ -210,6 +220,9 @@ class _Stages:
     def is_due_tonight(self, delivery: Delivery) -> bool:
         return True
 
+    def again_from(self) -> date:
+        return self.night
+
     def has_tables(self) -> bool:
         return any(table.exists() for table in self.feed.tables(self.warehouse))
 
@@ -219,22 +232,36 @@ class _RelationalStages(_Stages):
 
     def extract(self) -> None:
         is_lost = self.entry.basis == "history" and not self.has_tables()
-        cursor = cursor_after(None) if is_lost else self.entry.cursor_epoch
+        self.extracted_from = cursor = cursor_after(None) if is_lost else self.entry.cursor_epoch
         self.extracted = self.feed.source.extract(self.inputs, cursor, self.warehouse.new_landing(self.feed.name))
 
 
 class _LandedStages(_Stages):
-    """Takes all that has arrived since the last successful load. Only tonight's deliveries decide the status."""
+    """Takes all that has arrived since the night of the last successful load, late shards of that night included.
+
+    A full or configured cursor replays the deliveries after it. Only tonight's deliveries decide the status.
+    """
 
     def extract(self) -> None:
         require_rows(self.feed.source.fetch_due(self.inputs, self.night, self.night))
+        if self.feed.require_rows:
+            self.transform()
+            for delivery in filter(self.is_due_tonight, self.staged.deliveries):
+                require_new_rows(self.staged, self.warehouse, delivery)
 
     def raw(self) -> DataFrame:
         first = None
         if self.entry.last_success_epoch is not None and self.has_tables():
-            first = min(night_of(self.entry.last_success_epoch) + timedelta(days=1), self.night)
+            first = min(night_of(self.entry.last_success_epoch), self.again_from())
         return self.feed.source.fetch_due(self.inputs, first, self.night)
 
+    def again_from(self) -> date:
+        """``FULL`` mode asks nothing more of a feed whose every delivery is complete in itself."""
+        is_in_pieces = self.feed.rule.is_cumulative and not self.feed.full_dumps
+        if self.entry.basis == "configured" or self.entry.basis == "full" and is_in_pieces:
+            return min(night_of(self.entry.cursor_epoch) + timedelta(days=1), self.night)
+        return self.night
+
     def is_due_tonight(self, delivery: Delivery) -> bool:
         return self.feed.source.due_on(delivery.night, delivery.day) == self.night
 

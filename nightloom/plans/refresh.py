@@ -44,22 +44,28 @@ def refresh_table(
 def load_backlog(feed: Feed, inputs: Inputs, warehouse: Warehouse) -> list[Delivery]:
     """Load every delivery of a landed feed that its tables do not hold yet, oldest first.
 
-    Nights that all of its tables are past are not even read. A daily report has no such night, as
-    each day stands alone; :func:`load_daily` reads just the days that are wanted.
+    Reading starts at the last night that was loaded, as more of it may have landed since. A daily report has
+    no such night, as each day stands alone; :func:`load_daily` reads just the days that are wanted.
     """
     loads = [last_load(feed, warehouse, report) for report in feed.source.report_names]
     raw = feed.source.fetch(inputs)
     if None not in loads:
-        raw = raw.filter(F.col(feed.source.night_column) > F.lit(night_of(min(loads))))
+        raw = raw.filter(F.col(feed.source.night_column) >= F.lit(night_of(min(loads))))
     return load(feed, raw, warehouse)
 
 
+def load_night(feed: Feed, inputs: Inputs, warehouse: Warehouse, night: date) -> list[Delivery]:
+    """Load what arrived on one night. Run again, it takes in late shards and doubles nothing."""
+    raw = feed.source.fetch(inputs).filter(F.col(feed.source.night_column) == F.lit(night))
+    return load(feed, raw, warehouse, again_from=night)
+
+
 def load_daily(feed: Feed, inputs: Inputs, warehouse: Warehouse, run_dates: Sequence[date]) -> list[Delivery]:
     """Load a daily report for each run date: the day that lies the feed's lag before it.
 
     A scheduler passes today; a backfill passes many dates, whose files are then parsed together.
     """
-    return load(feed, feed.source.fetch_days(inputs, run_dates), warehouse)
+    return load(feed, feed.source.fetch_days(inputs, run_dates), warehouse, again_from=date.min)
 
 
 def land_cleaned(feed: Feed, inputs: Inputs, warehouse: Warehouse) -> DataFrame:

@@ -5,8 +5,8 @@ can change, so that the rest is neither read nor rewritten.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from typing import Any
 
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightloom.clock import cursor_after, run_start
-from nightloom.folders import materialize_measured, staging_folder
+from nightloom.folders import materialize, materialize_measured, staging_folder
+from nightloom.functions.sql import identifier
 from nightloom.functions.times import scale_epoch
 from nightloom.operators import merge
 from nightloom.operators.keys import fit_broadcast, key_size
@@ -22,11 +23,14 @@ from nightloom.operators.reshape import route
 from nightloom.schema import Routes
 from nightloom.session import in_parallel
 from nightloom.sinks.layouts import Layout, TimeBands, by_column
-from nightloom.sinks.table import Marks, Partitions, Table, Version
+from nightloom.sinks.table import Marks, Partitions, Table
 
 # For each name, an aggregate function with a small result and the SQL expression that it is applied to.
 Measures = Mapping[str, tuple[str, str]]
 
+# A replay writes its rows down after so many deltas, which keeps its plan small.
+_DELTAS_PER_PLAN = 16
+
 
 @dataclass(frozen=True)
 class Delta:
@@ -38,6 +42,7 @@ class Delta:
         cursor: The epoch second that they were extracted from.
         marks: Progress to publish together with them.
         measured: The rule's measures over the rows, if an earlier pass has already taken them.
+        is_repeat: Whether the table has taken this night, or a later one, before.
     """
 
     rows: DataFrame
@@ -46,24 +51,39 @@ class Delta:
     cursor: int = cursor_after(None)
     marks: Marks = field(default_factory=dict)
     measured: Mapping[str, Any] | None = None
+    is_repeat: bool = False
+
+
+def _all_marks(deltas: Sequence[Delta]) -> Marks:
+    return {name: value for delta in deltas for name, value in delta.marks.items()}
 
 
 class Rule(ABC):
     """How deltas are written to a table."""
 
+    @property
+    def is_cumulative(self) -> bool:
+        """Whether the table is made of all deltas so far, rather than of the last one or of one per day."""
+        return False
+
     @property
     def measures(self) -> Measures:
         """What the rule must know about a delta before writing it."""
         return {}
 
     def tables(self, table: Table) -> list[Table]:
-        """The tables that the rule writes. The last one is published last, and holds the marks."""
+        """The tables that the rule writes. The last one holds the marks."""
         return [table]
 
     @abstractmethod
     def write(self, table: Table, delta: Delta) -> None:
         """Apply the delta and publish the result."""
 
+    def write_all(self, table: Table, deltas: Sequence[Delta], night_column: str | None = None) -> None:
+        """Apply deltas, oldest first. ``night_column`` tells which stored rows came with which night."""
+        for delta in deltas:
+            self.write(table, delta)
+
     def write_staged(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
         """Write rows that are costly or unsafe to compute twice, by staging and measuring them first."""
         with staging_folder(table.spark, table.name) as folder:
@@ -88,29 +108,77 @@ class Replace(Rule):
         table.replace(delta.rows, marks=delta.marks)
 
 
+class CumulativeRule(Rule):
+    """A rule that merges each delta into what the earlier ones left."""
+
+    layout: Layout | None
+
+    @property
+    def is_cumulative(self) -> bool:
+        return True
+
+    @abstractmethod
+    def merged(self, stored: DataFrame | None, delta: Delta) -> DataFrame:
+        """The rows that take the place of ``stored``."""
+
+    @abstractmethod
+    def touched(self, table: Table, delta: Delta) -> Partitions:
+        """The partitions that may lose rows to a delta."""
+
+    def write_all(self, table: Table, deltas: Sequence[Delta], night_column: str | None = None) -> None:
+        """Nights that the table has taken before are replayed in one write, in place of the rows that they brought."""
+        if not any(delta.is_repeat for delta in deltas):
+            return super().write_all(table, deltas)
+        stored, nights = table.read(), [delta.night for delta in deltas]
+        is_replayed = F.col(night_column).isin(nights).eqNullSafe(True) if night_column in stored.columns else F.lit(False)
+        touched = self.layout and self.layout.partitions_of(stored.filter(is_replayed)).union(
+            *[self.touched(table, delta) for delta in deltas]
+        )
+        with staging_folder(table.spark, table.name) as folder:
+
+            def replayed(rows: DataFrame) -> DataFrame:
+                rows = rows.filter(~is_replayed)
+                for number, delta in enumerate(deltas, start=1):
+                    rows = self.merged(rows, delta)
+                    rows = rows if number % _DELTAS_PER_PLAN else materialize(rows, f"{folder}/{number}")
+                return self.layout.gather(rows) if self.layout else rows
+
+            table.rewrite(replayed, self.layout, touched, _all_marks(deltas))
+
+
 @dataclass(frozen=True)
-class Append(Rule):
+class Append(CumulativeRule):
     """The delta is added, and nothing stored is touched."""
 
     layout: Layout | None = None
 
+    def merged(self, stored: DataFrame | None, delta: Delta) -> DataFrame:
+        return delta.rows if stored is None else merge.stack(stored, delta.rows)
+
+    def touched(self, table: Table, delta: Delta) -> Partitions:
+        return ()
+
     def write(self, table: Table, delta: Delta) -> None:
         table.append(delta.rows, self.layout, delta.marks)
 
 
 @dataclass(frozen=True)
 class ReplaceDay(Rule):
-    """The delta replaces the day that it covers, even if it is empty. Other days are not touched."""
+    """The delta replaces the day that it covers, or else that of its night, even if it is empty."""
 
     column: str = "load_date"
 
     def write(self, table: Table, delta: Delta) -> None:
-        replaced = [str(delta.day)] if delta.day else []
-        table.replace_partitions(delta.rows, by_column(self.column), replaced, delta.marks)
+        self.write_all(table, [delta])
+
+    def write_all(self, table: Table, deltas: Sequence[Delta], night_column: str | None = None) -> None:
+        """All days go into one write, each from its last delta."""
+        if days := {str(delta.day or delta.night): delta.rows for delta in deltas}:
+            table.replace_partitions(merge.stack(*days.values()), by_column(self.column), list(days), _all_marks(deltas))
 
 
 @dataclass(frozen=True)
-class KeyedRule(Rule):
+class KeyedRule(CumulativeRule):
     """A merge that changes only the rows of the delta's keys.
 
     With a ``layout``, which must follow from the keys alone, only the partitions that hold those
@@ -129,16 +197,22 @@ class KeyedRule(Rule):
 
     @abstractmethod
     def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
-        """The rows that take the place of ``stored``."""
+        """The merge itself, given the measured size of the delta's keys."""
+
+    def merged(self, stored: DataFrame | None, delta: Delta) -> DataFrame:
+        return self.merge(stored, delta.rows, self._measured(delta)["_key_bytes"] or 0)
+
+    def touched(self, table: Table, delta: Delta) -> Partitions:
+        return {value or None for value in self._measured(delta).get("_partitions", ())}
 
     def write(self, table: Table, delta: Delta) -> None:
-        measured = self._measured(delta)
-        key_bytes, touched = measured["_key_bytes"] or 0, {value or None for value in measured.get("_partitions", ())}
+        delta = replace(delta, measured=self._measured(delta))
+        touched = self.touched(table, delta)
 
         def merged(stored: DataFrame | None) -> DataFrame:
-            rows = self.merge(stored, delta.rows, key_bytes)
-            is_scattered = len(touched) > 1 and not fit_broadcast(key_bytes)
-            return self.layout.gather(rows) if is_scattered else rows
+            is_shuffled = stored is not None and not fit_broadcast(delta.measured["_key_bytes"] or 0)
+            rows = self.merged(stored, delta)
+            return self.layout.gather(rows) if is_shuffled and len(touched) > 1 else rows
 
         table.rewrite(merged, self.layout, touched, delta.marks, confined=True)
 
@@ -182,11 +256,11 @@ class Compact(KeyedRule):
     time: str
 
     def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
-        return merge.compact(stored, delta, self.keys, self.time, key_bytes)
+        return merge.compact(stored, delta, self.keys, self.time)
 
 
 @dataclass(frozen=True)
-class ReplaceTail(Rule):
+class ReplaceTail(CumulativeRule):
     """The delta replaces the end of a log that has no key. Only the weeks from the cutoff on are rewritten.
 
     Attributes:
@@ -205,19 +279,32 @@ class ReplaceTail(Rule):
     def measures(self) -> Measures:
         return {"_earliest": ("min", self.time)} if "earliest" in self.cutoffs else {}
 
+    @property
+    def layout(self) -> Layout:
+        return TimeBands(self.time, self.unit).layout
+
+    def merged(self, stored: DataFrame | None, delta: Delta) -> DataFrame:
+        return merge.replace_tail(stored, delta.rows, self.time, self._cutoff(delta), keep_nulls=self.keep_nulls)
+
+    def touched(self, table: Table, delta: Delta) -> Partitions:
+        bands, cutoff = TimeBands(self.time, self.unit), self._cutoff(delta)
+        timed = table.partitions(self.layout) - {None} if cutoff is not None else set()
+        tail = {band for band in timed if int(band) >= bands.band_of(cutoff)}
+        return tail if self.keep_nulls else tail | {None}
+
     def write(self, table: Table, delta: Delta) -> None:
-        candidates = (self._cutoff(name, delta) for name in self.cutoffs)
-        cutoff = next((candidate for candidate in candidates if candidate is not None), None)
-        bands = TimeBands(self.time, self.unit)
-        rows = bands.layout.gather(delta.rows)
-        table.rewrite(
-            lambda stored: merge.replace_tail(stored, rows, self.time, cutoff, keep_nulls=self.keep_nulls),
-            bands.layout,
-            self._losing_rows(table, bands, cutoff),
-            delta.marks,
-        )
+        delta = replace(delta, measured=self._measured(delta))
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            return delta.rows if stored is None else self.merged(stored, replace(delta, rows=self.layout.gather(delta.rows)))
+
+        table.rewrite(merged, self.layout, self.touched(table, delta), delta.marks)
 
-    def _cutoff(self, name: str, delta: Delta) -> int | None:
+    def _cutoff(self, delta: Delta) -> int | None:
+        candidates = (self._candidate(name, delta) for name in self.cutoffs)
+        return next((candidate for candidate in candidates if candidate is not None), None)
+
+    def _candidate(self, name: str, delta: Delta) -> int | None:
         match name:
             case "earliest":
                 return self._measured(delta)["_earliest"]
@@ -227,11 +314,6 @@ class ReplaceTail(Rule):
                 return scale_epoch(cursor_after(run_start(delta.night - timedelta(days=1))), self.unit)
         raise ValueError(f"unknown cutoff {name!r}")
 
-    def _losing_rows(self, table: Table, bands: TimeBands, cutoff: int | None) -> Partitions:
-        timed = table.partitions(bands.layout) - {None} if cutoff is not None else set()
-        tail = {band for band in timed if int(band) >= bands.band_of(cutoff)}
-        return tail if self.keep_nulls else tail | {None}
-
 
 @dataclass(frozen=True)
 class SnapshotThenReplace(Rule):
@@ -241,22 +323,26 @@ class SnapshotThenReplace(Rule):
     """
 
     array: str
-    aliases: Mapping[str, str]
+    aliases: Mapping[str, str] = field(default_factory=dict)
+    column: str = "snapshot_date"
 
     def tables(self, table: Table) -> list[Table]:
         return [table.sibling("history"), table]
 
     def write(self, table: Table, delta: Delta) -> None:
-        history, live = self.tables(table)
-        day, outgoing = delta.night - timedelta(days=1), live.read_if_exists()
-        rows = merge.snapshot(delta.rows.limit(0) if outgoing is None else outgoing, self.array, self.aliases, day)
-        history.replace_partitions(rows, by_column("snapshot_date"), [str(day)])
-        live.replace(delta.rows, marks=delta.marks)
+        """A night that comes again has saved its snapshot already."""
+        with table.together() as live:
+            if not delta.is_repeat:
+                day, outgoing = delta.night - timedelta(days=1), live.read_if_exists()
+                outgoing = delta.rows.limit(0) if outgoing is None else outgoing
+                rows = merge.snapshot(outgoing, self.array, self.aliases, day, self.column)
+                live.sibling("history").replace_partitions(rows, by_column(self.column), [str(day)])
+            live.replace(delta.rows, marks=delta.marks)
 
 
 @dataclass(frozen=True)
 class ReplaceRoutes(Rule):
-    """A full refresh of one table per route, ``<table>_<route>``. None is published until all are written."""
+    """A full refresh of one table per route, ``<table>_<route>``, each with its own schema. All change, or none."""
 
     routes: Routes
 
@@ -265,9 +351,43 @@ class ReplaceRoutes(Rule):
 
     def write(self, table: Table, delta: Delta) -> None:
         routed = route(delta.rows, self.routes)
+        with table.together() as held:
+            in_parallel(table.spark, lambda name: held.sibling(name).replace(routed[name], marks=delta.marks), routed)
+
+
+@dataclass(frozen=True)
+class Split(Rule):
+    """Rows go to ``<table>_<route>`` by the value of a column, under another ``rule``. All tables change, or none.
+
+    Rows with any other value are dropped.
+    """
+
+    by: str
+    routes: Sequence[str | int]
+    rule: Rule
+
+    @property
+    def is_cumulative(self) -> bool:
+        return self.rule.is_cumulative
+
+    def tables(self, table: Table) -> list[Table]:
+        return [written for value in self.routes for written in self.rule.tables(table.sibling(str(value)))]
+
+    def write(self, table: Table, delta: Delta) -> None:
+        self._write_once(table, [delta], None)
+
+    def write_all(self, table: Table, deltas: Sequence[Delta], night_column: str | None = None) -> None:
+        if self.is_cumulative and any(delta.is_repeat for delta in deltas):
+            self._write_once(table, deltas, night_column)
+        else:
+            super().write_all(table, deltas)
+
+    def _write_once(self, table: Table, deltas: Sequence[Delta], night_column: str | None) -> None:
+        with table.together() as held:
 
-        def stage(name: str) -> Version:
-            return table.sibling(name).stage(routed[name], marks=delta.marks)
+            def write_route(value: str | int) -> None:
+                is_own = F.col(identifier(self.by)) == value
+                own = [replace(delta, rows=delta.rows.filter(is_own), measured=None) for delta in deltas]
+                self.rule.write_all(held.sibling(str(value)), own, night_column)
 
-        for target, version in zip(self.tables(table), in_parallel(table.spark, stage, routed), strict=True):
-            target.publish(version)
+            in_parallel(table.spark, write_route, self.routes)

@@ -1,6 +1,5 @@
 """Whole nightly runs, driven by the manifest."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,16 +104,13 @@ NIGHTLY_REFRESH_THEN_WIDE_TABLE_SQL = f"""
 
 
 def nightly_document_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the manifest's document feeds on every night that has a dump, and show the history that this leaves.
-
-    A dump that is sound but holds nothing new is no failure here.
-    """
+    """Run the manifest's document feeds on every night that has a dump, and show the history that this leaves."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     dumps = inputs.table("document_dumps")
     dumped = inputs.table("feed_manifest").join(dumps.selectExpr("feed AS data_object").distinct(), "data_object")
     entries = dumped.collect()
     feeds = {entry.data_object: undeclared_feed(entry.data_object) for entry in entries}
-    feeds |= {feed.name: replace(feed, require_rows=False) for feed in DOCUMENT_FEEDS}
+    feeds |= {feed.name: feed for feed in DOCUMENT_FEEDS}
     manifest = local_frame(spark, entries, dumped.schema)
     for night in nights(dumps):
         run_nightly(manifest, run_start(night), warehouse, inputs, feeds).raise_unexpected()

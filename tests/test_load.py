@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from nightloom.catalogue.documents import ATTRIBUTIONS, MERCHANTS, MESSAGE_STATUSES, PAYMENTS
+from nightloom.catalogue.documents import ATTRIBUTIONS, MERCHANTS, MESSAGE_STATUSES, MESSAGES, PAYMENTS
 from nightloom.catalogue.exports import DEALS, PAGE_LAYOUTS
 from nightloom.catalogue.reports import AD_REPORT_FIELDS, AD_REPORTS, UNINSTALLS
 from nightloom.clock import run_start
@@ -14,7 +14,7 @@ from nightloom.operators.changes import ChangeFilter
 from nightloom.operators.quality import LoadRefused
 from nightloom.plans.feed import Feed
 from nightloom.plans.load import last_load, load, stage
-from nightloom.plans.refresh import load_backlog, load_daily, refresh_table
+from nightloom.plans.refresh import load_backlog, load_daily, load_night, refresh_table
 from nightloom.plans.rules import Delta, ReplaceTail, Upsert
 from nightloom.sinks.layouts import id_bands
 from nightloom.sources.inputs import Inputs
@@ -61,7 +61,7 @@ def test_bad_lines_are_quarantined_and_too_many_refuse_the_dump(dumps, warehouse
     attempts = [
         (lambda: load_backlog(feed, inputs, warehouse), ["loaded", "refused"]),
         (lambda: load(feed, feed.source.fetch(inputs), warehouse), ["already-loaded", "refused"]),
-        (lambda: load_backlog(feed, inputs, warehouse), ["refused"]),
+        (lambda: load_backlog(feed, inputs, warehouse), ["already-loaded", "refused"]),
     ]
     for attempt, expected in attempts:
         assert statuses(attempt()) == expected
@@ -98,6 +98,31 @@ def test_each_route_has_its_own_schema_and_one_without_documents_is_emptied(dump
     assert [rows.schema["gatewayResponse"].dataType.names[0] for rows in tables] == ["txnid", "ORDERID", "orderid"]
 
 
+def test_a_failure_at_one_route_leaves_all_three_as_they_were(dumps, warehouse):
+    inputs = dumps(PAYMENTS, {night: [{"paymentMode": mode} for mode in "123"] for night in (FIRST, SECOND)})
+    load_night(PAYMENTS, inputs, warehouse, FIRST)
+    with stopping("payment_2", OSError("disk full")), pytest.raises(OSError):
+        load_night(PAYMENTS, inputs, warehouse, SECOND)
+    assert [table.read().first().extract_date for table in PAYMENTS.tables(warehouse)] == [FIRST] * 3
+
+
+@pytest.mark.parametrize("feed", [MESSAGES, MESSAGE_STATUSES], ids=lambda feed: feed.name)
+def test_a_late_shard_arrives_and_rows_without_id_or_time_are_not_doubled(dumps, warehouse, feed):
+    old, early = [{"_id": 1, "createdAt": 5}], [{"createdAt": 7}, {"_id": 2}]
+    load_backlog(feed, dumps(feed, {FIRST: old, SECOND: early}), warehouse)
+    complete = dumps(feed, {FIRST: old, SECOND: [*early, {"_id": 2, "createdAt": 9}]})
+    assert statuses(load_backlog(feed, complete, warehouse)) == ["loaded"]
+    assert statuses(load_night(feed, complete, warehouse, FIRST)) == ["already-loaded"]
+    assert_rows(feed.table(warehouse).read().select("line_id"), [0, 1, 2, 3])
+
+
+def test_a_rerun_after_a_late_file_replaces_the_day(files, warehouse):
+    shards = [(THIRD, f"uninstalls_20240301_{shard}.csv", f"h\n{shard}\n".encode()) for shard in range(2)]
+    for landed in (shards[:1], shards):
+        assert statuses(load_daily(UNINSTALLS, files(UNINSTALLS, *landed), warehouse, [THIRD])) == ["loaded"]
+    assert_rows(UNINSTALLS.table(warehouse).read().select("deviceid"), ["0", "1"])
+
+
 def test_the_daily_entry_point_loads_only_the_lagged_day(files, warehouse):
     inputs = files(
         UNINSTALLS,
@@ -153,7 +178,7 @@ def test_layout_sections_are_staged_in_page_order(spark, frame, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_id_ranges_of_its_delta(table, frame):
-    rule = Upsert(("k",), layout=id_bands("k", width=10, only_if_large=False))
+    rule = Upsert(("k",), layout=id_bands("k", width=10))
     rule.write(table, Delta(frame("k LONG, v STRING", (1, "a"), (11, "b"), (12, "c"), (None, "d"))))
     for delta, touched in (([(11, "x")], ["_band=1/"]), ([(25, "y"), (None, "z")], ["_band=__"])):
         untouched = {path for path in table.read().inputFiles() if not any(band in path for band in touched)}

@@ -10,6 +10,7 @@ from nightloom.functions.values import normalized_key
 from nightloom.operators import merge
 from nightloom.operators.join_view import JoinView, build_view, refresh_view
 from nightloom.operators.keys import BROADCAST_BYTES
+from nightloom.plans.rules import Compact
 from tests.support.compare import assert_rows
 
 KEYED = "k LONG, v STRING"
@@ -78,11 +79,11 @@ def test_tail_replacement(frame, delta, options, expected):
     assert_rows(merge.replace_tail(frame("t LONG", 1, 5, 9, None), frame("t LONG", *delta), "t", **options), expected)
 
 
-@pytest.mark.parametrize("key_bytes", [None, 100])
+@pytest.mark.parametrize("key_bytes", [100, BROADCAST_BYTES + 1])
 def test_compaction_groups_null_keys_and_drops_other_columns(frame, key_bytes):
-    base = frame("k LONG, t LONG", (1, 5), (None, 2), (2, None))
+    base = frame("k LONG, t LONG", (1, 5), (None, 2), (2, None), (3, 1), (3, 2))
     delta = frame("k LONG, t LONG, other STRING", (1, 8, "x"), (None, 1, "y"))
-    assert_rows(merge.compact(base, delta, ["k"], "t", key_bytes), [(1, 8), (None, 2), (2, None)])
+    assert_rows(Compact(("k",), "t").merge(base, delta, key_bytes), [(1, 8), (None, 2), (2, None), (3, 2)])
 
 
 def test_a_snapshot_keeps_rows_without_elements(frame):
