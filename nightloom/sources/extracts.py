@@ -22,19 +22,21 @@ def read_extract(reader: DataFrameReader | DataStreamReader, path: str, file_for
     return reader.load(path, format=file_format, schema=T.StructType(fields), **options).drop(PADDING)
 
 
-def read_csv_text(
-    spark: SparkSession, paths: str | list[str], schema: Schema, *, header: bool = True, line_end: str = "\n"
-) -> DataFrame:
-    """Read CSV cells as text, by position. Cells may span lines, short rows are padded and long ones cut."""
+def read_csv_text(spark: SparkSession, paths: str | list[str], schema: Schema, **options) -> DataFrame:
+    """Read the cells of landed CSV as text, by position. Cells may span lines, short rows are padded and long ones cut."""
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in as_struct(schema).names])
-    return spark.read.schema(as_text).options(**{**_CSV_OPTIONS, "header": header, "lineSep": line_end}).csv(paths)
+    chosen = {name: value for name, value in (_CSV_OPTIONS | options).items() if value is not None}
+    return spark.read.schema(as_text).options(**chosen).csv(paths)
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: Schema, *, header: bool = True, line_end: str = "\n"
+    spark: SparkSession, paths: str | list[str], schema: Schema, *, header: bool = True, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read CSV files as checked rows. Only a value that does not fit makes a row bad, not its length."""
-    return conform_columns(read_csv_text(spark, paths, schema, header=header, line_end=line_end), schema)
+    """Stream CSV files of any size as checked rows. Only a value that does not fit makes a row bad, not its length.
+
+    Each file may end its lines with LF or with CRLF. Inside a cell, its line breaks are read as LF.
+    """
+    return conform_columns(read_csv_text(spark, paths, schema, header=header, encoding=encoding, lineSep=None), schema)
 
 
 def read_documents(spark: SparkSession, paths: str | list[str], schema: DocumentSchema) -> DataFrame:

@@ -22,7 +22,13 @@ LOAD_DATE = "load_date"
 DIMENSION = "dimension_name"
 
 # What each placeholder of a file name template stands for.
-NAME_PARTS = {"day": "[0-9]{8}", "month": "[0-9]{6}", "shard": "[0-9]+", "app": "[^_]+", "dimension": ".+"}
+NAME_PARTS = {
+    "day": "[0-9]{8}",
+    "month": "[0-9]{4}(?:0[1-9]|1[0-2])",
+    "shard": "[0-9]+",
+    "app": "[^_]+",
+    "dimension": ".+",
+}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -57,6 +63,10 @@ class FetchedFiles(LandedSource):
         return list(self.reports) or [None]
 
     def fetch(self, inputs: Inputs) -> DataFrame:
+        return self.recognise(inputs.table(self.input))
+
+    def recognise(self, files: DataFrame, carry: Sequence[str] = (), any_month: bool = False) -> DataFrame:
+        """The feed's own files, with what their names say."""
         spellings = {**NAME_PARTS, "report": "|".join(map(re.escape, self.reports))}
         pieces = [(literal, part) for literal, part, _, _ in Formatter().parse(self.names)]
         body = "".join(re.escape(literal) + (f"({spellings[part]})" if part else "") for literal, part in pieces)
@@ -66,9 +76,9 @@ class FetchedFiles(LandedSource):
             for group, (_, part) in enumerate(pieces, start=1)
             if part
         }
-        files = inputs.table(self.input).filter(f"feed = {string(self.feed)} AND file_name RLIKE {string(pattern)}")
+        files = files.filter(f"feed = {string(self.feed)} AND file_name RLIKE {string(pattern)}")
         tags = []
-        if "month" in parts:
+        if "month" in parts and not any_month:
             window = [month_label(F.col(self.night_column), lag) for lag in range(self.months)]
             files = files.filter(parts["month"].isin(window))
         if "report" in parts:
@@ -79,7 +89,7 @@ class FetchedFiles(LandedSource):
             day = day_from_label(parts["day"])
             files = files.filter(day.isNotNull())
             tags.append(day.alias(LOAD_DATE))
-        return files.select(self.night_column, *tags, "file_name", "content")
+        return files.select(self.night_column, *tags, *carry, "file_name", "content")
 
     def narrow(self, rows: DataFrame, report: str | None) -> DataFrame:
         foreign = {name for fields in self.reports.values() for name in fields} - set(self.reports.get(report, ()))

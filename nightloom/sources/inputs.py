@@ -31,14 +31,3 @@ class Inputs:
         replay = copy(self)
         replay.night = night
         return replay
-
-
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetched files, one per row, from ``<folder>/feed=<name>/fetched_on=<date>/``."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.selectExpr("feed", "CAST(fetched_on AS DATE)", "_metadata.file_name", "content")
-
-
-def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of plain or gzipped dumps in ``<folder>/feed=<name>/extract_date=<date>/``."""
-    return spark.read.text(folder).selectExpr("feed", "CAST(extract_date AS DATE)", "value AS doc")

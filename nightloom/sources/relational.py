@@ -53,12 +53,16 @@ class RelationalSource(Source):
     changes: ChangeFilter | None = None
     as_csv: bool = True
 
+    def read(self, inputs: Inputs, pick: RowFilter | None = None) -> DataFrame:
+        """The declared columns of the table as it stands."""
+        return project(self.table.read(inputs, pick), [identifier(name) for name in as_struct(self.schema).names])
+
     def extract(self, inputs: Inputs, since: int | CursorMarks, landing: str) -> DataFrame:
         """The raw rows that changed since a cursor in epoch seconds, or since one mark per column."""
         pick = None
         if self.changes:
             pick = partial(self.changes.apply, marks=self.changes.marks_at(since) if isinstance(since, int) else since)
-        rows = project(self.table.read(inputs, pick), [identifier(name) for name in as_struct(self.schema).names])
+        rows = self.read(inputs, pick)
         if not self.as_csv:
             return rows
         write_extract(rows, landing, "csv")

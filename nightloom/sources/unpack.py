@@ -1,11 +1,10 @@
-"""Unpacking fetched CSV files into records of text cells, on the executors.
+"""Fetched CSV files as records of text cells.
 
-This is the only Python that runs per row: Spark cannot open zip archives, and cannot report one
-undecodable file without failing the job. Typing the cells happens afterwards, in the JVM.
+Files are decoded and split in the JVM, each of them once, by expressions that notice damage instead of raising.
+Python only opens gzip and zip archives, which Spark's functions cannot. A file must fit into a task's memory;
+:func:`nightloom.sources.extracts.read_csv` streams larger ones.
 """
 
-import codecs
-import csv
 import gzip
 import io
 import lzma
@@ -20,15 +19,18 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from nightloom.functions import csv_text
+from nightloom.functions.sql import identifier
 from nightloom.operators.quality import NO_RECORDS, UNREADABLE
+from nightloom.operators.reshape import compute_once
 
 CELLS, FAULT = "_cells", "_fault"
 
-_LONGEST_CELL = 2**31 - 1
-_RECORDS_PER_BATCH = 20_000
+_MEMBERS = "_members"
+_BYTES_PER_BATCH = 8 << 20
 
-# What the standard library raises for a damaged, encrypted or wrongly encoded file.
-_DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, lzma.LZMAError, zipfile.BadZipFile, csv.Error)
+# What the standard library raises for a damaged or encrypted archive.
+_DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, lzma.LZMAError, zipfile.BadZipFile)
 
 
 @dataclass(frozen=True)
@@ -36,77 +38,69 @@ class CsvFormat:
     """How a CSV file is stored. ``packing`` is ``gzip``, ``zip`` or None; a zip may have many members."""
 
     packing: str | None = None
-    encoding: str = "utf-8-sig"
+    encoding: str = "utf-8"
     header: bool = True
 
     def __post_init__(self):
-        codecs.lookup(self.encoding)
+        if self.encoding not in csv_text.ENCODINGS:
+            raise ValueError(f"unknown encoding {self.encoding!r}; use one of {', '.join(csv_text.ENCODINGS)}")
         if self.packing not in (None, "gzip", "zip"):
             raise ValueError(f"unknown packing {self.packing!r}")
 
-    def records(self, content: bytes) -> Iterator[list[str]]:
-        """A file's records, without headers and blank lines."""
-        for member in self._members(content):
-            with io.TextIOWrapper(member, self.encoding, newline="") as text:
-                records = filter(None, csv.reader(text, strict=True))
-                if self.header:
-                    next(records, None)
-                yield from records
-
-    def _members(self, content: bytes) -> Iterator[io.BufferedIOBase]:
-        if self.packing == "zip":
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                yield from (archive.open(member) for member in archive.infolist() if not member.is_dir())
-        elif self.packing == "gzip":
-            if not content:
-                raise EOFError("the archive is empty")
-            yield gzip.GzipFile(fileobj=io.BytesIO(content))
-        else:
-            yield io.BytesIO(content)
-
 
 def unpack_records(files: DataFrame, csv_format: CsvFormat, content: str = "content") -> DataFrame:
     """Replace each file's content by one row per record, with its ``_cells``.
 
-    A file that is damaged, or has no records, gives a single row whose ``_fault`` says so.
+    A file that is damaged anywhere, or has no records, gives a single row whose ``_fault`` says so.
     """
-    carried = [field for field in files.schema if field.name != content]
-    added = [T.StructField(CELLS, T.ArrayType(T.StringType())), T.StructField(FAULT, T.StringType())]
+    carried = [identifier(column) for column in files.columns if column != content]
+    if csv_format.packing:
+        unpacked = _unpacked(files, csv_format.packing, content)
+    else:
+        unpacked = files.selectExpr(*carried, f"array({identifier(content)}) AS {_MEMBERS}")
+    records = csv_text.records(csv_text.decoded("member", csv_format.encoding))
+    split = compute_once(unpacked, {"_split": f"transform({_MEMBERS}, member -> {records})"})
+
+    first = 2 if csv_format.header else 1
+    is_damaged = f"_split IS NULL OR exists(_split, own -> NOT {csv_text.is_whole('own')})"
+    is_empty = f"forall(_split, own -> size(own) < {first})"
+    judged = split.selectExpr(
+        *carried,
+        f"CASE WHEN {is_damaged} THEN '{UNREADABLE}' WHEN {is_empty} THEN '{NO_RECORDS}' END AS {FAULT}",
+        f"flatten(transform(_split, own -> slice(own, {first}, size(own)))) AS _records",
+    )
+    each = judged.selectExpr(*carried, FAULT, f"explode_outer(if({FAULT} IS NULL, _records, NULL)) AS _record")
+    return compute_once(each, {CELLS: csv_text.cells("_record")}).selectExpr(*carried, CELLS, FAULT)
+
+
+def _unpacked(files: DataFrame, packing: str, content: str) -> DataFrame:
+    """Replace each archive by the list of its members' contents, or by null if it is damaged."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(_LONGEST_CELL)
         for batch in batches:
-            pending = []
-            for index, blob in enumerate(batch.column(content)):
-                for cells, fault in _whole_or_fault(csv_format, blob.as_py()):
-                    pending.append((index, cells, fault))
-                    if len(pending) == _RECORDS_PER_BATCH:
-                        yield _to_batch(batch.drop_columns(content), pending)
-                        pending = []
-            if pending:
-                yield _to_batch(batch.drop_columns(content), pending)
-
-    return files.mapInArrow(unpack, T.StructType(carried + added))
-
-
-def _whole_or_fault(csv_format: CsvFormat, content: bytes) -> Iterator[tuple[list[str] | None, str | None]]:
-    """A file counts only if it can be read to its end. A large one is read twice rather than held in memory."""
-    head, count = [], 0
-    try:
-        for count, cells in enumerate(csv_format.records(content), start=1):
-            if count <= _RECORDS_PER_BATCH:
-                head.append(cells)
-    except _DAMAGE:
-        return iter([(None, UNREADABLE)])
-    if not count:
-        return iter([(None, NO_RECORDS)])
-    return ((cells, None) for cells in (head if count == len(head) else csv_format.records(content)))
+            others, pending, size = batch.drop_columns(content), [], 0
+            for done, archive in enumerate(batch[content], start=1):
+                pending.append(_members(archive.as_py(), packing))
+                size += sum(map(len, pending[-1] or ()))
+                if size >= _BYTES_PER_BATCH or done == len(batch):
+                    members = pa.array(pending, pa.list_(pa.binary()))
+                    yield others[done - len(pending) : done].append_column(_MEMBERS, members)
+                    pending, size = [], 0
+
+    carried = [field for field in files.schema if field.name != content]
+    return files.mapInArrow(unpack, T.StructType([*carried, T.StructField(_MEMBERS, T.ArrayType(T.BinaryType()))]))
 
 
-def _to_batch(files: pa.RecordBatch, records: list[tuple]) -> pa.RecordBatch:
-    indices, cells, faults = zip(*records)
-    batch = files.take(pa.array(indices)).append_column(CELLS, pa.array(cells, pa.list_(pa.string())))
-    return batch.append_column(FAULT, pa.array(faults, pa.string()))
+def _members(content: bytes | None, packing: str) -> list[bytes] | None:
+    if not content:
+        return None
+    try:
+        if packing == "gzip":
+            return [gzip.decompress(content)]
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            return [archive.read(member) for member in archive.infolist() if not member.is_dir()]
+    except _DAMAGE:
+        return None
 
 
 # This module travels with each task, so executors need not have the package installed.

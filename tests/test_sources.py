@@ -12,11 +12,13 @@ from nightloom.catalogue.documents import CITY_VISITS
 from nightloom.catalogue.reports import STORE_REVIEWS, UNINSTALLS
 from nightloom.operators.changes import changed_since
 from nightloom.operators.quality import good_rows
+from nightloom.plans.ingest import ingest_landing_folder
 from nightloom.schema import DocumentSchema
 from nightloom.sinks.extracts import write_extract
 from nightloom.sources.database import read_table
 from nightloom.sources.extracts import read_csv, read_documents, read_extract
-from nightloom.sources.inputs import Inputs, read_dump_folder, read_landing_folder
+from nightloom.sources.inputs import Inputs
+from nightloom.sources.landing import read_dump_folder, read_landing_folder
 from nightloom.sources.unpack import CsvFormat, unpack_records
 from tests.support.compare import assert_rows, final_plan
 from tests.support.database import database_with
@@ -62,6 +64,14 @@ def test_only_a_value_that_does_not_fit_makes_a_csv_row_bad(spark, tmp_path):
     assert_rows(checked.select("_bad_fields", "_raw").dropna(), [("id", "[four, d, 5]"), ("id", "[null, e, 6]")])
 
 
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16"])
+def test_csv_files_may_differ_in_their_line_ends(spark, tmp_path, encoding):
+    for name, line_end in (("unix", "\n"), ("windows", "\r\n")):
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(["id,text", "1,é", '2,"x"', ""]).encode(encoding))
+    checked = read_csv(spark, str(tmp_path), "id BIGINT, text STRING", encoding=encoding)
+    assert_rows(good_rows(checked), [(1, "é"), (2, "x")] * 2)
+
+
 def test_a_gzipped_dump_is_read_under_its_schema(spark, tmp_path):
     (tmp_path / "dump.json.gz").write_bytes(gzip.compress(b'{"_id": {"$oid": "ab"}, "other": 1}\ncut off\n'))
     checked = read_documents(spark, str(tmp_path), DocumentSchema("_id STRING"))
@@ -174,3 +184,24 @@ def test_files_and_dumps_are_read_straight_from_their_folders(spark, tmp_path):
     )
     assert_rows(uninstalls.select("load_date", "deviceid", "os"), [(date(2024, 3, 29), "d1", None)])
     assert_rows(visits.select("extract_date", "cid"), [(date(2024, 3, 31), 7)])
+
+
+def test_every_file_of_a_landing_folder_is_accounted_for(warehouse, tmp_path):
+    report, dump = "files/feed=uninstalls/fetched_on=2024-03-31/", "dumps/feed=city_visit/extract_date=2024-03-31/"
+    files = {
+        report + "uninstalls_20240329_0.csv": ("h\nd1,,é\n".encode(), "read", 1, 0, 2, 3),
+        report + "uninstalls_20240329_1.csv": (b"", "read", 0, 0, 0, 0),
+        report + "uninstalls_20240329_2.csv": (b"\xff", "unreadable", 0, 1, None, None),
+        report + "_notes 100%+.txt": (b"x", "ignored", 0, 0, None, None),
+        "files/stray 100%+.txt": (b"x", "ignored", 0, 0, None, None),
+        dump + "a.json.gz": (gzip.compress(b'{"cid": 7}\ncut\n'), "read", 1, 1, None, None),
+        dump + "b.json.gz": (gzip.compress(b'{"cid": 8}\n' * 50_000)[:-20], "unreadable", 0, 1, None, None),
+        "dumps/feed=other/extract_date=2024-03-31/a.json": (b"{}", "read", 1, 0, None, None),
+    }
+    for name, (content, *_) in files.items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_bytes(content)
+    account = ingest_landing_folder(str(tmp_path / "in box"), warehouse, {"uninstalls": UNINSTALLS, "visits": CITY_VISITS})
+    assert_rows(account.drop("feed", "landed_on"), [(*name.split("/", 1), *told[1:]) for name, told in files.items()])
+    assert_rows(warehouse.table("visits").read().select("cid"), [7])
+    assert_rows(warehouse.quarantine("landing").read().select("reason"), ["unreadable", "unreadable", "not_json"])
