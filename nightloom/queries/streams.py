@@ -17,6 +17,7 @@ from nightloom.catalogue.orders import (
     BOM_SCHEMA,
     KEYS,
     LINE_SCHEMA,
+    ORDER_FEEDS,
     ORDER_HEADERS,
     ORDER_LINES,
     REPLICA_WIDE_ORDER_LINES,
@@ -24,12 +25,21 @@ from nightloom.catalogue.orders import (
 from nightloom.catalogue.reports import MAIL_EVENT_LAYOUT
 from nightloom.operators.merge import stack
 from nightloom.operators.reshape import decode_events
-from nightloom.operators.versions import SEEN_ON, nights, seen_by
+from nightloom.operators.versions import SEEN_ON, nights
 from nightloom.plans.feed import Feed
 from nightloom.plans.rules import UpsertNewest
-from nightloom.queries.common import LAST_NIGHT, TONIGHT, WIDE_SUMMARY, new_warehouse, pick, sql_state
+from nightloom.queries.common import (
+    LAST_NIGHT,
+    TONIGHT,
+    TWO_NIGHTS_AGO,
+    WIDE_SUMMARY,
+    new_warehouse,
+    order_state,
+    pick,
+    sql_state,
+)
 from nightloom.queries.filters import DECODE_EVENT_LOG_SQL
-from nightloom.queries.merges import REFRESH_JOIN_VIEW_SQL
+from nightloom.queries.merges import sql_refreshed_view
 from nightloom.schema import Schema
 from nightloom.session import in_parallel
 from nightloom.sinks.extracts import write_extract
@@ -37,7 +47,7 @@ from nightloom.sinks.warehouse import Warehouse
 from nightloom.sources.inputs import Inputs
 from nightloom.streaming import tables
 from nightloom.streaming.sources import stream_extracts
-from nightloom.streaming.view import ViewStream
+from nightloom.streaming.view import RECEIPT_SCHEMA, ViewStream, receipts_for
 
 
 def _halves(rows: DataFrame, night_column: str) -> tuple[Column, Column]:
@@ -88,37 +98,47 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_UPSERT_SQL = f"SELECT * FROM {sql_state('order_headers')}"
 
 
+def _wide_stream(spark: SparkSession) -> ViewStream:
+    layouts = {feed.name: feed.rule.layout for feed in ORDER_FEEDS}
+    return ViewStream(REPLICA_WIDE_ORDER_LINES, new_warehouse(spark), KEYS, layouts)
+
+
 def _stream_wide_table(job: ViewStream, inputs: Inputs, instalments: Iterable[Column]) -> DataFrame:
     view, replicas = job.view, job.replicas
-    schemas = {view.lines: LINE_SCHEMA, view.details: BOM_SCHEMA}
-    landings = {side: replicas.new_landing(side) for side in schemas}
+    schemas = {view.lines: LINE_SCHEMA, view.details: BOM_SCHEMA, "receipts": RECEIPT_SCHEMA}
+    landings = {name: replicas.new_landing(name) for name in schemas}
+    extracts = {side: inputs.table(side) for side in (view.lines, view.details)}
+    extracts["receipts"] = receipts_for(extracts)
 
-    def land(side: str, instalment: Column) -> DataFrame:
-        write_extract(inputs.table(side).filter(instalment), landings[side], "parquet", append=True)
-        return stream_extracts(inputs.spark, landings[side], "parquet", schemas[side])
+    def land(name: str, instalment: Column) -> DataFrame:
+        write_extract(extracts[name].filter(instalment), landings[name], "parquet", append=True)
+        return stream_extracts(inputs.spark, landings[name], "parquet", schemas[name])
 
     for instalment in instalments:
-        lines, boms = in_parallel(inputs.spark, partial(land, instalment=instalment), schemas)
-        job.start(lines, boms, replicas.checkpoint(view.name)).awaitTermination()
-    job.finish()
+        lines, boms, receipts = in_parallel(inputs.spark, partial(land, instalment=instalment), schemas)
+        job.start(lines, boms, replicas.checkpoint(view.name), receipts=receipts).awaitTermination()
+    if not replicas.table(view.name).exists():
+        job.finish()
     return replicas.table(view.name).read()
 
 
 def stream_wide_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica's wide table, built from nothing by one cycle per night of streamed lines and BOMs."""
-    inputs, job = Inputs(spark, data_dir), ViewStream(REPLICA_WIDE_ORDER_LINES, new_warehouse(spark), KEYS)
+    inputs = Inputs(spark, data_dir)
     dates = stack(inputs.table("order_lines").select(SEEN_ON), inputs.table("order_boms").select(SEEN_ON))
-    return _stream_wide_table(job, inputs, _halves(dates, SEEN_ON)).select(*WIDE_SUMMARY)
+    return _stream_wide_table(_wide_stream(spark), inputs, _halves(dates, SEEN_ON)).select(*WIDE_SUMMARY)
 
 
 def stream_join_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 79 columns of last night's wide replica, after tonight's lines and BOMs have streamed in."""
-    inputs, job = Inputs(spark, data_dir), ViewStream(REPLICA_WIDE_ORDER_LINES, new_warehouse(spark), KEYS)
-    job.seed(*[seen_by(inputs.table(side), LAST_NIGHT) for side in ("order_lines", "order_boms")], LAST_NIGHT)
-    return _stream_wide_table(job, inputs, [F.col(SEEN_ON) == F.lit(TONIGHT)])
+    """All 79 columns of a wide replica that was seeded two nights ago, and has streamed every night since."""
+    inputs, job, night = Inputs(spark, data_dir), _wide_stream(spark), F.col(SEEN_ON)
+    job.seed(*[order_state(inputs, side, TWO_NIGHTS_AGO) for side in ("order_lines", "order_boms")], TWO_NIGHTS_AGO)
+    return _stream_wide_table(job, inputs, [night == F.lit(LAST_NIGHT), night > F.lit(LAST_NIGHT)])
 
 
-STREAM_JOIN_VIEW_SQL = f"SELECT * EXCLUDE (cancellationrequestedat) FROM ({REFRESH_JOIN_VIEW_SQL})"
+STREAM_JOIN_VIEW_SQL = f"""
+    SELECT * EXCLUDE (cancellationrequestedat) FROM {sql_refreshed_view(TWO_NIGHTS_AGO, LAST_NIGHT, None)}
+"""
 
 
 def stream_mail_decode_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A stored join kept current from two streams of extracts."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,53 +9,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightloom.operators.merge import stack
-from nightloom.operators.versions import SEEN_ON, state_on
-from nightloom.plans.rules import Append
+from nightloom.operators.versions import SEEN_ON
+from nightloom.plans.rules import Append, Delta, Upsert
 from nightloom.plans.views import StoredView
 from nightloom.session import in_parallel
-from nightloom.sinks.layouts import by_column
+from nightloom.sinks.layouts import Layout, by_column
 from nightloom.sinks.table import Table
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.streaming.batches import Batch, start_batches
 
 BY_DATE = by_column(SEEN_ON)
 
+# What an exporter lands to say that one side's extract of one date is complete. It may have no rows.
+RECEIPT_SCHEMA = f"side STRING, {SEEN_ON} DATE, row_count BIGINT"
+
 _CYCLE_MARK = "cycle"
 
 
+def receipts_for(extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """The receipts of finished extracts: one per side for every date that any side has."""
+    dated = stack(*[rows.select(SEEN_ON, F.lit(side).alias("side")) for side, rows in extracts.items()])
+    counts = dated.groupBy(SEEN_ON).agg(*[F.count_if(F.col("side") == side).alias(side) for side in extracts])
+    return counts.unpivot(SEEN_ON, list(extracts), "side", "row_count")
+
+
 @dataclass(frozen=True)
 class ViewStream:
-    """Appends both streams to version logs, and refreshes the view in one cycle per extract date.
+    """Keeps the two sides of a view current from streams, and refreshes the view in one cycle per extract date.
 
-    A refresh reads from the view's own marks, so its result depends on what a cycle contains, and a
-    batch can cut a date in two. So a date's cycle runs only once both streams have moved past it, or
-    when :meth:`finish` declares that everything has arrived. Each stream must bring its dates in order.
+    A refresh reads from the view's own marks, so its result depends on what a cycle contains, and a batch can cut
+    a date in two. So rows wait in a log, divided by date, until their date is complete on both sides: all the rows
+    that its receipt announces are there, or a later date has begun. The cycle then reads that date alone. Each
+    stream must bring its dates in order.
 
     Attributes:
         keys: The primary key of each of the view's two sides.
+        layouts: How the tables of those sides are divided.
     """
 
     view: StoredView
     replicas: Warehouse
     keys: Mapping[str, str]
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
 
     def seed(self, lines: DataFrame, details: DataFrame, night: date) -> None:
-        """Begin from the versions that are known up to a night, instead of from nothing."""
+        """Begin from the two sides as they stood on a night, instead of from nothing."""
         known = {self.view.lines: lines, self.view.details: details}
-        in_parallel(self.replicas.spark, lambda side: self._log(side).replace(known[side], BY_DATE), known)
-        self._run_cycle(night)
+
+        def store(side: str) -> None:
+            self.replicas.table(side).replace(known[side], self.layouts.get(side))
+
+        in_parallel(self.replicas.spark, store, known)
+        self.view.refresh(self.replicas, {_CYCLE_MARK: night.toordinal()})
 
     def start(
-        self, lines: DataFrame, details: DataFrame, checkpoint: str, interval: str | None = None
+        self,
+        lines: DataFrame,
+        details: DataFrame,
+        checkpoint: str,
+        interval: str | None = None,
+        receipts: DataFrame | None = None,
     ) -> StreamingQuery:
-        """Start, or resume from the checkpoint, one query over both streams."""
-        streams = {self.view.lines: lines, self.view.details: details}
-        tagged = [rows.select(F.struct("*").alias(side)) for side, rows in streams.items()]
+        """Start, or resume from the checkpoint, one query over both streams and their ``receipts``."""
+        streams = {self.view.lines: lines, self.view.details: details, self.view.name: receipts}
+        tagged = [rows.select(F.struct("*").alias(name)) for name, rows in streams.items() if rows is not None]
         return start_batches(stack(*tagged, fill_missing=True), self._take, checkpoint, interval)
 
     def finish(self) -> None:
-        """Run the cycles still waiting. Call it when the query has drained and no extract is half landed."""
-        self._run_cycles(before=date.max)
+        """Run the cycles that lack a receipt. Call it when the query has drained and no extract is half landed."""
+        for cycle in self._waiting():
+            self._run_cycle(cycle)
         if not self.replicas.table(self.view.name).exists():
             self._run_cycle(date.min)
 
@@ -63,25 +86,43 @@ class ViewStream:
     def _sides(self) -> tuple[str, str]:
         return self.view.lines, self.view.details
 
-    def _log(self, side: str) -> Table:
-        return self.replicas.table(side).sibling("versions")
+    def _log(self, name: str) -> Table:
+        return self.replicas.table(name).sibling("receipts" if name == self.view.name else "versions")
 
-    def _dates(self, side: str) -> set[date]:
-        return set(map(date.fromisoformat, self._log(side).partitions(BY_DATE)))
+    def _dates(self, name: str) -> set[date]:
+        return set(map(date.fromisoformat, self._log(name).partitions(BY_DATE)))
+
+    def _logged(self, name: str, cycle: date) -> DataFrame:
+        return self._log(name).read().filter(f"{SEEN_ON} = DATE'{cycle}'")
 
     def _take(self, batch: Batch) -> None:
-        def append(side: str) -> None:
-            batch.write_once(Append(BY_DATE), self._log(side), batch.rows.filter(F.isnotnull(side)).select(f"{side}.*"))
+        def append(name: str) -> None:
+            batch.write_once(Append(BY_DATE), self._log(name), batch.rows.filter(F.isnotnull(name)).select(f"{name}.*"))
 
-        in_parallel(self.replicas.spark, append, self._sides)
-        self._run_cycles(before=min(max(self._dates(side), default=date.min) for side in self._sides))
+        in_parallel(self.replicas.spark, append, batch.rows.columns)
+        for cycle in self._waiting():
+            if not all(self._is_complete(side, cycle) for side in self._sides):
+                break
+            self._run_cycle(cycle)
 
-    def _run_cycles(self, before: date) -> None:
+    def _waiting(self) -> list[date]:
         done = self.replicas.table(self.view.name).mark(_CYCLE_MARK) or 0
-        arrived = set().union(*map(self._dates, self._sides))
-        for cycle in sorted(day for day in arrived if done < day.toordinal() and day < before):
-            self._run_cycle(cycle)
+        return sorted(day for day in set().union(*map(self._dates, self._sides)) if day.toordinal() > done)
+
+    def _is_complete(self, side: str, cycle: date) -> bool:
+        if max(self._dates(side), default=date.min) > cycle:
+            return True
+        if cycle not in self._dates(self.view.name):
+            return False
+        ((announced,),) = self._logged(self.view.name, cycle).filter(F.col("side") == side).agg(F.max("row_count")).collect()
+        return announced is not None and self._logged(side, cycle).count() >= announced
 
     def _run_cycle(self, cycle: date) -> None:
-        lines, details = (state_on(self._log(side).read(), self.keys[side], cycle) for side in self._sides)
-        self.view.refresh_from(self.replicas, lines, details, {_CYCLE_MARK: cycle.toordinal()})
+        """The upserts may be repeated after a stop without harm, and the view's mark ends the cycle."""
+
+        def upsert(side: str) -> None:
+            rule = Upsert((self.keys[side],), layout=self.layouts.get(side))
+            rule.write(self.replicas.table(side), Delta(self._logged(side, cycle)))
+
+        in_parallel(self.replicas.spark, upsert, self._sides)
+        self.view.refresh(self.replicas, {_CYCLE_MARK: cycle.toordinal()})

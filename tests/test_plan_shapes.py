@@ -3,15 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from nightloom.catalogue import FEEDS
 from nightloom.operators import merge
-from nightloom.operators.join_view import enrich
+from nightloom.operators.join_view import JoinView, enrich
 from nightloom.operators.keys import BROADCAST_BYTES
 from nightloom.operators.versions import state_on
-from nightloom.queries import documents, filters
-from nightloom.sinks.layouts import by_column
+from nightloom.plans.views import StoredView
+from nightloom.queries import documents, filters, merges
+from nightloom.sinks.layouts import by_column, id_bands
 from nightloom.sources.inputs import Inputs
 from tests.support.compare import final_plan, settings
 
@@ -90,6 +92,37 @@ def test_a_filter_on_the_verdict_does_not_parse_again(spark, data_folders, name)
     assert plan.count(r"\G") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize(("name", "python_steps"), [("uninstalls", 0), ("store_stats", 0), ("mail_events", 1)])
+def test_csv_is_split_once_in_the_jvm_and_python_only_opens_archives(spark, data_folders, name, python_steps):
+    feed = FEEDS[name]
+    plan = final_plan(feed.cleaned(feed.source.check(feed.source.fetch(Inputs(spark, str(data_folders[0]))))))
+    assert plan.count(r"\G") == 1 and plan.count("Arrow") + plan.count("Python") == python_steps
+
+
+def test_a_view_refresh_finds_its_lines_once_and_does_not_shuffle_the_view(spark, warehouse, monkeypatch):
+    view = StoredView("wide", "lines", "details", JoinView("product", "k", ["k", "at", "price"], ("at",)), id_bands("k", 500))
+    lines = spark.range(2000).selectExpr("id AS k", "id % 7 AS product", "id * 1000 AS at")
+    details, plans, write = spark.range(7).selectExpr("id AS product", "id AS price"), [], DataFrameWriter.parquet
+    view.rebuild(warehouse, lines.filter("k < 1400"), details)
+
+    def noting_the_plan(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    with settings(spark, AS_IF_HUGE):
+        view.refresh_from(warehouse, lines, details)
+    assert "".join(plans).count("Range (0, 2000") == 1
+    assert plans[-1].count("FileScan") == 3 and "hashpartitioning" not in plans[-1]
+    assert warehouse.table("wide").read().count() == 2000
+
+
+def test_an_upsert_reads_its_staged_delta_and_broadcasts_the_keys(spark, data_folders):
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(merges.upsert_by_key(spark, str(data_folders[0])))
+    assert plan.count("FileScan") == 4 and plan.count("BroadcastExchange") == 1
+
+
 def test_a_day_filter_prunes_the_other_days(table, frame):
     for day in (1, 2):
         table.append(frame("day DATE, n INT", (date(2024, 1, day), day)), by_column("day"))

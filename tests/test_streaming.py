@@ -13,7 +13,7 @@ from nightloom.plans.views import StoredView
 from nightloom.sinks.extracts import write_extract
 from nightloom.streaming.sources import stream_extracts
 from nightloom.streaming.tables import stream_append, stream_compact, stream_routes, stream_upsert
-from nightloom.streaming.view import ViewStream
+from nightloom.streaming.view import RECEIPT_SCHEMA, ViewStream
 from tests.support.compare import assert_rows
 from tests.support.faults import stopping
 
@@ -123,3 +123,14 @@ def test_a_view_cycle_waits_for_its_whole_date_and_survives_a_replay(land, wareh
     assert_rows(warehouse.table("wide").read(), [(1, 5000, 10), (2, 1000, 10)])
     job.finish()
     assert_rows(warehouse.table("wide").read(), [(1, 5000, 10), (2, 1000, 10), (4, 6000, 20)])
+
+
+def test_receipts_close_a_cycle_even_if_one_side_is_quiet(land, warehouse, checkpoint):
+    view = StoredView("wide", "lines", "details", JoinView("k", "k", ["line.k", "at"], ("at",)))
+    job = ViewStream(view, warehouse, {"lines": "k", "details": "k"})
+    announced = [("lines", FIRST, 1), ("details", FIRST, 3), ("lines", SECOND, 2), ("details", SECOND, 0)]
+    receipts = land(RECEIPT_SCHEMA, announced, name="receipts")
+    details = land(VERSIONS, [(key, FIRST) for key in (1, 2, 3)], name="details")
+    for arriving, expected in (([(1, FIRST, 1), (2, SECOND, 2)], [1]), ([(3, SECOND, 3)], [1, 2, 3])):
+        job.start(land(f"{VERSIONS}, at BIGINT", arriving), details, checkpoint, receipts=receipts).awaitTermination()
+        assert_rows(warehouse.table("wide").read().select("k"), expected)
