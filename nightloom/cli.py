@@ -9,20 +9,24 @@ from datetime import date
 from nightloom.analytics.validation import ERROR, validate_table
 from nightloom.catalogue import FEEDS
 from nightloom.catalogue.declared import read_feeds
-from nightloom.catalogue.orders import KEYS, ORDER_FEEDS, REPLICA_WIDE_ORDER_LINES, WIDE_ORDER_LINES
+from nightloom.catalogue.orders import REPLICA_WIDE_ORDER_LINES, WIDE_ORDER_LINES
 from nightloom.clock import night_of
 from nightloom.operators.history import feed_freshness
 from nightloom.plans.feed import Feed
+from nightloom.plans.ingest import ingest_landing_folder
 from nightloom.plans.load import REFUSED, last_cursor
 from nightloom.plans.nightly import read_history, run_nightly
-from nightloom.plans.refresh import load_backlog, load_daily
-from nightloom.plans.replica import refresh_replica_view, run_cycle
+from nightloom.plans.refresh import load_backlog, load_daily, load_night
+from nightloom.plans.replica import run_cycle
+from nightloom.plans.rules import Upsert
 from nightloom.plans.views import run_nightly_then_view
 from nightloom.session import build_session
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.sources.base import LandedSource
 from nightloom.sources.database import Connection
 from nightloom.sources.inputs import Inputs
+from nightloom.sources.landing import landing_inputs
+from nightloom.sources.relational import RelationalSource
 
 
 def nightly(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
@@ -35,12 +39,14 @@ def nightly(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
 
 
 def load(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
-    """Load the dumps or files of one feed: all that are new, or those meant for some run dates."""
+    """Load the dumps or files of one feed: all that are new, those of one night, or those of some run dates."""
     feed = _feeds(options).get(options.feed)
     if feed is None or not isinstance(feed.source, LandedSource):
         raise SystemExit(f"{options.feed} is no feed of dumps or files")
     if options.run_date:
         deliveries = load_daily(feed, inputs, warehouse, options.run_date)
+    elif options.night:
+        deliveries = load_night(feed, inputs, warehouse, options.night)
     else:
         deliveries = load_backlog(feed, inputs, warehouse)
     for delivery in deliveries:
@@ -48,22 +54,35 @@ def load(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     return bool(deliveries) and all(delivery.status != REFUSED for delivery in deliveries)
 
 
+def ingest(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
+    """Read a whole landing folder into staging tables, and account for every file."""
+    if not options.landing:
+        raise SystemExit("name the landing folder with --landing")
+    outcomes = dict(ingest_landing_folder(options.landing, warehouse, _feeds(options)).groupBy("outcome").count().collect())
+    print(*[f"{outcome}={count}" for outcome, count in sorted(outcomes.items())])
+    return "unreadable" not in outcomes
+
+
 def replicate(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
-    """Run one cycle of the order replicas: repair, poll, then refresh their wide table."""
-    replicas = Warehouse(inputs.spark, options.replicas)
-    cycle = run_cycle(ORDER_FEEDS, inputs, warehouse, replicas, night_of(options.now), options.overlap_ms)
-    refresh_replica_view(REPLICA_WIDE_ORDER_LINES, warehouse, replicas)
+    """Run one cycle of the replicas of all upserted relational tables: repair, poll, then refresh the wide table."""
+    feeds, replicas, wide = _upserted_tables(options), Warehouse(inputs.spark, options.replicas), REPLICA_WIDE_ORDER_LINES
+    views = [wide] if {wide.lines, wide.details} <= {feed.name for feed in feeds} else []
+    cycle = run_cycle(feeds, inputs, warehouse, replicas, night_of(options.now), options.overlap_ms, views)
+    for name, health in cycle.health.items():
+        print(name, f"health={health}")
     for polled in cycle.polls:
         print(polled.name, f"delta_rows={polled.delta_rows}", f"reseeded={polled.name in cycle.reseeded}")
     return True
 
 
 def validate(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
-    """Check every row of the order tables against its source."""
+    """Check every row of the upserted relational tables against its source."""
     statuses = set()
-    for feed in ORDER_FEEDS:
-        marks = feed.source.changes.marks_at(last_cursor(feed, warehouse))
-        checks = validate_table(feed.source.table.read(inputs), feed.table(warehouse).read(), KEYS[feed.name], marks)
+    for feed in _upserted_tables(options):
+        if len(feed.rule.keys) > 1:
+            raise SystemExit(f"{feed.name} has a key of several columns; choose the other tables with --table")
+        marks, source = feed.source.changes.marks_at(last_cursor(feed, warehouse)), feed.source.read(inputs)
+        checks = validate_table(source, feed.table(warehouse).read().select(*source.columns), *feed.rule.keys, marks)
         for check in checks.collect():
             print(feed.name, check.check_name, check.status, f"failed_keys={check.failed_keys}")
             statuses.add(check.status)
@@ -81,9 +100,8 @@ def status(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
 
 def unused(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """List the data folders that no table reads any more, for a retention job to expire."""
-    for name in warehouse.table_names():
-        for folder in warehouse.table(name).unused_folders():
-            print(folder)
+    for folder in warehouse.unused_folders():
+        print(folder)
     return True
 
 
@@ -93,21 +111,36 @@ def _feeds(options: Namespace) -> dict[str, Feed]:
     return {**FEEDS, **read_feeds(options.feeds, Connection(options.jdbc_url) if options.jdbc_url else None)}
 
 
+def _upserted_tables(options: Namespace) -> list[Feed]:
+    feeds = {
+        name: feed
+        for name, feed in _feeds(options).items()
+        if isinstance(feed.source, RelationalSource) and feed.source.changes and isinstance(feed.rule, Upsert)
+    }
+    if unknown := set(options.table or ()) - feeds.keys():
+        raise SystemExit(f"no upserted relational table is called {', '.join(sorted(unknown))}")
+    return [feeds[name] for name in options.table or feeds]
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="nightloom", description=__doc__)
     commands, jobs = parser.add_subparsers(required=True), {}
-    for job in (nightly, load, replicate, validate, status, unused):
+    for job in (nightly, load, ingest, replicate, validate, status, unused):
         jobs[job] = command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--warehouse", required=True, help="the folder of the batch tables")
-        command.add_argument("--inputs", required=job is not unused, help="the folder of the raw inputs")
+        command.add_argument("--inputs", help="the folder of the raw inputs")
+        command.add_argument("--landing", help="a folder of real files, read in place of the fetched files and dumps")
         command.add_argument("--now", type=int, default=int(time.time()), help="the run's start, in epoch seconds")
-    for job in (nightly, load):
+    for job in (nightly, load, ingest, replicate, validate):
         jobs[job].add_argument("--feeds", help="a JSON file that declares further feeds")
         jobs[job].add_argument("--jdbc-url", help="the database of the tables declared there")
+    for job in (replicate, validate):
+        jobs[job].add_argument("--table", action="append", help="only this table; may be repeated")
     jobs[nightly].add_argument("--wide", action="store_true", help="then refresh the wide order-line table")
     jobs[load].add_argument("feed")
     jobs[load].add_argument("--run-date", type=date.fromisoformat, action="append", help="for daily reports")
+    jobs[load].add_argument("--night", type=date.fromisoformat, help="only what arrived on this night")
     jobs[replicate].add_argument("--replicas", required=True, help="the folder of the replicas")
     jobs[replicate].add_argument("--overlap-ms", type=int, default=0, help="how far to re-read behind the marks")
     return parser
@@ -118,4 +151,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nightloom").setLevel(logging.INFO)
     spark = build_session()
-    return 0 if options.job(options, Inputs(spark, options.inputs), Warehouse(spark, options.warehouse)) else 1
+    inputs = landing_inputs(spark, options.landing, options.inputs) if options.landing else Inputs(spark, options.inputs)
+    return 0 if options.job(options, inputs, Warehouse(spark, options.warehouse)) else 1

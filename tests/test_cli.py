@@ -1,5 +1,6 @@
 """The command line, over the small sample inputs."""
 
+import gzip
 import json
 import os
 from datetime import date
@@ -7,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from nightloom.catalogue.declared import read_feeds
+from nightloom.catalogue.declared import FURTHER_FEEDS, read_feeds
 from nightloom.cli import main
 from nightloom.plans.nightly import default_manifest
 from tests.support.compare import assert_rows
@@ -45,7 +46,33 @@ def test_a_day_in_the_life_of_the_order_tables(inputs_with, warehouse, tmp_path,
     assert main(["validate", *where]) == 1
     assert "order_lines changed_keys_arrived error" in capsys.readouterr().out
     assert main(["unused", "--warehouse", warehouse.root]) == 0
-    assert "/tables/order_lines/data/" in capsys.readouterr().out
+    assert capsys.readouterr().out == ""
+
+
+def test_a_declared_table_is_validated_reseeded_and_polled(inputs_with, warehouse, frame, tmp_path, capsys):
+    inputs = inputs_with("products")
+
+    def add_product(number: int) -> None:
+        ddl = "productid LONG, extract_date DATE, orderid LONG, createdat LONG, createdby STRING, updatedat LONG, updatedby STRING"
+        row = (number, date(2024, 3, 30), 1, 1711000000000 + number, "a", 1711000000000 + number, "b")
+        frame(ddl, row).write.parquet(str(inputs / "products.parquet"), mode="append")
+
+    where = ["--inputs", str(inputs), "--warehouse", warehouse.root, "--now", NOW, "--feeds", str(FURTHER_FEEDS)]
+    add_product(1)
+    assert main(["nightly", *where]) == 0 and main(["validate", *where, "--table", "products"]) == 0
+    add_product(2)
+    assert main(["replicate", *where, "--table", "products", "--replicas", str(tmp_path / "replicas")]) == 0
+    assert "products delta_rows=1 reseeded=True" in capsys.readouterr().out
+
+
+def test_a_declared_daily_csv_feed_loads_from_real_files(warehouse, tmp_path):
+    for day, content in ((30, gzip.compress(b"id\r\n7\r\n")), (31, b"damaged on purpose")):
+        folder = tmp_path / "landing" / "files" / "feed=inventory" / f"fetched_on=2024-03-{day}"
+        folder.mkdir(parents=True)
+        (folder / "inventory_0.csv.gz").write_bytes(content)
+    where = ["--landing", str(tmp_path / "landing"), "--warehouse", warehouse.root, "--feeds", str(FURTHER_FEEDS)]
+    assert main(["load", "stock_by_day", *where]) == 1
+    assert_rows(warehouse.table("stock_by_day").read().select("load_date", "inventory_id"), [(date(2024, 3, 30), 7)])
 
 
 def test_one_daily_report_is_loaded_by_run_date(inputs_with, warehouse):
