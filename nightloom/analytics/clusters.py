@@ -1,19 +1,15 @@
-"""Activity areas: weighted k-means over the positions that the app reports.
-
-Spark first sums the positions into a grid of fixed size, on which many starts can be tried at no
-cost. The best is then refined over all positions, with one aggregation per step.
-"""
+"""Activity areas: weighted k-means over the positions that the app reports."""
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightloom.folders import fresh_folder, materialize
 
-_GRID_SIDE = 128
-_STARTS = 12
-_GRID_STEPS = 50
-_MAX_STEPS = 500
+_STARTS = 3
+_MAX_STEPS = 100
 
 
 def usable_positions(pings: DataFrame) -> DataFrame:
@@ -32,17 +28,15 @@ def cluster_positions(positions: DataFrame, k: int, tolerance: float = 1e-3, see
     ``tolerance`` degrees of its cluster's weighted mean. Fewer than ``k`` positions get a cluster each.
     """
     positions = materialize(positions, fresh_folder(positions.sparkSession, "positions"))
-    (extent,) = positions.selectExpr(
-        "count(*) AS size",
-        "min(longitude) AS west",
-        "min(latitude) AS south",
-        "greatest(max(longitude) - min(longitude), max(latitude) - min(latitude)) AS side",
-    ).collect()
-    if extent.size <= k:
-        own = sorted(positions.select("longitude", "latitude").collect()) or [(0.0, 0.0)]
-        return _assign(positions, np.array(own)).drop("distance")
-
-    centres = _best_start(_grid(positions, extent.west, extent.south, extent.side), k, np.random.default_rng(seed))
+    if len(few := positions.select("longitude", "latitude").take(k + 1)) <= k:
+        return _assign(positions, np.array(sorted(few) or [(0.0, 0.0)])).drop("distance")
+
+    points = positions.select(array_to_vector(F.array("longitude", "latitude")).alias("features"), "ping_count")
+    search = KMeans(k=k, weightCol="ping_count", tol=tolerance / 2, maxIter=_MAX_STEPS)
+    models = [search.setSeed(seed + start).fit(points) for start in range(_STARTS)]
+    centres = np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
+
+    # Spark may stop early or leave a cluster empty, so its answer is checked, and mended where it falls short.
     for _ in range(_MAX_STEPS):
         assigned = _assign(positions, centres)
         moved = _step(assigned, k)
@@ -58,16 +52,6 @@ _WEIGHTED_MEAN = (
 )
 
 
-def _grid(positions: DataFrame, west: float, south: float, side: float) -> np.ndarray:
-    """The weighted mean and the weight of each occupied cell."""
-    cell = [
-        F.floor((F.col(axis) - origin) / side * _GRID_SIDE).alias(f"{axis}_cell")
-        for axis, origin in (("longitude", west), ("latitude", south))
-    ]
-    cells = positions.groupBy(*cell).agg(*map(F.expr, _WEIGHTED_MEAN), F.expr("sum(ping_count) AS weight"))
-    return np.array(sorted(cells.select("longitude", "latitude", "weight").collect()))
-
-
 def _assign(positions: DataFrame, centres: np.ndarray) -> DataFrame:
     longitudes, latitudes = ([f"{float(value)!r}D" for value in axis] for axis in centres.T)
     distances = [f"pow(longitude - ({x}), 2) + pow(latitude - ({y}), 2)" for x, y in zip(longitudes, latitudes)]
@@ -92,35 +76,3 @@ def _with_farthest(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Open a new cluster at the position that lies farthest from its centre."""
     (farthest,) = assigned.orderBy(F.desc("distance"), "longitude", "latitude").select("longitude", "latitude").take(1)
     return np.vstack([centres, farthest])
-
-
-def _best_start(cells: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs over the grid. A grid of few cells gives fewer than ``k`` centres."""
-    points, weights = cells[:, :2], cells[:, 2]
-    if len(points) <= k:
-        return points
-    candidates = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(_STARTS)]
-    return min(candidates, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(points[random.choice(len(points), p=odds / odds.sum())])
-        odds = weights * _squared_distances(points, np.array(chosen)).min(axis=1)
-    return np.array(chosen)
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_GRID_STEPS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        members = [nearest == cluster for cluster in np.unique(nearest)]
-        moved = np.array([np.average(points[member], axis=0, weights=weights[member]) for member in members])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)

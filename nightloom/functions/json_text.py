@@ -18,6 +18,7 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _WRAPPER = r'\{(?<!\A.) "\$%s" : (%s) \}'.replace(" ", r"[ \t\r\n]*+")
 _OBJECT_ID = _WRAPPER % ("oid", f'"{_CHARACTERS}"')
 _LONG_NUMBER = _WRAPPER % ("numberLong", r'"-?[0-9]++(?:\.[0-9]++)?"')
+_LONG_DIGITS = _WRAPPER % ("numberLong", r'"(-?)(?:0(?=[0-9]))*+([0-9]++(?:\.[0-9]++)?)"')
 
 # Each match resumes where the last one ended, and steps over punctuation and names to the next value.
 _NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)(?:"({_CHARACTERS})"|({_NUMBER}))(?=\s*+[,\]}}])'
@@ -32,8 +33,8 @@ def unwrap_object_ids(text: str) -> str:
 
 
 def unwrap_longs(text: str) -> str:
-    """Replace every value ``{"$numberLong": "12"}`` by ``"12"``, which loads as a number."""
-    return f"if(contains({text}, '$numberLong'), regexp_replace({text}, {string(_LONG_NUMBER)}, '$1'), {text})"
+    """Replace every value ``{"$numberLong": "12"}`` by the number ``12``."""
+    return f"if(contains({text}, '$numberLong'), regexp_replace({text}, {string(_LONG_DIGITS)}, '$2$3'), {text})"
 
 
 def mark_document(text: str) -> str:

@@ -32,13 +32,13 @@ UNWRAP_OBJECT_IDS_SQL = r"""
 
 
 def unwrap_long_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message lines with their long number wrappers, at any depth, replaced by the digits."""
+    """The message lines with their long number wrappers, at any depth, replaced by bare numbers."""
     lines = MESSAGES.source.fetch(Inputs(spark, data_dir))
     return lines.selectExpr("line_id", f"{json_text.unwrap_longs('doc')} AS doc")
 
 
 UNWRAP_LONG_NUMBERS_SQL = r"""
-    SELECT line_id, regexp_replace(doc, '\{\s*"\$numberLong"\s*:\s*("-?\d+")\s*\}', '\1', 'g') AS doc
+    SELECT line_id, regexp_replace(doc, '\{\s*"\$numberLong"\s*:\s*"(-?)0*(\d+(?:\.\d+)?)"\s*\}', '\1\2', 'g') AS doc
     FROM document_dumps WHERE feed = 'message'
 """
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from nightloom.session import in_parallel, with_defaults
+from nightloom.queries.sinks import sink_append
+from nightloom.session import RUNTIME_DEFAULTS, in_parallel, with_defaults
 from tests.support.compare import settings
 
 
@@ -11,6 +12,13 @@ def test_a_setting_that_the_owner_chose_is_kept(spark):
         assert with_defaults(spark).conf.get("spark.sql.codegen.maxFields") == "77"
 
 
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, data_folders):
+    session = spark.newSession()
+    before = session.conf.getAll
+    sink_append(session, str(data_folders[0]))
+    assert session.conf.getAll == before and not RUNTIME_DEFAULTS.keys() & before.keys()
+
+
 def test_parallel_work_keeps_its_order_and_the_callers_pool(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.scheduler.pool", "nightly")
