@@ -7,7 +7,7 @@ measured to be small; otherwise they are reduced to distinct ones and the join i
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
@@ -43,6 +43,11 @@ def distinct_on(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(f"struct({', '.join(columns)}) AS _key").distinct().select("_key.*")
 
 
+def aggregate_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates per value of a column, grouped like :func:`distinct_on` so that a join to them can be split."""
+    return rows.groupBy(F.struct(key).alias("_key")).agg(*aggregates).select("_key.*", "*").drop("_key")
+
+
 def keys_of(rows: DataFrame, keys: Sequence[str], key_bytes: int | None) -> DataFrame:
     """The keys of some rows, ready to be joined."""
     return F.broadcast(rows.selectExpr(*keys)) if fit_broadcast(key_bytes) else distinct_on(rows, keys)

@@ -54,12 +54,12 @@ JOIN_ANTI_KEY_SQL = f"SELECT * FROM {sql_state('order_headers')} WHERE extract_d
 
 def join_anti_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier page layouts whose id and version tonight's extract does not have."""
-    earlier, tonight = before_and_tonight(Inputs(spark, data_dir).table("page_layouts").drop("sectiondefinitions"))
+    earlier, tonight = before_and_tonight(Inputs(spark, data_dir).table("page_layouts"))
     return survivors(earlier, tonight, ["layoutid", "version"])
 
 
 JOIN_ANTI_COMPOSITE_SQL = f"""
-    SELECT * EXCLUDE (sectiondefinitions) FROM page_layouts p
+    SELECT * FROM page_layouts p
     WHERE extract_date < '{TONIGHT}' AND NOT EXISTS (
         FROM page_layouts WHERE extract_date >= '{TONIGHT}' AND layoutid = p.layoutid AND version = p.version)
 """

@@ -1,25 +1,31 @@
-"""Each merge as a single query: tonight's delta applied to what came before, with nothing published."""
+"""Each merge as a single query: tonight's delta applied to the table that the earlier nights left."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightloom.catalogue.documents import CITY_VISITS, FUNNEL_STATES, MERCHANT_EDITS
 from nightloom.catalogue.exports import OFFER_ALIASES, live_deals
 from nightloom.catalogue.orders import CHANGE_TIMES, WIDE_ORDER_LINES
 from nightloom.catalogue.reports import STORE_REVIEWS, STORE_STATS
-from nightloom.folders import fresh_folder, materialize
+from nightloom.folders import fresh_folder, materialize, materialize_measured
 from nightloom.operators import merge
 from nightloom.operators.changes import changed_since
-from nightloom.operators.join_view import build_view, refresh_view
+from nightloom.operators.keys import key_size
+from nightloom.operators.quality import good_rows
 from nightloom.operators.reshape import flatten_repeated
 from nightloom.plans.feed import Feed
+from nightloom.plans.load import load
+from nightloom.plans.refresh import create_missing_tables
 from nightloom.queries.common import (
     CURSOR_MS,
     LAST_NIGHT,
     TONIGHT,
     before_and_tonight,
     good_records,
+    new_warehouse,
     order_state,
-    pick,
     sql_past_marks,
     sql_state,
     sql_upsert,
@@ -30,17 +36,22 @@ from nightloom.sources.inputs import Inputs
 
 
 def _stored_and_delta(feed: Feed, spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    records = materialize(good_records(feed, spark, data_dir), fresh_folder(spark, feed.name))
-    return before_and_tonight(records, feed.source.night_column)
+    """A feed's tables after all earlier deliveries, and tonight's good records."""
+    inputs, warehouse, source = Inputs(spark, data_dir), new_warehouse(spark), feed.source
+    earlier, tonight = before_and_tonight(source.fetch(inputs), source.night_column)
+    load(feed, earlier, warehouse)
+    create_missing_tables(feed, inputs, warehouse)
+    stored = merge.stack(*[table.read() for table in feed.tables(warehouse)], fill_missing=True)
+    return stored, materialize(good_rows(source.check(tonight)).select(*stored.columns), fresh_folder(spark, feed.name))
 
 
 def _ping_log_and_delta(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return before_and_tonight(Inputs(spark, data_dir).table("location_pings").drop("metainfo", "geo"))
+    return before_and_tonight(Inputs(spark, data_dir).table("location_pings"))
 
 
 def _sql_pings(survives: str) -> str:
     return f"""
-        SELECT * EXCLUDE (metainfo, geo, earliest)
+        SELECT * EXCLUDE (earliest)
         FROM location_pings, (SELECT min(time_ms) AS earliest FROM location_pings WHERE extract_date >= '{TONIGHT}')
         WHERE extract_date >= '{TONIGHT}' OR {survives}"""
 
@@ -49,7 +60,9 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last night's order headers with the rows changed since the cursor upserted."""
     inputs = Inputs(spark, data_dir)
     delta = changed_since(order_state(inputs, "order_headers"), dict.fromkeys(CHANGE_TIMES, CURSOR_MS))
-    return merge.upsert(order_state(inputs, "order_headers", LAST_NIGHT), delta, ["orderid"])
+    size = F.expr(f"coalesce(sum({key_size(['orderid'])}), 0) AS key_bytes")
+    delta, measured = materialize_measured(delta, fresh_folder(spark, "delta"), [size])
+    return merge.upsert(order_state(inputs, "order_headers", LAST_NIGHT), delta, ["orderid"], **measured)
 
 
 UPSERT_BY_KEY_SQL = f"""
@@ -61,13 +74,13 @@ UPSERT_BY_KEY_SQL = f"""
 def upsert_nullable_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier funnel states with tonight's upserted; one without a customer evicts customer 0."""
     states, delta = _stored_and_delta(FUNNEL_STATES, spark, data_dir)
-    return merge.upsert(states, delta, ["cid"], null_key_as=0).drop("txActedUpon")
+    return merge.upsert(states, delta, ["cid"], null_key_as=0)
 
 
 def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier edit requests with tonight's upserted by merchant and request time."""
     edits, delta = _stored_and_delta(MERCHANT_EDITS, spark, data_dir)
-    return merge.upsert(edits, delta, ["merchantId", "raisedOn"]).drop("changeRequest")
+    return merge.upsert(edits, delta, ["merchantId", "raisedOn"])
 
 
 def replace_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +98,11 @@ def replace_dimension_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct earlier layout sections, where tonight's replace their layout versions."""
     sections = flatten_repeated(Inputs(spark, data_dir).table("page_layouts"), "sectiondefinitions")
-    earlier, delta = before_and_tonight(sections)
-    shown = "layoutid version sortorder sectionid displayname"
-    return merge.replace_versions(pick(earlier, shown), pick(delta, shown), ["layoutid", "version"])
+    earlier, delta = (rows.drop("extract_date") for rows in before_and_tonight(sections))
+    return merge.replace_versions(earlier, delta, ["layoutid", "version"])
 
 
-_SECTIONS = f"layoutid, version, s.sortorder, s.sectionid, s.displayname FROM {LAYOUT_SECTIONS}"
+_SECTIONS = f"* EXCLUDE (extract_date, s), s.* FROM {LAYOUT_SECTIONS}"
 
 REPLACE_VERSIONS_SQL = f"""
     WITH earlier AS (SELECT DISTINCT {_SECTIONS} WHERE extract_date < '{TONIGHT}'),
@@ -124,35 +136,43 @@ REPLACE_SINCE_KEEP_NULLS_SQL = _sql_pings(f"time_ms IS NULL OR time_ms < coalesc
 
 
 def append_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier and tonight's city visits, compacted to each customer's latest check in each city."""
+    """Earlier and tonight's city visits, compacted to the latest check of each visit."""
     visits, delta = before_and_tonight(good_records(CITY_VISITS, spark, data_dir))
-    return merge.compact(visits, delta, ["cid", "cityId"], "lastChecked")
+    return merge.compact(visits, delta, CITY_VISITS.rule.keys, CITY_VISITS.rule.time)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that tonight's refresh saves: last night's live deals, one row per offer."""
     outgoing = live_deals(Inputs(spark, data_dir).table("deal_dumps").filter(f"extract_date = DATE'{LAST_NIGHT}'"))
-    history = merge.snapshot(outgoing, "offers", OFFER_ALIASES, LAST_NIGHT)
-    return pick(history, "snapshot_date dealid soldcount offerid isoffersoldout")
+    return merge.snapshot(outgoing, "offers", OFFER_ALIASES, LAST_NIGHT)
 
 
 SNAPSHOT_HISTORY_SQL = f"""
-    SELECT extract_date AS snapshot_date, dealid, soldcount, o.offerid, o.issoldout AS isoffersoldout
+    SELECT extract_date AS snapshot_date, * EXCLUDE (o), o.offerid, o.issoldout AS isoffersoldout,
+           o.startat AS offerstartat, o.endat AS offerendat, o.expiresat AS offerexpiresat
     FROM {DEAL_OFFERS} WHERE extract_date = '{LAST_NIGHT}' AND ispublished AND NOT isdeleted
 """
 
 
 def refresh_join_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 80 columns of last night's wide order-line table, with the lines changed since joined afresh."""
-    inputs, view = Inputs(spark, data_dir), WIDE_ORDER_LINES
+    inputs, warehouse, view = Inputs(spark, data_dir), new_warehouse(spark), WIDE_ORDER_LINES
     sides = view.lines, view.details
-    stored = build_view(view.join, *[order_state(inputs, side, LAST_NIGHT) for side in sides])
-    return refresh_view(view.join, stored, *[order_state(inputs, side) for side in sides])
+    view.rebuild(warehouse, *[order_state(inputs, side, LAST_NIGHT) for side in sides])
+    view.refresh_from(warehouse, *[order_state(inputs, side) for side in sides])
+    return warehouse.table(view.name).read()
 
 
-REFRESH_JOIN_VIEW_SQL = f"""
-    WITH stored AS {sql_legacy_layout(sql_state("order_lines", LAST_NIGHT), sql_state("order_boms", LAST_NIGHT))},
-    changed AS {sql_past_marks(sql_state("order_lines"), "stored", ">=", 100)},
-    delta AS {sql_legacy_layout("changed", sql_state("order_boms"))}
-    SELECT * FROM {sql_upsert("stored", "delta", "orderlineid")}
-"""
+def sql_refreshed_view(built_on: date, *refreshed_on: date | None) -> str:
+    """A DuckDB subquery for the wide table that was built on one night and refreshed on others."""
+    view = sql_legacy_layout(sql_state("order_lines", built_on), sql_state("order_boms", built_on))
+    for step, night in enumerate(refreshed_on):
+        view = f"""(
+            WITH stored{step} AS {view},
+            changed{step} AS {sql_past_marks(sql_state("order_lines", night), f"stored{step}", ">=", 100)},
+            delta{step} AS {sql_legacy_layout(f"changed{step}", sql_state("order_boms", night))}
+            SELECT * FROM {sql_upsert(f"stored{step}", f"delta{step}", "orderlineid")})"""
+    return view
+
+
+REFRESH_JOIN_VIEW_SQL = f"SELECT * FROM {sql_refreshed_view(LAST_NIGHT, None)}"

@@ -5,16 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from nightloom.catalogue import reports
 from nightloom.catalogue.documents import CUSTOMERS, MESSAGE_STATUSES
 from nightloom.operators import quality
-from nightloom.operators.reshape import flatten_groups
 from nightloom.queries.common import TONIGHT, good_records
 from nightloom.sources.inputs import Inputs
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound customer document under its nested schema, without its undeclared fields."""
-    customers = flatten_groups(good_records(CUSTOMERS, spark, data_dir), ["dob"])
-    counted = customers.selectExpr("*", "array_size(deviceIds) AS devices", "array_size(addresses) AS address_count")
-    return counted.drop("deviceIds", "addresses")
+    return good_records(CUSTOMERS, spark, data_dir)
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +54,7 @@ def scan_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full extract of the location log, which is refused if it is empty."""
-    pings = Inputs(spark, data_dir).table("location_pings")
-    return quality.require_rows(pings.select("customerid", "extract_date", "time_ms", "actiontype"))
+    return quality.require_rows(Inputs(spark, data_dir).table("location_pings"))
 
 
-REQUIRE_ROWS_SQL = "SELECT customerid, extract_date, time_ms, actiontype FROM location_pings"
+REQUIRE_ROWS_SQL = "SELECT * FROM location_pings"

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightloom.catalogue.exports import OFFER_ALIASES
 from nightloom.catalogue.orders import BOM_SCHEMA, ORDER_BOMS
 from nightloom.folders import fresh_folder
-from nightloom.operators.reshape import flatten_repeated
 from nightloom.operators.versions import nights, state_on
 from nightloom.plans import refresh
 from nightloom.queries.common import (
@@ -14,11 +12,9 @@ from nightloom.queries.common import (
     TONIGHT,
     before_and_tonight,
     new_warehouse,
-    pick,
     sql_state,
     sql_upsert,
 )
-from nightloom.queries.exports import DEAL_OFFERS
 from nightloom.sinks.extracts import write_extract
 from nightloom.sinks.layouts import by_column
 from nightloom.sources.extracts import read_extract
@@ -36,17 +32,13 @@ SINK_CSV_GZIP_SQL = "SELECT * FROM order_boms"
 
 
 def sink_ndjson_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers of all deal dumps, after the deals have landed nested as gzipped JSON lines."""
+    """All deal dumps, with their nested offers, after landing as gzipped JSON lines."""
     deals, folder = Inputs(spark, data_dir).table("deal_dumps"), fresh_folder(spark, "extract")
     write_extract(deals, folder, "json")
-    offers = flatten_repeated(read_extract(spark.read, folder, "json", deals.schema), "offers", OFFER_ALIASES)
-    return pick(offers, "dealid extract_date soldcount ispublished offerid isoffersoldout offerexpiresat")
+    return read_extract(spark.read, folder, "json", deals.schema)
 
 
-SINK_NDJSON_GZIP_SQL = f"""
-    SELECT dealid, extract_date, soldcount, ispublished, o.offerid, o.issoldout AS isoffersoldout,
-           o.expiresat AS offerexpiresat FROM {DEAL_OFFERS}
-"""
+SINK_NDJSON_GZIP_SQL = "SELECT * FROM deal_dumps"
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +46,10 @@ def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_warehouse(spark).table("deals")
     for rows in before_and_tonight(Inputs(spark, data_dir).table("deal_dumps")):
         table.replace(rows)
-    return table.read().drop("offers", "mappedcategories")
+    return table.read()
 
 
-SINK_REPLACE_SQL = f"SELECT * EXCLUDE (offers, mappedcategories) FROM deal_dumps WHERE extract_date >= '{TONIGHT}'"
+SINK_REPLACE_SQL = f"SELECT * FROM deal_dumps WHERE extract_date >= '{TONIGHT}'"
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,23 @@
 """The queries over JSON lines against brute-force versions in plain Python."""
 
 import json
+from datetime import timedelta
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
-from nightloom.queries import analytics, documents, exports, merges, nightly, reshaping, scans, streams
-from nightloom.queries.common import TONIGHT
+from nightloom.catalogue import FEEDS
+from nightloom.clock import run_start
+from nightloom.functions.json_text import unwrap_longs
+from nightloom.plans.nightly import default_manifest, run_nightly
+from nightloom.queries import analytics, documents, exports, merges, nightly, reporting, reshaping, scans, streams
+from nightloom.queries.common import LAST_NIGHT, TONIGHT
+from nightloom.sources.inputs import Inputs
 from tests.support import json_model
-from tests.support.compare import assert_matches_model, input_rows, results
+from tests.support.compare import assert_matches_model, assert_rows, input_rows, results
+from tests.support.file_model import deliveries
 from tests.support.load_model import (
     LOCAL,
     Sparse,
@@ -53,10 +61,9 @@ def dumps(folder: Path, feed: str) -> list[tuple]:
     return list(accepted(nightly_lines, BUDGETS.get(feed, 0)))
 
 
-def before_and_tonight(folder: Path, feed: str) -> tuple[list[dict], list[dict]]:
-    lines = good(lines_of(folder, feed))
-    before = [row for row in lines if row["extract_date"] < TONIGHT]
-    return before, [row for row in lines if row["extract_date"] >= TONIGHT]
+def upserted_tonight(folder: Path, feed: str, *key: str, **options) -> list[dict]:
+    tonight = [row for row in good(lines_of(folder, feed)) if row["extract_date"] >= TONIGHT]
+    return upsert_all([*[dump for dump in dumps(folder, feed) if dump[0] < TONIGHT], (TONIGHT, tonight)], *key, **options)
 
 
 @model_of(documents.merchant_full_refresh)
@@ -76,9 +83,7 @@ def customers(folder):
 
 @model_of(scans.scan_documents)
 def customer_lines(folder):
-    for row in lift(good(lines_of(folder, "customer")), "dob", "dob_"):
-        devices, addresses = (None if array is None else len(array) for array in (row["deviceids"], row["addresses"]))
-        yield Sparse(row, devices=devices, address_count=addresses)
+    return good(lines_of(folder, "customer"))
 
 
 @model_of(documents.categories_load)
@@ -125,7 +130,7 @@ def funnel_states(folder):
 
 @model_of(merges.upsert_nullable_key)
 def funnel_states_tonight(folder):
-    return upsert(*before_and_tonight(folder, "funnel_state"), "cid", null_as=0)
+    return upserted_tonight(folder, "funnel_state", "cid", null_as=0)
 
 
 @model_of(documents.merchant_edits_load)
@@ -135,7 +140,7 @@ def merchant_edits(folder):
 
 @model_of(merges.upsert_composite_key)
 def merchant_edits_tonight(folder):
-    return upsert(*before_and_tonight(folder, "merchant_edit"), "merchantid", "raisedon")
+    return upserted_tonight(folder, "merchant_edit", "merchantid", "raisedon")
 
 
 def compacted(visits, key=("cid", "cityid", "cityname", "enteredat")):
@@ -150,16 +155,11 @@ def city_visits(folder):
     return compacted([row for _, rows in dumps(folder, "city_visit") for row in rows])
 
 
-@model_of(streams.stream_city_visit_compaction)
+@model_of(streams.stream_city_visit_compaction, merges.append_and_compact)
 def streamed_city_visits(folder):
     return compacted(good(lines_of(folder, "city_visit")))
 
 
-@model_of(merges.append_and_compact)
-def customer_cities(folder):
-    return compacted(good(lines_of(folder, "city_visit")), ("cid", "cityid"))
-
-
 def as_events(envelopes):
     for row in lift(envelopes, "payload"):
         times = ("event_time", "download_time", "install_time", "click_time")
@@ -258,9 +258,13 @@ def undeclared_fields(folder):
 def task_statuses(folder):
     verdicts = {(row["feed"], row["extract_date"]): row["accepted"] for row in dump_verdicts(folder)}
     entries = [entry for entry in input_rows(folder, "feed_manifest") if lines_of(folder, entry["data_object"])]
+    cursor = 1420050590000
     for job_id, night in enumerate(sorted({night for _, night in verdicts}), start=1):
         for entry in entries:
             verdict, earlier = verdicts.get((entry["data_object"], night)), []
+            if is_attribution := entry["data_object"] == "attribution":
+                tonight = [line for line in good(lines_of(folder, "attribution")) if line["extract_date"] == night]
+                verdict = verdict if any((line["createdat"] or 0) >= cursor for line in tonight) else None
             for stage, works in {"extract": verdict is not None, "transform": True, "load": bool(verdict)}.items():
                 rules = [
                     ("incorrect-config", entry["run_flag"] not in ("RUN", "SKIP")),
@@ -272,6 +276,7 @@ def task_statuses(folder):
                 ]
                 earlier.append(next(status for status, applies in rules if applies))
                 yield entry | {"job_id": job_id, "run_date": night, "etl_task": stage, "task_status": earlier[-1]}
+            cursor = cursor_ms(night) if is_attribution and earlier[-1] == "success" else cursor
 
 
 @model_of(exports.app_events_daily_load)
@@ -305,11 +310,105 @@ def dropped_properties(folder):
     return [row for row in event_properties(folder) if not row["kept"]]
 
 
+@model_of(reporting.app_user_sessions)
+def sessions(folder):
+    timed = [event for event in app_events(folder) if None not in (event["distinct_id"], event["event_time"])]
+    for (user,), events in grouped(timed, "distinct_id").items():
+        runs = []
+        for event in sorted(events, key=lambda event: (event["event_time"], event["line_id"])):
+            if not runs or event["event_time"] - runs[-1][-1]["event_time"] > 1800:
+                runs.append([])
+            runs[-1].append(event)
+        for number, run in enumerate(runs, start=1):
+            span = {"start_epoch": run[0]["event_time"], "end_epoch": run[-1]["event_time"], "event_count": len(run)}
+            ends = {"first_event": run[0]["event"], "last_event": run[-1]["event"]}
+            yield {"distinct_id": user, "session_no": number, **span, **ends}
+
+
+@model_of(reporting.voucher_transactions_table)
+def transactions(folder):
+    def newest(table, key):
+        return {row[key]: row for row in sorted(input_rows(folder, table), key=lambda row: row["extract_date"])}
+
+    def least(rows, key, value):
+        known = [row for row in rows if None not in (row[key], row[value])]
+        return {str(name): min(row[value] for row in group) for (name,), group in grouped(known, key).items()}
+
+    headers, order_no = newest("order_headers", "orderid"), {}
+    for (customer,), orders in grouped(headers.values(), "customerid").items():
+        orders.sort(key=lambda order: (order["createdat"] is None, order["createdat"] or 0, order["orderid"]))
+        order_no |= {order["orderid"]: place for place, order in enumerate(orders, start=1) if customer is not None}
+    boms = {bom["productid"]: bom for _, bom in sorted(newest("order_boms", "orderbomid").items())}
+    towns, years = least(merchants(folder), "merchantid", "citytown"), least(customers(folder), "customerid", "dob_year")
+    for line in newest("order_lines", "orderlineid").values():
+        row = Sparse(boms.get(line["productid"], {}) | headers.get(line["orderid"], {}) | line)
+        looked_up = {"merchant_city": towns.get(row["merchantid"]), "birth_year": years.get(row["customerid"])}
+        yield Sparse(row, order_no=order_no.get(row["orderid"]), **looked_up)
+
+
+@model_of(reporting.declared_feeds_onboarding)
+def declared_tables(folder):
+    def shown(name, day, row, *fields):
+        return dict(zip(("row_key", "number_value", "text_value"), map(row.get, fields)), table_name=name, load_date=day)
+
+    for (night, *_), rows in accepted(deliveries(folder, "inventory")):
+        yield from (shown("stock_by_day", night, row, "inventory_id", "quantity", "discount_detail") for row in rows)
+    for (_, outgoing), ((night,), _) in pairwise(sorted(grouped(input_rows(folder, "page_layouts"), "extract_date").items())):
+        for row in explode(outgoing, "sectiondefinitions"):
+            yield shown("layout_history", night - timedelta(days=1), row, "layoutid", "sectionid", "displayname")
+    for medium in (1, 2, 3):
+        own = [(night, [row for row in rows if row["communicationmedium"] == medium]) for night, rows in dumps(folder, "message")]
+        for row in upsert_all(own, "_id"):
+            yield shown(f"medium_{medium}", row["extract_date"], row, "_id", "lifecyclestatus", "statusmessage")
+
+
 @pytest.mark.parametrize("query", MODELS, ids=lambda query: query.__name__)
 def test_query_matches_its_model(query, spark, data_folders):
     assert_matches_model(query, MODELS[query], spark, data_folders)
 
 
+@pytest.mark.parametrize("tonight", [{}, {"mode": "FULL"}, {"start_epoch": 1709231400}], ids=str)
+def test_every_kind_of_cursor_leaves_the_same_rows(spark, data_folders, warehouse, tonight):
+    folder = data_folders[0]
+    models = {"message_status": message_statuses, "message": messages, "attribution": attribution_log, "app_event_lines": app_events}
+    for night, settings in ((LAST_NIGHT, {}), (TONIGHT, tonight)):
+        manifest = default_manifest(spark, list(models), **settings)
+        report = run_nightly(manifest, run_start(night), warehouse, Inputs(spark, str(folder)), FEEDS)
+        report.raise_unexpected()
+    for name, model in models.items():
+        assert_rows(warehouse.table(name).read().select("line_id"), [row["line_id"] for row in model(folder)], name)
+    assert warehouse.table("message_status").read().count() == 589
+
+
+def test_a_run_over_all_feeds_leaves_tables_of_the_modelled_sizes(spark, data_folders):
+    ((folder, _, rows),) = results(nightly.nightly_refresh_all_feeds, spark, data_folders[:1])
+    expected = {
+        "merchant": last_of(dumps(folder, "merchant")),
+        "customer": upsert_all(dumps(folder, "customer"), "customerid"),
+        "category": categories(folder),
+        "message": messages(folder),
+        "message_status": message_statuses(folder),
+        "city_visit": city_visits(folder),
+        "payment": gateway_tables(folder),
+        "attribution": attribution_log(folder),
+        "app_event_lines": app_events(folder),
+        "wallet": upsert_all(accepted(deliveries(folder, "wallet")), "subwalletid"),
+        "inventory": last_of(accepted(deliveries(folder, "inventory"))),
+    }
+    sizes = {row["data_object"]: row["table_rows"] for row in rows if row["data_object"] in expected}
+    assert sizes == {name: len(table) for name, table in expected.items()}
+
+
+@pytest.mark.parametrize(("merge", "size"), [(merges.replace_versions, 598), (merges.append_and_compact, 375)])
+def test_merges_over_all_columns_and_keys_have_the_known_sizes(spark, data_folders, merge, size):
+    assert len(results(merge, spark, data_folders[:1])[0][2]) == size
+
+
+def test_long_number_wrappers_become_bare_numbers(frame):
+    line = '{"a":{"$numberLong":"9007199254740993"},"b":[{"$numberLong": "-007"},{"$numberLong":"0"}],"c":"5"}'
+    assert_rows(frame("doc STRING", line).selectExpr(unwrap_longs("doc")), ['{"a":9007199254740993,"b":[-7,0],"c":"5"}'])
+
+
 def test_clean_properties_keep_their_values(spark, data_folders):
     for folder, _, rows in results(reshaping.normalize_json_keys, spark, data_folders):
         expected = {

@@ -19,6 +19,7 @@ MAIL_TYPES = {
     30: ("Transaction Events", "ip part redirect url clicktime txid amount items_val2 val3 val4"),
     50: ("Unsubscribe Events", ""),
 }
+STAT_KEY = ("report", "dimension_key", "stat_date")
 SHARED_SLOTS = ("resultcode_ip", "mimetype_part", "email_redirect", "sendtime_url", "eid_clicktime")
 
 
@@ -35,8 +36,10 @@ def upserted(folder, feed, key):
     return upsert_all(accepted(deliveries(folder, feed)), *key)
 
 
-def upserted_tonight(rows, key):
-    return upsert([r for r in rows if r["fetched_on"] < TONIGHT], [r for r in rows if r["fetched_on"] >= TONIGHT], *key)
+def upserted_tonight(folder, feed, earlier_key, key, prepare=list):
+    earlier = [(label, prepare(rows)) for label, rows in accepted(deliveries(folder, feed)) if label[0] < TONIGHT]
+    tonight = prepare(row for row in records(folder, feed) if row["fetched_on"] >= TONIGHT)
+    return upsert(upsert_all(earlier, *earlier_key), tonight, *key)
 
 
 def with_dimension_key(rows):
@@ -45,7 +48,7 @@ def with_dimension_key(rows):
 
 def store_stats(folder):
     runs = [(label, with_dimension_key(rows)) for label, rows in accepted(deliveries(folder, "store_stats"))]
-    return upsert_all(runs, "report", "dimension_key", "stat_date")
+    return upsert_all(runs, *STAT_KEY)
 
 
 def mail_events(folder):
@@ -104,10 +107,10 @@ MODELS = {
     reshaping.explode_keyed_envelope: lambda folder: affiliate_rows(records(folder, "affiliates")),
     reshaping.stack_dimension_reports: partial(records, feed="store_stats"),
     merges.replace_groups: lambda folder: upserted_tonight(
-        records(folder, "store_reviews"), ["package_name", "submitted"]
+        folder, "store_reviews", ["submitted"], ["package_name", "submitted"]
     ),
     merges.replace_dimension_days: lambda folder: upserted_tonight(
-        with_dimension_key(records(folder, "store_stats")), ["report", "dimension_key", "stat_date"]
+        folder, "store_stats", STAT_KEY, STAT_KEY, with_dimension_key
     ),
     analytics.mailing_engagement: mailing_engagement,
 }

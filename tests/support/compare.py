@@ -16,6 +16,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 POOL = ThreadPoolExecutor(6)
 
+LISTED_COLUMNS = dict(line.split(": ", 1) for line in Path(__file__).with_name("columns.txt").read_text().splitlines())
+
 
 @cache
 def input_rows(folder: Path, name: str) -> list[dict]:
@@ -34,7 +36,9 @@ def bag(rows: DataFrame | Iterable) -> Counter:
 def _hashable(value):
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
-    return repr(value) if isinstance(value, list | dict) else value
+    if isinstance(value, dict):
+        return frozenset((name.lower(), _hashable(field)) for name, field in value.items())
+    return tuple(map(_hashable, value)) if isinstance(value, list) else value
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, where: object = "") -> None:
@@ -45,7 +49,13 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, wh
 @cache
 def started(query: Query, spark: SparkSession, folder: Path) -> Future:
     """Begin a query in the background, unless it has begun already."""
-    return POOL.submit(lambda: query(spark, str(folder)).toArrow())
+    return POOL.submit(lambda: with_listed_columns(query.__name__, query(spark, str(folder))).toArrow())
+
+
+def with_listed_columns(name: str, rows: DataFrame) -> DataFrame:
+    """Hold a query's columns and types against the written list, so that none can go missing unnoticed."""
+    assert ", ".join(f"{column} {kind}" for column, kind in rows.dtypes) == LISTED_COLUMNS[name]
+    return rows
 
 
 def results(query: Query, spark: SparkSession, folders: Sequence[Path]) -> list[tuple[Path, list[str], list[dict]]]:

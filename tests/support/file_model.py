@@ -97,26 +97,32 @@ def _day(label: str) -> date | None:
         return None
 
 
+def assess_file(file: dict) -> tuple[dict, list[dict]] | None:
+    """What a file's name says and its assessed records, or None if it belongs to no delivery."""
+    feed, name = file["feed"], file["file_name"]
+    match = feed in NAMES and re.fullmatch(NAMES[feed], name)
+    if not match or "day" in (parts := match.groupdict()) and not _day(parts["day"]):
+        return None
+    try:
+        if name.endswith(".json"):
+            return parts, _api_records(feed, file["content"])
+        shape = cell_shape(feed, parts.get("report"), parts.get("dimension"))
+        return parts, _csv_records(feed, name, file["content"], shape)
+    except (ValueError, OSError, EOFError, csv.Error, zipfile.BadZipFile):
+        return parts, [{"reason": "unreadable"}]
+
+
 def deliveries(folder: Path, feed: str) -> list[tuple[tuple, list[dict]]]:
     """Each ``(fetched_on, day, report)`` with its assessed records, oldest first."""
     found = {}
     for file in input_rows(folder, "landed_files"):
-        match = file["feed"] == feed and re.fullmatch(NAMES[feed], file["file_name"])
-        if not match:
+        if file["feed"] != feed or not (assessed := assess_file(file)):
             continue
-        parts, night = match.groupdict(), file["fetched_on"]
+        (parts, records), night = assessed, file["fetched_on"]
         day, report = "day" in parts and _day(parts["day"]), parts.get("report")
         window = f"{night:%Y%m}", f"{night.replace(day=1) - timedelta(days=1):%Y%m}"
-        if day is None or parts.get("month", window[0]) not in window:
+        if parts.get("month", window[0]) not in window:
             continue
-        try:
-            if file["file_name"].endswith(".json"):
-                records = _api_records(feed, file["content"])
-            else:
-                shape = cell_shape(feed, report, parts.get("dimension"))
-                records = _csv_records(feed, file["file_name"], file["content"], shape)
-        except (ValueError, OSError, EOFError, csv.Error, zipfile.BadZipFile):
-            records = [{"reason": "unreadable"}]
         tags = {"fetched_on": night, "file_name": file["file_name"], "load_date": day}
         tags |= {"report": report, "report_type": report, "dimension_name": parts.get("dimension")}
         absent = dict.fromkeys([*cell_shape("ad_report", "ad"), "sender_id", "dimension_value"])
