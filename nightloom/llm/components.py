@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightloom.folders import materialize
-from nightloom.llm.corpus import per_key
+from nightloom.operators.keys import aggregate_by
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
@@ -32,13 +32,13 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the least node that it knows."""
     around = _both_ways(links)
-    least = per_key(around, "centre", F.min(F.least("centre", "neighbour")).alias("root"))
+    least = aggregate_by(around, "centre", F.min(F.least("centre", "neighbour")).alias("root"))
     return around.filter("neighbour > centre").join(least, "centre").selectExpr("neighbour AS node", "root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of those."""
-    least = per_key(links, "node", F.min("root").alias("least"))
+    least = aggregate_by(links, "node", F.min("root").alias("least"))
     return links.join(least, "node").selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 

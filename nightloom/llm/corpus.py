@@ -79,14 +79,6 @@ def verified_hits(grams: DataFrame, sought: DataFrame) -> DataFrame:
     return found.select(*IDENTITY, F.size("words").cast("long").alias("n_words"), "position", hit.alias("hit"))
 
 
-def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Aggregates by one column, for joining back to the rows.
-
-    Grouping on a struct makes that join shuffle them afresh, and only then does Spark split a hot key on its other side.
-    """
-    return rows.groupBy(F.struct(key).alias("group")).agg(*aggregates).select("group.*", "*").drop("group")
-
-
 def lookup_side(rows: DataFrame, folder: str, row_bytes: int | Column = 64) -> DataFrame:
     """Write down the small side of a join with the corpus, and broadcast it if it measures small enough.
 

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from nightloom.folders import fresh_folder, materialize, materialize_measured, staging_folder
 from nightloom.llm.batches import bounds_of, scramble, sliced
 from nightloom.llm.components import connected_components
-from nightloom.llm.corpus import IDENTITY, identified, is_document, lookup_side, per_key
+from nightloom.llm.corpus import IDENTITY, identified, is_document, lookup_side
 from nightloom.llm.darts import Cells
+from nightloom.operators.keys import aggregate_by
 
 # A text counts against a block's size once for every so many shingles, which bounds a block's memory.
 _SHINGLES_PER_UNIT = 2048
@@ -119,9 +120,9 @@ def _signed(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
 def _circles(nodes: DataFrame, block: int) -> DataFrame:
     """Each ``leader`` with every ``node`` in a shared bucket that it leads, itself too, and its number of ``blocks``."""
     entries = nodes.select("node", "units", F.explode("bands").alias("bucket"))
-    shared = per_key(entries, "bucket", F.min("node").alias("leader"), F.max("node").alias("last"))
+    shared = aggregate_by(entries, "bucket", F.min("node").alias("leader"), F.max("node").alias("last"))
     circles = entries.join(shared.filter("leader < last"), "bucket").select("leader", "node", "units").distinct()
-    return circles.join(per_key(circles, "leader", F.ceil(F.sum("units") / block).alias("blocks")), "leader")
+    return circles.join(aggregate_by(circles, "leader", F.ceil(F.sum("units") / block).alias("blocks")), "leader")
 
 
 def _own_blocks(circles: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def _own_blocks(circles: DataFrame) -> DataFrame:
 def _outsider_blocks(circles: DataFrame, block: int) -> DataFrame:
     """Tiles in which each block of a circle meets each block of those who are outside its largest component."""
     pieces = circles.groupBy("leader", "label").agg(F.sum("units").alias("units"))
-    split = per_key(
+    split = aggregate_by(
         pieces,
         "leader",
         F.max(F.struct("units", "label"))["label"].alias("largest"),

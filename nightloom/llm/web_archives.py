@@ -26,8 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nightloom.folders import child_names, materialize, qualified, staging_folder
 from nightloom.llm import storage, warc
 from nightloom.llm.batches import SLICE_BYTES, sliced
-from nightloom.llm.corpus import lookup_side, per_key, whole_text
+from nightloom.llm.corpus import lookup_side, whole_text
 from nightloom.llm.zip_directory import STORED, read_directory
+from nightloom.operators.keys import aggregate_by
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -71,7 +72,7 @@ def write_packages(
     with staging_folder(spark, "revisits") as scratch:
         candidates = rows.filter(F.length("payload") >= min_revisit_bytes).drop("payload")
         candidates = materialize(candidates, f"{scratch}/candidates")
-        originals = per_key(candidates, "content", F.max(F.struct("page_id", "url", "record")).alias("original"))
+        originals = aggregate_by(candidates, "content", F.max(F.struct("page_id", "url", "record")).alias("original"))
         revisits = candidates.join(originals, "content").filter("record != original.record").select("record", "original")
         row_bytes = 192 + F.octet_length(whole_text("original.url"))
         records = rows.join(lookup_side(revisits.distinct(), f"{scratch}/revisits", row_bytes), "record", "left")
