@@ -4,7 +4,7 @@
     <folder>/dumps/feed=<name>/extract_date=<date>/...    JSON lines, plain or gzipped
 
 Contents are read by Spark. Its listing passes over empty and hidden files, though an empty report clears its day,
-so tasks also list the folders themselves, one feed each. A file's ``path`` is relative to ``files`` or ``dumps``.
+so tasks also list the folders themselves, one feed each. A file's ``file_path`` is relative to ``files`` or ``dumps``.
 """
 
 import gzip
@@ -33,27 +33,27 @@ def landing_inputs(spark: SparkSession, landing: str, others: str | None = None)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fetched file as ``feed``, ``fetched_on``, ``path``, ``content`` and ``file_name``. Hidden ones count as empty."""
-    passed_over = list_files(spark, folder).filter((F.col("size") == 0) | F.col("path").rlike(_IS_HIDDEN))
-    files = _scan(spark, folder, "binaryFile", "content BINARY").union(passed_over.select("path", F.lit(b"")))
-    return with_origin(files, "fetched_on").withColumn("file_name", F.substring_index("path", "/", -1))
+    """Every fetched file as ``feed``, ``fetched_on``, ``file_path``, ``content`` and ``file_name``. Hidden ones count as empty."""
+    passed_over = list_files(spark, folder).filter((F.col("size") == 0) | F.col("file_path").rlike(_IS_HIDDEN))
+    files = _scan(spark, folder, "binaryFile", "content BINARY").union(passed_over.select("file_path", F.lit(b"")))
+    return with_origin(files, "fetched_on").withColumn("file_name", F.substring_index("file_path", "/", -1))
 
 
 def read_dump_folder(spark: SparkSession, folder: str, skip_damage: bool = False) -> DataFrame:
-    """Every line as ``feed``, ``extract_date``, ``path`` and ``doc``. A damaged file raises unless ``skip_damage``."""
+    """Every line as ``feed``, ``extract_date``, ``file_path`` and ``doc``. A damaged file raises unless ``skip_damage``."""
     lines = _scan(spark, folder, "text", "value STRING", ignoreCorruptFiles=skip_damage)
-    return with_origin(lines.toDF("path", "doc"), "extract_date")
+    return with_origin(lines.toDF("file_path", "doc"), "extract_date")
 
 
 def with_origin(files: DataFrame, date_column: str) -> DataFrame:
-    """Put the ``feed`` and the date that each ``path`` names in front."""
-    feed = F.try_url_decode(F.replace(F.regexp_extract("path", "^feed=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
-    day = F.regexp_extract("path", f"^[^/]*/{date_column}=([^/]*)/", 1).try_cast("date")
+    """Put the ``feed`` and the date that each ``file_path`` names in front."""
+    feed = F.try_url_decode(F.replace(F.regexp_extract("file_path", "^feed=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
+    day = F.regexp_extract("file_path", f"^[^/]*/{date_column}=([^/]*)/", 1).try_cast("date")
     return files.select(feed.alias("feed"), day.alias(date_column), "*")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``size`` of every file under a folder."""
+    """The ``file_path`` and ``size`` of every file under a folder."""
     root = qualified(spark, folder)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,22 +61,22 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
             top = file_system.get_file_info(f"{base}/{name}")
             found = [top] if top.is_file else file_system.get_file_info(fs.FileSelector(top.path, recursive=True))
-            files = [{"path": entry.path[len(base) + 1 :], "size": entry.size} for entry in found if entry.is_file]
-            yield pa.RecordBatch.from_pylist(files, pa.schema({"path": pa.string(), "size": pa.int64()}))
+            files = [{"file_path": entry.path[len(base) + 1 :], "size": entry.size} for entry in found if entry.is_file]
+            yield pa.RecordBatch.from_pylist(files, pa.schema({"file_path": pa.string(), "size": pa.int64()}))
 
-    return local_frame(spark, zip(child_names(spark, root)), "name STRING").mapInArrow(walk, "path STRING, size BIGINT")
+    return local_frame(spark, zip(child_names(spark, root)), "name STRING").mapInArrow(walk, "file_path STRING, size BIGINT")
 
 
 def list_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every dump, whether it ``is_hidden``, and whether it ``is_damaged``."""
+    """The ``file_path`` of every dump, whether it ``is_hidden``, and whether it ``is_damaged``."""
     root = qualified(spark, folder)
 
     @F.arrow_udf("BOOLEAN")
     def is_damaged(paths: pa.Array) -> pa.Array:
         return pa.array([path.endswith(".gz") and _is_damaged(f"{root}/{path}") for path in paths.to_pylist()], pa.bool_())
 
-    paths = list_files(spark, folder).repartition(spark.sparkContext.defaultParallelism, "path")
-    return paths.select("path", F.col("path").rlike(_IS_HIDDEN).alias("is_hidden"), is_damaged("path").alias("is_damaged"))
+    paths = list_files(spark, folder).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return paths.select("file_path", F.col("file_path").rlike(_IS_HIDDEN).alias("is_hidden"), is_damaged("file_path").alias("is_damaged"))
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -99,12 +99,12 @@ def _is_damaged(path: str) -> bool:
 
 def _scan(spark: SparkSession, folder: str, file_format: str, column: str, **options) -> DataFrame:
     if not exists(spark, folder):
-        return local_frame(spark, [], f"path STRING, {column}")
+        return local_frame(spark, [], f"file_path STRING, {column}")
     scheme = "^[^/]*(//[^/]*)?"
     skipped = len(re.sub(scheme, "", qualified(spark, folder))) + 1
     path = F.regexp_replace(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), scheme, "")
     rows = spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
-    return rows.select(F.substr(path, F.lit(skipped + 1)).alias("path"), column.split()[0])
+    return rows.select(F.substr(path, F.lit(skipped + 1)).alias("file_path"), column.split()[0])
 
 
 # This module travels with each task, so executors need not have the package installed.
