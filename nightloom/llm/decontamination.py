@@ -84,7 +84,9 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), plain_words("text").alias("words"))
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
     grams = items.filter("size(words) > 0").withColumn("start", start)
-    windows = grams.groupBy(F.slice("words", "start", window).alias("gram")).agg(F.collect_set("item_id").alias("items"))
+    windows = (
+        grams.groupBy(F.slice("words", "start", window).alias("gram")).agg(F.collect_set("item_id").alias("items"))
+    )
     hit = F.struct(F.size("gram").alias("length"), F.sort_array("items").alias("items"))
     return windows.select(gram_hash("gram").alias("gram_hash"), "gram", hit.alias("hit"))
 

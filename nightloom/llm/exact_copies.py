@@ -53,7 +53,8 @@ def _salted_groups(texts: DataFrame, rows_per_salt: int) -> DataFrame:
     crowded = texts.groupBy("digest").count().filter(F.col("count") > rows_per_salt)
     crowded = crowded.orderBy(F.desc("count"), "digest").limit(_MAX_CROWDED)
     salts = crowded.select("digest", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS)).alias("salts"))
-    salted = texts.join(F.broadcast(salts), "digest", "left").withColumn("salt", F.spark_partition_id() % F.col("salts"))
+    salted = texts.join(F.broadcast(salts), "digest", "left")
+    salted = salted.withColumn("salt", F.spark_partition_id() % F.col("salts"))
     groups = salted.groupBy("digest", "salt", "text").agg(
         F.sort_array(F.collect_list(F.struct("doc_id")), asc=False).alias("members"),
         F.max("doc_id").alias("winner"),

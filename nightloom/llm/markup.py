@@ -33,7 +33,8 @@ _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 
 # The elements, and the words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer form header label menu nav noscript object select svg template "
+    "video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "

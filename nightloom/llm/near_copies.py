@@ -79,7 +79,8 @@ def near_copy_classes(docs: DataFrame, settings: NearCopySettings = NearCopySett
             roots = _followed(roots, connected_components(_links(tiles, members, settings), f"{folder}/across"))
 
         classes = _labelled(nodes.select("digest", "node"), roots)
-        documents = signed.groupBy(*IDENTITY, "digest").agg(F.count("*").alias("n_rows")).join(classes, "digest", "left")
+        documents = signed.groupBy(*IDENTITY, "digest").agg(F.count("*").alias("n_rows"))
+        documents = documents.join(classes, "digest", "left")
         result = documents.withColumn("class_id", F.expr("if(doc_id IS NULL, NULL, label)"))
         result = result.selectExpr(*IDENTITY, "class_id", "doc_id <=> class_id AS kept", "n_rows")
         return materialize(result, fresh_folder(spark, "near-copy-classes"))
@@ -118,7 +119,7 @@ def _signed(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
 
 
 def _circles(nodes: DataFrame, block: int) -> DataFrame:
-    """Each ``leader`` with every ``node`` in a shared bucket that it leads, itself too, and its number of ``blocks``."""
+    """Each ``leader`` with every ``node`` in a shared bucket that it leads, itself too, and its ``blocks``."""
     entries = nodes.select("node", "units", F.explode("bands").alias("bucket"))
     shared = aggregate_by(entries, "bucket", F.min("node").alias("leader"), F.max("node").alias("last"))
     circles = entries.join(shared.filter("leader < last"), "bucket").select("leader", "node", "units").distinct()
@@ -162,7 +163,8 @@ def _links(tiles: DataFrame, members: DataFrame, settings: NearCopySettings) ->
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("label")
         labels = tile["label"].to_numpy()
-        similar = Cells.of_shingles(tile["text"].combine_chunks(), settings.shingle).similarities() >= settings.threshold
+        cells = Cells.of_shingles(tile["text"].combine_chunks(), settings.shingle)
+        similar = cells.similarities() >= settings.threshold
         least = np.arange(len(labels))
         while ((lower := np.where(similar, least, len(labels)).min(axis=1)) < least).any():
             least = lower[lower]

@@ -205,13 +205,18 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pages = records.selectExpr("page_id", "record_type", "coalesce(refers_to, record_id) AS response")
     return pages.join(responses.distinct(), "response", "left").selectExpr(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "if(record_type = 'revisit', holder, NULL) AS refers_to"
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', holder, NULL) AS refers_to",
     )
 
 
 WEB_ARCHIVE_ROUND_TRIP_SQL = """
     WITH payloads AS (
-        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+               unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
                nullif(max(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
         FROM pages)
     SELECT page_id, payload_bytes,

@@ -39,7 +39,7 @@ Batches = Iterable[pa.RecordBatch]
 _OWNER = ["rank", "text_key"]
 _LAST_RANK = (1 << 63) - 1
 
-# The words from start to stop of a document. While ``packed`` holds them they are undecided; without, they are a repeat.
+# A range of a document's words. It is undecided while ``packed`` holds them, and otherwise a repeat.
 _PASSAGES = "rank BIGINT, text_key INT, start BIGINT, stop BIGINT, packed STRING, bucket BIGINT, partial BOOLEAN"
 _RESULT = (
     "doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"

@@ -86,7 +86,8 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes:
     labels = labels.select("doc_id", F.col("toxic").cast("boolean"), *spans).dropna(subset=["doc_id", "toxic"])
     classes = [labels.filter(F.col("toxic") == label) for label in (False, True)]
     drawn = F.broadcast(DataFrame.union(*[each.orderBy(F.xxhash64("doc_id")).limit(max_texts) for each in classes]))
-    rows = docs.select("doc_id", "text").join(drawn, "doc_id").filter("text != ''").withColumn("key", F.xxhash64("text"))
+    rows = docs.select("doc_id", "text").join(drawn, "doc_id").filter("text != ''")
+    rows = rows.withColumn("key", F.xxhash64("text"))
 
     sizes = rows.groupBy("key").agg(F.max("toxic"), F.max(F.octet_length("text"))).collect()
     budget, chosen = {False: max_bytes, True: max_bytes}, []
@@ -103,7 +104,9 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes:
 def _fit(sample: pa.Table, class_sizes: np.ndarray) -> ToxicityModel:
     tokens, toxic = Tokens.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
     if "toxic_spans" in sample.column_names:
-        ranges = [[(span["start"], span["stop"]) for span in spans or ()] for spans in sample["toxic_spans"].to_pylist()]
+        ranges = [
+            [(span["start"], span["stop"]) for span in spans or ()] for spans in sample["toxic_spans"].to_pylist()
+        ]
         tags = tags_from_spans(tokens, ranges)
     else:
         tags = tags_from_documents(tokens, toxic)

@@ -73,7 +73,8 @@ def write_packages(
         candidates = rows.filter(F.length("payload") >= min_revisit_bytes).drop("payload")
         candidates = materialize(candidates, f"{scratch}/candidates")
         originals = aggregate_by(candidates, "content", F.max(F.struct("page_id", "url", "record")).alias("original"))
-        revisits = candidates.join(originals, "content").filter("record != original.record").select("record", "original")
+        revisits = candidates.join(originals, "content").filter("record != original.record")
+        revisits = revisits.select("record", "original")
         row_bytes = 192 + F.octet_length(whole_text("original.url"))
         records = rows.join(lookup_side(revisits.distinct(), f"{scratch}/revisits", row_bytes), "record", "left")
         write = partial(_write_packages, folder, captured_at.astimezone(UTC), package_records)
@@ -91,7 +92,8 @@ def locate_records(spark: SparkSession, folder: str) -> DataFrame:
     if child_names(spark, f"{folder}/{storage.MANIFEST}"):
         packages = spark.read.parquet(f"{folder}/{storage.MANIFEST}").select(F.concat(F.lit(f"{folder}/"), "name"))
     else:
-        packages = spark.read.load(folder, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True).select("path")
+        packages = spark.read.load(folder, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
+        packages = packages.select("path")
     packages = packages.toDF("package").repartition(_tasks(spark), "package")
     return packages.mapInArrow(_locate, from_arrow_schema(_LOCATION))
 
@@ -236,7 +238,8 @@ def _fetch(locations: Batches) -> Iterator[pa.RecordBatch]:
 def _as_row(record: warc.Record) -> dict:
     header = record.headers.get
     payload, page_id = None if header("warc-type") == "revisit" else record.payload(), header(warc.PAGE_ID.lower())
-    algorithm, _, stated = header("warc-payload-digest", "").partition(":")
+    algorithm, _, digest = header("warc-payload-digest", "").partition(":")
+    stated = digest if algorithm == "sha1" else None
     return {
         "page_id": int(page_id) if page_id else None,
         "url": header("warc-target-uri"),
@@ -244,6 +247,6 @@ def _as_row(record: warc.Record) -> dict:
         "record_type": header("warc-type"),
         "record_id": header("warc-record-id"),
         "refers_to": header("warc-refers-to"),
-        "payload_digest": warc.payload_digest(payload) if payload is not None else stated if algorithm == "sha1" else None,
+        "payload_digest": stated if payload is None else warc.payload_digest(payload),
         "payload": payload,
     }

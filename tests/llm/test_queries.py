@@ -75,8 +75,12 @@ def test_main_texts_are_the_articles(spark, sample):
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample, frame, tmp_path):
     original, leak = prose(1, 300), rows_of(sample, "benchmark")[0]["text"]
     # The last text is abuse made up for the test.
-    planted = [text(original), text(original[3:]), text(prose(2, 50), leak), text(prose(3, 20), "idiot scum clown " * 3)]
-    odd = [(9004, None, None, None, None), (None, "no id", "en", "src1", 5), (9005, text(prose(4, 100_000)), "", "src1", 0)]
+    planted = [
+        text(original), text(original[3:]), text(prose(2, 50), leak), text(prose(3, 20), "idiot scum clown " * 3)
+    ]
+    odd = [
+        (9004, None, None, None, None), (None, "no id", "en", "src1", 5), (9005, text(prose(4, 100_000)), "", "src1", 0)
+    ]
     extra = [(9000 + place, content, "en", "src1", 0) for place, content in enumerate(planted)]
     docs = spark.read.parquet(f"{sample}/documents.parquet")
     docs = with_clashes(docs.union(frame(docs.schema, *extra, extra[0], *odd)))

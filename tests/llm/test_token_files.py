@@ -24,7 +24,9 @@ def tokenizer_file(name="byte_bpe_50k.json"):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_agrees_with_the_library(name):
-    library, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(Vocabulary.from_file(tokenizer_file(name)), "<u2")
+    library, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(
+        Vocabulary.from_file(tokenizer_file(name)), "<u2"
+    )
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=6))

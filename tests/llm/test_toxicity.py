@@ -48,7 +48,9 @@ def test_document_labels_give_scores_and_offsets(documents, frame):
     docs = documents(*toxic, *clean)
     scored = score_toxicity(docs, model).collect()
     assert len(scored) == 9 and all(0 <= row.score <= 1 for row in scored)
-    assert {row.doc_id for row in scored if row.score >= 0.5} == {row.doc_id for row in scored if row.spans} == {1, 2, 3}
+    assert (
+        {row.doc_id for row in scored if row.score >= 0.5} == {row.doc_id for row in scored if row.spans} == {1, 2, 3}
+    )
     assert {row.score for row in scored if row.doc_id in (4, 5, 6)} == {0}
     spans = next(row.spans for row in scored if row.doc_id == 1)
     assert [quoted[start:stop] for start, stop in spans] == ["ZORKWITTERY", "grumbag"]

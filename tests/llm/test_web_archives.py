@@ -76,7 +76,9 @@ def test_round_trip_with_revisits(spark, pages, tmp_path):
 
 def test_a_foreign_package_is_read_by_its_indexes(spark, tmp_path):
     http = {"WARC-Type": "response", "Content-Type": "application/http"}
-    chunked = pack_record(http, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n")
+    chunked = pack_record(
+        http, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    )
     plain = gzip.decompress(pack_record({"WARC-Type": "resource", "WARC-Target-URI": "two"}, b"as it is"))
     entry = json.dumps({"url": "one", "filename": "a.warc.gz", "offset": "7", "length": str(len(chunked))})
     members = {
