@@ -45,7 +45,9 @@ def voucher_transactions(
     buyers = _numbered_per_customer(headers).join(
         aggregate_by(years, "customerid", F.min("year").alias("birth_year")), "customerid", "left"
     )
-    sellers = prices.join(aggregate_by(towns, "merchantid", F.min("cityTown").alias("merchant_city")), "merchantid", "left")
+    sellers = prices.join(
+        aggregate_by(towns, "merchantid", F.min("cityTown").alias("merchant_city")), "merchantid", "left"
+    )
     return lines.join(buyers, "orderid", "left").join(sellers, "productid", "left").select(
         *["orderlineid", "orderid", "createdat", "status", "customerid", "city", "order_no"],
         *["merchantid", "dealid", "finalprice", "merchant_city", "birth_year"],

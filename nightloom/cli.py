@@ -58,14 +58,17 @@ def ingest(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """Read a whole landing folder into staging tables, and account for every file."""
     if not options.landing:
         raise SystemExit("name the landing folder with --landing")
-    outcomes = dict(ingest_landing_folder(options.landing, warehouse, _feeds(options)).groupBy("outcome").count().collect())
+    outcomes = dict(
+        ingest_landing_folder(options.landing, warehouse, _feeds(options)).groupBy("outcome").count().collect()
+    )
     print(*[f"{outcome}={count}" for outcome, count in sorted(outcomes.items())])
     return "unreadable" not in outcomes
 
 
 def replicate(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """Run one cycle of the replicas of all upserted relational tables: repair, poll, then refresh the wide table."""
-    feeds, replicas, wide = _upserted_tables(options), Warehouse(inputs.spark, options.replicas), REPLICA_WIDE_ORDER_LINES
+    feeds, replicas = _upserted_tables(options), Warehouse(inputs.spark, options.replicas)
+    wide = REPLICA_WIDE_ORDER_LINES
     views = [wide] if {wide.lines, wide.details} <= {feed.name for feed in feeds} else []
     cycle = run_cycle(feeds, inputs, warehouse, replicas, night_of(options.now), options.overlap_ms, views)
     for name, health in cycle.health.items():
@@ -151,5 +154,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nightloom").setLevel(logging.INFO)
     spark = build_session()
-    inputs = landing_inputs(spark, options.landing, options.inputs) if options.landing else Inputs(spark, options.inputs)
+    inputs = (
+        landing_inputs(spark, options.landing, options.inputs) if options.landing else Inputs(spark, options.inputs)
+    )
     return 0 if options.job(options, inputs, Warehouse(spark, options.warehouse)) else 1

@@ -129,7 +129,9 @@ def load_staged(staged: Staged, warehouse: Warehouse, again_from: date = date.ma
         due = _due(feed, sound, marks, again_from)
         feed.rule.write_all(feed.table(warehouse, report), [delta for _, delta in due], feed.source.night_column)
         for delivery, _ in due:
-            log.info("%s: loaded the delivery %s, skipping %d bad records", feed.name, delivery.label, delivery.bad_count)
+            log.info(
+                "%s: loaded the delivery %s, skipping %d bad records", feed.name, delivery.label, delivery.bad_count
+            )
             verdicts[delivery.label] = replace(delivery, status=LOADED)
         return [verdicts.get(delivery.label) or replace(delivery, status=ALREADY_LOADED) for delivery in own]
 
@@ -167,7 +169,9 @@ def _accepted_nights(marks: Marks) -> set[date]:
     return {date.fromisoformat(name.removeprefix(_NIGHT_MARK)) for name in marks if name.startswith(_NIGHT_MARK)}
 
 
-def _due(feed: Feed, sound: list[tuple[Delivery, Delta]], marks: Marks, again_from: date) -> list[tuple[Delivery, Delta]]:
+def _due(
+    feed: Feed, sound: list[tuple[Delivery, Delta]], marks: Marks, again_from: date
+) -> list[tuple[Delivery, Delta]]:
     """Those of a table's sound deliveries that are to be written."""
     if not feed.source.night_column:
         return sound

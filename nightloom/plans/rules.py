@@ -130,7 +130,8 @@ class CumulativeRule(Rule):
         if not any(delta.is_repeat for delta in deltas):
             return super().write_all(table, deltas)
         stored, nights = table.read(), [delta.night for delta in deltas]
-        is_replayed = F.col(night_column).isin(nights).eqNullSafe(True) if night_column in stored.columns else F.lit(False)
+        is_dated = night_column in stored.columns
+        is_replayed = F.col(night_column).isin(nights).eqNullSafe(True) if is_dated else F.lit(False)
         touched = self.layout and self.layout.partitions_of(stored.filter(is_replayed)).union(
             *[self.touched(table, delta) for delta in deltas]
         )
@@ -174,7 +175,9 @@ class ReplaceDay(Rule):
     def write_all(self, table: Table, deltas: Sequence[Delta], night_column: str | None = None) -> None:
         """All days go into one write, each from its last delta."""
         if days := {str(delta.day or delta.night): delta.rows for delta in deltas}:
-            table.replace_partitions(merge.stack(*days.values()), by_column(self.column), list(days), _all_marks(deltas))
+            table.replace_partitions(
+                merge.stack(*days.values()), by_column(self.column), list(days), _all_marks(deltas)
+            )
 
 
 @dataclass(frozen=True)
@@ -296,7 +299,9 @@ class ReplaceTail(CumulativeRule):
         delta = replace(delta, measured=self._measured(delta))
 
         def merged(stored: DataFrame | None) -> DataFrame:
-            return delta.rows if stored is None else self.merged(stored, replace(delta, rows=self.layout.gather(delta.rows)))
+            if stored is None:
+                return delta.rows
+            return self.merged(stored, replace(delta, rows=self.layout.gather(delta.rows)))
 
         table.rewrite(merged, self.layout, self.touched(table, delta), delta.marks)
 

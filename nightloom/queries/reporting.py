@@ -26,7 +26,9 @@ def app_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def voucher_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every voucher with its order, price, merchant and customer, from the order tables and two collections."""
     inputs = Inputs(spark, data_dir)
-    (merchants,), (customers,) = in_parallel(spark, lambda feed: load_all(feed, spark, data_dir), [MERCHANTS, CUSTOMERS])
+    (merchants,), (customers,) = in_parallel(
+        spark, lambda feed: load_all(feed, spark, data_dir), [MERCHANTS, CUSTOMERS]
+    )
     lines = current_orders(inputs, "order_lines", "orderid", "productid", "createdat", "status")
     headers = current_orders(inputs, "order_headers", "customerid", "city", "createdat")
     boms = current_orders(inputs, "order_boms", "productid", "merchantid", "dealid", "finalprice")

@@ -162,7 +162,9 @@ class Table:
         stored = self.describe()
         if stored and layout and stored.layout == layout and partitions is not None:
             folders = self._partition_folders(self.path)
-            rows = merge(self._scan(stored, [f"{self.path}/{folders[value]}" for value in folders if value in partitions]))
+            rows = merge(
+                self._scan(stored, [f"{self.path}/{folders[value]}" for value in folders if value in partitions])
+            )
             self._change(stored, rows, layout, marks, partitions, within=partitions if confined else ())
         else:
             self.replace(merge(stored and self._scan(stored, [self.path])), layout, marks)
@@ -184,7 +186,9 @@ class Table:
         if replaced is not None:
             rows = self._like_stored(rows, stored)
         with self.together() as held:
-            folder = held._pending.folders.enter_context(temporary_folder(self.spark, f"{self.parent}/{STAGING}", self.name))
+            folder = held._pending.folders.enter_context(
+                temporary_folder(self.spark, f"{self.parent}/{STAGING}", self.name)
+            )
             work = folder.removeprefix(f"{self.parent}/")
             _write(rows, f"{folder}/new", layout, within)
 
@@ -199,7 +203,9 @@ class Table:
             else:
                 folders = self._partition_folders(self.path) if layout else {}
                 displaced = {_DESCRIPTION, *(folders.pop(value) for value in set(replaced) if value in folders)}
-                moves = [(f"{self.name}/{name}", f"{retired if name in inherited else own}/{name}") for name in displaced]
+                moves = [
+                    (f"{self.name}/{name}", f"{retired if name in inherited else own}/{name}") for name in displaced
+                ]
                 arriving = [*self._arrivals(f"{folder}/new", folders.values()), _DESCRIPTION]
                 moves += [(f"{work}/new/{name}", f"{self.name}/{name}") for name in arriving]
 

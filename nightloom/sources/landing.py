@@ -4,7 +4,8 @@
     <folder>/dumps/feed=<name>/extract_date=<date>/...    JSON lines, plain or gzipped
 
 Contents are read by Spark. Its listing passes over empty and hidden files, though an empty report clears its day,
-so tasks also list the folders themselves, one feed each. A file's ``file_path`` is relative to ``files`` or ``dumps``.
+so tasks also list the folders themselves, one feed each; a hidden file counts as empty.
+A file's ``file_path`` is relative to ``files`` or ``dumps``.
 """
 
 import gzip
@@ -33,14 +34,14 @@ def landing_inputs(spark: SparkSession, landing: str, others: str | None = None)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fetched file as ``feed``, ``fetched_on``, ``file_path``, ``content`` and ``file_name``. Hidden ones count as empty."""
+    """Every fetched file as ``feed``, ``fetched_on``, ``file_path``, ``content`` and ``file_name``."""
     passed_over = list_files(spark, folder).filter((F.col("size") == 0) | F.col("file_path").rlike(_IS_HIDDEN))
     files = _scan(spark, folder, "binaryFile", "content BINARY").union(passed_over.select("file_path", F.lit(b"")))
     return with_origin(files, "fetched_on").withColumn("file_name", F.substring_index("file_path", "/", -1))
 
 
 def read_dump_folder(spark: SparkSession, folder: str, skip_damage: bool = False) -> DataFrame:
-    """Every line as ``feed``, ``extract_date``, ``file_path`` and ``doc``. A damaged file raises unless ``skip_damage``."""
+    """Every line as ``feed``, ``extract_date``, ``file_path`` and ``doc``. Damage raises, unless skipped."""
     lines = _scan(spark, folder, "text", "value STRING", ignoreCorruptFiles=skip_damage)
     return with_origin(lines.toDF("file_path", "doc"), "extract_date")
 
@@ -64,7 +65,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             files = [{"file_path": entry.path[len(base) + 1 :], "size": entry.size} for entry in found if entry.is_file]
             yield pa.RecordBatch.from_pylist(files, pa.schema({"file_path": pa.string(), "size": pa.int64()}))
 
-    return local_frame(spark, zip(child_names(spark, root)), "name STRING").mapInArrow(walk, "file_path STRING, size BIGINT")
+    names = local_frame(spark, zip(child_names(spark, root)), "name STRING")
+    return names.mapInArrow(walk, "file_path STRING, size BIGINT")
 
 
 def list_dumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +75,9 @@ def list_dumps(spark: SparkSession, folder: str) -> DataFrame:
 
     @F.arrow_udf("BOOLEAN")
     def is_damaged(paths: pa.Array) -> pa.Array:
-        return pa.array([path.endswith(".gz") and _is_damaged(f"{root}/{path}") for path in paths.to_pylist()], pa.bool_())
+        return pa.array(
+            [path.endswith(".gz") and _is_damaged(f"{root}/{path}") for path in paths.to_pylist()], pa.bool_()
+        )
 
     paths = list_files(spark, folder).repartition(spark.sparkContext.defaultParallelism, "file_path")
     return paths.select("file_path", F.col("file_path").rlike(_IS_HIDDEN).alias("is_hidden"), is_damaged("file_path").alias("is_damaged"))

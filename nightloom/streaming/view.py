@@ -114,7 +114,8 @@ class ViewStream:
             return True
         if cycle not in self._dates(self.view.name):
             return False
-        ((announced,),) = self._logged(self.view.name, cycle).filter(F.col("side") == side).agg(F.max("row_count")).collect()
+        receipts = self._logged(self.view.name, cycle).filter(F.col("side") == side)
+        ((announced,),) = receipts.agg(F.max("row_count")).collect()
         return announced is not None and self._logged(side, cycle).count() >= announced
 
     def _run_cycle(self, cycle: date) -> None:

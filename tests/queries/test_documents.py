@@ -63,7 +63,9 @@ def dumps(folder: Path, feed: str) -> list[tuple]:
 
 def upserted_tonight(folder: Path, feed: str, *key: str, **options) -> list[dict]:
     tonight = [row for row in good(lines_of(folder, feed)) if row["extract_date"] >= TONIGHT]
-    return upsert_all([*[dump for dump in dumps(folder, feed) if dump[0] < TONIGHT], (TONIGHT, tonight)], *key, **options)
+    return upsert_all(
+        [*[dump for dump in dumps(folder, feed) if dump[0] < TONIGHT], (TONIGHT, tonight)], *key, **options
+    )
 
 
 @model_of(documents.merchant_full_refresh)
@@ -339,7 +341,9 @@ def transactions(folder):
         orders.sort(key=lambda order: (order["createdat"] is None, order["createdat"] or 0, order["orderid"]))
         order_no |= {order["orderid"]: place for place, order in enumerate(orders, start=1) if customer is not None}
     boms = {bom["productid"]: bom for _, bom in sorted(newest("order_boms", "orderbomid").items())}
-    towns, years = least(merchants(folder), "merchantid", "citytown"), least(customers(folder), "customerid", "dob_year")
+    towns, years = (
+        least(merchants(folder), "merchantid", "citytown"), least(customers(folder), "customerid", "dob_year")
+    )
     for line in newest("order_lines", "orderlineid").values():
         row = Sparse(boms.get(line["productid"], {}) | headers.get(line["orderid"], {}) | line)
         looked_up = {"merchant_city": towns.get(row["merchantid"]), "birth_year": years.get(row["customerid"])}
@@ -349,11 +353,15 @@ def transactions(folder):
 @model_of(reporting.declared_feeds_onboarding)
 def declared_tables(folder):
     def shown(name, day, row, *fields):
-        return dict(zip(("row_key", "number_value", "text_value"), map(row.get, fields)), table_name=name, load_date=day)
+        return dict(
+            zip(("row_key", "number_value", "text_value"), map(row.get, fields)), table_name=name, load_date=day
+        )
 
     for (night, *_), rows in accepted(deliveries(folder, "inventory")):
         yield from (shown("stock_by_day", night, row, "inventory_id", "quantity", "discount_detail") for row in rows)
-    for (_, outgoing), ((night,), _) in pairwise(sorted(grouped(input_rows(folder, "page_layouts"), "extract_date").items())):
+    for (_, outgoing), ((night,), _) in pairwise(
+        sorted(grouped(input_rows(folder, "page_layouts"), "extract_date").items())
+    ):
         for row in explode(outgoing, "sectiondefinitions"):
             yield shown("layout_history", night - timedelta(days=1), row, "layoutid", "sectionid", "displayname")
     for medium in (1, 2, 3):
@@ -406,7 +414,9 @@ def test_merges_over_all_columns_and_keys_have_the_known_sizes(spark, data_folde
 
 def test_long_number_wrappers_become_bare_numbers(frame):
     line = '{"a":{"$numberLong":"9007199254740993"},"b":[{"$numberLong": "-007"},{"$numberLong":"0"}],"c":"5"}'
-    assert_rows(frame("doc STRING", line).selectExpr(unwrap_longs("doc")), ['{"a":9007199254740993,"b":[-7,0],"c":"5"}'])
+    assert_rows(
+        frame("doc STRING", line).selectExpr(unwrap_longs("doc")), ['{"a":9007199254740993,"b":[-7,0],"c":"5"}']
+    )
 
 
 def test_clean_properties_keep_their_values(spark, data_folders):

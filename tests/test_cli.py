@@ -53,7 +53,8 @@ def test_a_declared_table_is_validated_reseeded_and_polled(inputs_with, warehous
     inputs = inputs_with("products")
 
     def add_product(number: int) -> None:
-        ddl = "productid LONG, extract_date DATE, orderid LONG, createdat LONG, createdby STRING, updatedat LONG, updatedby STRING"
+        ddl = """productid LONG, extract_date DATE, orderid LONG, createdat LONG, createdby STRING, updatedat LONG,
+                 updatedby STRING"""
         row = (number, date(2024, 3, 30), 1, 1711000000000 + number, "a", 1711000000000 + number, "b")
         frame(ddl, row).write.parquet(str(inputs / "products.parquet"), mode="append")
 

@@ -100,7 +100,9 @@ def test_csv_is_split_once_in_the_jvm_and_python_only_opens_archives(spark, data
 
 
 def test_a_view_refresh_finds_its_lines_once_and_does_not_shuffle_the_view(spark, warehouse, monkeypatch):
-    view = StoredView("wide", "lines", "details", JoinView("product", "k", ["k", "at", "price"], ("at",)), id_bands("k", 500))
+    view = StoredView(
+        "wide", "lines", "details", JoinView("product", "k", ["k", "at", "price"], ("at",)), id_bands("k", 500)
+    )
     lines = spark.range(2000).selectExpr("id AS k", "id % 7 AS product", "id * 1000 AS at")
     details, plans, write = spark.range(7).selectExpr("id AS product", "id AS price"), [], DataFrameWriter.parquet
     view.rebuild(warehouse, lines.filter("k < 1400"), details)

@@ -54,7 +54,9 @@ def test_a_swap_of_two_tables_is_undone_on_failure_and_completed_after_death(tab
     def write(value: int) -> None:
         with table.together() as held:
             held.replace(frame("n LONG", value), marks={"value": value})
-            held.sibling("days").replace_partitions(frame("n LONG, day DATE", (value, MONDAY)), by_column("day"), [str(MONDAY)])
+            held.sibling("days").replace_partitions(
+                frame("n LONG, day DATE", (value, MONDAY)), by_column("day"), [str(MONDAY)]
+            )
 
     write(1)
     # A process that dies does not get to tidy up its drafts.
