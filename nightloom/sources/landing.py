@@ -80,7 +80,8 @@ def list_dumps(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     paths = list_files(spark, folder).repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return paths.select("file_path", F.col("file_path").rlike(_IS_HIDDEN).alias("is_hidden"), is_damaged("file_path").alias("is_damaged"))
+    is_hidden = F.col("file_path").rlike(_IS_HIDDEN)
+    return paths.select("file_path", is_hidden.alias("is_hidden"), is_damaged("file_path").alias("is_damaged"))
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:

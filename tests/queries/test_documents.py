@@ -29,7 +29,6 @@ from tests.support.load_model import (
     grouped,
     last_of,
     lift,
-    upsert,
     upsert_all,
 )
 
@@ -365,7 +364,10 @@ def declared_tables(folder):
         for row in explode(outgoing, "sectiondefinitions"):
             yield shown("layout_history", night - timedelta(days=1), row, "layoutid", "sectionid", "displayname")
     for medium in (1, 2, 3):
-        own = [(night, [row for row in rows if row["communicationmedium"] == medium]) for night, rows in dumps(folder, "message")]
+        own = [
+            (night, [row for row in rows if row["communicationmedium"] == medium])
+            for night, rows in dumps(folder, "message")
+        ]
         for row in upsert_all(own, "_id"):
             yield shown(f"medium_{medium}", row["extract_date"], row, "_id", "lifecyclestatus", "statusmessage")
 
@@ -378,7 +380,12 @@ def test_query_matches_its_model(query, spark, data_folders):
 @pytest.mark.parametrize("tonight", [{}, {"mode": "FULL"}, {"start_epoch": 1709231400}], ids=str)
 def test_every_kind_of_cursor_leaves_the_same_rows(spark, data_folders, warehouse, tonight):
     folder = data_folders[0]
-    models = {"message_status": message_statuses, "message": messages, "attribution": attribution_log, "app_event_lines": app_events}
+    models = {
+        "message_status": message_statuses,
+        "message": messages,
+        "attribution": attribution_log,
+        "app_event_lines": app_events,
+    }
     for night, settings in ((LAST_NIGHT, {}), (TONIGHT, tonight)):
         manifest = default_manifest(spark, list(models), **settings)
         report = run_nightly(manifest, run_start(night), warehouse, Inputs(spark, str(folder)), FEEDS)
