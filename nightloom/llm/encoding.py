@@ -73,6 +73,9 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, dtype: str):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        # The library's own word cache outlives its tokenizer, so a reused worker would grow with every task.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._token_bytes = vocabulary.token_bytes
         self._dtype = np.dtype(dtype)
         self._known: dict[str, bytes] = {}
