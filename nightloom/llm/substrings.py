@@ -33,6 +33,7 @@ from nightloom.llm.batches import (
     stretches,
 )
 from nightloom.llm.corpus import identified
+from nightloom.operators.keys import aggregate_by
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -83,7 +84,7 @@ def remove_repeated_passages(
 def _shared_minimisers(listed: DataFrame, bucket_runs: int) -> DataFrame:
     """For each document, those of its minimisers that lead several runs, and the parts of their buckets."""
     runs = listed.select(*_OWNER, F.explode("minimisers").alias("minimiser"))
-    shared = runs.groupBy("minimiser").count().filter("count > 1")
+    shared = aggregate_by(runs, "minimiser", F.count("*").alias("count")).filter("count > 1")
     bucket = F.struct("minimiser", F.ceil(F.col("count") / bucket_runs).alias("parts"))
     return runs.join(shared, "minimiser").groupBy(_OWNER).agg(F.collect_set(bucket).alias("shared"))
 
