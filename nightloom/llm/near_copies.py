@@ -5,10 +5,13 @@
 2. The least node of a bucket leads it, and all that one node leads make up its circle. A circle is dealt
    into blocks of bounded size. A task compares a block's texts exactly, with each other and with the
    leader, and emits a spanning forest, never the pairs.
-3. Where a circle of several blocks is still in pieces, those outside its largest piece meet every block.
+3. In circles of several blocks, counting shingles shows which nodes share too few with all other components
+   together to match any of them. Those are settled.
+4. Where the rest of a circle is still in pieces, those outside its largest piece meet every block.
 
-So every two nodes of a bucket are either compared or connected anyway, with no cap on buckets. The work
-is linear in a group of near copies; only members that match none of it are compared with all of it.
+So every two nodes of a bucket are compared, connected anyway or proven apart, with no cap on buckets. The work
+is linear in a group of near copies, and in a crowd of texts that share only boilerplate. Only texts that consist
+almost wholly of others' shingles, and yet match none, are compared with their whole circle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -64,7 +67,7 @@ def near_copy_classes(docs: DataFrame, settings: NearCopySettings = NearCopySett
     with staging_folder(spark, "near-copies") as folder:
         signed = materialize(_signed(texts, settings), f"{folder}/signed")
         nodes = signed.filter("doc_id IS NOT NULL").groupBy("digest").agg(
-            F.min("doc_id").alias("node"), F.first("units").alias("units"), F.first("bands").alias("bands")
+            F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands")
         )
         circles, sizes = materialize_measured(
             _circles(nodes, settings.block), f"{folder}/circles", [F.max("blocks").alias("blocks")]
@@ -75,7 +78,9 @@ def near_copy_classes(docs: DataFrame, settings: NearCopySettings = NearCopySett
 
         roots = connected_components(_links(_own_blocks(circles), members, settings), f"{folder}/within")
         if (sizes["blocks"] or 0) > 1:
-            tiles = _outsider_blocks(_labelled(circles.filter("blocks > 1"), roots), settings.block)
+            crowded = _labelled(circles.filter("blocks > 1").drop("blocks"), roots)
+            unsettled = _unsettled(crowded, members, settings, f"{folder}/unsettled")
+            tiles = _outsider_blocks(_with_blocks(unsettled, settings.block), settings.block)
             roots = _followed(roots, connected_components(_links(tiles, members, settings), f"{folder}/across"))
 
         classes = _labelled(nodes.select("digest", "node"), roots)
@@ -103,7 +108,7 @@ def drop_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySetti
 
 
 def _signed(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Each row's identity, the digest of its text, its size in units and one hash per band."""
+    """Each row's identity, the digest of its text, its size in shingles and one hash per band."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -111,18 +116,21 @@ def _signed(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
             signatures = cells.signatures(settings.bands * settings.rows)
             bands = scramble(signatures).reshape(-1, settings.rows).sum(axis=1).view(np.int64)
             lists = pa.ListArray.from_arrays(bounds_of(np.full(len(batch), settings.bands)), bands)
-            units = pa.array(-(-cells.sizes // _SHINGLES_PER_UNIT))
-            yield batch.drop_columns("text").append_column("units", units).append_column("bands", lists)
+            yield batch.drop_columns("text").append_column("size", pa.array(cells.sizes)).append_column("bands", lists)
 
-    schema = "doc_id BIGINT, text_key INT, digest BINARY, units BIGINT, bands ARRAY<BIGINT>"
+    schema = "doc_id BIGINT, text_key INT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>"
     return texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(sign, schema)
 
 
 def _circles(nodes: DataFrame, block: int) -> DataFrame:
     """Each ``leader`` with every ``node`` in a shared bucket that it leads, itself too, and its ``blocks``."""
-    entries = nodes.select("node", "units", F.explode("bands").alias("bucket"))
+    entries = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = aggregate_by(entries, "bucket", F.min("node").alias("leader"), F.max("node").alias("last"))
-    circles = entries.join(shared.filter("leader < last"), "bucket").select("leader", "node", "units").distinct()
+    circles = entries.join(shared.filter("leader < last"), "bucket").select("leader", "node", "size").distinct()
+    return _with_blocks(circles.withColumn("units", F.ceil(F.col("size") / _SHINGLES_PER_UNIT)), block)
+
+
+def _with_blocks(circles: DataFrame, block: int) -> DataFrame:
     return circles.join(aggregate_by(circles, "leader", F.ceil(F.sum("units") / block).alias("blocks")), "leader")
 
 
@@ -132,6 +140,28 @@ def _own_blocks(circles: DataFrame) -> DataFrame:
     return circles.withColumn("tile", block).selectExpr("leader", "tile", "node", "node AS label")
 
 
+def _unsettled(circles: DataFrame, members: DataFrame, settings: NearCopySettings, folder: str) -> DataFrame:
+    """The rows of labelled circles whose node could still match one of another component.
+
+    A node's similarity to any such one is at most the shingles that its component shares, over its own size.
+    """
+
+    def list_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            cells = Cells.of_shingles(batch["text"], settings.shingle)
+            labels = np.repeat(batch["label"].to_numpy(), cells.sizes)
+            yield pa.record_batch({"label": labels, "cell": cells.hashes.view(np.int64)})
+
+    circles = materialize(circles, f"{folder}/all")
+    texts = members.join(circles.select("node", "label").distinct(), "node")
+    held = materialize(texts.mapInArrow(list_cells, "label BIGINT, cell BIGINT").distinct(), f"{folder}/cells")
+    own = held.groupBy("cell").agg(F.min("label").alias("label"), F.count("*").alias("holders")).filter("holders = 1")
+    tally = held.selectExpr("label", "1 AS cells").union(own.selectExpr("label", "-1 AS cells"))
+    bounded = circles.join(aggregate_by(tally, "label", F.sum("cells").alias("shared")), "label")
+    within_reach = F.col("shared") / F.col("size") >= settings.threshold
+    return materialize(bounded.filter(within_reach).drop("shared"), f"{folder}/rest")
+
+
 def _outsider_blocks(circles: DataFrame, block: int) -> DataFrame:
     """Tiles in which each block of a circle meets each block of those who are outside its largest component."""
     pieces = circles.groupBy("leader", "label").agg(F.sum("units").alias("units"))

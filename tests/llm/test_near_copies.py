@@ -7,6 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from nightloom.llm import near_copies
 from nightloom.llm.components import connected_components
 from nightloom.llm.darts import Cells
 from nightloom.llm.near_copies import NearCopySettings, drop_near_copies, near_copy_classes
@@ -69,6 +70,22 @@ def test_classes_equal_those_of_all_pairs(documents, block):
     assert bag(classes, "doc_id", "class_id", "kept") == Counter((a, b, a == b) for a, b in least.items())
 
 
+def test_a_crowd_that_shares_only_boilerplate_is_not_compared_across_blocks(documents, monkeypatch):
+    boilerplate, compared, links = prose(0, 300), [], near_copies._links
+    crowd = [(doc_id, text(boilerplate, prose(doc_id, 90))) for doc_id in range(1, 201)]
+    twin = (201, text(boilerplate, edited(prose(200, 90), 1, 1)))
+
+    def noting_the_nodes(tiles, *arguments):
+        compared.append({node for (node,) in tiles.select("node").collect()})
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(near_copies, "_links", noting_the_nodes)
+    classes = near_copy_classes(documents(*crowd, twin), NearCopySettings(block=8))
+    assert bag(classes, "doc_id", "class_id") == Counter((doc_id, min(doc_id, 200)) for doc_id in range(1, 202))
+    within, across = compared
+    assert len(within) > 150 and across <= {200, 201}
+
+
 def test_one_whole_row_stays_of_each_class_of_odd_rows(documents):
     long = prose(1, 150_000)
     stay = [
