@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightloom.folders import fresh_folder, materialize, materialize_measured
+from nightloom.operators.keys import SALT, measure_keys, salted
 from nightloom.operators.merge import stack
 
 
@@ -23,7 +24,7 @@ def find_roots(rows: DataFrame, key: str, parent: str) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, "roots")
     links = materialize(rows.selectExpr(f"{key} AS node", f"{parent} AS ancestor"), f"{folder}/links")
     children = links.filter("ancestor IS NOT NULL")
-    with_parent = children.join(links.selectExpr("node AS ancestor", "true AS known"), "ancestor", "left")
+    with_parent = _with_ancestors(children, links.selectExpr("node AS ancestor", "true AS known"), "left")
     step = stack(links.filter("ancestor IS NULL"), with_parent, fill_missing=True).selectExpr(
         "node", "if(known, ancestor, node) AS ancestor", "if(known, 1L, 0L) AS hops", "known IS NULL AS done"
     )
@@ -41,5 +42,13 @@ def find_roots(rows: DataFrame, key: str, parent: str) -> DataFrame:
 
 def _jump(pending: DataFrame, everyone: DataFrame) -> DataFrame:
     onward = everyone.selectExpr("node AS ancestor", "ancestor AS next", "hops AS more", "done AS arrives")
-    jumped = pending.join(onward, "ancestor")
+    jumped = _with_ancestors(pending, onward, "inner")
     return jumped.selectExpr("node", "next AS ancestor", "hops + more AS hops", "arrives AS done")
+
+
+def _with_ancestors(nodes: DataFrame, ancestors: DataFrame, how: str) -> DataFrame:
+    """Join on ``ancestor``. Jumps gather ever more nodes on the same ones, so hot ones are looked for each time."""
+    if hot := measure_keys(nodes, "ancestor").hot:
+        nodes, ancestors = salted(nodes, ancestors, "ancestor", hot, F.col("node"))
+        return nodes.join(ancestors, ["ancestor", SALT], how).drop(SALT)
+    return nodes.join(ancestors, "ancestor", how)

@@ -1,4 +1,4 @@
-"""Measuring join keys, and the key side of semi and anti joins.
+"""Measuring join keys, salting the hot ones, and the key side of semi and anti joins.
 
 A delta may be tiny or as large as its table. Its keys are broadcast only once they have been
 measured to be small; otherwise they are reduced to distinct ones and the join is left to Spark.
@@ -16,6 +16,10 @@ BROADCAST_BYTES = 64 * 2**20
 _MAX_HOT_KEYS = 100
 _MIN_HOT_ROWS = 10_000
 
+SALT = "_salt"
+# Salts land in partitions by hash, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
+
 
 class KeyMeasure(NamedTuple):
     """The total :func:`key_size` of some rows, and the key's hot values."""
@@ -63,6 +67,17 @@ def measure_keys(rows: DataFrame, key: str) -> KeyMeasure:
     return KeyMeasure(summary.key_bytes or 0, hot)
 
 
+def salted(rows: DataFrame, partners: DataFrame, key: str, hot: Sequence, by: Column) -> tuple[DataFrame, DataFrame]:
+    """Add ``SALT`` to both sides of a join on ``key``. Joining on it as well gives the same rows, evenly spread.
+
+    The rows of each ``hot`` value are dealt over all partitions by a hash of ``by``, and its partners go to each.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(list(hot)), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return rows.withColumn(SALT, F.pmod(F.hash(by), salts)), partners.withColumn(SALT, every_salt)
+
+
 def sharing_key(rows: DataFrame, others: DataFrame, key: str, key_bytes: int | None) -> DataFrame:
     """The rows whose key is also in ``others``, each once."""
     return rows.join(keys_of(others, [f"{key} AS _shared"], key_bytes), F.expr(f"{key} = _shared"), "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightloom.folders import fresh_folder, materialize
+from nightloom.operators.keys import SALT, measure_keys, salted
 
 
 def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -20,7 +21,8 @@ def with_global_rank(rows: DataFrame, order: Sequence[str], rank: str = "sort_ra
 
     Ties are counted first and the counts are divided into ranges. Each range then adds up its own
     counts, starting from the total of the ranges before it. The ranges are written down, since Spark
-    draws their bounds by sampling and a second evaluation could draw others.
+    draws their bounds by sampling and a second evaluation could draw others. The rows of a large
+    tie fetch their rank in as many tasks as have read them.
     """
     keys = [f"_order_{index}" for index in range(len(order))]
     counts = rows.select(*order).toDF(*keys).groupBy(*keys).count()
@@ -36,7 +38,11 @@ def with_global_rank(rows: DataFrame, order: Sequence[str], rank: str = "sort_ra
     place = F.col("_offset") + rows_before(Window.partitionBy("_range").orderBy(*keys)) + 1
     ranks = ranged.join(F.broadcast(offsets), "_range").select(*keys, place.alias(rank))
     same_place = reduce(operator.and_, (F.col(column).eqNullSafe(F.col(key)) for column, key in zip(order, keys)))
-    return rows.join(ranks, same_place).select(rank, *rows.columns)
+    tied = rows.withColumn("_tie", F.xxhash64(*order))
+    if hot := measure_keys(tied, "_tie").hot:
+        tied, ranks = salted(tied, ranks.withColumn("_tie", F.xxhash64(*keys)), "_tie", hot, F.spark_partition_id())
+        same_place &= tied[SALT] == ranks[SALT]
+    return tied.join(ranks, same_place).select(rank, *rows.columns)
 
 
 def take_first(rows: DataFrame, order: Sequence[Column | str], limit: int, position: str = "row_no") -> DataFrame:

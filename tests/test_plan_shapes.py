@@ -7,9 +7,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from nightloom.catalogue import FEEDS
-from nightloom.operators import merge
+from nightloom.operators import hierarchy, merge
 from nightloom.operators.join_view import JoinView, enrich
 from nightloom.operators.keys import BROADCAST_BYTES
+from nightloom.operators.ordering import with_global_rank
 from nightloom.operators.versions import state_on
 from nightloom.plans.views import StoredView
 from nightloom.queries import documents, filters, merges
@@ -39,6 +40,10 @@ def skewed(spark):
         yield rows
 
 
+def task_sizes(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_a_hot_key_is_split_in_an_upsert(skewed):
     assert "skew=true" in final_plan(merge.upsert(skewed, skewed.filter("k % 2 = 0"), ["k"]))
 
@@ -51,11 +56,34 @@ def test_a_hot_key_is_split_when_taking_a_state(skewed):
 def test_a_hot_key_is_salted_in_the_wide_join(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = enrich(skewed, spark.range(30_000).selectExpr("id DIV 2 AS k"), on="k", key="v")
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = task_sizes(joined)
     assert sum(sizes) == 120_000 and max(sizes) < 120_000 / 5
     assert "_salt" not in joined.columns
 
 
+def test_a_large_tie_is_salted_when_it_is_ranked(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ranked = with_global_rank(skewed.repartition(64, "v"), ["k"])
+        sizes = task_sizes(ranked)
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 4
+    assert set(ranked.filter("k < 2").select("k", "sort_rank").collect()) == {(0, 1), (1, 20_003)}
+
+
+def test_a_hot_ancestor_is_salted_in_every_step(spark, monkeypatch):
+    parent = "CASE WHEN id = 0 THEN NULL WHEN id < 4 THEN id - 1 ELSE 3 END AS parent"
+    tree, steps, write = spark.range(40_000).selectExpr("id", parent), [], hierarchy.materialize_measured
+
+    def noting_the_tasks(rows, *arguments):
+        steps.append(task_sizes(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(hierarchy, "materialize_measured", noting_the_tasks)
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        depths = hierarchy.find_roots(tree, "id", "parent").groupBy("root", "depth").count().collect()
+    assert set(depths) == {(0, 0, 1), (0, 1, 1), (0, 2, 1), (0, 3, 1), (0, 4, 39_996)}
+    assert len(steps) > 2 and max(map(max, steps)) < 40_000 / 4
+
+
 def test_copies_of_one_line_are_split_in_the_wide_join(spark, skewed):
     assert "skew=true" in final_plan(enrich(skewed, spark.range(15_000).toDF("k"), on="k", key="k"))
 
