@@ -1,5 +1,7 @@
 """Checking a loaded table against its source."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,14 @@ CHECKS = (
 )
 
 
-def compare_keys(source: DataFrame, table: DataFrame, key: str, marks: CursorMarks) -> DataFrame:
-    """Per key: ``source_rows``, ``table_rows``, ``same_values`` and whether it ``is_changed`` since the marks.
+def compare_keys(source: DataFrame, table: DataFrame, keys: Sequence[str], marks: CursorMarks) -> DataFrame:
+    """Per ``row_key``: ``source_rows``, ``table_rows``, ``same_values`` and whether it ``is_changed`` since the marks.
 
     Rows are reduced to a 64-bit fingerprint before the only shuffle, so wide tables compare cheaply.
     """
     values = [f"{identifier(column)}, {identifier(column)} IS NULL" for column in source.columns]
     fingerprint = F.expr(f"xxhash64({', '.join(values)}) AS fingerprint")
+    key = F.expr(keys[0] if len(keys) == 1 else f"struct({', '.join(keys)})").alias("row_key")
     both = stack(
         source.select(key, fingerprint, F.lit(True).alias("in_source"), is_past(source, marks).alias("is_changed")),
         table.select(key, fingerprint, F.lit(False).alias("in_source"), F.lit(False).alias("is_changed")),
@@ -38,7 +41,7 @@ def compare_keys(source: DataFrame, table: DataFrame, key: str, marks: CursorMar
     def extremes(side: str) -> str:
         return f"array(min(fingerprint) FILTER (WHERE {side}), max(fingerprint) FILTER (WHERE {side}))"
 
-    return both.groupBy(key).agg(
+    return both.groupBy("row_key").agg(
         F.expr("count_if(in_source) AS source_rows"),
         F.expr("count_if(NOT in_source) AS table_rows"),
         F.expr(f"{extremes('in_source')} <=> {extremes('NOT in_source')} AS same_values"),
@@ -46,20 +49,21 @@ def compare_keys(source: DataFrame, table: DataFrame, key: str, marks: CursorMar
     )
 
 
-def validate_table(source: DataFrame, table: DataFrame, key: str, marks: CursorMarks) -> DataFrame:
+def validate_table(source: DataFrame, table: DataFrame, keys: Sequence[str], marks: CursorMarks) -> DataFrame:
     """One row per check, with the number of keys that fail it, the smallest of them, and a status.
 
-    ``key`` is the source's primary key and ``marks`` are those that the load extracted from.
+    ``keys`` are the columns or SQL expressions of the source's primary key; a key of several is shown as a
+    struct. ``marks`` are those that the load extracted from.
     """
     results = [
         f"""named_struct(
             'check_name', {string(name)},
             'status', if(count_if({fails}) = 0, 'passed', {string(severity)}),
             'failed_keys', count_if({fails}),
-            'first_failed_key', min({key}) FILTER (WHERE {fails}))"""
+            'first_failed_key', min(row_key) FILTER (WHERE {fails}))"""
         for name, severity, fails in CHECKS
     ]
-    totals = compare_keys(source, table, key, marks).selectExpr(
+    totals = compare_keys(source, table, keys, marks).selectExpr(
         f"array({', '.join(results)}) AS results",
         "count(*) AS checked_keys",
         "coalesce(sum(source_rows), 0) AS source_rows",

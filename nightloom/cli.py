@@ -82,10 +82,8 @@ def validate(options: Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """Check every row of the upserted relational tables against its source."""
     statuses = set()
     for feed in _upserted_tables(options):
-        if len(feed.rule.keys) > 1:
-            raise SystemExit(f"{feed.name} has a key of several columns; choose the other tables with --table")
         marks, source = feed.source.changes.marks_at(last_cursor(feed, warehouse)), feed.source.read(inputs)
-        checks = validate_table(source, feed.table(warehouse).read().select(*source.columns), *feed.rule.keys, marks)
+        checks = validate_table(source, feed.table(warehouse).read().select(*source.columns), feed.rule.keys, marks)
         for check in checks.collect():
             print(feed.name, check.check_name, check.status, f"failed_keys={check.failed_keys}")
             statuses.add(check.status)

@@ -168,7 +168,7 @@ def post_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     def validate(table: str, key: str) -> DataFrame:
         run = runs[table]
         marks = FEEDS[table].source.changes.marks_at(run.cursor)
-        checks = validate_table(order_state(inputs, table), warehouse.table(table).read(), key, marks)
+        checks = validate_table(order_state(inputs, table), warehouse.table(table).read(), [key], marks)
         return checks.selectExpr("*", f"{run.cursor}L AS cursor_epoch", f"'{run.tasks[-1].status}' AS load_status")
 
     return per_order_table(validate)

@@ -76,7 +76,7 @@ def test_validation_tells_load_defects_from_late_commits(frame):
         (6, None, "y", None),
         (7, 9, "x", None),
     ]
-    checks = validate_table(source, frame(ddl, *stored), "k", {"at": 5})
+    checks = validate_table(source, frame(ddl, *stored), ["k"], {"at": 5})
     assert_rows(
         checks.select("check_name", "status", "failed_keys", "first_failed_key"),
         [
@@ -88,3 +88,13 @@ def test_validation_tells_load_defects_from_late_commits(frame):
             ("older_keys_match", "warning", 1, 6),
         ],
     )
+
+
+def test_validation_keeps_the_parts_of_a_composite_key_apart(frame):
+    ddl = "shop LONG, code STRING, at LONG"
+    source, stored = frame(ddl, (1, "23", 9), (1, "A", 9)), frame(ddl, (12, "3", 9), (1, "A", 9))
+    failed = validate_table(source, stored, ["shop", "lower(code)"], {"at": 5}).filter("status <> 'passed'")
+    assert {check.check_name: tuple(check.first_failed_key) for check in failed.collect()} == {
+        "changed_keys_arrived": (1, "23"),
+        "no_unknown_keys": (12, "3"),
+    }
