@@ -13,6 +13,13 @@ from nightloom.sinks.warehouse import Warehouse
 from tests.support.awkward import write_awkward_inputs, write_empty_inputs
 
 
+def sample_folder(name: str) -> Path:
+    """One of the folders of sample inputs under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone with daylight saving, since no result may depend on the zone."""
@@ -31,7 +38,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_folders(tmp_path_factory) -> list[Path]:
     """The sample inputs, a small set of awkward ones, and a set without any rows."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    sample = sample_folder("sf0.01")
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_inputs(awkward, like=sample)
     write_empty_inputs(empty, like=sample)

@@ -2,7 +2,6 @@
 
 import gzip
 import json
-import os
 from datetime import date
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from nightloom.cli import main
 from nightloom.plans.nightly import default_manifest
 from tests.support.compare import assert_rows
 from tests.support.database import database_with
+from tests.support.fixtures import sample_folder
 
 NOW = "1711823520"
 
@@ -24,7 +24,7 @@ def inputs_with(spark, tmp_path):
     def build(*objects: str) -> Path:
         folder = tmp_path / "inputs"
         default_manifest(spark, objects).write.parquet(str(folder / "feed_manifest.parquet"))
-        for path in (Path(os.environ["TEST_DATA_DIR"]) / "sf0.001").glob("*.parquet"):
+        for path in sample_folder("sf0.001").glob("*.parquet"):
             if path.stem != "feed_manifest":
                 (folder / path.name).symlink_to(path.resolve())
         return folder
