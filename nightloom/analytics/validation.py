@@ -26,7 +26,7 @@ CHECKS = (
 
 
 def compare_keys(source: DataFrame, table: DataFrame, keys: Sequence[str], marks: CursorMarks) -> DataFrame:
-    """Per ``row_key``: ``source_rows``, ``table_rows``, ``same_values`` and whether it ``is_changed`` since the marks.
+    """Per ``row_key``: ``source_rows``, ``table_rows``, ``same_values``, and ``is_changed`` since the marks.
 
     Rows are reduced to a 64-bit fingerprint before the only shuffle, so wide tables compare cheaply.
     """
