@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from nightloom.llm.batches import bounds_of, flat_bytes, strings_between
 
-# The most pieces whose ids one task remembers.
-_CACHE_ENTRIES = 400_000
+_KNOWN_PIECES = pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()})
+_PIECES_PER_CALL = 512
 
 # Kinds of byte, as bits. A token never reaches from a visible character into white space, nor from a letter into
 # a full stop or comma.
@@ -68,17 +69,24 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     Where the vocabulary allows it, texts are cut at places that no token can span, and only the pieces
-    that have not been seen before go to the library.
+    that have not been seen before go to the library. Pieces and their ids are remembered up to
+    ``cache_bytes``, however long they are. Beyond that the later half is forgotten, since common words come early.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dtype: str):
+    def __init__(self, vocabulary: Vocabulary, dtype: str, cache_bytes: int = 16 << 20):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         # The library's own word cache outlives its tokenizer, so a reused worker would grow with every task.
         if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
             resize_cache(0)
         self._token_bytes = vocabulary.token_bytes
         self._dtype = np.dtype(dtype)
-        self._known: dict[str, bytes] = {}
+        self._cache_bytes = cache_bytes
+        self._known = _KNOWN_PIECES.empty_table()
+
+    @property
+    def remembered_bytes(self) -> int:
+        """The memory that the known pieces and their ids hold."""
+        return self._known.get_total_buffer_size()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, end to end, and the bounds of each text among them."""
@@ -89,26 +97,29 @@ class Encoder:
         data, text_bounds = flat_bytes(texts)
         cuts = _safe_cuts(data, text_bounds)
         pieces = strings_between(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, piece_bounds = flat_bytes(pa.array(self._packed_ids(distinct), pa.large_binary()).take(pieces.indices))
+        packed, piece_bounds = flat_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return packed.view(self._dtype), piece_bounds[np.searchsorted(cuts, text_bounds)] // self._dtype.itemsize
 
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHE_ENTRIES:
-            self._known.clear()
-        new = [piece for piece in pieces if piece not in self._known]
-        for begin in range(0, len(new), 512):
-            self._learn(new[begin : begin + 512])
-        return list(map(self._known.__getitem__, pieces))
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces in one call. The lengths of the tokens tell where each piece's ids end."""
-        (encoding,) = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._dtype)
-        _, piece_bounds = flat_bytes(pa.array(pieces))
-        bounds = (np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds) * ids.itemsize).tolist()
-        packed = ids.tobytes()
-        self._known.update(zip(pieces, [packed[begin:end] for begin, end in zip(bounds, bounds[1:])]))
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pieces, as bytes."""
+        known = self._known.filter(pc.is_in(self._known["piece"], pieces))
+        learned = self._learn(pieces.filter(pc.invert(pc.is_in(pieces, known["piece"]))))
+        self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        while self.remembered_bytes > self._cache_bytes and len(self._known):
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        found = pa.concat_tables([known, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(pieces, found["piece"]))
+
+    def _learn(self, pieces: pa.Array) -> pa.Table:
+        """Encode many pieces in each call. The lengths of the tokens tell where each piece's ids end."""
+        numbers = []
+        for begin in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[begin : begin + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            numbers += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids, (_, piece_bounds) = np.array(numbers, self._dtype), flat_bytes(pieces)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds) * ids.itemsize
+        packed = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        return pa.table([pieces, packed], schema=_KNOWN_PIECES)
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -100,13 +100,13 @@ def _write_shard(
     folder: str, vocabulary: Vocabulary, dtype: str, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts = sliced(batches)
-    if (first := next(parts, None)) is None:
+    if (batch := next(parts, None)) is None:
         return
     encoder, name, n_documents, n_tokens = Encoder(vocabulary, dtype), storage.attempt_name(), 0, 0
     with ExitStack() as stack:
         tokens, offsets, doc_ids = (stack.enter_context(storage.create(f"{folder}/{name}.{kind}")) for kind in _KINDS)
         offsets.write(np.zeros(1, _OFFSET).tobytes())
-        for batch in chain([first], parts):
+        while batch is not None:
             ids, bounds = encoder.encode(batch["text"])
             ends = n_tokens + bounds[1:] + np.arange(1, len(batch) + 1)
             tokens.write(np.insert(ids, bounds[1:], end_id).tobytes())
@@ -114,6 +114,7 @@ def _write_shard(
             labels = [np.asarray(batch["doc_id"].fill_null(0)), np.asarray(batch["doc_id"].is_null())]
             doc_ids.write(np.rec.fromarrays(labels, dtype=_DOC_ID).tobytes())
             n_documents, n_tokens = n_documents + len(batch), int(ends[-1])
+            batch = next(parts, None)
     shard = pa.array([TaskContext.get().partitionId()], pa.int32())
     yield pa.record_batch(
         {"shard": shard, "name": [name], "dtype": [dtype], "n_documents": [n_documents], "n_tokens": [n_tokens]}
