@@ -207,3 +207,14 @@ def test_every_file_of_a_landing_folder_is_accounted_for(warehouse, tmp_path):
     assert_rows(account.drop("feed", "landed_on"), [(*name.split("/", 1), *told[1:]) for name, told in files.items()])
     assert_rows(warehouse.table("visits").read().select("cid"), [7])
     assert_rows(warehouse.quarantine("landing").read().select("reason"), ["unreadable", "unreadable", "not_json"])
+
+
+def test_fetched_files_are_listed_and_read_by_tasks_alone(spark, tmp_path):
+    files = {f"feed=a/fetched_on=2024-03-31/{number}/report.csv.gz": bytes([number]) * number for number in range(40)}
+    for name, content in {**files, "feed=a/.hidden": b"x"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    landed = read_landing_folder(spark, str(tmp_path))
+    assert landed.inputFiles() == []
+    assert_rows(landed.select("file_path", "content"), [*files.items(), ("feed=a/.hidden", b"")])
+    assert read_landing_folder(spark, str(tmp_path / "missing")).isEmpty()
