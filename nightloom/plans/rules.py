@@ -22,7 +22,7 @@ from nightloom.operators.keys import fit_broadcast, key_size
 from nightloom.operators.reshape import route
 from nightloom.schema import Routes
 from nightloom.session import in_parallel
-from nightloom.sinks.layouts import Layout, TimeBands, by_column
+from nightloom.sinks.layouts import PARTITIONS_PER_TASK, Layout, TimeBands, by_column
 from nightloom.sinks.table import Marks, Partitions, Table
 
 # For each name, an aggregate function with a small result and the SQL expression that it is applied to.
@@ -213,9 +213,11 @@ class KeyedRule(CumulativeRule):
         touched = self.touched(table, delta)
 
         def merged(stored: DataFrame | None) -> DataFrame:
-            is_shuffled = stored is not None and not fit_broadcast(delta.measured["_key_bytes"] or 0)
-            rows = self.merged(stored, delta)
-            return self.layout.gather(rows) if is_shuffled and len(touched) > 1 else rows
+            if stored is not None and len(touched) > 1 and not fit_broadcast(delta.measured["_key_bytes"] or 0):
+                return self.layout.gather(self.merged(stored, delta))
+            if stored is not None and len(touched) > PARTITIONS_PER_TASK:
+                return self.merged(stored, replace(delta, rows=self.layout.gather(delta.rows, writers=1)))
+            return self.merged(stored, delta)
 
         table.rewrite(merged, self.layout, touched, delta.marks, confined=True)
 

@@ -14,6 +14,9 @@ BAND = "_band"
 # So many tasks share even a small partition, and so many files it has at least.
 _WRITERS = 4
 
+# One task may write into so many partitions. Rows that go to more are gathered first.
+PARTITIONS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -22,12 +25,12 @@ class Layout:
     column: str
     expression: str
 
-    def gather(self, rows: DataFrame) -> DataFrame:
+    def gather(self, rows: DataFrame, writers: int = _WRITERS) -> DataFrame:
         """Bring each partition's rows together, lest thousands of tasks each write a tiny file into every one.
 
         Large partitions are still split over many tasks.
         """
-        placed = rows.withColumns({"_target": F.expr(self.expression), "_writer": F.spark_partition_id() % _WRITERS})
+        placed = rows.withColumns({"_target": F.expr(self.expression), "_writer": F.spark_partition_id() % writers})
         return placed.hint("rebalance", "_target", "_writer").drop("_target", "_writer")
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:

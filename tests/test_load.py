@@ -214,3 +214,11 @@ def test_a_bad_relational_extract_leaves_table_and_cursor_as_they_were(spark, fr
     assert_rows(feed.table(warehouse).read().select("k"), [1])
     refresh(THIRD, first, missed)
     assert_rows(feed.table(warehouse).read().select("k"), [1, 2])
+
+
+def test_a_scattered_delta_adds_one_file_to_each_partition(spark, table):
+    rule = Upsert(("id",), layout=id_bands("id", width=1, count=20))
+    table.replace(spark.range(400, numPartitions=1).selectExpr("id", "'old' AS v"), rule.layout)
+    rule.write(table, Delta(spark.range(200, 600, numPartitions=5).selectExpr("id", "'new' AS v")))
+    assert len(table.read().inputFiles()) == 2 * 20
+    assert_rows(table.read(), [(key, "old" if key < 200 else "new") for key in range(600)])
