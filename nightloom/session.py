@@ -42,6 +42,14 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, so that they reach no job that runs beside it."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """Turn a handful of bookkeeping rows into a DataFrame without starting Python workers."""
     struct = as_struct(schema)

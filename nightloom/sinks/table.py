@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from nightloom.folders import child_names, create_text, exists, read_text, temporary_folder
 from nightloom.functions.sql import identifier
-from nightloom.sinks.layouts import Layout
+from nightloom.session import session_with
+from nightloom.sinks.layouts import PARTITIONS_PER_TASK, Layout
 from nightloom.sinks.swap import MOVING, RETIRED, STAGING, Move, finish_interrupted, swap
 
 Marks = Mapping[str, int]
@@ -36,6 +37,14 @@ _DESCRIPTION = "_table.json"
 
 _THIS_PROCESS = uuid4().hex
 
+# Left to itself, Spark sorts all of a task's rows by partition before it writes them, and unpacked rows are tens of
+# times the size of their Parquet. With these, a task reads so few files that it can keep a writer open for each.
+_STREAMING_REWRITE = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.maxPartitionBytes": f"{PARTITIONS_PER_TASK}m",
+    "spark.sql.maxConcurrentOutputFileWriters": str(PARTITIONS_PER_TASK + 1),
+}
+
 
 @dataclass(frozen=True)
 class Description:
@@ -162,9 +171,8 @@ class Table:
         stored = self.describe()
         if stored and layout and stored.layout == layout and partitions is not None:
             folders = self._partition_folders(self.path)
-            rows = merge(
-                self._scan(stored, [f"{self.path}/{folders[value]}" for value in folders if value in partitions])
-            )
+            paths = [f"{self.path}/{folders[value]}" for value in folders if value in partitions]
+            rows = merge(self._scan_to_rewrite(stored, paths))
             self._change(stored, rows, layout, marks, partitions, within=partitions if confined else ())
         else:
             self.replace(merge(stored and self._scan(stored, [self.path])), layout, marks)
@@ -242,6 +250,10 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.selectExpr(*map(identifier, schema.names))
 
+    def _scan_to_rewrite(self, stored: Description, paths: Sequence[str]) -> DataFrame:
+        """Stored rows that pass from file to file without a sort, as does a merge that starts from them."""
+        return Table(session_with(self.spark, _STREAMING_REWRITE), self.path)._scan(stored, paths)
+
 
 def publish(drafts: Sequence[Draft]) -> None:
     """Swap in the drafts of tables that lie side by side: all of them, or none."""

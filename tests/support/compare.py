@@ -96,6 +96,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def last_write(spark: SparkSession) -> str:
+    """The plan of the latest write to files, with any sort that Spark added to it."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(index).physicalPlanDescription() for index in reversed(range(executions.size())))
+    return next(plan for plan in plans if "WriteFiles" in plan)
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and give the physical plan that adaptive execution ended with."""
     rows.collect()

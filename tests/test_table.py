@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightloom.sinks import table as table_module
 from nightloom.sinks.layouts import TimeBands, by_column, id_bands
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, last_write
 from tests.support.faults import Killed, failing_rename
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -163,3 +163,11 @@ def test_published_tables_can_be_queried_with_sql(spark, warehouse, frame):
         warehouse.register_views()
         assert warehouse.table_names() == ["published"]
     assert_rows(spark.table("published"), [1])
+
+
+def test_a_rewrite_does_not_sort_the_stored_rows(spark, table):
+    layout, before = id_bands("id", width=100), spark.conf.getAll
+    table.replace(spark.range(400), layout)
+    table.rewrite(lambda stored: stored.filter("id % 2 = 0"), layout, set("0123"), confined=True)
+    assert "Sort" not in last_write(spark) and spark.conf.getAll == before
+    assert_rows(table.read(), range(0, 400, 2))
