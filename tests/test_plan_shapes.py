@@ -12,11 +12,13 @@ from nightloom.operators.join_view import JoinView, enrich
 from nightloom.operators.keys import BROADCAST_BYTES
 from nightloom.operators.ordering import with_global_rank
 from nightloom.operators.versions import state_on
+from nightloom.plans.replica import repair_replicas
 from nightloom.plans.views import StoredView
 from nightloom.queries import documents, filters, merges
 from nightloom.sinks.layouts import by_column, id_bands
+from nightloom.sinks.warehouse import Warehouse
 from nightloom.sources.inputs import Inputs
-from tests.support.compare import final_plan, settings
+from tests.support.compare import assert_rows, final_plan, last_write, settings
 
 # Makes a few thousand rows behave like a table too large to broadcast, with partitions worth splitting.
 AS_IF_HUGE = {
@@ -158,3 +160,12 @@ def test_a_day_filter_prunes_the_other_days(table, frame):
         table.append(frame("day DATE, n INT", (date(2024, 1, day), day)), by_column("day"))
     plan = final_plan(table.read().filter(F.col("day") == date(2024, 1, 2)))
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_a_replica_is_reseeded_without_a_shuffle(spark, warehouse, tmp_path):
+    replicas, layout = Warehouse(spark, str(tmp_path / "replicas")), id_bands("id", 100)
+    warehouse.table("orders").replace(spark.range(300), layout)
+    assert repair_replicas(warehouse, replicas, ["orders"]) == ["orders"]
+    assert "Exchange" not in last_write(spark)
+    assert replicas.table("orders").partitions(layout) == set("012")
+    assert_rows(replicas.table("orders").read(), range(300))
