@@ -27,6 +27,9 @@ RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true", "spark
 
 DEFAULT_PARALLELISM = 8
 
+# One feed of an input that many share may lie in as few as one in so many of its splits.
+_SPLITS_PER_FILLED_ONE = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -57,13 +60,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, is_filtered: bool = False) -> DataFrame:
     """Rebalance a file scan ahead of costly parsing if it has too few splits to keep all cores busy.
 
-    A large input is divided well enough already, and is not shuffled.
+    A large input is divided well enough already, and is not shuffled. One that ``is_filtered`` needs
+    more splits for that, since most of them may be left empty.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if rows.rdd.getNumPartitions() <= cores else rows
+    too_few = rows.sparkSession.sparkContext.defaultParallelism * (_SPLITS_PER_FILLED_ONE if is_filtered else 1)
+    return rows.hint("rebalance") if rows.rdd.getNumPartitions() <= too_few else rows
 
 
 def in_parallel(

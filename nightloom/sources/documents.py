@@ -29,7 +29,7 @@ class DocumentDump(LandedSource):
         return inputs.table(self.input).filter(F.col("feed") == self.feed).drop("feed")
 
     def check(self, raw: DataFrame) -> DataFrame:
-        return conform_documents(spread(raw), self.schema)
+        return conform_documents(spread(raw, is_filtered=True), self.schema)
 
 
 @dataclass(frozen=True)

@@ -112,7 +112,8 @@ class CsvFiles(FetchedFiles):
     def check(self, raw: DataFrame) -> DataFrame:
         cells = {name: self._cell(name) for name in as_struct(self.schema).names}
         carry = [column for column in raw.columns if column != "content"]
-        return conform_cells(unpack_records(spread(raw), self.format), self.schema, cells, carry=carry, fault=FAULT)
+        records = unpack_records(spread(raw, is_filtered=True), self.format)
+        return conform_cells(records, self.schema, cells, carry=carry, fault=FAULT)
 
     def _cell(self, name: str) -> str:
         """SQL for a field's text. Its position may depend on the file's report and dimension."""
@@ -143,5 +144,6 @@ class ApiResponses(FetchedFiles):
     keyed: bool = False
 
     def check(self, raw: DataFrame) -> DataFrame:
-        responses = spread(raw).withColumn("doc", F.expr("try_validate_utf8(CAST(content AS STRING))"))
+        text = F.expr("try_validate_utf8(CAST(content AS STRING))")
+        responses = spread(raw, is_filtered=True).withColumn("doc", text)
         return conform_envelopes(responses.drop("content"), self.path, self.schema, keyed=self.keyed)

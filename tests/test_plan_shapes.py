@@ -169,3 +169,15 @@ def test_a_replica_is_reseeded_without_a_shuffle(spark, warehouse, tmp_path):
     assert "Exchange" not in last_write(spark)
     assert replicas.table("orders").partitions(layout) == set("012")
     assert_rows(replicas.table("orders").read(), range(300))
+
+
+def test_a_feed_that_lies_in_one_split_of_a_shared_input_is_parsed_by_many_tasks(spark):
+    splits, source = 2 * spark.sparkContext.defaultParallelism, FEEDS["city_visit"].source
+    # The documents are made up for the test.
+    dumps = spark.range(1000 * splits, numPartitions=splits).selectExpr(
+        "if(id < 1000, 'city_visit', 'other') AS feed", "to_json(named_struct('cid', id)) AS doc"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        checked = source.check(source.fetch(Inputs(spark, tables={"document_dumps": dumps})))
+        placed = checked.select("cid", F.spark_partition_id()).collect()
+    assert sorted(cid for cid, _ in placed) == list(range(1000)) and len({task for _, task in placed}) > 1
