@@ -181,3 +181,27 @@ def test_a_feed_that_lies_in_one_split_of_a_shared_input_is_parsed_by_many_tasks
         checked = source.check(source.fetch(Inputs(spark, tables={"document_dumps": dumps})))
         placed = checked.select("cid", F.spark_partition_id()).collect()
     assert sorted(cid for cid, _ in placed) == list(range(1000)) and len({task for _, task in placed}) > 1
+
+
+@pytest.fixture
+def sides(spark):
+    """Lines, of which those from 50 on changed last, and their details."""
+    lines = spark.range(100).selectExpr("id AS k", "id % 7 AS product", "id * 1000 AS at")
+    return lines, spark.range(7).selectExpr("id AS product", "id * 1000 AS priced_at")
+
+
+def banded_view(*detail_cursors: str) -> StoredView:
+    join = JoinView("product", "k", ["k", "at"], ("at",), detail_cursors)
+    return StoredView("wide", "lines", "details", join, id_bands("k", width=1, count=3))
+
+
+def assert_refreshed_without_a_sort(warehouse: Warehouse) -> None:
+    assert "Sort" not in last_write(warehouse.spark)
+    assert_rows(warehouse.table("wide").read().select("k"), range(100))
+
+
+def test_a_view_that_watches_both_sides_is_not_sorted_by_its_refresh(warehouse, sides):
+    (lines, details), view = sides, banded_view("priced_at")
+    view.rebuild(warehouse, lines, details.filter("product < 4"))
+    view.refresh_from(warehouse, lines, details)
+    assert_refreshed_without_a_sort(warehouse)
