@@ -205,3 +205,10 @@ def test_a_view_that_watches_both_sides_is_not_sorted_by_its_refresh(warehouse,
     view.rebuild(warehouse, lines, details.filter("product < 4"))
     view.refresh_from(warehouse, lines, details)
     assert_refreshed_without_a_sort(warehouse)
+
+
+def test_a_view_is_not_sorted_when_changed_lines_are_joined_afresh(warehouse, sides):
+    (lines, details), view = sides, banded_view()
+    view.rebuild(warehouse, lines.filter("k < 50"), details)
+    view.refresh_from(warehouse, lines, details)
+    assert_refreshed_without_a_sort(warehouse)
