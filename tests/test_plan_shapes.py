@@ -212,3 +212,12 @@ def test_a_view_is_not_sorted_when_changed_lines_are_joined_afresh(warehouse, si
     view.rebuild(warehouse, lines.filter("k < 50"), details)
     view.refresh_from(warehouse, lines, details)
     assert_refreshed_without_a_sort(warehouse)
+
+
+def test_a_view_is_not_sorted_when_it_follows_its_published_sides(warehouse, sides):
+    (lines, details), view = sides, banded_view()
+    view.rebuild(warehouse, lines.filter("k < 50"), details)
+    warehouse.table("lines").replace(lines)
+    warehouse.table("details").replace(details)
+    view.refresh(warehouse)
+    assert_refreshed_without_a_sort(warehouse)
