@@ -22,8 +22,9 @@ from nightloom.operators.keys import fit_broadcast, key_size
 from nightloom.operators.reshape import route
 from nightloom.schema import Routes
 from nightloom.session import in_parallel
-from nightloom.sinks.layouts import PARTITIONS_PER_TASK, Layout, TimeBands, by_column
+from nightloom.sinks.layouts import Layout, TimeBands, by_column
 from nightloom.sinks.table import Marks, Partitions, Table
+from nightloom.task_sizes import PARTITIONS_PER_TASK
 
 # For each name, an aggregate function with a small result and the SQL expression that it is applied to.
 Measures = Mapping[str, tuple[str, str]]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -46,13 +47,31 @@ def with_defaults(spark: SparkSession) -> SparkSession:
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for some settings, so that they reach no job that runs beside it."""
+    """A session like ``spark`` but for some settings, so that they reach no job that runs beside it.
+
+    Callers that want the same settings share one session, so they must not change it.
+    """
+    current = spark.conf.getAll
+    wanted = {**current, **settings}
+    return spark if wanted == current else _configured(spark, frozenset(wanted.items()))
+
+
+@lru_cache(maxsize=16)
+def _configured(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+    for name, value in settings.difference(session.conf.getAll.items()):
         session.conf.set(name, value)
     return session
 
 
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under another session's settings. File scans keep the splits that they had.
+
+    A union belongs to the session of its first part, and Spark drops an empty part from the plan.
+    """
+    return rows if rows.sparkSession is spark else local_frame(spark, [], rows.schema).union(rows)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """Turn a handful of bookkeeping rows into a DataFrame without starting Python workers."""
     struct = as_struct(schema)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from nightloom.clock import FULL_LOAD_FLOOR
 from nightloom.functions.sql import identifier
 from nightloom.functions.times import scale_epoch
+from nightloom.task_sizes import shuffle_partitions
 
 BAND = "_band"
 
-# So many tasks share even a small partition, and so many files it has at least.
+# By default so many tasks share even a small partition.
 _WRITERS = 4
 
-# One task may write into so many partitions. Rows that go to more are gathered first.
-PARTITIONS_PER_TASK = 16
+# With fewer shuffle partitions, many of a table's would share one, and splitting it would cut them all into tiny files.
+_MIN_SHUFFLE_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class Layout:
         Large partitions are still split over many tasks.
         """
         placed = rows.withColumns({"_target": F.expr(self.expression), "_writer": F.spark_partition_id() % writers})
-        return placed.hint("rebalance", "_target", "_writer").drop("_target", "_writer")
+        count = max(shuffle_partitions(rows.sparkSession), _MIN_SHUFFLE_PARTITIONS)
+        return placed.hint("rebalance", count, "_target", "_writer").drop("_target", "_writer")
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that some rows belong to."""

@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 
 from nightloom.folders import child_names, create_text, exists, read_text, temporary_folder
 from nightloom.functions.sql import identifier
-from nightloom.session import session_with
-from nightloom.sinks.layouts import PARTITIONS_PER_TASK, Layout
+from nightloom.sinks.layouts import Layout
 from nightloom.sinks.swap import MOVING, RETIRED, STAGING, Move, finish_interrupted, swap
+from nightloom.task_sizes import in_small_tasks, small_tasks
 
 Marks = Mapping[str, int]
 Partitions = Collection[str | None]
@@ -37,14 +37,6 @@ _DESCRIPTION = "_table.json"
 
 _THIS_PROCESS = uuid4().hex
 
-# Left to itself, Spark sorts all of a task's rows by partition before it writes them, and unpacked rows are tens of
-# times the size of their Parquet. With these, a task reads so few files that it can keep a writer open for each.
-_STREAMING_REWRITE = {
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.files.maxPartitionBytes": f"{PARTITIONS_PER_TASK}m",
-    "spark.sql.maxConcurrentOutputFileWriters": str(PARTITIONS_PER_TASK + 1),
-}
-
 
 @dataclass(frozen=True)
 class Description:
@@ -140,7 +132,7 @@ class Table:
 
     def replace(self, rows: DataFrame, layout: Layout | None = None, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._change(self.describe(), layout.gather(rows) if layout else rows, layout, marks, replaced=None)
+        self._change(self.describe(), layout.gather(rows, writers=1) if layout else rows, layout, marks, replaced=None)
 
     def copy_from(self, source: "Table", columns: Sequence[str] = ("*",)) -> None:
         """Make another table's rows the whole table. They are divided already, so they are not shuffled."""
@@ -260,7 +252,7 @@ class Table:
 
     def _scan_to_rewrite(self, stored: Description, paths: Sequence[str]) -> DataFrame:
         """Stored rows that pass from file to file without a sort, as does a merge that starts from them."""
-        return Table(session_with(self.spark, _STREAMING_REWRITE), self.path)._scan(stored, paths)
+        return Table(small_tasks(self.spark), self.path)._scan(stored, paths)
 
 
 def publish(drafts: Sequence[Draft]) -> None:
@@ -271,11 +263,12 @@ def publish(drafts: Sequence[Draft]) -> None:
 
 
 def _write(rows: DataFrame, folder: str, layout: Layout | None, within: Partitions) -> None:
-    """Rows that are known to lie ``within`` a single partition are not sorted by it."""
+    """Rows that are known to lie ``within`` a single partition go straight to its folder."""
     names = [_NULL_PARTITION if value is None else value for value in within]
     if not layout:
         rows.write.parquet(folder)
     elif len(names) == 1 and re.fullmatch(r"[\w-]+", names[0], re.ASCII):
         rows.drop(layout.column).write.parquet(f"{folder}/{layout.column}={names[0]}")
     else:
-        rows.withColumn(layout.column, F.expr(layout.expression)).write.parquet(folder, partitionBy=layout.column)
+        placed = in_small_tasks(rows).withColumn(layout.column, F.expr(layout.expression))
+        placed.write.parquet(folder, partitionBy=layout.column)

@@ -221,3 +221,15 @@ def test_a_view_is_not_sorted_when_it_follows_its_published_sides(warehouse, sid
     warehouse.table("details").replace(details)
     view.refresh(warehouse)
     assert_refreshed_without_a_sort(warehouse)
+
+
+def test_the_first_build_of_a_view_is_written_without_a_sort(spark, warehouse, sides):
+    before = spark.conf.getAll
+    banded_view("priced_at").rebuild(warehouse, *sides)
+    assert_refreshed_without_a_sort(warehouse)
+    assert len(warehouse.table("wide").read().inputFiles()) == 3 and spark.conf.getAll == before
+
+
+def test_a_large_partition_is_written_by_many_tasks(table, skewed):
+    table.replace(skewed, by_column("extract_date"))
+    assert len(table.read().inputFiles()) == 16 and table.read().count() == 60_000
