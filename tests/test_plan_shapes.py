@@ -1,5 +1,6 @@
 """What the physical plans must look like for the jobs to hold up on very large inputs."""
 
+import re
 from datetime import date
 
 import pytest
@@ -233,3 +234,21 @@ def test_the_first_build_of_a_view_is_written_without_a_sort(spark, warehouse, s
 def test_a_large_partition_is_written_by_many_tasks(table, skewed):
     table.replace(skewed, by_column("extract_date"))
     assert len(table.read().inputFiles()) == 16 and table.read().count() == 60_000
+
+
+@pytest.mark.parametrize("is_first_build", [True, False])
+def test_the_join_of_a_view_gets_more_partitions_as_its_lines_grow(spark, warehouse, monkeypatch, is_first_build):
+    lines = spark.range(250_000).selectExpr("id AS k", "id + 1 AS product", "id * 1000 AS at")
+    details, view, plans, write = lines.select("product"), banded_view(), [], DataFrameWriter.parquet
+    if not is_first_build:
+        view.rebuild(warehouse, lines.filter("k = 0"), details)
+
+    def noting_the_plan(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        plans.append(last_write(spark))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        view.refresh_from(warehouse, lines, details)
+    assert set(re.findall(r"hashpartitioning\(product#\w+, (\d+)\)", "".join(plans))) == {"5"}
+    assert warehouse.table("wide").read().count() == 250_000
