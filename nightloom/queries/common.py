@@ -40,7 +40,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def order_state(inputs: Inputs, table: str, night: date | None = None) -> DataFrame:
     """An order table as it stood on a night, or stands now, copies included."""
-    return state_on(inputs.table(table), KEYS[table], night)
+    return state_on(inputs.wide_table(table), KEYS[table], night)
 
 
 def current_orders(inputs: Inputs, table: str, *columns: str) -> DataFrame:

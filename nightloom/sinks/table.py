@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from nightloom.folders import child_names, create_text, exists, read_text, temporary_folder
 from nightloom.functions.sql import identifier
+from nightloom.session import moved_to
 from nightloom.sinks.layouts import Layout
 from nightloom.sinks.swap import MOVING, RETIRED, STAGING, Move, finish_interrupted, swap
 from nightloom.task_sizes import in_small_tasks, small_tasks
@@ -127,7 +128,10 @@ class Table:
         return rows
 
     def read_if_exists(self) -> DataFrame | None:
+        """A divided table comes in small splits, or a few tasks would get its large files and the rest its deltas."""
         stored = self.describe()
+        if stored and stored.layout:
+            return moved_to(self.spark, self._scan_in_small_tasks(stored, [self.path]))
         return self._scan(stored, [self.path]) if stored else None
 
     def replace(self, rows: DataFrame, layout: Layout | None = None, marks: Marks | None = None) -> None:
@@ -139,7 +143,7 @@ class Table:
         original = source.describe()
         if original is None:
             raise FileNotFoundError(f"no table has been published at {source.path}")
-        rows = source._scan_to_rewrite(original, [source.path]).select(*columns)
+        rows = source._scan_in_small_tasks(original, [source.path]).select(*columns)
         self._change(self.describe(), rows, original.layout, marks=None, replaced=None)
 
     def append(self, rows: DataFrame, layout: Layout | None = None, marks: Marks | None = None) -> None:
@@ -172,7 +176,7 @@ class Table:
         if stored and layout and stored.layout == layout and partitions is not None:
             folders = self._partition_folders(self.path)
             paths = [f"{self.path}/{folders[value]}" for value in folders if value in partitions]
-            rows = merge(self._scan_to_rewrite(stored, paths))
+            rows = merge(self._scan_in_small_tasks(stored, paths))
             self._change(stored, rows, layout, marks, partitions, within=partitions if confined else ())
         else:
             self.replace(merge(stored and self._scan(stored, [self.path])), layout, marks)
@@ -250,7 +254,7 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.selectExpr(*map(identifier, schema.names))
 
-    def _scan_to_rewrite(self, stored: Description, paths: Sequence[str]) -> DataFrame:
+    def _scan_in_small_tasks(self, stored: Description, paths: Sequence[str]) -> DataFrame:
         """Stored rows that pass from file to file without a sort, as does a merge that starts from them."""
         return Table(small_tasks(self.spark), self.path)._scan(stored, paths)
 

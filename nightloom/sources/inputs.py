@@ -6,6 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightloom.session import moved_to
+from nightloom.task_sizes import small_tasks
+
 
 class Inputs:
     """A folder with one Parquet table, ``<name>.parquet``, per input.
@@ -18,16 +21,26 @@ class Inputs:
         self.folder = folder
         self.night: date | None = None
         self._tables = dict(tables or {})
+        self._wide_tables = dict(self._tables)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self.folder is None:
-                raise KeyError(f"there is no input named {name!r}")
-            self._tables[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            self._tables[name] = self._read(self.spark, name)
         return self._tables[name]
 
+    def wide_table(self, name: str) -> DataFrame:
+        """The same rows in small splits, so that a task unpacks few of them, and many tasks share one night's."""
+        if name not in self._wide_tables:
+            self._wide_tables[name] = moved_to(self.spark, self._read(small_tasks(self.spark), name))
+        return self._wide_tables[name]
+
     def on(self, night: date) -> "Inputs":
         """The same inputs for replaying a past night: version logs show only what it could see."""
         replay = copy(self)
         replay.night = night
         return replay
+
+    def _read(self, spark: SparkSession, name: str) -> DataFrame:
+        if self.folder is None:
+            raise KeyError(f"there is no input named {name!r}")
+        return spark.read.parquet(f"{self.folder}/{name}.parquet")

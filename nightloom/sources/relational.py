@@ -33,7 +33,7 @@ class VersionLog:
     key: str
 
     def read(self, inputs: Inputs, pick: RowFilter | None = None) -> DataFrame:
-        return state_on(inputs.table(self.name), self.key, inputs.night, pick)
+        return state_on(inputs.wide_table(self.name), self.key, inputs.night, pick)
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,12 @@ from nightloom.operators.versions import state_on
 from nightloom.plans.replica import repair_replicas
 from nightloom.plans.views import StoredView
 from nightloom.queries import documents, filters, merges
+from nightloom.session import session_with
 from nightloom.sinks.layouts import by_column, id_bands
+from nightloom.sinks.table import Table
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.sources.inputs import Inputs
+from nightloom.sources.relational import VersionLog
 from tests.support.compare import assert_rows, final_plan, last_write, settings
 
 # Makes a few thousand rows behave like a table too large to broadcast, with partitions worth splitting.
@@ -252,3 +255,13 @@ def test_the_join_of_a_view_gets_more_partitions_as_its_lines_grow(spark, wareho
         view.refresh_from(warehouse, lines, details)
     assert set(re.findall(r"hashpartitioning\(product#\w+, (\d+)\)", "".join(plans))) == {"5"}
     assert warehouse.table("wide").read().count() == 250_000
+
+
+def test_the_sides_of_a_view_are_read_in_small_splits(spark, table, tmp_path):
+    rows = spark.range(400, numPartitions=40).selectExpr("id", "DATE'2024-01-01' AS extract_date")
+    rows.write.parquet(str(tmp_path / "log.parquet"))
+    table.replace(rows, id_bands("id", 10))
+    owner = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"})
+    for side in (Table(owner, table.path).read(), VersionLog("log", "id").read(Inputs(owner, str(tmp_path)))):
+        sizes = task_sizes(side)
+        assert sum(sizes) == 400 and max(sizes) <= 160 and side.sparkSession is owner
