@@ -20,6 +20,10 @@ SALT = "_salt"
 # Salts land in partitions by hash, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+# Roughly what a row of packed ids takes up in a broadcast.
+_BYTES_PER_WORD = 40
+
 
 class KeyMeasure(NamedTuple):
     """The total :func:`key_size` of some rows, the key's hot values, and the number of rows."""
@@ -58,6 +62,26 @@ def keys_of(rows: DataFrame, keys: Sequence[str], key_bytes: int | None) -> Data
     return F.broadcast(rows.selectExpr(*keys)) if fit_broadcast(key_bytes) else distinct_on(rows, keys)
 
 
+def is_integer_id(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the key is a single integer column."""
+    return len(keys) == 1 and dict(rows.dtypes).get(keys[0]) in _INTEGERS
+
+
+def packed_ids(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """An integer key's values as one bit each in words of 64, and the condition that joins just those values to them.
+
+    Sources issue ids in increasing order, so many share a word. Scattered ids are as exact, but gain nothing.
+    """
+    word, bit = f"shiftright(bigint({key}), 6)", f"int(bigint({key}) & 63)"
+    words = rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    return words, F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1")
+
+
+def packed_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """The bytes that :func:`packed_ids` take up in a broadcast, or None if such keys cannot be packed."""
+    return packed_ids(rows, *keys)[0].count() * _BYTES_PER_WORD if is_integer_id(rows, keys) else None
+
+
 def measure_keys(rows: DataFrame, key: str) -> KeyMeasure:
     """Size up a key in one pass over that column alone. Hot values are found by a sketch, without a shuffle."""
     (summary,) = rows.selectExpr(

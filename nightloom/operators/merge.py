@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightloom.operators.changes import lower_bound
-from nightloom.operators.keys import fit_broadcast, keys_of, measure_keys, sharing_key
+from nightloom.operators.keys import fit_broadcast, keys_of, measure_keys, packed_ids, sharing_key
 from nightloom.operators.reshape import flatten_repeated
 from nightloom.operators.versions import drop_outdated
 
@@ -51,6 +51,12 @@ def upsert(
     return delta if base is None else stack(survivors(base, delta, keys, null_key_as, key_bytes), delta)
 
 
+def upsert_packed(base: DataFrame, delta: DataFrame, key: str) -> DataFrame:
+    """Upsert by an integer id without shuffling ``base``, for a delta whose ids fit a broadcast once packed."""
+    words, is_replaced = packed_ids(delta, key)
+    return stack(base.join(F.broadcast(words), is_replaced, "left_anti"), delta)
+
+
 def upsert_newest(
     base: DataFrame | None, delta: DataFrame, key: str, sequence: str, key_bytes: int | None = None
 ) -> DataFrame:

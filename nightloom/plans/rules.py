@@ -18,7 +18,7 @@ from nightloom.folders import materialize, materialize_measured, staging_folder
 from nightloom.functions.sql import identifier
 from nightloom.functions.times import scale_epoch
 from nightloom.operators import merge
-from nightloom.operators.keys import fit_broadcast, key_size
+from nightloom.operators.keys import fit_broadcast, is_integer_id, key_size, packed_size
 from nightloom.operators.reshape import route
 from nightloom.schema import Routes
 from nightloom.session import in_parallel
@@ -214,7 +214,7 @@ class KeyedRule(CumulativeRule):
         touched = self.touched(table, delta)
 
         def merged(stored: DataFrame | None) -> DataFrame:
-            if stored is not None and len(touched) > 1 and not fit_broadcast(delta.measured["_key_bytes"] or 0):
+            if stored is not None and len(touched) > 1 and self._is_shuffled(stored, delta):
                 return self.layout.gather(self.merged(stored, delta))
             if stored is not None and len(touched) > PARTITIONS_PER_TASK:
                 return self.merged(stored, replace(delta, rows=self.layout.gather(delta.rows, writers=1)))
@@ -222,6 +222,9 @@ class KeyedRule(CumulativeRule):
 
         table.rewrite(merged, self.layout, touched, delta.marks, confined=True)
 
+    def _is_shuffled(self, stored: DataFrame, delta: Delta) -> bool:
+        return not fit_broadcast(delta.measured["_key_bytes"] or 0)
+
 
 @dataclass(frozen=True)
 class Upsert(KeyedRule):
@@ -236,6 +239,25 @@ class Upsert(KeyedRule):
     def merge(self, stored: DataFrame | None, delta: DataFrame, key_bytes: int) -> DataFrame:
         return merge.upsert(stored, delta, self.keys, self.null_key_as, key_bytes)
 
+    def merged(self, stored: DataFrame | None, delta: Delta) -> DataFrame:
+        delta = replace(delta, measured=self._measured(delta))
+        if stored is not None and self._fits_packed(stored, delta):
+            return merge.upsert_packed(stored, delta.rows, *self.keys)
+        return super().merged(stored, delta)
+
+    def _measured(self, delta: Delta) -> Mapping[str, Any]:
+        """Keys that are too many to broadcast one by one are measured again, packed."""
+        measured = super()._measured(delta)
+        if "_packed_bytes" in measured or self.null_key_as is not None or fit_broadcast(measured["_key_bytes"] or 0):
+            return measured
+        return {**measured, "_packed_bytes": packed_size(delta.rows, self.keys)}
+
+    def _fits_packed(self, stored: DataFrame, delta: Delta) -> bool:
+        return fit_broadcast(delta.measured.get("_packed_bytes")) and is_integer_id(stored, self.keys)
+
+    def _is_shuffled(self, stored: DataFrame, delta: Delta) -> bool:
+        return super()._is_shuffled(stored, delta) and not self._fits_packed(stored, delta)
+
 
 @dataclass(frozen=True)
 class UpsertNewest(KeyedRule):

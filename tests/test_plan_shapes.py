@@ -8,12 +8,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from nightloom.catalogue import FEEDS
-from nightloom.operators import hierarchy, merge
+from nightloom.operators import hierarchy, keys, merge
 from nightloom.operators.join_view import JoinView, enrich
 from nightloom.operators.keys import BROADCAST_BYTES
 from nightloom.operators.ordering import with_global_rank
 from nightloom.operators.versions import state_on
 from nightloom.plans.replica import repair_replicas
+from nightloom.plans.rules import Delta, Upsert
 from nightloom.plans.views import StoredView
 from nightloom.queries import documents, filters, merges
 from nightloom.session import session_with
@@ -265,3 +266,17 @@ def test_the_sides_of_a_view_are_read_in_small_splits(spark, table, tmp_path):
     for side in (Table(owner, table.path).read(), VersionLog("log", "id").read(Inputs(owner, str(tmp_path)))):
         sizes = task_sizes(side)
         assert sum(sizes) == 400 and max(sizes) <= 160 and side.sparkSession is owner
+
+
+@pytest.mark.parametrize(("step", "is_shuffled"), [(3, False), (67, True)])
+def test_a_table_is_shuffled_only_for_ids_that_are_too_many_even_packed(table, frame, monkeypatch, step, is_shuffled):
+    stored = [*range(-300, 300), 0, 1, None, -(2**63), 2**63 - 2, 2**63 - 1]
+    arriving = [*range(-200 * step, 200 * step, step), 0, None, -(2**63), 2**63 - 1]
+    rule, ddl = Upsert(("k",), layout=id_bands("k", width=100, count=4)), "k BIGINT, v STRING"
+    table.replace(frame(ddl, *[(key, "old") for key in stored]), rule.layout)
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", 2000)
+    with settings(table.spark, AS_IF_HUGE):
+        rule.write(table, Delta(frame(ddl, *[(key, "new") for key in arriving])))
+    assert ("SortMergeJoin" in last_write(table.spark)) == is_shuffled
+    surviving = [(key, "old") for key in stored if key is None or key not in arriving]
+    assert_rows(table.read(), [*surviving, *[(key, "new") for key in arriving]])
