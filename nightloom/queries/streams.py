@@ -107,7 +107,7 @@ def _stream_wide_table(job: ViewStream, inputs: Inputs, instalments: Iterable[Co
     view, replicas = job.view, job.replicas
     schemas = {view.lines: LINE_SCHEMA, view.details: BOM_SCHEMA, "receipts": RECEIPT_SCHEMA}
     landings = {name: replicas.new_landing(name) for name in schemas}
-    extracts = {side: inputs.table(side) for side in (view.lines, view.details)}
+    extracts = {side: inputs.wide_table(side) for side in (view.lines, view.details)}
     extracts["receipts"] = receipts_for(extracts)
 
     def land(name: str, instalment: Column) -> DataFrame:

@@ -28,7 +28,7 @@ from nightloom.functions.sql import identifier
 from nightloom.session import moved_to
 from nightloom.sinks.layouts import Layout
 from nightloom.sinks.swap import MOVING, RETIRED, STAGING, Move, finish_interrupted, swap
-from nightloom.task_sizes import in_small_tasks, small_tasks
+from nightloom.task_sizes import PARTITIONS_PER_TASK, in_small_tasks, small_tasks
 
 Marks = Mapping[str, int]
 Partitions = Collection[str | None]
@@ -38,6 +38,9 @@ _DESCRIPTION = "_table.json"
 
 _THIS_PROCESS = uuid4().hex
 
+# Below this, opening and closing a file costs about as much as its rows do.
+_SMALL_FILE_BYTES = 256 * 2**10
+
 
 @dataclass(frozen=True)
 class Description:
@@ -176,7 +179,7 @@ class Table:
         if stored and layout and stored.layout == layout and partitions is not None:
             folders = self._partition_folders(self.path)
             paths = [f"{self.path}/{folders[value]}" for value in folders if value in partitions]
-            rows = merge(self._scan_in_small_tasks(stored, paths))
+            rows = merge(self._scan_to_rewrite(stored, paths))
             self._change(stored, rows, layout, marks, partitions, within=partitions if confined else ())
         else:
             self.replace(merge(stored and self._scan(stored, [self.path])), layout, marks)
@@ -258,6 +261,17 @@ class Table:
         """Stored rows that pass from file to file without a sort, as does a merge that starts from them."""
         return Table(small_tasks(self.spark), self.path)._scan(stored, paths)
 
+    def _scan_to_rewrite(self, stored: Description, partitions: Sequence[str]) -> DataFrame:
+        """The same, but the small files that earlier deltas left in a partition are brought together.
+
+        Among many partitions they would seldom meet in a task, so each rewrite would copy more files than the last.
+        """
+        rows = self._scan_in_small_tasks(stored, partitions)
+        if len(partitions) <= PARTITIONS_PER_TASK:
+            return rows
+        is_small = rows.metadataColumn("_metadata")["file_size"] < _SMALL_FILE_BYTES
+        return rows.filter(~is_small).union(stored.layout.gather(rows.filter(is_small), writers=1))
+
 
 def publish(drafts: Sequence[Draft]) -> None:
     """Swap in the drafts of tables that lie side by side: all of them, or none."""

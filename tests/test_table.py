@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from nightloom.plans.rules import Delta, Upsert
 from nightloom.sinks import table as table_module
 from nightloom.sinks.layouts import TimeBands, by_column, id_bands
 from tests.support.compare import assert_rows, last_write
@@ -171,3 +172,16 @@ def test_a_rewrite_does_not_sort_the_stored_rows(spark, table):
     table.rewrite(lambda stored: stored.filter("id % 2 = 0"), layout, set("0123"), confined=True)
     assert "Sort" not in last_write(spark) and spark.conf.getAll == before
     assert_rows(table.read(), range(0, 400, 2))
+
+
+def test_the_small_files_of_earlier_deltas_do_not_pile_up(spark, table):
+    rule = Upsert(("id",), layout=id_bands("id", width=10_000))
+    large = spark.range(10, 10_000).selectExpr("id", "sha2(string(id), 512) AS v")
+    small = spark.range(40 * 5).selectExpr(
+        "id DIV 5 * 10000 + id % 5 AS id", "left(sha2(string(id), 512), pmod(hash(id), 128)) AS v"
+    )
+    table.replace(large, rule.layout)
+    for cycle in range(5):
+        rule.write(table, Delta(small.filter(f"id % 10000 = {cycle}")))
+    assert len(table.read().inputFiles()) == 1 + 2 * 40
+    assert_rows(table.read(), large.union(small))
