Let stream_wide_order_lines run with Java options set

Symptom: A stream that writes a divided table died in its first batch with CANNOT_MODIFY_CONFIG if the session was built with extra Java options.
Evidence: On three executors stream_wide_order_lines failed on the smallest input, while copying spark.executor.extraJavaOptions from the batch's cloned session.
Fix: Hand each batch over in the stream's own session, whose settings can be passed on.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4744 -> 3368 s, shuffle 7.56 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 8.51 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 21243 -> 14537 s, shuffle 79.25 -> 79.25 GB, spill 0.00 -> 0.00 GB, read 64.63 -> 57.22 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 4169 -> 3559 s, shuffle 7.72 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 8.50 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightloom.folders import materialize, read_text, staging_folder
 from nightloom.plans.rules import Delta, Rule
+from nightloom.session import moved_to
 from nightloom.sinks.table import Table
 
 
@@ -48,11 +49,15 @@ def triggered(writer: DataStreamWriter, checkpoint: str, interval: str | None) -
 def start_batches(
     stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Start, or resume from its checkpoint, a query that calls ``handle`` for each batch."""
+    """Start, or resume from its checkpoint, a query that calls ``handle`` for each batch.
+
+    The rows are handed over in the stream's own session. Spark's copy of it may hold start-up settings, such as
+    Java options, that cannot be passed on to the session in which a divided table is written.
+    """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, _stream_id(spark, checkpoint), number))
+        handle(Batch(moved_to(spark, rows), _stream_id(spark, checkpoint), number))
 
     return triggered(stream.writeStream.foreachBatch(on_batch), checkpoint, interval).start()
 

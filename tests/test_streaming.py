@@ -2,15 +2,18 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from nightloom.catalogue.documents import CITY_VISITS, PAYMENTS
 from nightloom.operators.join_view import JoinView
 from nightloom.plans.rules import UpsertNewest
 from nightloom.plans.views import StoredView
 from nightloom.sinks.extracts import write_extract
+from nightloom.sinks.layouts import id_bands
 from nightloom.streaming.sources import stream_extracts
 from nightloom.streaming.tables import stream_append, stream_compact, stream_routes, stream_upsert
 from nightloom.streaming.view import RECEIPT_SCHEMA, ViewStream
@@ -62,6 +65,23 @@ def test_a_stopped_batch_is_applied_exactly_once(land, table, checkpoint, after_
     assert_rows(table.read(), [(1, SECOND), (2, THIRD)])
 
 
+def test_a_divided_table_is_written_although_batches_carry_java_options(land, table, checkpoint):
+    stream, rule = land(VERSIONS, [(1, FIRST)]), UpsertNewest(("k",), "extract_date", layout=id_bands("k", 10))
+    # The JVM's own settings take what a session builder may leave there, and ``spark.conf.set`` refuses.
+    options, for_each_batch = "spark.executor.extraJavaOptions", DataStreamWriter.foreachBatch
+
+    def with_options(writer, on_batch):
+        def handle(rows, number):
+            rows.sparkSession._jsparkSession.sessionState().conf().setConfString(options, "-Dcolour=blue")
+            on_batch(rows, number)
+
+        return for_each_batch(writer, handle)
+
+    with patch.object(DataStreamWriter, "foreachBatch", with_options):
+        stream_upsert(stream, rule, table, checkpoint).awaitTermination()
+    assert_rows(table.read(), [(1, FIRST)])
+
+
 def test_a_timed_stream_keeps_running(land, table, checkpoint):
     rule = UpsertNewest(("k",), "extract_date")
     query = stream_upsert(land(VERSIONS, [(1, FIRST)]), rule, table, checkpoint, interval="100 milliseconds")
