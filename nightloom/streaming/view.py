Share reads among a batch's cycles in stream_wide_order_lines

Symptom: Every batch read its landed files three times, once per log, and every cycle measured its extracts and scanned the wide table for its marks afresh.
Evidence: On 0.04 GB, logging 1,079,558 landed rows read 3,238,674, the marks took 7 scans of 3,154,176 rows, and counts, receipts and key sizes took 24 queries.
Fix: Write a batch to one log, measure its dates in one pass per side, and take the next marks from the rows just joined unless they fall back. Rows waiting in the earlier per-side logs are not carried over, so call finish() on a running stream before upgrading.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4744 -> 3368 s, shuffle 7.56 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 8.51 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 21243 -> 14537 s, shuffle 79.25 -> 79.25 GB, spill 0.00 -> 0.00 GB, read 64.63 -> 57.22 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 4169 -> 3559 s, shuffle 7.72 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 8.50 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -1,8 +1,10 @@
 """A stored join kept current from two streams of extracts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,17 @@ from nightloom.operators.merge import stack
 from nightloom.operators.versions import SEEN_ON
 from nightloom.plans.rules import Append, Delta, Upsert
 from nightloom.plans.views import StoredView
+from nightloom.schema import as_struct
 from nightloom.session import in_parallel
 from nightloom.sinks.layouts import Layout, by_column
 from nightloom.sinks.table import Table
 from nightloom.sinks.warehouse import Warehouse
 from nightloom.streaming.batches import Batch, start_batches
 
-BY_DATE = by_column(SEEN_ON)
+# The name of a stream and one of its dates. The log's partition column holds the two as ``<name>_<date>``.
+_Extract = tuple[str, date]
+_EXTRACT = "extract"
+_BY_EXTRACT = by_column(_EXTRACT)
 
 # What an exporter lands to say that one side's extract of one date is complete. It may have no rows.
 RECEIPT_SCHEMA = f"side STRING, {SEEN_ON} DATE, row_count BIGINT"
@@ -33,6 +39,10 @@ def receipts_for(extracts: Mapping[str, DataFrame]) -> DataFrame:
     return counts.unpivot(SEEN_ON, list(extracts), "side", "row_count")
 
 
+def _tagged(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.concat(F.lit(f"{name}_"), SEEN_ON).alias(_EXTRACT), F.struct("*").alias(name))
+
+
 @dataclass(frozen=True)
 class ViewStream:
     """Keeps the two sides of a view current from streams, and refreshes the view in one cycle per extract date.
@@ -40,7 +50,7 @@ class ViewStream:
     A refresh reads from the view's own marks, so its result depends on what a cycle contains, and a batch can cut
     a date in two. So rows wait in a log, divided by date, until their date is complete on both sides: all the rows
     that its receipt announces are there, or a later date has begun. The cycle then reads that date alone. Each
-    stream must bring its dates in order.
+    stream must bring its dates in order. They share one log, since every use of a batch reads the files of them all.
 
     Attributes:
         keys: The primary key of each of the view's two sides.
@@ -72,58 +82,84 @@ class ViewStream:
     ) -> StreamingQuery:
         """Start, or resume from the checkpoint, one query over both streams and their ``receipts``."""
         streams = {self.view.lines: lines, self.view.details: details, self.view.name: receipts}
-        tagged = [rows.select(F.struct("*").alias(name)) for name, rows in streams.items() if rows is not None]
-        return start_batches(stack(*tagged, fill_missing=True), self._take, checkpoint, interval)
+        tagged = stack(*[_tagged(name, rows) for name, rows in streams.items() if rows is not None], fill_missing=True)
+        if receipts is None:
+            tagged = tagged.withColumn(self.view.name, F.lit(None).cast(as_struct(RECEIPT_SCHEMA)))
+        return start_batches(tagged, self._take, checkpoint, interval)
 
     def finish(self) -> None:
         """Run the cycles that lack a receipt. Call it when the query has drained and no extract is half landed."""
-        for cycle in self._waiting():
-            self._run_cycle(cycle)
-        if not self.replicas.table(self.view.name).exists():
-            self._run_cycle(date.min)
+        cycles = self._waiting()
+        if not cycles and not self.replicas.table(self.view.name).exists():
+            cycles = [date.min]
+        self._run_cycles(cycles, self._measure(cycles))
 
     @property
     def _sides(self) -> tuple[str, str]:
         return self.view.lines, self.view.details
 
-    def _log(self, name: str) -> Table:
-        return self.replicas.table(name).sibling("receipts" if name == self.view.name else "versions")
+    @property
+    def _log(self) -> Table:
+        return self.replicas.table(self.view.name).sibling("log")
+
+    def _rule(self, side: str) -> Upsert:
+        return Upsert((self.keys[side],), layout=self.layouts.get(side))
 
     def _dates(self, name: str) -> set[date]:
-        return set(map(date.fromisoformat, self._log(name).partitions(BY_DATE)))
+        extracts = [label.rpartition("_") for label in self._log.partitions(_BY_EXTRACT)]
+        return {date.fromisoformat(day) for stream, _, day in extracts if stream == name}
 
-    def _logged(self, name: str, cycle: date) -> DataFrame:
-        return self._log(name).read().filter(f"{SEEN_ON} = DATE'{cycle}'")
+    def _logged(self, name: str, cycles: Iterable[date]) -> DataFrame:
+        labels = [f"{name}_{cycle}" for cycle in cycles]
+        return self._log.read().filter(F.col(_EXTRACT).isin(labels)).select(f"{name}.*")
 
     def _take(self, batch: Batch) -> None:
-        def append(name: str) -> None:
-            batch.write_once(Append(BY_DATE), self._log(name), batch.rows.filter(F.isnotnull(name)).select(f"{name}.*"))
+        batch.write_once(Append(_BY_EXTRACT), self._log, batch.rows)
+        waiting = self._waiting()
+        needed = self._rows_needed(waiting)
+        closing = list(takewhile(lambda cycle: all((side, cycle) in needed for side in self._sides), waiting))
+        measured = self._measure(closing)
+        arrived = {extract: measures["row_count"] for extract, measures in measured.items()}
 
-        in_parallel(self.replicas.spark, append, batch.rows.columns)
-        for cycle in self._waiting():
-            if not all(self._is_complete(side, cycle) for side in self._sides):
-                break
-            self._run_cycle(cycle)
+        def is_complete(cycle: date) -> bool:
+            return all(arrived.get((side, cycle), 0) >= needed[side, cycle] for side in self._sides)
+
+        self._run_cycles(takewhile(is_complete, closing), measured)
 
     def _waiting(self) -> list[date]:
         done = self.replicas.table(self.view.name).mark(_CYCLE_MARK) or 0
         return sorted(day for day in set().union(*map(self._dates, self._sides)) if day.toordinal() > done)
 
-    def _is_complete(self, side: str, cycle: date) -> bool:
-        if max(self._dates(side), default=date.min) > cycle:
-            return True
-        if cycle not in self._dates(self.view.name):
-            return False
-        receipts = self._logged(self.view.name, cycle).filter(F.col("side") == side)
-        ((announced,),) = receipts.agg(F.max("row_count")).collect()
-        return announced is not None and self._logged(side, cycle).count() >= announced
-
-    def _run_cycle(self, cycle: date) -> None:
-        """The upserts may be repeated after a stop without harm, and the view's mark ends the cycle."""
-
-        def upsert(side: str) -> None:
-            rule = Upsert((self.keys[side],), layout=self.layouts.get(side))
-            rule.write(self.replicas.table(side), Delta(self._logged(side, cycle)))
-
-        in_parallel(self.replicas.spark, upsert, self._sides)
-        self.view.refresh(self.replicas, {_CYCLE_MARK: cycle.toordinal()})
+    def _rows_needed(self, cycles: Sequence[date]) -> dict[_Extract, int]:
+        """How many rows complete an extract, where known: what its receipt says, or none once a later date began."""
+        needed = {}
+        if receipted := self._dates(self.view.name).intersection(cycles):
+            receipts = self._logged(self.view.name, receipted)
+            announced = receipts.groupBy("side", F.to_date(SEEN_ON)).agg(F.max("row_count"))
+            needed = {(side, cycle): count for side, cycle, count in announced.collect() if count is not None}
+        for side in self._sides:
+            latest = max(self._dates(side), default=date.min)
+            needed |= {(side, cycle): 0 for cycle in cycles if cycle < latest}
+        return needed
+
+    def _measure(self, cycles: Sequence[date]) -> dict[_Extract, dict]:
+        """The ``row_count`` of each extract that has rows, and what its upsert must know, in one pass per side."""
+
+        def measure(side: str) -> list[tuple[_Extract, dict]]:
+            by_date = self._logged(side, cycles).groupBy(F.to_date(SEEN_ON).alias(SEEN_ON))
+            tallies = by_date.agg(F.expr("count(*) AS row_count"), *self._rule(side).aggregates())
+            return [((side, tally[SEEN_ON]), tally.asDict()) for tally in tallies.collect()]
+
+        return dict(chain(*in_parallel(self.replicas.spark, measure, self._sides))) if cycles else {}
+
+    def _run_cycles(self, cycles: Iterable[date], measured: Mapping[_Extract, dict]) -> None:
+        """The upserts may be repeated after a stop without harm, and the view's mark ends each cycle."""
+
+        def upsert(cycle: date, side: str) -> None:
+            delta = Delta(self._logged(side, [cycle]), measured=measured.get((side, cycle)))
+            self._rule(side).write(self.replicas.table(side), delta)
+
+        since = None
+        for cycle in cycles:
+            in_parallel(self.replicas.spark, partial(upsert, cycle), self._sides)
+            since = self.view.refresh(self.replicas, {_CYCLE_MARK: cycle.toordinal()}, since)

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from nightloom.catalogue.documents import CITY_VISITS, PAYMENTS
+from nightloom.operators import changes
 from nightloom.operators.join_view import JoinView
-from nightloom.plans.rules import UpsertNewest
+from nightloom.plans.rules import Upsert, UpsertNewest
 from nightloom.plans.views import StoredView
 from nightloom.sinks.extracts import write_extract
 from nightloom.sinks.layouts import id_bands
@@ -154,3 +155,54 @@ def test_receipts_close_a_cycle_even_if_one_side_is_quiet(land, warehouse, check
     for arriving, expected in (([(1, FIRST, 1), (2, SECOND, 2)], [1]), ([(3, SECOND, 3)], [1, 2, 3])):
         job.start(land(f"{VERSIONS}, at BIGINT", arriving), details, checkpoint, receipts=receipts).awaitTermination()
         assert_rows(warehouse.table("wide").read().select("k"), expected)
+
+
+@pytest.fixture
+def catch_up(land, warehouse, checkpoint):
+    """Streams one date for each list of lines, all in one batch. Only product 1 has a detail, on every date."""
+
+    def caught_up(*extracts: list[tuple]):
+        join = JoinView("product", "k", ["k", "at"], ("at",))
+        view = StoredView("wide", "lines", "details", join, id_bands("k", 2))
+        job = ViewStream(view, warehouse, {"lines": "k", "details": "product"}, {"lines": view.layout})
+        dated = {date(2024, 3, day): rows for day, rows in enumerate(extracts, start=1)}
+        versions = [(day, *row) for day, rows in dated.items() for row in rows]
+        announced = [("lines", day, len(rows)) for day, rows in dated.items()]
+        announced += [("details", day, 1) for day in dated]
+        lines = land("extract_date DATE, k BIGINT, product BIGINT, at BIGINT", versions, name="lines")
+        details = land("product BIGINT, extract_date DATE", [(1, day) for day in dated], name="details")
+        query = job.start(lines, details, checkpoint, receipts=land(RECEIPT_SCHEMA, announced, name="receipts"))
+        query.awaitTermination()
+        return query
+
+    return caught_up
+
+
+def test_the_cycles_of_a_batch_share_one_reading_of_its_files_sizes_and_marks(catch_up, warehouse):
+    with (
+        patch.object(changes, "high_water_marks", wraps=changes.high_water_marks) as view_scans,
+        patch.object(Upsert, "aggregates", autospec=True, side_effect=Upsert.aggregates) as measurings,
+    ):
+        query = catch_up(*[[(key, 1, key * 1000)] for key in range(4)])
+    detail_scans = [call for call in measurings.call_args_list if call.args[0].keys == ("product",)]
+    assert (query.lastProgress.numInputRows, len(detail_scans), view_scans.call_count) == (4 + 4 + 8, 1, 1)
+    assert_rows(warehouse.table("wide").read(), [(key, key * 1000) for key in range(4)])
+
+
+def test_the_cycles_of_a_batch_follow_marks_that_fall_back_and_keep_nulls_and_repeats(catch_up, warehouse):
+    catch_up(
+        [(1, 1, None)],
+        [(2, 1, 1000), (2, 1, 1000)],
+        [(3, 1, 5000), (4, None, 9000)],
+        [(3, 1, 4900), (5, 1, 4850), (6, 1, 4700), (7, 1, None)],
+        [(None, 1, 4900)],
+        [],
+        [(8, 1, 8000)],
+    )
+    expected = [(1, None), (2, 1000), (2, 1000), (3, 4900), (5, 4850), *[(None, 4900)] * 3, (8, 8000)]
+    assert_rows(warehouse.table("wide").read(), expected)
+
+
+def test_a_cycle_that_joins_nothing_leaves_the_marks_to_the_next(catch_up, warehouse):
+    catch_up([(1, 1, 1000)], [(1, 2, 5000)], [(2, 1, 900), (3, 1, 899)])
+    assert_rows(warehouse.table("wide").read(), [(1, 1000), (2, 900)])
