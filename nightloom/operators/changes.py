@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,16 @@ CursorMarks = Mapping[str, int | None]
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class AnyAge:
+    """A row filter that is expected to pass old rows as well as recent ones. No result depends on whether it does."""
+
+    pick: RowFilter
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.pick(rows)
+
+
 @dataclass(frozen=True)
 class ChangeFilter:
     """How a source shows that a row has changed.
@@ -86,7 +97,7 @@ def current_marks(rows: DataFrame | None, columns: Sequence[str], overlap: int =
     return {column: None if mark is None else mark - overlap for column, mark in zip(columns, marks)}
 
 
-def lower_bound(rows: DataFrame, column: str, default: int | None = None) -> DataFrame:
+def lower_bound(rows: DataFrame, column: str, default: int | date | None = None) -> DataFrame:
     """One row with the smallest value of a column, or ``default`` if there is none."""
     return rows.agg(F.coalesce(F.min(column), F.lit(default)).alias(column))
 

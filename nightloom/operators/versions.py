@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightloom.functions.sql import identifier
-from nightloom.operators.changes import RowFilter, filter_by_bound, lower_bound
+from nightloom.operators.changes import AnyAge, RowFilter, filter_by_bound, lower_bound
 
 SEEN_ON = "extract_date"
 
@@ -40,12 +40,22 @@ def state_on(versions: DataFrame, key: str, night: date | None = None, pick: Row
     """Each key's newest rows up to a night, copies included, or only those of them that pass the filter ``pick``.
 
     Versions older than all that pass cannot outdate any, so picking recent changes shuffles only recent keys.
+    Nothing outdates the night's own versions. For an ``AnyAge`` filter one earlier row that passes is fetched
+    first: only dates before it need searching for the oldest, and if there is none, nothing is joined.
     """
     visible = seen_by(versions, night)
     if pick is None:
         return drop_outdated(visible, visible, key)
     picked = pick(visible)
-    rivals = filter_by_bound(visible, lower_bound(picked, SEEN_ON), lambda oldest: F.col(SEEN_ON) >= oldest)
+    earlier = picked.filter(F.isnotnull(SEEN_ON) if night is None else F.col(SEEN_ON) < night)
+    at_latest = date.max
+    if isinstance(pick, AnyAge):
+        found = earlier.select(SEEN_ON).first()
+        if found is None:
+            return picked
+        at_latest = found[SEEN_ON]
+        earlier = earlier.filter(F.col(SEEN_ON) < at_latest)
+    rivals = filter_by_bound(visible, lower_bound(earlier, SEEN_ON, at_latest), lambda oldest: F.col(SEEN_ON) >= oldest)
     return drop_outdated(picked, rivals, key)
 
 

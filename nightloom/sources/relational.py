@@ -6,8 +6,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from nightloom.clock import FULL_LOAD_FLOOR
 from nightloom.functions.sql import identifier
-from nightloom.operators.changes import ChangeFilter, CursorMarks, RowFilter
+from nightloom.operators.changes import AnyAge, ChangeFilter, CursorMarks, RowFilter
 from nightloom.operators.conform import conform_columns
 from nightloom.operators.reshape import project
 from nightloom.operators.versions import state_on
@@ -62,6 +63,8 @@ class RelationalSource(Source):
         pick = None
         if self.changes:
             pick = partial(self.changes.apply, marks=self.changes.marks_at(since) if isinstance(since, int) else since)
+            is_full = isinstance(since, int) and since <= FULL_LOAD_FLOOR
+            pick = AnyAge(pick) if is_full else pick
         rows = self.read(inputs, pick)
         if not self.as_csv:
             return rows
