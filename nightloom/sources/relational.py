@@ -64,7 +64,7 @@ class RelationalSource(Source):
         if self.changes:
             pick = partial(self.changes.apply, marks=self.changes.marks_at(since) if isinstance(since, int) else since)
             is_full = isinstance(since, int) and since <= FULL_LOAD_FLOOR
-            pick = AnyAge(pick) if is_full else pick
+            pick = AnyAge(pick) if is_full or self.changes.or_null else pick
         rows = self.read(inputs, pick)
         if not self.as_csv:
             return rows

@@ -72,3 +72,9 @@ def test_picked_versions_keep_nulls_and_copies_and_lose_outdated_rows(frame, nig
 
         expected = [tuple(row) for row in state if row.at is not None and row.at >= least]
         assert_rows(state_on(versions, "k", night, AnyAge(pick) if is_any_age else pick), expected)
+
+
+def test_undated_rows_are_found_without_a_search_of_every_earlier_night(log):
+    extracted, read = extracted_and_read(log.on(THIRD), run_start(SECOND), or_null="at")
+    # Two nights hold rows of the extract, and all three are read for their keys.
+    assert extracted == PER_NIGHT + 1 and read < 6 * PER_NIGHT
